@@ -59,13 +59,3 @@ class Draws:
 def word_list(words: Sequence[str]) -> Column:
     """An array literal of single-line words."""
     return F.split(F.lit("\n".join(words)), "\n")
-
-
-def clamp_count(value: Column, low: int | None = None, high: int | None = None) -> Column:
-    """Cut a number toward zero to a whole count, and keep it within the bounds given."""
-    count = value.cast("int")
-    if low is not None:
-        count = F.when(count < low, low).otherwise(count)
-    if high is not None:
-        count = F.when(count > high, high).otherwise(count)
-    return count

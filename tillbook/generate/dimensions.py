@@ -9,7 +9,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.draws import Draws, clamp_count
+from tillbook.functions.counts import clamp_count
+from tillbook.functions.draws import Draws
 from tillbook.functions.masks import mask_email, mask_phone
 from tillbook.functions.text import lower
 from tillbook.generate import words

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.draws import Draws, clamp_count
+from tillbook.functions.counts import clamp_count
+from tillbook.functions.draws import Draws
 from tillbook.functions.money import adjust_price, clamp_money
 from tillbook.functions.times import instant, shift_back
 from tillbook.generate import words

@@ -11,6 +11,7 @@ from tillbook.operators.keys import assign_keys
 from tillbook.operators.messages import unseen
 from tillbook.operators.unique_masks import unique_contacts
 from tillbook.schema import CUSTOMERS
+from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse
 
 RECEIPTS = "signup_receipts"
@@ -37,11 +38,11 @@ def load_customers(warehouse: Warehouse, signups: DataFrame) -> None:
         fresh = unseen(signups, changes, [RECEIPTS, QUARANTINE])
         masked = conform_types(fresh.withColumns(masks), CUSTOMERS).drop("received_at")
         reason = first_broken(row_rules(masked, CUSTOMERS) + CONTACT_RULES)
-        judged = masked.withColumn("reason", reason)
+        judged = materialize(masked.distinct()).withColumn("reason", reason)
 
-        accepted = judged.where("reason IS NULL").drop("reason").distinct()
+        accepted = judged.where("reason IS NULL").drop("reason")
         keyed = assign_keys(accepted, stored, "customer_id", ["message_id"])
-        rejected = judged.where("reason IS NOT NULL").selectExpr("message_id", "reason").distinct()
+        rejected = judged.where("reason IS NOT NULL").selectExpr("message_id", "reason")
         written = changes.append_all(
             {
                 "customers": unique_contacts(keyed, "customer_id", stored),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import CHARGED, LISTED, TOTAL
 from tillbook.functions.times import month_start
 from tillbook.operators.joins import lookup, narrowed
-from tillbook.operators.messages import latest_changes
+from tillbook.operators.messages import CHANGES, advance_changes
 from tillbook.operators.updates import add_to_totals
 from tillbook.reports.stores import daily_totals
 from tillbook.sources.scratch import materialize
@@ -50,9 +50,9 @@ def publish_line_extract(warehouse: Warehouse, tables: Mapping[str, DataFrame])
         f"CAST({LISTED} AS {TOTAL}) AS list_revenue",
     )
     with warehouse.transaction() as changes:
-        # Without this every task would write a file for every month.
-        in_time_order = extract.repartitionByRange("order_timestamp", "order_item_id")
-        changes.replace(LINE_EXTRACT, in_time_order, partition_by=["order_month"])
+        # Otherwise each task writes a small file for every month. Large months are still split.
+        by_month = extract.hint("rebalance", "order_month")
+        changes.replace(LINE_EXTRACT, by_month, partition_by=["order_month"])
 
 
 def build_daily_summary(warehouse: Warehouse) -> None:
@@ -69,17 +69,9 @@ def refresh_daily_summary(warehouse: Warehouse, order_updates: DataFrame) -> Non
     summary by the difference that it makes to those, so old and repeated updates move nothing.
     """
     with warehouse.transaction() as changes:
-        news = latest_changes(order_updates)
-        counted = narrowed(changes.get(SUMMARY_CHANGES, news.limit(0)), order_updates, ["order_id"])
-        earlier = counted.selectExpr(
-            "order_id", "status_change AS old_status", "amount_change AS old_amount"
-        )
-        touched = materialize(
-            news.join(narrowed(changes["store_orders"], order_updates, ["order_id"]), "order_id")
-            .join(earlier, "order_id", "left")
-            .withColumn("status_change", F.greatest("status_change", "old_status"))
-            .withColumn("amount_change", F.greatest("amount_change", "old_amount"))
-        )
+        news = advance_changes(order_updates, changes.get(SUMMARY_CHANGES))
+        orders = narrowed(changes["store_orders"], order_updates, ["order_id"])
+        touched = materialize(news.join(orders, "order_id"))
         cancelled = "bigint(coalesce({}.value, status) = 'Cancelled')".format
         amount = "coalesce({}.value, total_amount)".format
         differences = touched.selectExpr(
@@ -92,5 +84,5 @@ def refresh_daily_summary(warehouse: Warehouse, order_updates: DataFrame) -> Non
         days = add_to_totals(changes[DAILY_SUMMARY], differences, STORE_DAY)
         changes.together(
             lambda: changes.upsert(DAILY_SUMMARY, days, STORE_DAY),
-            lambda: changes.upsert(SUMMARY_CHANGES, touched.selectExpr(*news.columns), ["order_id"]),
+            lambda: changes.upsert(SUMMARY_CHANGES, touched.selectExpr(*CHANGES), ["order_id"]),
         )

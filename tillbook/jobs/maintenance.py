@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 
 from tillbook.operators.deletes import blockers, delete_rows
-from tillbook.operators.joins import lookup, measured
-from tillbook.operators.messages import latest_changes
+from tillbook.operators.joins import lookup, narrowed
+from tillbook.operators.messages import CHANGES, advance_changes, unseen
 from tillbook.operators.pricing import with_fresh_totals
 from tillbook.operators.updates import update_from
 from tillbook.sources.warehouse import Warehouse
 
+APPLIED_CHANGES = "applied_order_changes"
+DELETE_RECEIPTS = "delete_receipts"
 REFUSED_DELETES = "refused_deletes"
 
 
@@ -20,25 +22,36 @@ def refresh_order_totals(warehouse: Warehouse) -> None:
 
 
 def update_orders(warehouse: Warehouse, order_updates: DataFrame) -> None:
-    """Give stored orders the latest status and the latest total that the batch has for them."""
-    latest = latest_changes(order_updates).selectExpr(
-        "order_id", "status_change.value AS status", "amount_change.value AS total_amount"
-    )
+    """Give stored orders the latest status and the latest total that has been sent for them.
+
+    APPLIED_CHANGES remembers those, so that an older update in a later batch undoes nothing.
+    """
     with warehouse.transaction() as changes:
         orders = changes["store_orders"]
-        updated = update_from(orders, measured(latest), ["order_id"], null_keeps=True)
-        changes.replace("store_orders", updated)
+        stored = narrowed(orders, order_updates, ["order_id"]).selectExpr("order_id")
+        news = advance_changes(order_updates, changes.get(APPLIED_CHANGES)).join(stored, "order_id")
+        latest = changes.upsert(APPLIED_CHANGES, news.selectExpr(*CHANGES), ["order_id"])
+        values = latest.selectExpr(
+            "order_id", "status_change.value AS status", "amount_change.value AS total_amount"
+        )
+        changes.replace("store_orders", update_from(orders, values, ["order_id"], null_keeps=True))
 
 
 def apply_delete_requests(warehouse: Warehouse, requests: DataFrame) -> None:
     """Delete the rows that the requests name, with every declared action on their children.
 
     A request that names a row still in use is refused whole, judged on the tables as they were
-    before. REFUSED_DELETES lists those requests with what blocks them.
+    before. REFUSED_DELETES lists those with what blocks them, and DELETE_RECEIPTS the others.
+    Neither kind is judged again, or a rerun could grant what the first run had refused.
     """
     with warehouse.transaction() as changes:
+        requests = unseen(requests, changes, [DELETE_RECEIPTS, REFUSED_DELETES])
         blocked = blockers(changes, requests)
         if blocked is not None:
-            refused = changes.replace(REFUSED_DELETES, blocked).selectExpr("message_id")
+            refused = changes.append(REFUSED_DELETES, blocked).selectExpr("message_id")
             requests = lookup(requests, refused, "message_id", "left_anti")
-        changes.replace_all(delete_rows(changes, requests))
+        remaining = delete_rows(changes, requests)
+        changes.together(
+            lambda: changes.replace_all(remaining),
+            lambda: changes.append(DELETE_RECEIPTS, requests.selectExpr("message_id").distinct()),
+        )

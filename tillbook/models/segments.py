@@ -21,14 +21,17 @@ def segment_customers(
 ) -> DataFrame:
     """Cluster customers, with k-means, by the share of their units in each menu category."""
     profiles = materialize(category_profiles(orders, order_items, menu_items))
-    points = profiles.withColumn("features", array_to_vector(F.col("shares")))
     distinct = materialize(profiles.groupBy("shares").count())
-    if distinct.limit(2).count() < 2:
-        labelled = points.withColumn("segment", F.lit(0))
+    if distinct.isEmpty():
+        labelled = profiles.withColumn("segment", F.lit(0))
     else:
-        learner = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", tol=2e-3)
-        model = learner.fit(distinct.withColumn("features", array_to_vector(F.col("shares"))))
-        labelled = model.transform(points)
+        # The default block solver fails when there are fewer distinct profiles than segments.
+        learner = KMeans(
+            k=segments, seed=seed, weightCol="count", predictionCol="segment", solver="row", tol=2e-3
+        )
+        features = array_to_vector(F.col("shares"))
+        model = learner.fit(distinct.withColumn("features", features))
+        labelled = model.transform(profiles.withColumn("features", features))
     return labelled.selectExpr("customer_id", "units", "array_max(shares) AS top_share", "segment")
 
 

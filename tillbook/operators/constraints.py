@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup, measured, narrowed, union_all
-from tillbook.schema import MONEY, STORED, Table
+from tillbook.schema import MONEY, STORED, TEXT, Table
 
 
 class Rule(NamedTuple):
@@ -177,27 +177,34 @@ def value_clashes(messages: DataFrame, stored: DataFrame, table: Table) -> DataF
 def is_consistent(tables: Mapping[str, DataFrame]) -> bool:
     """Whether the seven stored tables obey every rule, from one scan of each and one shuffle.
 
-    Every key and unique value counts as one holder of that value, and every foreign key as a
-    mention of its parent's key with no holder. All is well if each value that comes up has
-    exactly one holder. A row that is bad by itself mentions a value that nothing can hold.
+    Each key and unique value is held by its row, and each foreign key mentions its parent's key.
+    All is well if nothing is held twice and all that is mentioned is held. Neighbouring keys are
+    packed into 64-bit maps before the shuffle, which shrinks it that much for serial keys.
     """
     claims = union_all(_claims(tables[name], table) for name, table in STORED.items())
-    holders = claims.groupBy("domain", "number", "text").agg(F.expr("sum(holds) AS holders"))
-    return holders.where("holders <> 1").count() == 0
+    bit = "shiftleft(1L, int(number & 63))"
+    blocks = claims.groupBy("domain", "text", F.expr("shiftright(number, 6)")).agg(
+        F.expr("count_if(holds) AS holders"),
+        F.expr(f"bit_or(IF(holds, {bit}, 0)) AS held"),
+        F.expr(f"bit_or({bit}) AS mentioned"),
+    )
+    return blocks.where("bit_count(held) <> holders OR mentioned <> held").count() == 0
 
 
 def _claims(rows: DataFrame, table: Table) -> DataFrame:
-    def claim(owner: str, columns: Sequence[str], holds: int) -> str:
-        domain = f"xxhash64('{owner}.{columns[0]}')"
-        if len(columns) == 1 and not table.field(columns[0]).length:
-            return f"{domain}, {columns[0]}, string(NULL), {holds}"
-        return f"{domain}, bigint(NULL), concat_ws(':', {', '.join(columns)}), {holds}"
-
-    claims = [claim(table.name, columns, 1) for _, columns in _unique_columns(table)]
-    claims += [claim(link.parent, [link.column], 0) for link in table.foreign_keys]
-    claims.append(f"0L, IF({any_broken(row_rules(rows, table))}, 0L, NULL), string(NULL), 0")
-    stacked = f"stack({len(claims)}, {', '.join(claims)}) AS (domain, number, text, holds)"
-    return rows.selectExpr(stacked).where("number IS NOT NULL OR text IS NOT NULL")
+    def claim(owner: str, columns: Sequence[str], holds: bool) -> str:
+        *texts, number = columns
+        if table.field(number).type == TEXT:
+            texts, number = columns, "0L"
+        text = ", ".join(["':'", *texts])
+        return f"xxhash64('{owner}.{columns[0]}'), concat_ws({text}), {number}, {holds}"
+
+    claims = [claim(table.name, columns, True) for _, columns in _unique_columns(table)]
+    claims += [claim(link.parent, [link.column], False) for link in table.foreign_keys]
+    # A row that is bad by itself mentions something that nothing holds.
+    claims.append(f"0L, '', IF({any_broken(row_rules(rows, table))}, 0L, NULL), false")
+    stacked = f"stack({len(claims)}, {', '.join(claims)}) AS (domain, text, number, holds)"
+    return rows.selectExpr(stacked).where("number IS NOT NULL")
 
 
 def _unique_columns(table: Table) -> list[tuple[str, list[str]]]:

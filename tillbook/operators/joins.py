@@ -1,5 +1,7 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -12,6 +14,8 @@ from tillbook.sources.scratch import materialize
 # Hot keys are looked for in this share of the rows, where they must occur at least this often.
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_MIN_HITS = 20
+# Pieces of a hot key land on partitions by chance, so they even out only if they are small.
+PIECES_PER_PARTITION = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -58,37 +62,44 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     table = narrowed(table, rows, key)
-    hot = _hot_key_hashes(rows, key)
-    if not hot:
+    salts = salts_needed(rows, key)
+    if not salts:
         return rows.join(table, key, how)
 
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = f"{_key_hash(rows, key)} IN ({', '.join(f'{value}L' for value in hot)})"
-    spread = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
+    # Unlike a random salt, this one is the same when a lost task is run again.
+    varying = [column for column in rows.columns if column not in key][:1]
+    salt = f"pmod(hash({', '.join([*varying, 'spark_partition_id()'])}), {salts})"
+    spread = rows.selectExpr("*", f"{salt} AS _salt")
+    copies = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return spread.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
-def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """The keys that alone would fill over half a shuffle partition, judged from a sample.
+def salts_needed(rows: DataFrame, key: Sequence[str]) -> str | None:
+    """A SQL expression for the number of pieces to cut a key's rows into; None if always 1.
 
-    There are fewer than two per partition. A wrong guess costs time but never changes a result.
+    A key is hot if it alone would fill over half a shuffle partition, so there are fewer than
+    two for each partition. Its pieces grow with its share, which keeps the repeated table rows
+    few. Shares come from a sample; a wrong guess costs time but never changes a result.
     """
-    most = 2 * shuffle_partitions(rows.sparkSession)
+    # The casts keep the expression valid for tables whose key columns are of another width.
+    typed = [f"try_cast({name} AS {kind})" for name, kind in rows.selectExpr(*key).dtypes]
+    key_hash = f"xxhash64({', '.join(typed)})"
+    partitions = shuffle_partitions(rows.sparkSession)
     commonest = (
-        rows.selectExpr(f"{_key_hash(rows, key)} AS hash")
+        rows.selectExpr(f"{key_hash} AS hash")
         .sample(HOT_KEY_SAMPLE, seed=0)
         .rollup("hash")
         .agg(F.expr("count(*) AS hits"))
         .where(f"hits >= {HOT_KEY_MIN_HITS}")
         .orderBy(F.desc("hits"))
-        .take(most + 1)
+        .take(2 * partitions + 1)
     )
-    sampled = max((row.hits for row in commonest), default=0)
-    return [row.hash for row in commonest if row.hash is not None and row.hits * most > sampled]
-
-
-def _key_hash(rows: DataFrame, key: Sequence[str]) -> str:
-    """Casts to the types of `rows`, because equal numbers of different widths hash differently."""
-    types = dict(rows.dtypes)
-    return f"xxhash64({', '.join(f'try_cast({column} AS {types[column]})' for column in key)})"
+    hits = dict(commonest)
+    sampled = hits.pop(None, 0)
+    by_pieces = defaultdict(list)
+    for value, count in hits.items():
+        filled = partitions * count / sampled
+        if filled > 0.5:
+            by_pieces[PIECES_PER_PARTITION << math.ceil(math.log2(filled))].append(f"{value}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(hot)}) THEN {n}" for n, hot in by_pieces.items()]
+    return f"CASE {' '.join(cases)} ELSE 1 END" if cases else None

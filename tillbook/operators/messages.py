@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.conform import apply_defaults
 from tillbook.operators.constraints import first_broken, mark_orphans, row_rules
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, narrowed
 from tillbook.schema import ORDER_ITEMS, STORE_ORDERS
 
 # The reason given for rejecting an order, by the kind of rule that it breaks.
@@ -19,6 +19,9 @@ ORDER_REASONS = {
     "foreign_key": "reference",
 }
 
+# The columns of `latest_changes`.
+CHANGES = ("order_id", "status_change", "amount_change")
+
 
 def unseen(messages: DataFrame, tables: Mapping[str, DataFrame], logs: Sequence[str]) -> DataFrame:
     """The messages that none of the named tables, where they exist, has a row for."""
@@ -74,3 +77,15 @@ def latest_changes(order_updates: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(latest("status", "status_change"), latest("total_amount", "amount_change"))
     )
+
+
+def advance_changes(order_updates: DataFrame, applied: DataFrame | None) -> DataFrame:
+    """`latest_changes` for the orders in a batch, counting those `applied` by earlier batches.
+
+    The earlier ones are also returned, as `old_status` and `old_amount`.
+    """
+    news = latest_changes(order_updates)
+    earlier = news.limit(0) if applied is None else narrowed(applied, order_updates, ["order_id"])
+    renamed = {"status_change": "old_status", "amount_change": "old_amount"}
+    joined = news.join(earlier.withColumnsRenamed(renamed), "order_id", "left")
+    return joined.withColumns({new: F.greatest(new, old) for new, old in renamed.items()})

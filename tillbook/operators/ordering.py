@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -30,6 +31,11 @@ def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(ranges.selectExpr("*", f"spark_partition_id() AS {SLICE}"))
 
 
+def by_slice(sliced: DataFrame) -> DataFrame:
+    """One task for each slice, ready for windows. Hashing would give some tasks several."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+
+
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Add a column that counts from `start`, without gaps, in the given order."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -61,7 +67,8 @@ def running_totals(
         name: total.over(so_far) + F.expr(f"coalesce({carry}, 0)")
         for name, (carry, total) in zip(totals, sums.items())
     }
-    return sliced.join(F.broadcast(carried), piece, "left").withColumns(results).drop(*sums)
+    joined = by_slice(sliced).join(F.broadcast(carried), piece, "left")
+    return joined.withColumns(results).selectExpr(*rows.columns, *totals)
 
 
 def with_previous(
@@ -70,13 +77,12 @@ def with_previous(
     """Add a struct with the `order` columns of the group's preceding row; null for the first."""
     sliced = sorted_slices(rows, [*group, *order])
     piece = [SLICE, *group]
-    position = F.struct(*order)
+    position = f"struct({', '.join(order)})"
     carried = (
-        sliced.groupBy(*piece)
-        .agg(F.max(position).alias("_carried"))
-        .withColumn("_carried", F.lag("_carried").over(Window.partitionBy(*group).orderBy(SLICE)))
-        .where("_carried IS NOT NULL")
+        sliced.groupBy(SLICE)
+        .agg(F.expr(f"max(struct({', '.join([*group, position])} AS _carried)) AS last"))
+        .selectExpr(f"lead({SLICE}) OVER (ORDER BY {SLICE}) AS {SLICE}", "last.*")
     )
-    in_slice = F.lag(position).over(Window.partitionBy(*piece).orderBy(*order))
-    joined = sliced.join(F.broadcast(carried), piece, "left")
-    return joined.withColumn(name, F.coalesce(in_slice, "_carried")).drop("_carried")
+    in_slice = F.expr(f"lag({position})").over(Window.partitionBy(*piece).orderBy(*order))
+    joined = by_slice(sliced).join(F.broadcast(carried), piece, "left")
+    return joined.withColumn(name, F.coalesce(in_slice, "_carried")).selectExpr(*rows.columns, name)

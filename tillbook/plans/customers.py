@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators import pricing
 from tillbook.reports import customers, orders, signups
 from tillbook.sources.parquet import read_tables
 
@@ -21,6 +22,16 @@ def link_duplicate_signups(spark: SparkSession, folder: str) -> DataFrame:
     return signups.link_duplicate_signups(*read_tables(spark, folder, "new_customers"))
 
 
+def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """What each order's lines add up to at the prices charged, whatever total is stored."""
+    return pricing.order_totals(*read_tables(spark, folder, "order_items"))
+
+
+def order_sizes(spark: SparkSession, folder: str, largest: int = 10) -> DataFrame:
+    """How orders and revenue divide between small and large orders."""
+    return orders.order_sizes(*read_tables(spark, folder, "store_orders", "order_items"), largest)
+
+
 def double_submitted_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that look like a second press of the button, and so overstate revenue."""
     return orders.double_submitted_orders(*read_tables(spark, folder, "store_orders", "order_items"))

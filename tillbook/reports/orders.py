@@ -1,13 +1,30 @@
 """Reports that follow single orders."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.times import microseconds_between
+from tillbook.functions.counts import clamp_count
+from tillbook.functions.money import CHARGED, money_sum
+from tillbook.functions.times import instant, microseconds_between
+from tillbook.operators.joins import lookup, measured
 from tillbook.operators.messages import usable_updates
-from tillbook.operators.ordering import SLICE, sorted_slices, with_previous
+from tillbook.operators.ordering import SLICE, by_slice, sorted_slices, with_previous
+from tillbook.sources.scratch import materialize
+
+
+def order_sizes(orders: DataFrame, order_items: DataFrame, largest: int = 10) -> DataFrame:
+    """Orders and charged revenue by number of lines. The last class also holds all larger orders."""
+    sized = order_items.groupBy("order_id").agg(
+        F.expr("count(*) AS size"), money_sum(CHARGED).alias("charged")
+    )
+    size_class = clamp_count(F.expr("coalesce(size, 0)"), high=largest)
+    return (
+        orders.join(sized, "order_id", "left")
+        .groupBy(size_class.alias("lines"))
+        .agg(F.expr("count(*) AS total_orders"), money_sum("charged").alias("revenue"))
+    )
 
 
 def double_submitted_orders(
@@ -16,15 +33,18 @@ def double_submitted_orders(
     """Orders that repeat their customer's previous basket in the same store within a short time.
 
     Baskets are compared exactly, as sorted arrays with one entry for each distinct menu item.
+    They are built only for the few orders that have another one close by.
     """
+    suspects = materialize(_crowded(orders.where("customer_id IS NOT NULL").drop("status"), within))
     baskets = (
-        order_items.groupBy("order_id", "item_id")
+        lookup(order_items, suspects.selectExpr("order_id"), "order_id", "left_semi")
+        .groupBy("order_id", "item_id")
         .agg(F.expr("sum(quantity) AS units"))
         .groupBy("order_id")
         .agg(F.expr("sort_array(collect_list(struct(item_id, units))) AS basket"))
     )
     sequenced = with_previous(
-        orders.where("customer_id IS NOT NULL").drop("status").join(baskets, "order_id"),
+        suspects.join(baskets, "order_id"),
         group=["customer_id", "store_id", "basket"],
         order=["order_timestamp", "order_id"],
     )
@@ -38,6 +58,19 @@ def double_submitted_orders(
     )
 
 
+def _crowded(orders: DataFrame, within: timedelta) -> DataFrame:
+    """The orders whose customer has another in that store in the same or an adjacent time slot."""
+    since_epoch = microseconds_between(instant(datetime(1970, 1, 1)), F.col("order_timestamp"))
+    slotted = (
+        orders.withColumn("slot", since_epoch)
+        .withColumn("slot", F.expr(f"slot DIV {within // timedelta(microseconds=1) + 1}"))
+        .selectExpr(*orders.columns, "explode(array(slot, slot + 1)) AS border")
+    )
+    place = ["customer_id", "store_id", "border"]
+    shared = slotted.groupBy(*place).count().where("count > 1").drop("count")
+    return lookup(slotted, measured(shared), place, "left_semi").drop("border").distinct()
+
+
 def order_status_history(order_updates: DataFrame) -> DataFrame:
     """The periods that each order spent in each status, whatever order the updates arrived in.
 
@@ -50,7 +83,7 @@ def order_status_history(order_updates: DataFrame) -> DataFrame:
         .selectExpr("order_id", "changed_at", "message_id", "status")
         .distinct()
     )
-    sliced = sorted_slices(updates, ["order_id", "changed_at", "message_id"])
+    sliced = by_slice(sorted_slices(updates, ["order_id", "changed_at", "message_id"]))
     piece = [SLICE, "order_id"]
     in_piece = Window.partitionBy(*piece).orderBy("changed_at", "message_id")
     runs = (

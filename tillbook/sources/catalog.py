@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import narrowed
+from tillbook.operators.joins import narrowed, salts_needed
 from tillbook.schema import NOW, STORED, TEXT, Field
 from tillbook.session import concurrently, shuffle_partitions
 from tillbook.sources.files import Folder
@@ -60,6 +60,23 @@ def reset_tables(spark: SparkSession, namespace: str, location: str) -> None:
         spark.sql(f"CREATE TABLE `{namespace}`.{name} ({columns}) USING parquet LOCATION {place}")
 
 
+def append_rows(rows: DataFrame, namespace: str, table: str) -> DataFrame:
+    """Insert rows by column name, with defaults for absent columns, and return the whole table."""
+    target = f"`{namespace}`.{STORED[table].name}"
+    rows.sparkSession.sql(f"INSERT INTO {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
+    return rows.sparkSession.table(target)
+
+
+def rebuild_tables(
+    tables: Mapping[str, DataFrame], namespace: str, location: str
+) -> dict[str, DataFrame]:
+    """Reset the namespace's seven tables and fill them. Unlike a warehouse load, it isn't atomic."""
+    spark = tables["stores"].sparkSession
+    reset_tables(spark, namespace, location)
+    inserts = [partial(append_rows, tables[name], namespace, name) for name in STORED]
+    return dict(zip(STORED, concurrently(spark, *inserts)))
+
+
 def write_clustered(
     tables: Mapping[str, DataFrame], namespace: str, location: str, buckets: int | None = None
 ) -> dict[str, DataFrame]:
@@ -69,14 +86,15 @@ def write_clustered(
     folder = _prepare(spark, namespace, location, drop=list(LAYOUTS))
 
     def write(name: str, layout: Layout) -> DataFrame:
-        # Each task writes whole buckets, so files are few; an oversized bucket is still split.
-        bucket = F.expr(f"pmod(hash({layout.bucket_by}), {buckets})")
-        rows = tables[name].withColumn("_bucket", bucket).hint("rebalance", "_bucket")
+        # A task for each bucket keeps the files few. Only the rows of hot keys are shared out.
+        salts = salts_needed(tables[name], [layout.bucket_by]) or "1"
+        task = f"IF({salts} > 1, hash({', '.join(STORED[name].key)}), hash({layout.bucket_by}))"
+        rows = tables[name].repartitionById(buckets, F.expr(task))
         options = {"path": folder / folder.reserve(name)}
         if layout.bloom_filter:
             options[f"parquet.bloom.filter.enabled#{layout.bloom_filter}"] = "true"
             options["parquet.bloom.filter.adaptive.enabled"] = "true"
-        writer = rows.drop("_bucket").write.bucketBy(buckets, layout.bucket_by)
+        writer = rows.write.bucketBy(buckets, layout.bucket_by)
         writer.sortBy(*layout.sort_by).saveAsTable(f"`{namespace}`.{name}", "parquet", **options)
         return spark.table(f"`{namespace}`.{name}")
 

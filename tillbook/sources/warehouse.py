@@ -100,7 +100,11 @@ class Transaction(Snapshot):
         files, schema = self.files[name], self[name].schema
         if files.partition_by:
             raise ValueError(f"Table {name} is partitioned, and can only be replaced.")
-        part = self._write(name, rows.selectExpr(*schema.names).to(schema))
+        rows = rows.selectExpr(*schema.names).to(schema)
+        if files.patches:
+            # As a plain part, the rows would be hidden by an earlier withdrawal of their keys.
+            return self.upsert(name, rows, files.key)
+        part = self._write(name, rows)
         self.files[name] = replace(files, parts=[*files.parts, part])
         return self._scan([part], files.schema)
 
