@@ -1,3 +1,4 @@
+from contextlib import contextmanager
 from itertools import count
 
 import pytest
@@ -34,6 +35,22 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def stopped_before_commit(monkeypatch):
+    """A block in which a job dies when it has written everything but its commit."""
+
+    def stop(*_):
+        raise InterruptedError("stopped for the test")
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr("tillbook.sources.files.Folder.publish_text", stop)
+            yield
+
+    return block
+
+
 @pytest.fixture
 def make_folder(tmp_path):
     """Write a folder from lists of rows by table name, on top of optional base tables."""

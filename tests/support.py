@@ -12,6 +12,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillbook.schema import ID, INCOMING, MONEY, STORED, TEXT, TIME
 
@@ -47,6 +49,15 @@ def arrow_table(name: str, rows: Sequence[Sequence]) -> pa.Table:
     return pa.table(columns)
 
 
+def frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of the rows. `schema` is DDL or the name of a table."""
+    if schema in TABLES:
+        return spark.createDataFrame(arrow_table(schema, rows), TABLES[schema].ddl)
+    row_type = StructType.fromDDL(schema)
+    records = [dict(zip(row_type.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(row_type)), row_type)
+
+
 def write_folder(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
     """Write all twelve tables; those that aren't given are empty."""
     folder.mkdir(exist_ok=True)
@@ -72,7 +83,11 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows, sorted, with nulls first."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
     rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    return sorted((tuple(map(_comparable, row)) for row in rows), key=_nulls_first)
+
+
+def contents(tables: Mapping[str, DataFrame]) -> dict[str, list[tuple]]:
+    return {name: tuples(rows) for name, rows in tables.items()}
 
 
 def assert_same(result: DataFrame, expected: pa.Table) -> None:
@@ -104,6 +119,15 @@ def _typed(value: object, data_type: str) -> object:
     return value
 
 
+def _comparable(value: object) -> object:
+    """NaN equals nothing and a list that holds a null can't be sorted, so both become text."""
+    return repr(value) if value != value or isinstance(value, list) else value
+
+
+def _nulls_first(row: tuple) -> list:
+    return [(value is not None, value) for value in row]
+
+
 def _close(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
