@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.datasets import HAND_CHECKED
 from tests.support import assert_same, read_rows, run_sql, tuples
 from tillbook.functions.times import instant
-from tillbook.models import cancellation, forecast, recommend, retention, segments
+from tillbook.models import cancellation, forecast, recommend, retention
 from tillbook.plans import models
 from tillbook.plans.models import CUTOFF, FORECAST_CUTOFF
 from tillbook.sources.parquet import read_tables
@@ -137,10 +138,10 @@ def test_segments_are_tight(spark, realistic):
     assert ((profiles - means[labels]) ** 2).sum() < 0.55 * spread
 
 
-def test_too_many_categories_are_an_error(spark, hand_checked, monkeypatch):
-    monkeypatch.setattr(segments, "MAX_CATEGORIES", 2)
-    with pytest.raises(ValueError, match="categories"):
-        models.segment_customers(spark, hand_checked)
+def test_equal_profiles_share_a_segment_even_if_there_is_only_one(spark, make_folder):
+    lines = [(1, 1, 1, 1, 5), (2, 1, 3, 2, 5), (3, 2, 2, 3, 5), (4, 2, 3, 6, 5)]
+    found = models.segment_customers(spark, make_folder(HAND_CHECKED, order_items=lines))
+    assert tuples(found) == [(1, 3, 2 / 3, 0), (2, 9, 2 / 3, 0)]
 
 
 @pytest.mark.parametrize("dataset", ["awkward", "hand_checked", "empty"])

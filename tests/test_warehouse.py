@@ -38,6 +38,8 @@ def test_a_snapshot_outlives_later_commits(spark, warehouse):
             changes.replace("a", spark.range(size))
         assert warehouse.version() == size
     assert before["a"].count() == 5
+    sizes = [spark.read.parquet(folder).count() for folder in warehouse.unused_folders()]
+    assert sorted(sizes) == [1, 2, 3, 4, 5]
 
 
 def test_the_second_of_two_concurrent_writers_fails(spark, warehouse):

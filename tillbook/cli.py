@@ -77,8 +77,9 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SQL query on the stored tables."""
-    catalog.register_views(open_tables(spark, args.folder))
+    """Run a SQL query on a folder's tables, including those that jobs and streams keep there."""
+    tables = open_tables(spark, args.folder)
+    catalog.register_views({name: tables[name] for name in tables.present()})
     _deliver(spark.sql(args.statement), args)
 
 
@@ -126,10 +127,16 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     make, messages, stored = STREAMS[args.job]
     limit = {"maxFilesPerTrigger": args.files_per_batch} if args.files_per_batch else {}
     streams = [read_messages(spark, args.inbox, name, **limit) for name in messages]
-    job = make(*streams, *read_tables(spark, args.warehouse, *stored))
+    job = make(*streams, *read_tables(spark, args.tables or args.warehouse, *stored))
     job.start(Warehouse(spark, args.warehouse), args.every).awaitTermination()
 
 
+def unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that a warehouse no longer needs. Nothing is removed."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders():
+        print(folder)
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job, messages = JOBS[args.command]
     warehouse = Warehouse(spark, args.warehouse)
@@ -192,6 +199,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("warehouse")
     options.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
     options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--tables", help="where menu and recipes are, if not in the warehouse")
+
+    command(unused, "warehouse")
 
     for name, (job, messages) in JOBS.items():
         positional = ["inbox", "warehouse"] if messages else ["warehouse"]

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize
 
-# Every category is one coordinate of every customer's profile.
-MAX_CATEGORIES = 1000
-
 
 def segment_customers(
     orders: DataFrame,
@@ -39,14 +36,11 @@ def category_profiles(
     orders: DataFrame, order_items: DataFrame, menu_items: DataFrame
 ) -> DataFrame:
     """`customer_id`, `units` and `shares`, an array with one share for each category by name."""
-    found = menu_items.selectExpr("category").distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"Cannot build profiles over more than {MAX_CATEGORIES} categories.")
-    names = F.lit(sorted(row.category for row in found)).cast("array<string>")
-    places = menu_items.select("item_id", F.array_position(names, F.col("category")).alias("place"))
+    categories = menu_items.selectExpr("category").distinct().count()
+    places = menu_items.selectExpr("item_id", "dense_rank() OVER (ORDER BY category) AS place")
     buyers = orders.where("customer_id IS NOT NULL").selectExpr("order_id", "customer_id")
     lines = lookup(order_items.where("quantity > 0"), buyers, "order_id")
-    shares = [f"sum(IF(place = {n + 1}, quantity, 0)) / sum(quantity)" for n in range(len(found))]
+    shares = [f"sum(IF(place = {n + 1}, quantity, 0)) / sum(quantity)" for n in range(categories)]
     return (
         lookup(lines, places, "item_id")
         .groupBy("customer_id")

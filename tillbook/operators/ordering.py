@@ -14,7 +14,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -33,7 +32,7 @@ def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
 
 def by_slice(sliced: DataFrame) -> DataFrame:
     """One task for each slice, ready for windows. Hashing would give some tasks several."""
-    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+    return sliced.repartitionById(max(len(sliced.inputFiles()), 1), SLICE)
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:

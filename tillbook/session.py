@@ -22,6 +22,11 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return SparkSession.builder.appName("tillbook").config(conf=conf).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

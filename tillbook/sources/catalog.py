@@ -10,11 +10,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import narrowed, salts_needed
+from tillbook.operators.joins import estimated_bytes, narrowed, salts_needed
 from tillbook.schema import NOW, STORED, TEXT, Field
-from tillbook.session import concurrently, shuffle_partitions
+from tillbook.session import concurrently
 from tillbook.sources.files import Folder
 
+BYTES_PER_BUCKET = 512 * 2**20
+FEWEST_BUCKETS = 8
+# Spark's default for spark.sql.sources.bucketing.maxBuckets.
+MOST_BUCKETS = 100_000
+
 
 class Layout(NamedTuple):
     """What stands in for a table's indexes.
@@ -45,10 +50,11 @@ LOOKUP_KEYS = (
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
-    """Make the stored tables available to `spark.sql`. The orders are also called `orders`."""
-    for name in STORED:
-        tables[name].createOrReplaceTempView(name)
-    tables["store_orders"].createOrReplaceTempView("orders")
+    """Make tables available to `spark.sql` by name. The orders are also called `orders`."""
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+        if name == "store_orders":
+            rows.createOrReplaceTempView("orders")
 
 
 def reset_tables(spark: SparkSession, namespace: str, location: str) -> None:
@@ -82,7 +88,8 @@ def write_clustered(
 ) -> dict[str, DataFrame]:
     """Write orders, lines and recipes in their `LAYOUTS`, and return the written tables."""
     spark = tables["store_orders"].sparkSession
-    buckets = buckets or shuffle_partitions(spark)
+    by_size = estimated_bytes(tables["order_items"]) // BYTES_PER_BUCKET
+    buckets = buckets or min(max(by_size, FEWEST_BUCKETS), MOST_BUCKETS)
     folder = _prepare(spark, namespace, location, drop=list(LAYOUTS))
 
     def write(name: str, layout: Layout) -> DataFrame:

@@ -40,7 +40,7 @@ def read_csv(spark: SparkSession, table: Table, folder: str) -> DataFrame:
         multiLine=bool(table.columns_of(TEXT)),
         mode="FAILFAST",
         enforceSchema=False,
-        # Otherwise faults go unnoticed in the columns that a query doesn't use.
+        # Otherwise a record's fields are counted only when a query uses all of them.
         columnPruning=False,
         # Spark turns any text equal to nullValue into null, and the default is the empty text.
         nullValue=uuid.uuid4().hex,

@@ -21,6 +21,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths that match a glob pattern."""
+        found = self._files.globStatus(self._path(pattern)) or []
+        return [entry.getPath().toString() for entry in found]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:

@@ -21,7 +21,7 @@ def open_tables(spark: SparkSession, folder: str) -> Snapshot:
         name: TableFiles(table.ddl, [f"{name}.parquet"])
         for name, table in (STORED | INCOMING).items()
     }
-    return warehouse.snapshot() or Snapshot(spark, warehouse.folder, plain)
+    return Snapshot(spark, warehouse.folder, plain | warehouse.snapshot().files)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

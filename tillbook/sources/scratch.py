@@ -7,6 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import is_local
 from tillbook.sources.files import Folder
 
 
@@ -46,7 +47,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
     return context.getCheckpointDir()

@@ -3,11 +3,11 @@
 Parquet has no transactions, so a job never touches existing files. It writes new folders and
 then publishes one small, numbered commit file that lists the folders of every table::
 
-    <root>/store_orders/part-<id>/*.parquet
+    <root>/store_orders/rows-<id>/*.parquet
     <root>/_commits/0000000007.json
 
-Readers follow the latest commit. A job that stops early has changed nothing that they see,
-and a writer whose commit number was taken in the meantime fails instead of losing a change.
+Readers follow the latest commit, so a job that stops early has changed nothing that they see.
+A warehouse takes one writer at a time. One that finds its commit number taken fails.
 """
 
 import json
@@ -63,6 +63,11 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.files)
 
+    def present(self) -> list[str]:
+        """The tables whose files exist. A plain folder need not hold all that it could."""
+        firsts = {name: files.parts[0] for name, files in self.files.items()}
+        return [name for name, part in firsts.items() if ":" in part or self.folder.exists(part)]
+
     def locate(self, parts: Sequence[str]) -> list[str]:
         """Full paths. A warehouse lists its own parts relative to its root, so it can be moved."""
         return [part if ":" in part else self.folder / part for part in parts]
@@ -150,7 +155,7 @@ class Transaction(Snapshot):
         self.files[name] = replace(files, parts=parts, patches=patches)
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        part = self.folder.reserve(f"{name}/part")
+        part = self.folder.reserve(f"{name}/rows")
         self.written.append(part)
         rows.write.parquet(self.folder / part, partitionBy=list(partition_by) or None)
         return part
@@ -177,6 +182,15 @@ class Warehouse:
     def snapshot(self) -> Snapshot:
         return self._read(self.version())[0]
 
+    def unused_folders(self) -> list[str]:
+        """Data folders of earlier commits and stopped jobs, for whoever clears the warehouse out.
+
+        They are safe to remove once no job is writing and no reader holds an older snapshot.
+        """
+        now = self.snapshot()
+        used = now.locate([p for files in now.files.values() for p in files.parts + files.patches])
+        return sorted(set(self.folder.matching("*/rows-*")) - set(used))
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes at its end. If it raises, its files are removed again."""

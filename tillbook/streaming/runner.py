@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.schema import INCOMING
+from tillbook.session import is_local
 from tillbook.sources.inline import inline_values
 from tillbook.sources.scratch import materialized
 from tillbook.sources.warehouse import Snapshot, Transaction, Warehouse
 
+# A backlog is worked off in steps of this size, so that a stop loses little work.
+BYTES_PER_BATCH = 64 * 2**30
+
 # No message is ever too late, so state is never evicted and has to live on disk, not the heap.
 # These apply only where the session has no setting of its own.
 STATE_SETTINGS = {
@@ -30,6 +34,8 @@ def read_messages(spark: SparkSession, folder: str, name: str, **options) -> Dat
 
     `options` go to the file source, for example `maxFilesPerTrigger`.
     """
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", BYTES_PER_BATCH)
     reader = spark.readStream.schema(INCOMING[name].ddl).options(**options)
     # As a pattern, the name may be a single file as well as a folder that files arrive in.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
@@ -60,7 +66,7 @@ class StreamJob:
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Run a batch `every` so often, such as "1 minute"; without it, until input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_on_disk(warehouse.spark):
+        with _state_settings(warehouse.spark):
             return (
                 self.rows.writeStream.outputMode("update")
                 .foreachBatch(partial(self._commit, warehouse))
@@ -88,11 +94,15 @@ class StreamJob:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they can be put back at once."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    wanted = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every shuffle partition keeps a store open, and Spark's 200 are too many for one machine.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:
