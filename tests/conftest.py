@@ -1,13 +1,16 @@
+import re
 from contextlib import contextmanager
 from itertools import count
 
 import pytest
 
 from tests import datasets
-from tests.support import AS_IF_LARGE, data_folder, settings, write_folder
+from tests.support import AS_IF_LARGE, data_folder, plan_of, settings, write_folder
 from tillbook.session import build_session
 from tillbook.sources.warehouse import Warehouse
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +19,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs spend their time compiling, so compile quickly and only once.
+            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.buffer.pageSize": "2m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -35,6 +42,20 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def scalable_plans_only(spark, monkeypatch):
+    """Fail if anything that is written or fetched pairs all rows or leaves the JVM for Python."""
+    frame_type = type(spark.range(0))
+    write, fetch = frame_type.write.fget, frame_type.toArrow
+
+    def checked(rows):
+        assert not re.findall("CartesianProduct|NestedLoop|EvalPython|InPandas", plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(checked(rows))))
+    monkeypatch.setattr(frame_type, "toArrow", lambda rows: fetch(checked(rows)))
+
+
 @pytest.fixture
 def stopped_before_commit(monkeypatch):
     """A block in which a job dies when it has written everything but its commit."""

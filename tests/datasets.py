@@ -60,16 +60,19 @@ HAND_CHECKED = {
 TEXTS = ["", " ", "NULL", " Ana ", 'a "b", c', "a\\", "x\ny", "x\r\ny\n", "\r", "007", "Ж🦊", "#"]
 STATUSES = ["Completed", "Cancelled", "Cancelled ", "cancelled", "Pending", "", "🦊" * 50]
 EMAILS = [None, "", "none", "@x.test", "a@x.test", "ab@x.test", "a.b@c@d", " AB@x.test ", "🦊\nz@x"]
-EMAILS += ["a*@x.test", "a*+1000@x.test", "+1000@x.test", "a" * 233 + "@x.test", "b" * 250 + "@x.test"]
+EMAILS += ["a*@x.test", "a*+1000@x.test", "+1000@x.test"]
+EMAILS += ["a" * 233 + "@x.test", "b" * 250 + "@x.test"]
 PHONES = [None, "", "n/a", "****", "1234", "12345", "55551000", "55551001", "٩٩٩١٢٣٤٥٦٧", "²³ 12"]
 PHONES += ["+999 (01) 23-45", "*********1234", "9990000001234", "9990000001234 / 9990000009999"]
 TIMES = [None, "", "today", "2025-01-01", "2025-02-30T00:00:00", "2024-03-10T02:30:00"]
-TIMES += ["2025-01-01 24:00:00", "2025-01-01T10:00:60", "2025-01-01T10:00:00Z\n", " 2025-01-01 10:00:00"]
+TIMES += ["2025-01-01 24:00:00", "2025-01-01T10:00:60"]
+TIMES += ["2025-01-01T10:00:00Z\n", " 2025-01-01 10:00:00"]
 TIMES += ["2025-01-01T00:00:00.5+18:00", "2025-01-01T00:00:00+18:01", "2025-01-01T00:00:00-00:30"]
 TIMES += ["1899-12-31T23:59:59Z", "2999-12-31T23:59:59.999999-01:00", "2025-01-01T00:00:00.1234567"]
 TIMES += ["2025-01-01T00:00:00+05:60", "２０２５-01-01T00:00:00", "2025-01-01t00:00:00z"]
 DOUBLES = [None, math.nan, math.inf, -math.inf, -0.0, 2.675, -2.675, 0.005, 1e-9, 1e300]
 DOUBLES += [99999999.99, 99999999.994, 99999999.995, -99999999.995, 0.1 + 0.2]
+OMISSIONS = [[], None, ["status"], ["order_timestamp", "status", None], ["Status", "store_id"]]
 
 # Just before clocks change in New York, before a leap day, and before the turn of a year.
 EPOCHS = [datetime(2024, 3, 10, 1), datetime(2024, 11, 3), datetime(2024, 2, 28, 23)]
@@ -144,7 +147,14 @@ def awkward(seed: int) -> dict[str, list[tuple]]:
             for ingredient in rng.sample(ingredients[:7], 3)
         ],
         "store_orders": [
-            (n, sometimes(hot(customers[:25]), [None]), hot(stores[:4]), moment(), amount(), hot(STATUSES))
+            (
+                n,
+                sometimes(hot(customers[:25]), [None]),
+                hot(stores[:4]),
+                moment(),
+                amount(),
+                hot(STATUSES),
+            )
             for n in orders
         ],
         "order_items": [(n, *line) for n, line in zip(keys(len(lines)), lines)],
@@ -167,7 +177,7 @@ def awkward(seed: int) -> dict[str, list[tuple]]:
                 sometimes(moment(), [None]),
                 sometimes(rng.uniform(0, 50), DOUBLES),
                 sometimes("Pending", sent_status),
-                hot([[], None, ["status"], ["order_timestamp", "status", None], ["Status", "store_id"]]),
+                hot(OMISSIONS),
             ),
         ),
         "new_order_items": messages(

@@ -99,6 +99,10 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
         assert ours == theirs or all(map(_close, ours, theirs)), f"{ours} != {theirs}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}

@@ -13,7 +13,8 @@ def test_populate_export_and_load_again(spark, tmp_path, capsys):
     assert main(["populate", first, "--orders", "200", "--clock", "2025-06-01T12:00+02:00"]) == 0
     assert main(["export", first, dump]) == 0
     assert main(["load", dump, second, "--format", "csv"]) == 0
-    assert contents(Warehouse(spark, second).snapshot()) == contents(Warehouse(spark, first).snapshot())
+    original, restored = (Warehouse(spark, place).snapshot() for place in (first, second))
+    assert contents(restored) == contents(original)
 
     capsys.readouterr()
     assert main(["sql", second, "SELECT count(*) FROM orders"]) == 0

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, contents, tuples
+from tests.support import assert_same, contents, plan_of
 from tillbook.schema import INGREDIENTS, STORE_ORDERS, STORED
 from tillbook.sources import catalog, csv, database
 from tillbook.sources.parquet import open_tables
@@ -17,10 +17,6 @@ def assert_restored(tables, folder):
         assert_same(tables[name], pq.read_table(f"{folder}/{name}.parquet"))
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_csv_round_trip(spark, awkward, tmp_path):
     csv.dump_dataset(open_tables(spark, awkward), str(tmp_path))
     assert_restored(csv.restore_dataset(spark, str(tmp_path)), awkward)
@@ -117,7 +113,8 @@ def test_clustered_tables_keep_their_rows_and_join_without_a_shuffle(
     written = catalog.write_clustered(open_tables(spark, awkward), "laid_out", str(tmp_path))
     for name, rows in written.items():
         assert_same(rows, pq.read_table(f"{awkward}/{name}.parquet"))
-    assert "Exchange" not in plan_of(written["order_items"].join(written["store_orders"], "order_id"))
+    joined = written["order_items"].join(written["store_orders"], "order_id")
+    assert "Exchange" not in plan_of(joined)
 
 
 def test_resetting_gives_empty_tables_with_defaults_and_removes_no_file(spark, tmp_path):

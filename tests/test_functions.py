@@ -124,7 +124,8 @@ def test_text_functions_count_code_points(spark):
 
 def test_lower_cased_text_still_compares_exactly(spark):
     spellings = [(unicodedata.normalize(form, "É"),) for form in ("NFC", "NFD")]
-    assert frame(spark, spellings, "a string").select(text.lower(F.col("a"))).distinct().count() == 2
+    lowered = frame(spark, spellings, "a string").select(text.lower(F.col("a")))
+    assert lowered.distinct().count() == 2
 
 
 def test_counts_are_cut_toward_zero_and_bounded(spark):

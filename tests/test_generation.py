@@ -94,7 +94,8 @@ def test_recipes_draw_evenly_among_keys_with_gaps(spark):
 
 @pytest.mark.parametrize("available, lengths", [(0, set()), (1, {1}), (3, {2, 3})])
 def test_recipes_are_capped_at_the_ingredients_there_are(spark, available, lengths):
-    menu, ingredients = spark.range(99).toDF("item_id"), spark.range(available).toDF("ingredient_id")
+    menu = spark.range(99).toDF("item_id")
+    ingredients = spark.range(available).toDF("ingredient_id")
     lines = {row[:2] for row in tuples(dimensions.generate_recipes(menu, ingredients, 1))}
     assert set(Counter(item for item, _ in lines).values()) == lengths
 
@@ -148,7 +149,7 @@ def test_a_seed_gives_the_same_data_set_under_any_partitioning(spark, monkeypatc
         assert contents(generate_dataset(spark, Sizes(), seed=3)) == contents(first)
 
 
-def test_populating_matches_the_sizes_of_a_folder(spark, realistic):
+def test_populating_matches_the_sizes_of_a_folder(spark, scalable_plans_only, realistic):
     summary = generation.populate_dataset(spark, realistic).first()
     sized = ("stores", "customers", "ingredients", "menu_items", "store_orders")
     assert summary[:5] == tuple(len(read_rows(realistic, name)) for name in sized)
@@ -177,7 +178,8 @@ def test_populating_nothing_gives_zeros(spark, empty):
 )
 def test_invented_tables_grow_with_the_folder(spark, request, dataset, query, table, key):
     folder = request.getfixturevalue(dataset)
-    assert len({row[key] for row in query(spark, folder).collect()}) == len(read_rows(folder, table))
+    invented = {row[key] for row in query(spark, folder).collect()}
+    assert len(invented) == len(read_rows(folder, table))
 
 
 @pytest.mark.parametrize("dataset", ["awkward", "realistic"])

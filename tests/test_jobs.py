@@ -73,7 +73,7 @@ def test_one_bad_row_refuses_all_seven_tables(spark, make_folder):
     lines = [*HAND_CHECKED["order_items"], (1, 99, 1, 0, "1.00")]
     found = tuples(loading.load_dataset(spark, make_folder(HAND_CHECKED, order_items=lines)))
     assert ("order_items", 8, 2, 0) in found
-    assert [(bad, loaded) for name, _, bad, loaded in found if name != "order_items"] == [(0, 0)] * 6
+    assert [row[2:] for row in found if row[0] != "order_items"] == [(0, 0)] * 6
 
 
 def test_a_missing_column_or_table_is_an_error(spark, make_folder, tmp_path):
@@ -94,8 +94,10 @@ def test_sign_ups_become_masked_unique_customers(spark, request, dataset):
     for row in read_rows(folder, "new_customers"):
         names = (row["first_name"], row["last_name"])
         if None not in (*names, row["email"], row["phone_number"]):
-            email, phone = plain_email_mask(row["email"]), plain_phone_mask(row["phone_number"][:20])
-            if "@" in email and len(email) <= 240 and len(phone) <= 13 and max(map(len, names)) <= 100:
+            email = plain_email_mask(row["email"])
+            phone = plain_phone_mask(row["phone_number"][:20])
+            fits = len(email) <= 240 and len(phone) <= 13 and max(map(len, names)) <= 100
+            if "@" in email and fits:
                 accepted[row["message_id"]] = (email, phone)
 
     found = tuples(loading.load_customers(spark, folder))
@@ -132,10 +134,12 @@ def test_no_clear_contact_is_written_anywhere(spark, make_folder):
 
 def test_every_line_message_is_either_loaded_or_quarantined(spark, awkward):
     warehouse = working_copy(spark, awkward)
-    orders.load_order_items(warehouse, *read_tables(spark, awkward, "new_orders", "new_order_items"))
+    batch = read_tables(spark, awkward, "new_orders", "new_order_items")
+    orders.load_order_items(warehouse, *batch)
     after = contents(warehouse.snapshot())
     handled = [row[0] for row in after[orders.LINE_RECEIPTS] + after[orders.LINE_QUARANTINE]]
-    assert sorted(handled) == sorted({r["message_id"] for r in read_rows(awkward, "new_order_items")})
+    sent = {row["message_id"] for row in read_rows(awkward, "new_order_items")}
+    assert sorted(handled) == sorted(sent)
     assert all(row[-1] for row in after[orders.LINE_QUARANTINE])
 
 

@@ -75,7 +75,8 @@ def test_returning_customers_are_ranked_without_seeing_them_return(spark, realis
 
     (orders,) = read_tables(spark, realistic, "store_orders")
     past = orders.where(F.col("order_timestamp") < instant(CUTOFF))
-    assert tuple(row[4] for row in tuples(retention.predict_customer_return(past, CUTOFF))) == chances
+    blind = retention.predict_customer_return(past, CUTOFF)
+    assert tuple(row[4] for row in tuples(blind)) == chances
 
 
 @pytest.mark.parametrize("dataset", ["realistic", "awkward", "hand_checked"])
@@ -97,7 +98,8 @@ def test_suggestions_equal_scoring_the_whole_menu(spark, request, dataset):
     weight, total = recommend.CHAIN_TASTE_WEIGHT, sold.total()
     for customer, items in history.items():
         own = Counter(menu[item] for item in items)
-        taste = {c: (own[c] + weight * n / total) / (len(items) + weight) for c, n in in_category.items()}
+        lines = len(items) + weight
+        taste = {c: (own[c] + weight * n / total) / lines for c, n in in_category.items()}
         scores = {i: taste[c] * sold[i] / in_category[c] for i, c in menu.items() if i not in items}
         best = sorted(scores.values(), reverse=True)[:5]
         assert [score for _, score in found[customer]] == pytest.approx(best)
@@ -155,7 +157,9 @@ def test_equal_profiles_share_a_segment_even_if_there_is_only_one(spark, make_fo
         (models.segment_customers, 5),
     ],
 )
-def test_thin_and_odd_histories_give_values_in_range(spark, request, dataset, query, highest):
+def test_thin_and_odd_histories_give_values_in_range(
+    spark, scalable_plans_only, request, dataset, query, highest
+):
     rows = tuples(query(spark, request.getfixturevalue(dataset)))
     assert all(0 <= row[-1] <= highest for row in rows)
 

@@ -90,7 +90,7 @@ def test_percentiles_are_close_in_rank(spark, request, dataset):
 
 
 @pytest.mark.parametrize("dataset", ["realistic", "awkward", "empty"])
-def test_linked_sign_ups_equal_a_graph_search(spark, request, dataset):
+def test_linked_sign_ups_equal_a_graph_search(spark, scalable_plans_only, request, dataset):
     folder = request.getfixturevalue(dataset)
     edges = []
     for row in read_rows(folder, "new_customers"):
@@ -98,6 +98,6 @@ def test_linked_sign_ups_equal_a_graph_search(spark, request, dataset):
         address, digits = (row["email"] or "").strip(" ").lower(), re.sub("[^0-9]", "", phone)
         edges.append((message, address if address.find("@") > 0 else message))
         edges.append((message, digits if len(digits) >= 7 and "*" not in phone else message))
-    groups = [[node for node in found if isinstance(node, int)] for found in plain_components(edges)]
+    groups = [[n for n in nodes if isinstance(n, int)] for nodes in plain_components(edges)]
     expected = sorted((message, min(group), len(group)) for group in groups for message in group)
     assert tuples(customers.link_duplicate_signups(spark, folder)) == expected

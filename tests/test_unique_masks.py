@@ -38,7 +38,8 @@ def test_new_contacts_take_the_lowest_values_that_are_not_stored(spark, as_if_la
 
     def phone(mask, slot):
         number = str(999 + slot) if slot else ""
-        return mask + (number if mask[-1:].isdecimal() or not slot else f"{number[:4]}0{number[4:]}")
+        spaced = slot and not mask[-1:].isdecimal()
+        return mask + (f"{number[:4]}0{number[4:]}" if spaced else number)
 
     kinds = [("a*@x", "*1234"), ("b\n@x@y", "*٩٩٩٩"), ("@x", "*"), ("+*@x", ""), ("c@x", "n/a")]
     stored = [

@@ -73,7 +73,7 @@ def stand_in_email(name: Column, draws: Draws) -> Column:
 
 
 def generate_ingredients(spark: SparkSession, count: int, seed: int) -> DataFrame:
-    """Ingredients with distinct names: the first of each kind is bare, and others spell their key."""
+    """Ingredients with distinct names: the first of a kind is bare, and others spell their key."""
     draws = Draws(seed, "ingredient_id")
     drawn = key_range(spark, "ingredient_id", count).withColumn(
         "base", draws.choice("ingredient", words.BASE_INGREDIENTS)

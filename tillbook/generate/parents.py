@@ -25,7 +25,8 @@ class Parents:
 
     def __init__(self, rows: DataFrame, key: str):
         self.key = key
-        self.count, lowest, highest = rows.selectExpr("count(*)", f"min({key})", f"max({key})").first()
+        extent = rows.selectExpr("count(*)", f"min({key})", f"max({key})")
+        self.count, lowest, highest = extent.first()
         self._lowest = lowest or 0
         has_gaps = self.count and highest - lowest >= self.count
         self._index = number_rows(rows.select(key), [key], "_position", 0) if has_gaps else None

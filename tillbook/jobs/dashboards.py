@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.functions.money import CHARGED, LISTED, TOTAL
 from tillbook.functions.times import month_start

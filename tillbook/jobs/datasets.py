@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,9 +94,9 @@ def sample_dataset(
 
 
 def compact(warehouse: Warehouse) -> None:
-    """Rewrite each table that appends and upserts have scattered into a single plain folder."""
+    """Gather each table that appends and upserts have scattered into a single folder."""
     with warehouse.transaction() as changes:
-        scattered = [n for n, files in changes.files.items() if len(files.parts + files.patches) > 1]
+        scattered = [name for name, files in changes.files.items() if len(files.folders) > 1]
         changes.replace_all({name: changes[name].hint("rebalance") for name in scattered})
 
 
@@ -108,7 +107,7 @@ def _require_consistent(changes: Transaction) -> None:
 
 
 def _summary(checked: Mapping[str, DataFrame]) -> DataFrame:
-    """Sizes and revenue of tables that have passed every rule, and so have no bad rows."""
+    """Sizes and revenue. The written tables have just passed every rule, so no row is bad."""
     orders = checked["store_orders"].join(order_totals(checked["order_items"]), "order_id", "left")
     counted = {
         "stores": checked["stores"],

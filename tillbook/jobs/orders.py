@@ -33,7 +33,7 @@ BATCH_VIOLATIONS = "batch_violations"
 
 
 def load_orders(warehouse: Warehouse, messages: DataFrame) -> None:
-    """Insert the valid orders. A key that is stored or came in an earlier message is a duplicate."""
+    """Insert valid orders whose key is neither stored nor taken by an earlier message."""
     with warehouse.transaction() as changes:
         _load_orders(changes, messages)
 
@@ -70,7 +70,8 @@ def load_all_or_nothing(warehouse: Warehouse, orders: DataFrame, lines: DataFram
     """
     with warehouse.transaction() as changes:
         stored = changes["store_orders"]
-        orders = materialize(with_order_defaults(unseen(orders, changes, [ORDER_RECEIPTS])).distinct())
+        orders = with_order_defaults(unseen(orders, changes, [ORDER_RECEIPTS]))
+        orders = materialize(orders.distinct())
         lines = unseen(lines, changes, [LINE_RECEIPTS])
         order_ids = narrowed(stored, lines, ["order_id"]).selectExpr("order_id")
         line_parents = {
@@ -173,12 +174,14 @@ def _new_totals(added: DataFrame, all_lines: DataFrame, orders: DataFrame) -> Da
         F.expr("max(order_item_id) AS last_line_id"),
         F.expr(f"sum({CHARGED}) AS added"),
     )
-    earlier = narrowed(orders, added, ["order_id"]).selectExpr("order_id", "total_amount AS earlier")
+    earlier = narrowed(orders, added, ["order_id"]).selectExpr("order_id", "total_amount")
     return (
         gains.join(order_totals(narrowed(all_lines, added, ["order_id"])), "order_id")
         .join(earlier, "order_id")
         .withColumn("total", to_money(F.col("charged")))
         .selectExpr(
-            *gains.columns, "coalesce(total, earlier) AS total_amount", "total IS NULL AS overflowed"
+            *gains.columns,
+            "coalesce(total, total_amount) AS total_amount",
+            "total IS NULL AS overflowed",
         )
     )

@@ -25,7 +25,8 @@ def recommend_items(
     items alike, and among the categories that a customer never bought from, items rank by
     overall popularity. So the exact best `k` lie in the first `k` untried places of those lists.
     """
-    buyers = orders.where(F.col("order_timestamp") < instant(cutoff)).where("customer_id IS NOT NULL")
+    past = orders.where(F.col("order_timestamp") < instant(cutoff))
+    buyers = past.where("customer_id IS NOT NULL")
     ordered = (
         lookup(order_items, buyers.selectExpr("order_id", "customer_id"), "order_id")
         .groupBy("customer_id", "item_id")
@@ -44,7 +45,7 @@ def recommend_items(
         .agg(
             F.expr("sum(lines) AS all_lines"),
             F.expr("flatten(collect_list(items)) AS all_items"),
-            F.expr("collect_list(struct(chart, lines, items)) FILTER (WHERE size(chart) > 0) AS own"),
+            F.expr("collect_list(IF(size(chart) > 0, struct(chart, lines, items), NULL)) AS own"),
         )
     )
     overall = "struct(CAST(array() AS array<string>) AS chart, 0L AS lines, all_items AS items)"

@@ -24,7 +24,12 @@ def segment_customers(
     else:
         # The default block solver fails when there are fewer distinct profiles than segments.
         learner = KMeans(
-            k=segments, seed=seed, weightCol="count", predictionCol="segment", solver="row", tol=2e-3
+            k=segments,
+            seed=seed,
+            weightCol="count",
+            predictionCol="segment",
+            solver="row",
+            tol=2e-3,
         )
         features = array_to_vector(F.col("shares"))
         model = learner.fit(distinct.withColumn("features", features))

@@ -138,4 +138,5 @@ def _free_slots(holders: DataFrame, taken: DataFrame, group: Sequence[str], key:
         .agg(F.expr(f"count_if({key} IS NULL) AS taken"))
     )
     passed = running_totals(merged, group, ["free_below", key], {"skipped": "taken"})
-    return passed.where(f"{key} IS NOT NULL").selectExpr(*group, key, "free_below + skipped AS slot")
+    new = passed.where(f"{key} IS NOT NULL")
+    return new.selectExpr(*group, key, "free_below + skipped AS slot")

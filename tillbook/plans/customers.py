@@ -9,7 +9,8 @@ from tillbook.sources.parquet import read_tables
 
 def customer_value_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Every paying customer's rank and decile by spending."""
-    return customers.customer_value_ranking(*read_tables(spark, folder, "customers", "store_orders"))
+    tables = read_tables(spark, folder, "customers", "store_orders")
+    return customers.customer_value_ranking(*tables)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +35,8 @@ def order_sizes(spark: SparkSession, folder: str, largest: int = 10) -> DataFram
 
 def double_submitted_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that look like a second press of the button, and so overstate revenue."""
-    return orders.double_submitted_orders(*read_tables(spark, folder, "store_orders", "order_items"))
+    tables = read_tables(spark, folder, "store_orders", "order_items")
+    return orders.double_submitted_orders(*tables)
 
 
 def order_status_history(spark: SparkSession, folder: str) -> DataFrame:

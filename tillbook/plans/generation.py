@@ -32,7 +32,8 @@ def generate_menu_items(spark: SparkSession, folder: str, seed: int = DEFAULT_SE
 
 def generate_recipes(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """An invented recipe for each stored menu item, from the stored ingredients."""
-    return dimensions.generate_recipes(*read_tables(spark, folder, "menu_items", "ingredients"), seed)
+    tables = read_tables(spark, folder, "menu_items", "ingredients")
+    return dimensions.generate_recipes(*tables, seed)
 
 
 def generate_orders(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:

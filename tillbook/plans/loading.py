@@ -28,7 +28,8 @@ def load_customers(spark: SparkSession, folder: str) -> DataFrame:
     after = warehouse.snapshot()
     receipts = after[customers.RECEIPTS]
     stored = narrowed(after["customers"], receipts, ["customer_id"])
-    return receipts.join(stored, "customer_id").selectExpr(*receipts.columns, "email", "phone_number")
+    added = receipts.join(stored, "customer_id")
+    return added.selectExpr(*receipts.columns, "email", "phone_number")
 
 
 def load_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +39,8 @@ def load_orders(spark: SparkSession, folder: str) -> DataFrame:
     after = warehouse.snapshot()
     receipts = after[orders.ORDER_RECEIPTS].withColumn("outcome", F.lit("loaded"))
     loaded = receipts.join(narrowed(after["store_orders"], receipts, ["order_id"]), "order_id")
-    rejected = after[orders.ORDER_QUARANTINE].selectExpr("message_id", "reason AS outcome", "order_id")
+    quarantine = after[orders.ORDER_QUARANTINE]
+    rejected = quarantine.selectExpr("message_id", "reason AS outcome", "order_id")
     return union_all([loaded, rejected]).selectExpr("message_id", "outcome", *STORE_ORDERS.columns)
 
 

@@ -79,7 +79,10 @@ def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
     lines = keys.hand_down_keys(lines, orders, "sent_order_id", "order_id").distinct()
     return union_all(
         rows.selectExpr(
-            f"'{name}' AS table_name", "message_id", "sent_order_id", "order_id AS assigned_order_id"
+            f"'{name}' AS table_name",
+            "message_id",
+            "sent_order_id",
+            "order_id AS assigned_order_id",
         )
         for name, rows in (("new_orders", orders), ("new_order_items", lines))
     )

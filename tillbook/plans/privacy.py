@@ -76,6 +76,10 @@ def sample_consistent_dataset(
         sample["store_orders"]
         .join(lines, "order_id", "left")
         .selectExpr(
-            "order_id", "customer_id", "store_id", "total_amount", "coalesce(count, 0) AS line_count"
+            "order_id",
+            "customer_id",
+            "store_id",
+            "total_amount",
+            "coalesce(count, 0) AS line_count",
         )
     )

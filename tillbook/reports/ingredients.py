@@ -39,7 +39,8 @@ def ingredient_usage_patterns(
 ) -> DataFrame:
     """Each store's weekly use of each ingredient, with the change from the calendar week before."""
     weeks = orders.select("order_id", "store_id", week_start("order_timestamp").alias("week_start"))
-    used = quantities_used(lookup(order_items, weeks, "order_id"), recipes, "store_id", "week_start")
+    lines = lookup(order_items, weeks, "order_id")
+    used = quantities_used(lines, recipes, "store_id", "week_start")
     by_week = Window.partitionBy("store_id", "ingredient_id").orderBy("week_start")
     adjacent = F.datediff("week_start", F.lag("week_start").over(by_week)) == 7
     week_before = F.when(adjacent, F.lag("quantity_used").over(by_week)).otherwise(0)

@@ -15,7 +15,7 @@ from tillbook.sources.scratch import materialize
 
 
 def order_sizes(orders: DataFrame, order_items: DataFrame, largest: int = 10) -> DataFrame:
-    """Orders and charged revenue by number of lines. The last class also holds all larger orders."""
+    """Orders and charged revenue by number of lines. The last class holds all larger ones too."""
     sized = order_items.groupBy("order_id").agg(
         F.expr("count(*) AS size"), money_sum(CHARGED).alias("charged")
     )
@@ -92,8 +92,9 @@ def order_status_history(order_updates: DataFrame) -> DataFrame:
         .groupBy(*piece, "run", "status")
         .agg(F.expr("min(changed_at) AS valid_from"), F.expr("count(*) AS messages"))
     )
+    by_run = Window.partitionBy(*piece).orderBy("run")
     return (
-        runs.withColumn("next", F.lead("valid_from").over(Window.partitionBy(*piece).orderBy("run")))
+        runs.withColumn("next", F.lead("valid_from").over(by_run))
         .join(F.broadcast(_seams(runs)), piece, "left")
         .groupBy("order_id", F.expr("int(run + coalesce(shift, 0)) AS period_number"), "status")
         .agg(

@@ -6,7 +6,7 @@ Facts are summed before they meet their dimensions, so the joins see one row for
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import CHARGED, LISTED, TOTAL, adjust_price, money_sum
@@ -77,7 +77,8 @@ def order_trends(orders: DataFrame, grain: str = "month") -> DataFrame:
         F.expr("count(*) AS total_orders"), money_sum("total_amount").alias("revenue")
     )
     # The window sees one row for each period of the calendar, whatever the number of orders.
-    return periods.selectExpr("*", "revenue - lag(revenue) OVER (ORDER BY period) AS revenue_change")
+    change = F.expr("revenue - lag(revenue) OVER (ORDER BY period)")
+    return periods.withColumn("revenue_change", change)
 
 
 def sales_performance(order_items: DataFrame, menu_items: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def revenue_cube(order_items: DataFrame, orders: DataFrame, menu_items: DataFram
         lookup(order_items, menu_items.selectExpr("item_id", "category"), "item_id")
         .groupBy("order_id", "category")
         .agg(F.expr("sum(quantity) AS units"), F.expr(f"sum({CHARGED}) AS revenue"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("order_id").orderBy("category")))
+        .selectExpr("*", "row_number() OVER (PARTITION BY order_id ORDER BY category) AS place")
         .join(headers, "order_id")
         .groupBy("store_id", "order_month", "category")
         .agg(

@@ -82,5 +82,5 @@ def _linkable_contacts(signups: DataFrame) -> DataFrame:
     return plain.distinct().selectExpr(
         "message_id",
         "IF(instr(address, '@') > 1, address, NULL) AS email",
-        f"IF(length(digits) >= {MIN_PHONE_DIGITS} AND instr(digits, '*') = 0, digits, NULL) AS phone",
+        f"IF(digits RLIKE '^[0-9]{{{MIN_PHONE_DIGITS},}}$', digits, NULL) AS phone",
     )

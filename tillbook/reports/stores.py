@@ -48,7 +48,7 @@ def store_comparison(orders: DataFrame, stores: DataFrame) -> DataFrame:
 def reconcile_order_totals(
     orders: DataFrame, order_items: DataFrame, menu_items: DataFrame
 ) -> DataFrame:
-    """Each store's revenue by stored totals, charged prices and list prices, and why they differ."""
+    """Each store's revenue by stored totals, charged and list prices, and why the three differ."""
     values = (
         with_list_price(order_items, menu_items)
         .groupBy("order_id")

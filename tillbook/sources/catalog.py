@@ -76,7 +76,7 @@ def append_rows(rows: DataFrame, namespace: str, table: str) -> DataFrame:
 def rebuild_tables(
     tables: Mapping[str, DataFrame], namespace: str, location: str
 ) -> dict[str, DataFrame]:
-    """Reset the namespace's seven tables and fill them. Unlike a warehouse load, it isn't atomic."""
+    """Reset the namespace's seven tables and fill them. Unlike a warehouse load, not atomic."""
     spark = tables["stores"].sparkSession
     reset_tables(spark, namespace, location)
     inserts = [partial(append_rows, tables[name], namespace, name) for name in STORED]
@@ -133,7 +133,8 @@ def _prepare(spark: SparkSession, namespace: str, location: str, drop: list[str]
 
 
 def _column_definition(column: Field) -> str:
-    definition = f"{column.name} {f'varchar({column.length})' if column.type == TEXT else column.type}"
+    data_type = f"varchar({column.length})" if column.type == TEXT else column.type
+    definition = f"{column.name} {data_type}"
     if column.default is NOW:
         return f"{definition} DEFAULT convert_timezone('UTC', localtimestamp())"
     return definition if column.default is None else f"{definition} DEFAULT {column.default!r}"

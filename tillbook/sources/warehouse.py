@@ -37,6 +37,10 @@ class TableFiles:
     key: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
 
+    @property
+    def folders(self) -> list[str]:
+        return self.parts + self.patches
+
 
 class Snapshot(Mapping[str, DataFrame]):
     """Tables by name, as they stood at one moment."""
@@ -129,10 +133,10 @@ class Transaction(Snapshot):
         return self._scan([part], _ddl(rows))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        return dict(zip(tables, self.together(*[partial(self.replace, *t) for t in tables.items()])))
+        return self._for_all(self.replace, tables)
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        return dict(zip(tables, self.together(*[partial(self.append, *t) for t in tables.items()])))
+        return self._for_all(self.append, tables)
 
     def together(self, *changes: Callable) -> list:
         """Make changes to different tables at the same time."""
@@ -154,6 +158,10 @@ class Transaction(Snapshot):
         parts, patches = source.locate(files.parts), source.locate(files.patches)
         self.files[name] = replace(files, parts=parts, patches=patches)
 
+    def _for_all(self, change: Callable, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        written = self.together(*[partial(change, name, rows) for name, rows in tables.items()])
+        return dict(zip(tables, written))
+
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         part = self.folder.reserve(f"{name}/rows")
         self.written.append(part)
@@ -188,7 +196,7 @@ class Warehouse:
         They are safe to remove once no job is writing and no reader holds an older snapshot.
         """
         now = self.snapshot()
-        used = now.locate([p for files in now.files.values() for p in files.parts + files.patches])
+        used = now.locate([name for files in now.files.values() for name in files.folders])
         return sorted(set(self.folder.matching("*/rows-*")) - set(used))
 
     @contextmanager

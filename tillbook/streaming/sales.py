@@ -98,14 +98,15 @@ def revenue_by_store(orders: DataFrame, lines: DataFrame) -> StreamJob:
 
 
 def popular_items(lines: DataFrame, menu_items: DataFrame, k: int = 3) -> StreamJob:
-    """Keep each day's `k` best sellers in BEST_SELLERS, ranking only the days that a batch touches."""
+    """Keep each day's `k` best sellers in BEST_SELLERS. A batch ranks only the days it touches."""
     sold = _sold(lines).selectExpr("*", "date(received_at) AS sale_date").drop("received_at")
     key = ["sale_date", "item_id"]
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
         on_menu = lookup(batch, menu_items.selectExpr("item_id"), "item_id", "left_semi")
         units = on_menu.selectExpr(*key, "bigint(quantity) AS units")
-        moved = changes.upsert(DAILY_UNITS, add_to_totals(changes.get(DAILY_UNITS), units, key), key)
+        totals = add_to_totals(changes.get(DAILY_UNITS), units, key)
+        moved = changes.upsert(DAILY_UNITS, totals, key)
         days = lookup(changes[DAILY_UNITS], moved.selectExpr("sale_date").distinct(), "sale_date")
         # Units only grow, so a rank that a day once had is always filled again.
         best = top_items(days, menu_items, "sale_date", k)
