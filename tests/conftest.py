@@ -1,11 +1,10 @@
-import re
 from contextlib import contextmanager
 from itertools import count
 
 import pytest
 
-from tests import datasets
-from tests.support import AS_IF_LARGE, data_folder, plan_of, settings, write_folder
+from tests import datasets, support
+from tests.support import data_folder, write_folder
 from tillbook.session import build_session
 from tillbook.sources.warehouse import Warehouse
 
@@ -35,25 +34,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Take the paths for large tables, and look for hot keys in all rows instead of a sample."""
-    monkeypatch.setattr("tillbook.operators.joins.HOT_KEY_SAMPLE", 1.0)
-    with settings(spark, AS_IF_LARGE):
+def as_if_large(spark):
+    with support.as_if_large(spark):
         yield
 
 
 @pytest.fixture
-def scalable_plans_only(spark, monkeypatch):
-    """Fail if anything that is written or fetched pairs all rows or leaves the JVM for Python."""
-    frame_type = type(spark.range(0))
-    write, fetch = frame_type.write.fget, frame_type.toArrow
-
-    def checked(rows):
-        assert not re.findall("CartesianProduct|NestedLoop|EvalPython|InPandas", plan_of(rows))
-        return rows
-
-    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(checked(rows))))
-    monkeypatch.setattr(frame_type, "toArrow", lambda rows: fetch(checked(rows)))
+def scalable_plans_only(spark):
+    with support.scalable_plans_only(spark):
+        yield
 
 
 @pytest.fixture

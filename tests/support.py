@@ -2,7 +2,9 @@
 
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -11,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,12 +32,6 @@ _ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 
-# Makes small tables take the paths that large ones take: no broadcasts, and many slices.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
@@ -90,9 +87,9 @@ def contents(tables: Mapping[str, DataFrame]) -> dict[str, list[tuple]]:
     return {name: tuples(rows) for name, rows in tables.items()}
 
 
-def assert_same(result: DataFrame, expected: pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows. Only floating-point values may differ, by rounding."""
-    found = result.toArrow()
+    found = result if isinstance(result, pa.Table) else result.toArrow()
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert found.num_rows == expected.num_rows
     for ours, theirs in zip(tuples(found), tuples(expected)):
@@ -115,6 +112,43 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: no broadcasts, many slices, salted keys."""
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, shuffled), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tillbook.operators.joins.HOT_KEY_SAMPLE", 1.0)
+        yield
+
+
+@contextmanager
+def scalable_plans_only(spark: SparkSession) -> Iterator[None]:
+    """Fail if anything that is written or fetched pairs all rows or leaves the JVM for Python."""
+    frame_type = type(spark.range(0))
+    write, fetch = frame_type.write.fget, frame_type.toArrow
+
+    def checked(rows: DataFrame) -> DataFrame:
+        assert not re.findall("CartesianProduct|NestedLoop|EvalPython|InPandas", plan_of(rows))
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(lambda rows: write(checked(rows))))
+        patch.setattr(frame_type, "toArrow", lambda rows: fetch(checked(rows)))
+        yield
+
+
+def compute_all(spark: SparkSession, queries: Mapping[str, Callable], folder: str) -> dict:
+    """Run queries side by side, which is much quicker on small tables. Returns done futures."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            name: pool.submit(lambda run: run(spark, folder).toArrow(), query)
+            for name, query in queries.items()
+        }
+
+
 def _typed(value: object, data_type: str) -> object:
     if value is not None and data_type == MONEY:
         return Decimal(str(value))
