@@ -13,6 +13,7 @@ from tillbook.functions.times import instant
 from tillbook.jobs.datasets import bad_rows
 from tillbook.operators import constraints
 from tillbook.operators.conform import apply_defaults, conform_types
+from tillbook.plans import integrity
 from tillbook.sources.parquet import open_tables
 
 NOON = datetime(2024, 5, 1, 12)
@@ -50,6 +51,15 @@ def test_a_planted_fault_is_found(spark, make_folder, table, row, rule, count):
     assert [tuple(row) for row in found] == [(table, [rule])] * count
 
 
+def test_bounds_are_checked_as_sent_but_nulls_after_defaults(spark, make_folder):
+    # Made up: the status is too long and the time is null, and both are listed as left out.
+    sent = (1, NOON, 1, None, 1, None, 0.0, "x" * 51, ["status", "order_timestamp"])
+    folder = make_folder(new_orders=[sent])
+    too_long = ("new_orders", "status", 1, "too_long")
+    assert tuples(integrity.check_type_bounds(spark, folder)) == [too_long]
+    assert integrity.check_not_null(spark, folder).isEmpty()
+
+
 def test_a_composite_key_clashes_only_as_a_whole(spark, hand_checked):
     sent = [(1, 1, 1), (1, 1, 1), (2, 1, 3), (3, 4, 4), (4, 4, 4), (5, 2, None), (6, 2, None)]
     messages = frame(spark, sent, "message_id long, item_id long, ingredient_id long")

@@ -58,15 +58,16 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` that holds one row, or a few, for each key.
 
-    `how` is inner, left, left_semi or left_anti. The table is broadcast if its size allows.
-    Otherwise both sides are shuffled, with the rows of hot keys, null among them, spread over
-    many tasks and their table rows repeated for each. Adaptive execution cannot be left to do
-    that: it splits no join whose input is an aggregate or whose partitioning is used again.
+    `how` is inner, left, left_semi or left_anti. The table is broadcast if its size allows, and
+    `narrowed` if the rows are few. Otherwise both sides are shuffled, with the rows of hot keys,
+    null among them, spread over many tasks and their table rows repeated for each. Adaptive
+    execution cannot be left to do that, as it splits no join whose input is an aggregate.
     """
     key = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    table = narrowed(table, rows, key)
+    if fits_broadcast(rows.selectExpr(*key)):
+        return rows.join(narrowed(table, rows, key), key, how)
     salts = salts_needed(rows, key)
     if not salts:
         return rows.join(table, key, how)

@@ -1,5 +1,7 @@
 """Checks of the declared rules. Each returns the offenders, so no rows means that it passed."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import constraints
@@ -11,12 +13,15 @@ from tillbook.sources.parquet import open_tables, read_tables
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Messages with a null in a required column that no default will fill."""
-    return _violations(spark, folder, constraints.null_rules).drop("rule")
+    batches = _batches(spark, folder)
+    batches["new_orders"] = with_order_defaults(batches["new_orders"])
+    return _violations(batches, constraints.null_rules).drop("rule")
 
 
 def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages with text or an amount that its column cannot hold."""
-    return _violations(spark, folder, constraints.bound_rules).withColumnRenamed("rule", "problem")
+    """Messages with text or an amount that, as sent, its column cannot hold."""
+    found = _violations(_batches(spark, folder), constraints.bound_rules)
+    return found.withColumnRenamed("rule", "problem")
 
 
 def check_quantity_positive(
@@ -61,12 +66,14 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(found).distinct()
 
 
-def _violations(spark: SparkSession, folder: str, rules_of) -> DataFrame:
+def _batches(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return dict(zip(BOUND_FOR, read_tables(spark, folder, *BOUND_FOR)))
+
+
+def _violations(batches: Mapping[str, DataFrame], rules_of: Callable) -> DataFrame:
     """Copies are merged last, when only the few offending rows are left to shuffle."""
-    tables = open_tables(spark, folder)
     found = []
-    for name, target in BOUND_FOR.items():
-        rows = with_order_defaults(tables[name]) if target is STORE_ORDERS else tables[name]
-        rules = rules_of(rows, target)
+    for name, rows in batches.items():
+        rules = rules_of(rows, BOUND_FOR[name])
         found.append(constraints.violations(rows, rules, f"'{name}' AS table_name", "message_id"))
     return union_all(found).selectExpr("table_name", "column_name", "message_id", "rule").distinct()
