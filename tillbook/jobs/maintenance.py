@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillbook.operators.deletes import blockers, delete_rows
-from tillbook.operators.joins import lookup, narrowed
+from tillbook.operators.joins import lookup, measured, narrowed
 from tillbook.operators.messages import CHANGES, advance_changes, unseen
 from tillbook.operators.pricing import with_fresh_totals
 from tillbook.operators.updates import update_from
@@ -49,7 +49,7 @@ def apply_delete_requests(warehouse: Warehouse, requests: DataFrame) -> None:
         blocked = blockers(changes, requests)
         if blocked is not None:
             refused = changes.append(REFUSED_DELETES, blocked).selectExpr("message_id")
-            requests = lookup(requests, refused, "message_id", "left_anti")
+            requests = measured(lookup(requests, refused, "message_id", "left_anti"))
         remaining = delete_rows(changes, requests)
         changes.together(
             lambda: changes.replace_all(remaining),

@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import CHARGED, money_sum, to_money
 from tillbook.operators import constraints
 from tillbook.operators.conform import conform_types
-from tillbook.operators.joins import narrowed, union_all
+from tillbook.operators.joins import measured, narrowed, union_all
 from tillbook.operators.keys import assign_keys
-from tillbook.operators.messages import judge_lines, judge_orders, unseen, with_order_defaults
+from tillbook.operators.messages import (
+    judge_lines,
+    judge_orders,
+    orders_of,
+    unseen,
+    winning_messages,
+    with_order_defaults,
+)
 from tillbook.operators.pricing import order_totals, require_menu
 from tillbook.operators.updates import apply_patch, update_from
 from tillbook.schema import ORDER_ITEMS, STORE_ORDERS
@@ -66,13 +73,13 @@ def load_order_items(warehouse: Warehouse, orders: DataFrame, lines: DataFrame)
 def load_all_or_nothing(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) -> bool:
     """Insert a whole batch of orders and lines, or nothing if a single message is bad.
 
-    Returns whether the batch was inserted. BATCH_VIOLATIONS then lists every broken rule.
+    Returns whether the batch was inserted. If not, BATCH_VIOLATIONS lists every broken rule.
     """
     with warehouse.transaction() as changes:
         stored = changes["store_orders"]
         orders = with_order_defaults(unseen(orders, changes, [ORDER_RECEIPTS]))
         orders = materialize(orders.distinct())
-        lines = unseen(lines, changes, [LINE_RECEIPTS])
+        lines = measured(unseen(lines, changes, [LINE_RECEIPTS]).distinct())
         order_ids = narrowed(stored, lines, ["order_id"]).selectExpr("order_id")
         line_parents = {
             "store_orders": order_ids.union(orders.selectExpr("order_id")).distinct(),
@@ -88,7 +95,7 @@ def load_all_or_nothing(warehouse: Warehouse, orders: DataFrame, lines: DataFram
         )
         accepted = changes.replace(BATCH_VIOLATIONS, report.distinct()).isEmpty()
         if accepted:
-            changes.append_all(_order_rows(orders) | _line_rows(changes, lines.distinct()))
+            changes.append_all(_order_rows(orders) | _line_rows(changes, lines))
     return accepted
 
 
@@ -100,32 +107,13 @@ def upsert_orders(warehouse: Warehouse, messages: DataFrame) -> None:
     """
     with warehouse.transaction() as changes:
         judged = materialize(judge_orders(messages, changes))
-        winners = materialize(winning_orders(judged, changes.get(MERGED_ORDERS), newest=True))
-        changes.together(
-            lambda: changes.replace(
-                "store_orders", apply_patch(changes["store_orders"], winners, ["order_id"])
-            ),
-            lambda: changes.upsert(MERGED_ORDERS, order_receipts(winners), ["order_id"]),
+        newest = winning_messages(judged, changes.get(MERGED_ORDERS), newest=True)
+        winners, _ = changes.together(
+            lambda: changes.upsert(MERGED_ORDERS, newest, ["order_id"]),
             lambda: quarantine_orders(changes, judged),
         )
-
-
-def winning_orders(judged: DataFrame, receipts: DataFrame | None, newest: bool) -> DataFrame:
-    """Each order's valid message with the highest id if `newest`, and otherwise with the lowest.
-
-    An order that has one of the `receipts` is returned only if its message beats that one.
-    """
-    pick, beats = ("max", ">") if newest else ("min", "<")
-    valid = judged.where("reason IS NULL")
-    best = valid.groupBy("order_id").agg(F.expr(f"{pick}(message_id) AS message_id"))
-    if receipts is not None:
-        held = narrowed(receipts, valid, ["order_id"]).selectExpr("order_id", "message_id AS held")
-        best = best.join(held, "order_id", "left").where(f"held IS NULL OR message_id {beats} held")
-    return conform_types(valid.join(best, ["message_id", "order_id"], "left_semi"), STORE_ORDERS)
-
-
-def order_receipts(accepted: DataFrame) -> DataFrame:
-    return accepted.selectExpr("message_id", "order_id")
+        merged = apply_patch(changes["store_orders"], orders_of(judged, winners), ["order_id"])
+        changes.replace("store_orders", merged)
 
 
 def quarantine_orders(changes: Transaction, judged: DataFrame) -> None:
@@ -138,15 +126,9 @@ def _load_orders(changes: Transaction, messages: DataFrame) -> None:
     fresh = unseen(messages, changes, [ORDER_RECEIPTS, ORDER_QUARANTINE])
     judged = materialize(judge_orders(fresh, changes))
     stored = narrowed(changes["store_orders"], judged, ["order_id"])
-    first = (
-        judged.where("reason IS NULL")
-        .groupBy("order_id")
-        .agg(F.expr("min(message_id) AS message_id"))
-        .join(stored.selectExpr("order_id", "true AS stored"), "order_id", "left")
-        .selectExpr("message_id", "stored IS NULL AS free")
-    )
+    first = winning_messages(judged, None, newest=False).join(stored, "order_id", "left_anti")
     decided = materialize(
-        judged.join(first, "message_id", "left")
+        judged.join(first.selectExpr("message_id", "true AS free"), "message_id", "left")
         .withColumn("reason", F.expr("coalesce(reason, IF(free, NULL, 'duplicate'))"))
         .drop("free")
     )
@@ -157,7 +139,7 @@ def _load_orders(changes: Transaction, messages: DataFrame) -> None:
 def _order_rows(accepted: DataFrame) -> dict[str, DataFrame]:
     """What accepted order messages add, by table."""
     orders = conform_types(accepted, STORE_ORDERS)
-    return {"store_orders": orders, ORDER_RECEIPTS: order_receipts(accepted)}
+    return {"store_orders": orders, ORDER_RECEIPTS: orders.selectExpr("message_id", "order_id")}
 
 
 def _line_rows(changes: Transaction, accepted: DataFrame) -> dict[str, DataFrame]:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.conform import apply_defaults
+from tillbook.operators.conform import apply_defaults, conform_types
 from tillbook.operators.constraints import first_broken, mark_orphans, row_rules
 from tillbook.operators.joins import lookup, narrowed
 from tillbook.schema import ORDER_ITEMS, STORE_ORDERS
@@ -42,17 +42,38 @@ def judge_orders(messages: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
 
     Clashes of keys are not judged here, because each loader settles them in its own way.
     """
-    filled = with_order_defaults(messages)
+    filled = with_order_defaults(messages.distinct())
     marked, links = mark_orphans(filled, STORE_ORDERS, tables)
     reason = first_broken(row_rules(filled, STORE_ORDERS) + links, ORDER_REASONS)
-    return marked.withColumn("reason", reason).selectExpr(*filled.columns, "reason").distinct()
+    return marked.withColumn("reason", reason).selectExpr(*filled.columns, "reason")
+
+
+def winning_messages(judged: DataFrame, earlier: DataFrame | None, newest: bool) -> DataFrame:
+    """`order_id` and its valid `message_id` that is highest if `newest`, and otherwise lowest.
+
+    An order with an `earlier` winner is returned only if its message beats that one.
+    """
+    pick, beats = ("max", ">") if newest else ("min", "<")
+    valid = judged.where("reason IS NULL")
+    best = valid.groupBy("order_id").agg(F.expr(f"{pick}(message_id) AS message_id"))
+    if earlier is None:
+        return best
+    held = narrowed(earlier, valid, ["order_id"]).selectExpr("order_id", "message_id AS held")
+    compared = best.join(held, "order_id", "left")
+    return compared.where(f"held IS NULL OR message_id {beats} held").drop("held")
+
+
+def orders_of(judged: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winning messages as rows of the orders table."""
+    chosen = judged.join(winners, "message_id", "left_semi")
+    return conform_types(chosen, STORE_ORDERS).selectExpr(*STORE_ORDERS.columns)
 
 
 def judge_lines(messages: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each order line message once, with a `reason` if it is invalid."""
-    marked, links = mark_orphans(messages, ORDER_ITEMS, tables)
+    marked, links = mark_orphans(messages.distinct(), ORDER_ITEMS, tables)
     reason = first_broken(row_rules(messages, ORDER_ITEMS) + links)
-    return marked.withColumn("reason", reason).selectExpr(*messages.columns, "reason").distinct()
+    return marked.withColumn("reason", reason).selectExpr(*messages.columns, "reason")
 
 
 def usable_updates(order_updates: DataFrame) -> DataFrame:

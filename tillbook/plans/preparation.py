@@ -72,11 +72,11 @@ def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fresh, consecutive keys for new orders, passed on to the lines that were sent for them."""
     tables = open_tables(spark, folder)
     orders, lines = (
-        tables[name].selectExpr("message_id", "order_id AS sent_order_id")
+        tables[name].selectExpr("message_id", "order_id AS sent_order_id").distinct()
         for name in ("new_orders", "new_order_items")
     )
-    orders = keys.assign_keys(orders.distinct(), tables["store_orders"], "order_id", ["message_id"])
-    lines = keys.hand_down_keys(lines, orders, "sent_order_id", "order_id").distinct()
+    orders = keys.assign_keys(orders, tables["store_orders"], "order_id", ["message_id"])
+    lines = keys.hand_down_keys(lines, orders, "sent_order_id", "order_id")
     return union_all(
         rows.selectExpr(
             f"'{name}' AS table_name",

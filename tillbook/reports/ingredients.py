@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_sum
 from tillbook.functions.times import week_start
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, measured
 from tillbook.operators.ordering import running_totals
 from tillbook.sources.scratch import materialize
 
@@ -57,18 +57,18 @@ def ingredient_stock_runout(
     and only those days are replayed order by order.
     """
     times = orders.selectExpr("order_id", "order_timestamp", "date(order_timestamp) AS day")
-    sold = (
-        order_items.groupBy("order_id", "item_id")
-        .agg(F.expr("sum(quantity) AS units"))
-        .repartition("order_id")
-        .join(times, "order_id")
+    daily = _daily_amounts(order_items, times, recipes).join(
+        _daily_orders(order_items, times, recipes), ["ingredient_id", "day"]
     )
-    uses = lookup(sold, recipes, "item_id")
-    days = materialize(_daily_stock(_per_order(uses), ingredients))
+    days = materialize(_daily_stock(daily, ingredients))
 
     critical = days.where("critical").selectExpr("ingredient_id", "day", "stock", "served")
+    that_day = lookup(times, critical.selectExpr("day").distinct(), "day", "left_semi")
+    scarce = measured(recipes.join(critical, "ingredient_id"))
     replayed = running_totals(
-        _per_order(lookup(uses, critical, ["ingredient_id", "day"]), "stock", "served"),
+        lookup(lookup(order_items, that_day, "order_id"), scarce, ["item_id", "day"])
+        .groupBy(*critical.columns, "order_timestamp", "order_id")
+        .agg(F.expr("sum(quantity * quantity_required) AS amount")),
         group=["ingredient_id", "day"],
         order=["order_timestamp", "order_id"],
         totals={"used": "amount", "place": "1"},
@@ -92,13 +92,42 @@ def ingredient_stock_runout(
     )
 
 
-def _per_order(uses: DataFrame, *keep: str) -> DataFrame:
-    return uses.groupBy("order_id", "order_timestamp", "day", "ingredient_id", *keep).agg(
-        F.expr("sum(units * quantity_required) AS amount")
+def _daily_amounts(order_items: DataFrame, times: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Each ingredient's `net` use on each day, and what is `drawn` by positive amounts alone."""
+    return (
+        lookup(order_items, times.drop("order_timestamp"), "order_id")
+        .groupBy("day", "item_id")
+        .agg(F.expr("sum(quantity) AS units"))
+        .join(recipes, "item_id")
+        .groupBy("ingredient_id", "day")
+        .agg(
+            F.expr("sum(units * quantity_required) AS net"),
+            F.expr("sum(units * greatest(quantity_required, 0)) AS drawn"),
+        )
+    )
+
+
+def _daily_orders(order_items: DataFrame, times: DataFrame, recipes: DataFrame) -> DataFrame:
+    """The number of `orders` that use each ingredient on each day.
+
+    An order's ingredients cross the shuffle as bits, 64 to a row, instead of as a row each.
+    """
+    recipe_bits = recipes.groupBy("item_id", F.expr("ingredient_id & -64 AS block")).agg(
+        F.expr("bit_or(shiftleft(1L, int(ingredient_id & 63))) AS bits")
+    )
+    return (
+        lookup(order_items, recipe_bits, "item_id")
+        .groupBy("order_id", "block")
+        .agg(F.expr("bit_or(bits) AS bits"))
+        .join(times, "order_id")
+        .selectExpr("day", "block", "bits", "explode(sequence(0, 63)) AS place")
+        .where("bit_get(bits, place) = 1")
+        .groupBy(F.expr("block + place AS ingredient_id"), "day")
+        .agg(F.expr("count(*) AS orders"))
     )
 
 
-def _daily_stock(amounts: DataFrame, ingredients: DataFrame) -> DataFrame:
+def _daily_stock(daily: DataFrame, ingredients: DataFrame) -> DataFrame:
     """Each ingredient's `stock` and orders `served` at the start of each day on which it is used.
 
     A recipe may hold a negative quantity, so the stock can run out and recover within a day.
@@ -107,13 +136,7 @@ def _daily_stock(amounts: DataFrame, ingredients: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("ingredient_id").orderBy("day")
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        amounts.groupBy("ingredient_id", "day")
-        .agg(
-            F.expr("count(*) AS orders"),
-            F.expr("sum(amount) AS net"),
-            F.expr("sum(greatest(amount, 0)) AS drawn"),
-        )
-        .join(ingredients.selectExpr("ingredient_id", "stock_quantity"), "ingredient_id")
+        daily.join(ingredients.selectExpr("ingredient_id", "stock_quantity"), "ingredient_id")
         .withColumns(
             {
                 "closing": F.col("stock_quantity") - F.sum("net").over(by_day),

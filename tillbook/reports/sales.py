@@ -56,7 +56,6 @@ def average_order_value(
         .groupBy("order_id")
         .agg(F.expr(f"sum({LISTED}) AS value"))
     )
-    # An inner join, because Spark would move a semi join below the sum, onto every line.
     stored = values.join(orders.selectExpr("order_id"), "order_id")
     return stored.selectExpr("try_divide(double(sum(value)), count(*)) AS average_order_value")
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.masks import mask_email, mask_phone
-from tillbook.jobs.orders import order_receipts, quarantine_orders, winning_orders
+from tillbook.jobs.orders import quarantine_orders
 from tillbook.operators.joins import narrowed
-from tillbook.operators.messages import judge_orders
-from tillbook.schema import STORE_ORDERS
+from tillbook.operators.messages import judge_orders, orders_of, winning_messages
 from tillbook.sources.scratch import materialized
 from tillbook.sources.warehouse import Transaction
 from tillbook.streaming.runner import StreamJob, first_deliveries
@@ -39,18 +38,20 @@ def load_orders(messages: DataFrame) -> StreamJob:
     """
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
-        streamed = changes.get(STREAMED_ORDERS)
-        settled = narrowed(changes["store_orders"], batch, ["order_id"]).selectExpr("order_id")
-        if streamed is not None:
-            settled = settled.join(narrowed(streamed, batch, ["order_id"]), "order_id", "left_anti")
-        judged = judge_orders(batch, changes)
-        new = winning_orders(judged, streamed, newest=False).join(settled, "order_id", "left_anti")
-        with materialized(changes.spark, new) as winners:
-            orders = winners.selectExpr(*STORE_ORDERS.columns)
+        with materialized(changes.spark, judge_orders(batch, changes)) as judged:
             changes.together(
-                lambda: changes.upsert("store_orders", orders, ["order_id"]),
-                lambda: changes.upsert(STREAMED_ORDERS, order_receipts(winners), ["order_id"]),
-                lambda: quarantine_orders(changes, judged),
+                lambda: _store_orders(changes, judged), lambda: quarantine_orders(changes, judged)
             )
 
     return StreamJob("load_orders", messages, apply)
+
+
+def _store_orders(changes: Transaction, judged: DataFrame) -> None:
+    key = ["order_id"]
+    streamed = changes.get(STREAMED_ORDERS)
+    settled = narrowed(changes["store_orders"], judged, key).selectExpr(*key)
+    if streamed is not None:
+        settled = settled.join(narrowed(streamed, judged, key), key, "left_anti")
+    winners = winning_messages(judged, streamed, newest=False).join(settled, key, "left_anti")
+    winners = changes.upsert(STREAMED_ORDERS, winners, key)
+    changes.upsert("store_orders", orders_of(judged, winners), key)
