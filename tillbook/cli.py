@@ -62,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
-        args.run(build_session(args.master), args)
+        args.run(build_session(args.master, dict(args.conf)), args)
     except datasets.DatasetRefused as refusal:
         log.error("%s", refusal)
         refusal.violations.show(truncate=False)
@@ -157,6 +157,11 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.show, truncate=False)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _utc(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
@@ -165,6 +170,9 @@ def _utc(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting: name=value"
+    )
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
 
     def command(run: Callable, *positional: str) -> argparse.ArgumentParser:

@@ -13,6 +13,9 @@ from tillbook.operators.messages import usable_updates
 from tillbook.operators.ordering import SLICE, by_slice, sorted_slices, with_previous
 from tillbook.sources.scratch import materialize
 
+# The part of an order's updates that lies in one slice.
+_PIECE = [SLICE, "order_id"]
+
 
 def order_sizes(orders: DataFrame, order_items: DataFrame, largest: int = 10) -> DataFrame:
     """Orders and charged revenue by number of lines. The last class holds all larger ones too."""
@@ -83,19 +86,16 @@ def order_status_history(order_updates: DataFrame) -> DataFrame:
         .selectExpr("order_id", "changed_at", "message_id", "status")
         .distinct()
     )
-    sliced = by_slice(sorted_slices(updates, ["order_id", "changed_at", "message_id"]))
-    piece = [SLICE, "order_id"]
-    in_piece = Window.partitionBy(*piece).orderBy("changed_at", "message_id")
-    runs = (
-        sliced.withColumn("before", F.lag("status").over(in_piece))
-        .withColumn("run", F.expr("count_if(status IS DISTINCT FROM before)").over(in_piece))
-        .groupBy(*piece, "run", "status")
-        .agg(F.expr("min(changed_at) AS valid_from"), F.expr("count(*) AS messages"))
-    )
-    by_run = Window.partitionBy(*piece).orderBy("run")
+    sliced = sorted_slices(updates, ["order_id", "changed_at", "message_id"])
+    # Only the first and the last order of a slice can be divided.
+    outermost = sliced.groupBy(SLICE).agg(F.expr("array(min(order_id), max(order_id)) AS ids"))
+    at_cuts = F.broadcast(outermost.selectExpr("explode(ids) AS order_id"))
+    seams = _seams(_runs(sliced.join(at_cuts, "order_id", "left_semi")))
+    by_run = Window.partitionBy(*_PIECE).orderBy("run")
     return (
-        runs.withColumn("next", F.lead("valid_from").over(by_run))
-        .join(F.broadcast(_seams(runs)), piece, "left")
+        _runs(sliced)
+        .withColumn("next", F.lead("valid_from").over(by_run))
+        .join(F.broadcast(seams), _PIECE, "left")
         .groupBy("order_id", F.expr("int(run + coalesce(shift, 0)) AS period_number"), "status")
         .agg(
             F.expr("min(valid_from) AS valid_from"),
@@ -105,12 +105,24 @@ def order_status_history(order_updates: DataFrame) -> DataFrame:
     )
 
 
+def _runs(sliced: DataFrame) -> DataFrame:
+    """The runs of equal status within each piece, numbered from 1."""
+    in_piece = Window.partitionBy(*_PIECE).orderBy("changed_at", "message_id")
+    return (
+        by_slice(sliced)
+        .withColumn("before", F.lag("status").over(in_piece))
+        .withColumn("run", F.expr("count_if(status IS DISTINCT FROM before)").over(in_piece))
+        .groupBy(*_PIECE, "run", "status")
+        .agg(F.expr("min(changed_at) AS valid_from"), F.expr("count(*) AS messages"))
+    )
+
+
 def _seams(runs: DataFrame) -> DataFrame:
     """For the pieces of orders that a cut divides, at most two for each slice: the `shift` from
     run numbers to period numbers, and the time at which the `next_piece` begins."""
     across = Window.partitionBy("order_id").orderBy(SLICE)
     return (
-        runs.groupBy(SLICE, "order_id")
+        runs.groupBy(*_PIECE)
         .agg(
             F.expr("max(run) AS runs"),
             F.expr("min(valid_from) AS begins"),

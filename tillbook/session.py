@@ -6,11 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only make the jobs faster.
+# No result depends on these settings, so the library also runs on a session of your own.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
