@@ -5,6 +5,8 @@ import pytest
 from tests.datasets import HAND_CHECKED
 from tests.support import contents
 from tillbook.cli import main
+from tillbook.sources.database import embedded_database
+from tillbook.sources.parquet import scan_dataset
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -17,10 +19,26 @@ def test_populate_export_and_load_again(spark, tmp_path, capsys):
     assert contents(restored) == contents(original)
 
     capsys.readouterr()
-    assert main(["sql", second, "SELECT count(*) FROM orders"]) == 0
+    assert main(["sql", second, "SELECT count(*) FROM global_temp.orders"]) == 0
     assert "200" in capsys.readouterr().out
 
 
+def test_a_database_with_its_own_name_for_the_orders(spark, hand_checked, warehouse, tmp_path):
+    settings = tmp_path / "database.toml"
+    with embedded_database(spark) as database:
+        settings.write_text(f'url = "{database.url}"\norders_table = "orders"\n')
+        options = ["--format", "database"]
+        assert main(["export", hand_checked, str(settings), "--create-tables", *options]) == 0
+        assert database.count("orders") == len(HAND_CHECKED["store_orders"])
+        assert main(["load", str(settings), warehouse.folder.location, *options]) == 0
+    assert contents(warehouse.snapshot()) == contents(scan_dataset(spark, hand_checked))
+
+
+def test_a_job_on_an_empty_warehouse_says_what_is_missing(spark, warehouse, caplog):
+    assert main(["refresh-totals", warehouse.folder.location]) == 2
+    assert "no table store_orders" in caplog.text
+
+
 def test_a_query_takes_its_parameters_as_options(spark, hand_checked, tmp_path):
     output = str(tmp_path / "top")
     assert main(["query", "top_customers", hand_checked, "--k", "2", "--output", output]) == 0

@@ -101,8 +101,9 @@ def test_database_settings_must_be_complete_and_are_not_shown(spark):
         database.Database.from_settings(spark, given | {"port": None, "password": ""})
 
 
-def test_server_tables_declare_every_rule_and_five_indexes():
-    script = "\n".join(sql for t in STORED.values() for sql in database.create_statements(t))
+def test_server_tables_declare_every_rule_and_five_indexes(spark):
+    server = database.Database(spark, "jdbc:postgresql://db.test/shop")
+    script = str([database.create_statements(server, table) for table in STORED.values()])
     counts = {"PRIMARY KEY": 7, "UNIQUE": 4, "FOREIGN KEY": 6, "DEFAULT": 5, "CHECK": 1, "INDEX": 5}
     assert {word: script.count(word) for word in counts} == counts
 

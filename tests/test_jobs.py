@@ -230,6 +230,8 @@ def test_a_summary_batch_writes_only_its_days_and_counts_once(spark, hand_checke
     warehouse = working_copy(spark, hand_checked)
     dashboards.build_daily_summary(warehouse)
     batch = frame(spark, [(1, NOON, 1, NOON, "Cancelled", "1.00")], "order_updates")
+    # The stored orders may get the batch first.
+    maintenance.update_orders(warehouse, batch)
     for _ in range(2):
         dashboards.refresh_daily_summary(warehouse, batch)
     after = warehouse.snapshot()

@@ -7,6 +7,7 @@ import logging
 import tomllib
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from tillbook.plans import all_queries
 from tillbook.session import build_session
 from tillbook.sources import catalog, csv, database
 from tillbook.sources.parquet import open_tables, read_tables, scan_dataset
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import MissingTable, Warehouse
 from tillbook.streaming import ingest, sales, status
 from tillbook.streaming.runner import read_messages
 
@@ -67,6 +68,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", refusal)
         refusal.violations.show(truncate=False)
         return 1
+    except MissingTable as missing:
+        log.error("%s", *missing.args)
+        return 2
     return 0
 
 
@@ -146,8 +150,10 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _database(spark: SparkSession, settings_file: str) -> database.Database:
-    settings = tomllib.loads(Path(settings_file).read_text(encoding="utf-8"))
-    return database.Database.from_settings(spark, settings)
+    """Settings are TOML, or YAML if PyYAML is installed."""
+    path = Path(settings_file)
+    parse = import_module("yaml").safe_load if path.suffix in (".yaml", ".yml") else tomllib.loads
+    return database.Database.from_settings(spark, parse(path.read_text(encoding="utf-8")) or {})
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:

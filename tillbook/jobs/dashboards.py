@@ -15,6 +15,7 @@ from tillbook.sources.warehouse import Warehouse
 
 LINE_EXTRACT = "order_line_extract"
 DAILY_SUMMARY = "daily_summary"
+SUMMARY_ORDERS = "daily_summary_orders"
 SUMMARY_CHANGES = "daily_summary_changes"
 
 STORE_DAY = ["store_id", "order_date"]
@@ -55,9 +56,14 @@ def publish_line_extract(warehouse: Warehouse, tables: Mapping[str, DataFrame])
 
 
 def build_daily_summary(warehouse: Warehouse) -> None:
-    """Start DAILY_SUMMARY afresh from the stored orders."""
+    """Start DAILY_SUMMARY afresh from the stored orders.
+
+    They are pinned as SUMMARY_ORDERS, so that later updates are measured against what was
+    summed, whatever other jobs do to the orders. Build again to take in new orders.
+    """
     with warehouse.transaction() as changes:
         changes.replace(DAILY_SUMMARY, daily_totals(changes["store_orders"]))
+        changes.pin("store_orders", SUMMARY_ORDERS)
         changes.drop(SUMMARY_CHANGES)
 
 
@@ -68,8 +74,9 @@ def refresh_daily_summary(warehouse: Warehouse, order_updates: DataFrame) -> Non
     summary by the difference that it makes to those, so old and repeated updates move nothing.
     """
     with warehouse.transaction() as changes:
+        summary = changes[DAILY_SUMMARY]
         news = advance_changes(order_updates, changes.get(SUMMARY_CHANGES))
-        orders = narrowed(changes["store_orders"], order_updates, ["order_id"])
+        orders = narrowed(changes[SUMMARY_ORDERS], order_updates, ["order_id"])
         touched = materialize(news.join(orders, "order_id"))
         cancelled = "bigint(coalesce({}.value, status) = 'Cancelled')".format
         amount = "coalesce({}.value, total_amount)".format
@@ -80,7 +87,7 @@ def refresh_daily_summary(warehouse: Warehouse, order_updates: DataFrame) -> Non
             f"{cancelled('status_change')} - {cancelled('old_status')} AS cancelled_orders",
             f"CAST({amount('amount_change')} - {amount('old_amount')} AS {TOTAL}) AS revenue",
         ).where("cancelled_orders <> 0 OR revenue <> 0")
-        days = add_to_totals(changes[DAILY_SUMMARY], differences, STORE_DAY)
+        days = add_to_totals(summary, differences, STORE_DAY)
         changes.together(
             lambda: changes.upsert(DAILY_SUMMARY, days, STORE_DAY),
             lambda: changes.upsert(SUMMARY_CHANGES, touched.selectExpr(*CHANGES), ["order_id"]),

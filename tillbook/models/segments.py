@@ -23,17 +23,14 @@ def segment_customers(
         labelled = profiles.withColumn("segment", F.lit(0))
     else:
         # The default block solver fails when there are fewer distinct profiles than segments.
-        learner = KMeans(
-            k=segments,
-            seed=seed,
-            weightCol="count",
-            predictionCol="segment",
-            solver="row",
-            tol=2e-3,
-        )
+        learner = KMeans(k=segments, seed=seed, weightCol="count", solver="row", tol=2e-3)
         features = array_to_vector(F.col("shares"))
         model = learner.fit(distinct.withColumn("features", features))
-        labelled = model.transform(profiles.withColumn("features", features))
+        # Numbered by favourite category, since k-means' own numbers change from run to run.
+        tastes = [(centre.argmax(), tuple(centre)) for centre in model.clusterCenters()]
+        numbers = F.lit([sorted(tastes).index(taste) for taste in tastes])
+        clustered = model.transform(profiles.withColumn("features", features))
+        labelled = clustered.withColumn("segment", F.get(numbers, "prediction"))
     return labelled.selectExpr("customer_id", "units", "array_max(shares) AS top_share", "segment")
 
 

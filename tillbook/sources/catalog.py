@@ -50,11 +50,15 @@ LOOKUP_KEYS = (
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
-    """Make tables available to `spark.sql` by name. The orders are also called `orders`."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-        if name == "store_orders":
-            rows.createOrReplaceTempView("orders")
+    """Make tables available to `spark.sql` by name. The orders are also called `orders`.
+
+    Names may be qualified by the schema that `spark.sql.globalTempDatabase` names, so queries
+    written for a database schema run as they are.
+    """
+    for table, rows in tables.items():
+        for name in (table, "orders") if table == "store_orders" else (table,):
+            rows.createOrReplaceTempView(name)
+            rows.createOrReplaceGlobalTempView(name)
 
 
 def reset_tables(spark: SparkSession, namespace: str, location: str) -> None:

@@ -27,6 +27,10 @@ from tillbook.sources.files import Folder
 MAX_PATCHES = 8
 
 
+class MissingTable(KeyError):
+    """A job needs a table that hasn't been loaded or built yet."""
+
+
 @dataclass(frozen=True)
 class TableFiles:
     """Where a table's rows lie. Rows in `patches` replace earlier rows with the same `key`."""
@@ -51,6 +55,8 @@ class Snapshot(Mapping[str, DataFrame]):
         self.files = dict(files)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise MissingTable(f"There is no table {name} in {self.folder.location}.")
         files = self.files[name]
         rows = self._scan(files.parts, files.schema)
         if files.partition_by:
@@ -152,6 +158,10 @@ class Transaction(Snapshot):
             raise ValueError("Streams keep state in this warehouse; load into a new one instead.")
         self.files.clear()
 
+    def pin(self, name: str, as_name: str) -> None:
+        """Keep a table as it is now under a second name, without copying it."""
+        self.files[as_name] = self.files[name]
+
     def borrow(self, source: Snapshot, name: str) -> None:
         """Start a table as a copy of another's, sharing its files instead of copying them."""
         files = source.files[name]
