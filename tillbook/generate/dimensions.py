@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.counts import clamp_count
 from tillbook.functions.draws import Draws
 from tillbook.functions.masks import mask_email, mask_phone
-from tillbook.functions.text import lower
+from tillbook.functions.text import capitalize, lower
 from tillbook.generate import words
 from tillbook.generate.parents import Parents, key_range
 from tillbook.operators.unique_masks import unique_contacts
@@ -52,8 +52,9 @@ def generate_customers(spark: SparkSession, count: int, seed: int, clock: dateti
     """Customers who signed up in the clock's year. Their contacts exist only masked, and unique."""
     draws = Draws(seed, "customer_id")
     names = {column: words.invented_name(draws, column) for column in ("first_name", "last_name")}
+    local_name = F.concat_ws(".", *(words.invented_name(draws, n, capital=False) for n in names))
     details = {
-        "email": mask_email(stand_in_email(local_name(), draws)),
+        "email": mask_email(_email(local_name, draws)),
         "phone_number": mask_phone(_phone(draws.below("phone", SUBSCRIBER_NUMBERS))),
         "created_at": draws.moment("sign-up", datetime(clock.year, 1, 1), clock),
     }
@@ -61,15 +62,15 @@ def generate_customers(spark: SparkSession, count: int, seed: int, clock: dateti
     return unique_contacts(customers, "customer_id")
 
 
-def local_name() -> Column:
-    """`first_name` and `last_name` as the start of an e-mail address."""
-    return F.concat(lower(F.col("first_name")), F.lit("."), lower(F.col("last_name")))
-
-
-def stand_in_email(name: Column, draws: Draws) -> Column:
-    """An address that reaches no real mailbox: the name, a number and a test domain."""
-    number = draws.between("mailbox", 1, 9999).cast("string")
-    return F.concat(name, number, F.lit("@"), draws.choice("domain", words.MAIL_DOMAINS))
+def stand_in_contacts(customers: DataFrame, seed: int) -> DataFrame:
+    """For real customers, a display `label` and a `test_email` made from their names."""
+    first, last = customers["first_name"], customers["last_name"]
+    named = customers.select(
+        "customer_id",
+        F.concat(lower(first), F.lit("."), lower(last)).alias("local_name"),
+        F.concat(capitalize(first), F.lit(" "), last).alias("label"),
+    )
+    return named.withColumn("test_email", _email(named["local_name"], Draws(seed, "customer_id")))
 
 
 def generate_ingredients(spark: SparkSession, count: int, seed: int) -> DataFrame:
@@ -131,5 +132,11 @@ def generate_recipes(
     )
 
 
+def _email(name: Column, draws: Draws) -> Column:
+    """An address that reaches no real mailbox: the name, a number and a test domain."""
+    number = draws.between("mailbox", 1, 9999).cast("string")
+    return F.concat(name, number, F.lit("@"), draws.choice("domain", words.MAIL_DOMAINS))
+
+
 def _phone(subscriber: Column) -> Column:
     return F.concat(F.lit(words.COUNTRY_CODE), F.lpad(subscriber.cast("string"), 10, "0"))

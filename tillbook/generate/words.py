@@ -71,10 +71,11 @@ def spell(number: Column) -> Column:
     )
 
 
-def invented_name(draws: Draws, purpose: str) -> Column:
-    """A capitalised word of four to nine letters."""
+def invented_name(draws: Draws, purpose: str, capital: bool = True) -> Column:
+    """A word of four to nine letters."""
+    starts = [syllable.capitalize() for syllable in SYLLABLES] if capital else SYLLABLES
     return F.concat(
-        draws.choice(f"{purpose} start", [syllable.capitalize() for syllable in SYLLABLES]),
+        draws.choice(f"{purpose} start", starts),
         draws.choice(f"{purpose} middle", SYLLABLES),
         draws.choice(f"{purpose} end", ("", "n", "l", "ra", "th", "lin", "dor", "wick", "ndale")),
     )

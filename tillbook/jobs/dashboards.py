@@ -26,12 +26,9 @@ def publish_line_extract(warehouse: Warehouse, tables: Mapping[str, DataFrame])
 
     It holds no name or contact of a customer.
     """
-    orders = lookup(
-        tables["store_orders"].drop("total_amount"),
-        tables["stores"].selectExpr("store_id", "city"),
-        "store_id",
-    ).withColumn("order_month", month_start("order_timestamp"))
-    lines = lookup(tables["order_items"], orders, "order_id")
+    orders = tables["store_orders"].withColumn("order_month", month_start("order_timestamp"))
+    lines = lookup(tables["order_items"], orders.drop("total_amount"), "order_id")
+    lines = lookup(lines, tables["stores"].selectExpr("store_id", "city"), "store_id")
     extract = lookup(lines, tables["menu_items"], "item_id").selectExpr(
         "order_item_id",
         "order_id",

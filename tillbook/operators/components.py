@@ -6,10 +6,12 @@ the graph, so even a long chain takes a logarithmic number of ever smaller steps
 Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import fits_broadcast, lookup
 from tillbook.sources.scratch import materialize
 
 
@@ -29,16 +31,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = surviving.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         edges = edges.distinct()
 
-    # Composed from the last step backwards, so that only the final join is of full size.
-    components = merges.pop()
-    while merges:
-        later = materialize(components.selectExpr("node AS component", "component AS later"))
-        components = lookup(merges.pop(), later, "component", "left").selectExpr(
-            "node", "coalesce(later, component) AS component"
-        )
+    # The small, late steps are chained in one job. Large ones are then added from the last
+    # backwards, so that only the final join is of full size.
+    large = sum(not fits_broadcast(merge) for merge in merges[:-1])
+    components = reduce(_follow, merges[large:])
+    for merge in reversed(merges[:large]):
+        components = _follow(merge, materialize(components))
     return components
 
 
+def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Where each node of `earlier` ends up after the `later` merges too."""
+    onward = lookup(earlier, later.toDF("component", "later"), "component", "left")
+    return onward.selectExpr("node", "coalesce(later, component) AS component")
+
+
 def _contract(edges: DataFrame, salt: int) -> DataFrame:
     """The edges with `new_a` and `new_b`, the nodes that their ends merge into."""
     choices = (

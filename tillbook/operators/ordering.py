@@ -2,8 +2,8 @@
 
 A Spark window hands a whole group to one task. These operators instead cut the sorted rows
 into slices of equal size, work within each slice, and carry what is needed across the cuts.
-A slice begins inside at most one group, so there is at most one carried row for each shuffle
-partition, whatever the size of the data.
+A slice begins inside at most one group, so there is at most one carried row for each slice,
+whatever the size of the data.
 
 Group columns may not be null, and the order must be unique within a group.
 """
@@ -14,9 +14,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import fits_broadcast
+from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import materialize
 
 SLICE = "_slice"
+# A small input is cut into this many slices, and any other into one for each shuffle partition.
+SMALL_SLICES = 8
 
 Order = Sequence[Column | str]
 
@@ -26,18 +30,18 @@ def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
 
     The cuts come from a sample, so the rows are written out to fix them once and for all.
     """
-    ranges = rows.repartitionByRange(*order)
+    ranges = _ranges(rows, order)
     return materialize(ranges.selectExpr("*", f"spark_partition_id() AS {SLICE}"))
 
 
 def by_slice(sliced: DataFrame) -> DataFrame:
     """One task for each slice, ready for windows. Hashing would give some tasks several."""
-    return sliced.repartitionById(max(len(sliced.inputFiles()), 1), SLICE)
+    return sliced.repartitionById(max(len(sliced.inputFiles()), SMALL_SLICES), SLICE)
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Add a column that counts from `start`, without gaps, in the given order."""
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = _ranges(rows, order).sortWithinPartitions(*order)
     # The id holds the partition in its upper bits and the place within it in the lower 33.
     placed = materialize(ranges.selectExpr("*", "monotonically_increasing_id() AS _id"))
     slice_number, place = "int(shiftright(_id, 33))", f"(_id & {2**33 - 1})"
@@ -85,3 +89,8 @@ def with_previous(
     in_slice = F.expr(f"lag({position})").over(Window.partitionBy(*piece).orderBy(*order))
     joined = by_slice(sliced).join(F.broadcast(carried), piece, "left")
     return joined.withColumn(name, F.coalesce(in_slice, "_carried")).selectExpr(*rows.columns, name)
+
+
+def _ranges(rows: DataFrame, order: Order) -> DataFrame:
+    slices = SMALL_SLICES if fits_broadcast(rows) else shuffle_partitions(rows.sparkSession)
+    return rows.repartitionByRange(slices, *order)

@@ -1,14 +1,11 @@
 """Masking contacts, and making copies of the data that are safe to test with."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.functions.draws import Draws
 from tillbook.functions.masks import mask_email, mask_phone
-from tillbook.functions.text import capitalize
 from tillbook.functions.times import shift_back
 from tillbook.generate.dataset import DEFAULT_SEED
-from tillbook.generate.dimensions import local_name, stand_in_email
+from tillbook.generate.dimensions import stand_in_contacts
 from tillbook.jobs.datasets import sample_dataset
 from tillbook.operators.unique_masks import EMAIL, PHONE, unique_masks
 from tillbook.reports import signups
@@ -48,11 +45,7 @@ def mask_exposure_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def compose_emails(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A display label and an undeliverable test address for every customer."""
-    (customers,) = read_tables(spark, folder, "customers")
-    label = F.concat(capitalize(customers["first_name"]), F.lit(" "), "last_name")
-    named = customers.select("customer_id", local_name().alias("local_name"), label.alias("label"))
-    address = stand_in_email(named["local_name"], Draws(seed, "customer_id"))
-    return named.withColumn("test_email", address)
+    return stand_in_contacts(*read_tables(spark, folder, "customers"), seed)
 
 
 def shift_order_times(
