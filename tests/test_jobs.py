@@ -9,7 +9,7 @@ import pytest
 
 from tests.datasets import HAND_CHECKED
 from tests.plain import plain_email_mask, plain_phone_mask
-from tests.support import assert_same, contents, frame, read_rows, run_sql, tuples
+from tests.support import assert_same, contents, frame, read_rows, run_sql, settings, tuples
 from tillbook.jobs import customers, dashboards, datasets, maintenance, orders
 from tillbook.operators.constraints import is_consistent
 from tillbook.plans import loading, privacy, sql_statements
@@ -54,6 +54,30 @@ def test_a_job_is_atomic_keeps_the_rules_and_can_be_repeated(
     assert contents(warehouse.snapshot()) == after
 
 
+def test_small_changes_to_a_large_table_are_patches_with_the_same_effect(spark, realistic):
+    first, second = [row["order_id"] for row in read_rows(realistic, "store_orders")[:2]]
+    store, item = (tuple(read_rows(realistic, t)[0].values())[0] for t in ("stores", "menu_items"))
+    merges = [order_message(1, first, store_id=store), order_message(2, -1, store_id=store)]
+    inserts = [order_message(3, -2, store_id=store)]
+    lines = [(n, NOON, order, item, 2, 1.5) for n, order in enumerate((first, -2))]
+    updates = [(n, NOON, order, NOON, "Ready", None) for n, order in enumerate((second, -1))]
+
+    def run_jobs():
+        warehouse = working_copy(spark, realistic)
+        orders.upsert_orders(warehouse, frame(spark, merges, "new_orders"))
+        batch = frame(spark, inserts, "new_orders"), frame(spark, lines, "new_order_items")
+        orders.load_order_items(warehouse, *batch)
+        maintenance.update_orders(warehouse, frame(spark, updates, "order_updates"))
+        return warehouse.snapshot()
+
+    rewritten = run_jobs()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        patched = run_jobs()
+    assert tuples(patched["store_orders"]) == tuples(rewritten["store_orders"])
+    assert not rewritten.files["store_orders"].patches
+    assert spark.read.parquet(*patched.locate(patched.files["store_orders"].patches)).count() == 7
+
+
 def test_a_data_set_loads_unchanged_and_only_once(spark, warehouse, awkward):
     source = scan_dataset(spark, awkward)
     datasets.load_dataset(warehouse, source)

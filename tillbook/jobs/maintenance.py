@@ -1,5 +1,7 @@
 """Updating and deleting stored rows. Running any of these again changes nothing more."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillbook.operators.deletes import blockers, delete_rows
@@ -34,7 +36,7 @@ def update_orders(warehouse: Warehouse, order_updates: DataFrame) -> None:
         values = latest.selectExpr(
             "order_id", "status_change.value AS status", "amount_change.value AS total_amount"
         )
-        changes.replace("store_orders", update_from(orders, values, ["order_id"], null_keeps=True))
+        changes.modify("store_orders", partial(update_from, null_keeps=True), values, ["order_id"])
 
 
 def apply_delete_requests(warehouse: Warehouse, requests: DataFrame) -> None:

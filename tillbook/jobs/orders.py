@@ -63,7 +63,7 @@ def load_order_items(warehouse: Warehouse, orders: DataFrame, lines: DataFrame)
 
         touched = materialize(_new_totals(written["order_items"], changes["order_items"], stored))
         totals = touched.selectExpr("order_id", "total_amount")
-        changes.replace("store_orders", update_from(stored, totals, ["order_id"]))
+        changes.modify("store_orders", update_from, totals, ["order_id"])
 
     summary = touched.agg(F.count("*"), F.expr("coalesce(sum(lines_added), 0)"), money_sum("added"))
     log.info("%d orders gained %d lines worth %s.", *summary.first())
@@ -112,8 +112,7 @@ def upsert_orders(warehouse: Warehouse, messages: DataFrame) -> None:
             lambda: changes.upsert(MERGED_ORDERS, newest, ["order_id"]),
             lambda: quarantine_orders(changes, judged),
         )
-        merged = apply_patch(changes["store_orders"], orders_of(judged, winners), ["order_id"])
-        changes.replace("store_orders", merged)
+        changes.modify("store_orders", apply_patch, orders_of(judged, winners), ["order_id"])
 
 
 def quarantine_orders(changes: Transaction, judged: DataFrame) -> None:

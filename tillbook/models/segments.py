@@ -1,13 +1,19 @@
 """Segments of customers with similar tastes."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
+from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize
 
+# An unlucky start merges two real segments, so the best of several starts is kept.
+ATTEMPTS = 3
+
 
 def segment_customers(
     orders: DataFrame,
@@ -22,10 +28,8 @@ def segment_customers(
     if distinct.isEmpty():
         labelled = profiles.withColumn("segment", F.lit(0))
     else:
-        # The default block solver fails when there are fewer distinct profiles than segments.
-        learner = KMeans(k=segments, seed=seed, weightCol="count", solver="row", tol=2e-3)
         features = array_to_vector(F.col("shares"))
-        model = learner.fit(distinct.withColumn("features", features))
+        model = _best_fit(distinct.withColumn("features", features), segments, seed)
         # Numbered by favourite category, since k-means' own numbers change from run to run.
         tastes = [(centre.argmax(), tuple(centre)) for centre in model.clusterCenters()]
         numbers = F.lit([sorted(tastes).index(taste) for taste in tastes])
@@ -51,3 +55,13 @@ def category_profiles(
             F.expr(f"CAST(array({', '.join(shares)}) AS array<double>) AS shares"),
         )
     )
+
+
+def _best_fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    # The default block solver fails when there are fewer distinct profiles than segments.
+    learners = [
+        KMeans(k=segments, seed=seed + attempt, weightCol="count", solver="row", tol=2e-3)
+        for attempt in range(ATTEMPTS)
+    ]
+    fits = concurrently(points.sparkSession, *[partial(one.fit, points) for one in learners])
+    return min(fits, key=lambda model: model.summary.trainingCost)

@@ -19,6 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.operators.joins import fits_broadcast, narrowed
 from tillbook.operators.updates import WITHDRAWN, apply_patch, merge_patches
 from tillbook.session import concurrently
 from tillbook.sources.files import Folder
@@ -138,6 +139,23 @@ class Transaction(Snapshot):
         self.files[name] = files
         return self._scan([part], _ddl(rows))
 
+    def modify(
+        self, name: str, change: Callable[..., DataFrame], source: DataFrame, key: Sequence[str]
+    ) -> None:
+        """Set a table to `change(table, source, key)`, which may touch only the source's keys.
+
+        A large table is patched rather than rewritten for as long as readers can broadcast the
+        patched keys, so a small batch costs little to write and next to nothing to read.
+        """
+        table, files = self[name], self.files[name]
+        keys = source.selectExpr(*key)
+        if files.patches:
+            keys = keys.union(self._scan(files.patches, files.schema).selectExpr(*key))
+        if fits_broadcast(keys) and not fits_broadcast(table):
+            self.upsert(name, change(narrowed(table, source, key), source, key), key)
+        else:
+            self.replace(name, change(table, source, key))
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         return self._for_all(self.replace, tables)
 
