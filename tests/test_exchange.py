@@ -111,11 +111,16 @@ def test_server_tables_declare_every_rule_and_five_indexes(spark):
 def test_clustered_tables_keep_their_rows_and_join_without_a_shuffle(
     spark, as_if_large, awkward, tmp_path
 ):
-    written = catalog.write_clustered(open_tables(spark, awkward), "laid_out", str(tmp_path))
-    for name, rows in written.items():
-        assert_same(rows, pq.read_table(f"{awkward}/{name}.parquet"))
-    joined = written["order_items"].join(written["store_orders"], "order_id")
-    assert "Exchange" not in plan_of(joined)
+    tables = open_tables(spark, awkward)
+    written = catalog.write_clustered(tables, "laid_out", str(tmp_path), buckets=5)
+    with pytest.raises(FileExistsError):
+        catalog.write_clustered(tables, "laid_out", str(tmp_path))
+    for clustered in (written, catalog.attach_clustered(spark, "attached", str(tmp_path))):
+        for name, rows in clustered.items():
+            assert_same(rows, pq.read_table(f"{awkward}/{name}.parquet"))
+        joined = clustered["order_items"].join(clustered["store_orders"], "order_id")
+        assert "Exchange" not in plan_of(joined)
+        assert joined.count() == tables["order_items"].count()
 
 
 def test_resetting_gives_empty_tables_with_defaults_and_removes_no_file(spark, tmp_path):

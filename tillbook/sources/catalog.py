@@ -19,6 +19,8 @@ BYTES_PER_BUCKET = 512 * 2**20
 FEWEST_BUCKETS = 8
 # Spark's default for spark.sql.sources.bucketing.maxBuckets.
 MOST_BUCKETS = 100_000
+# Holds the number of buckets. It is written last, so it also shows that the tables are complete.
+BUCKETS_FILE = "_buckets"
 
 
 class Layout(NamedTuple):
@@ -90,8 +92,13 @@ def rebuild_tables(
 def write_clustered(
     tables: Mapping[str, DataFrame], namespace: str, location: str, buckets: int | None = None
 ) -> dict[str, DataFrame]:
-    """Write orders, lines and recipes in their `LAYOUTS`, and return the written tables."""
+    """Write orders, lines and recipes in their `LAYOUTS`, and return the written tables.
+
+    `location` may not hold them yet. Later sessions can use them through `attach_clustered`.
+    """
     spark = tables["store_orders"].sparkSession
+    if any(map(Folder(spark, location).exists, LAYOUTS)):
+        raise FileExistsError(f"{location} already holds clustered tables.")
     by_size = estimated_bytes(tables["order_items"]) // BYTES_PER_BUCKET
     buckets = buckets or min(max(by_size, FEWEST_BUCKETS), MOST_BUCKETS)
     folder = _prepare(spark, namespace, location, drop=list(LAYOUTS))
@@ -99,9 +106,10 @@ def write_clustered(
     def write(name: str, layout: Layout) -> DataFrame:
         # A task for each bucket keeps the files few. Only the rows of hot keys are shared out.
         salts = salts_needed(tables[name], [layout.bucket_by]) or "1"
-        task = f"IF({salts} > 1, hash({', '.join(STORED[name].key)}), hash({layout.bucket_by}))"
-        rows = tables[name].repartitionById(buckets, F.expr(task))
-        options = {"path": folder / folder.reserve(name)}
+        salt = f"pmod(hash({', '.join(STORED[name].key)}), {salts})"
+        task = F.expr(f"pmod(hash({layout.bucket_by}), {buckets}) + {salt}")
+        rows = tables[name].selectExpr(*STORED[name].columns).repartitionById(buckets, task)
+        options = {"path": folder / name}
         if layout.bloom_filter:
             options[f"parquet.bloom.filter.enabled#{layout.bloom_filter}"] = "true"
             options["parquet.bloom.filter.adaptive.enabled"] = "true"
@@ -110,9 +118,23 @@ def write_clustered(
         return spark.table(f"`{namespace}`.{name}")
 
     written = concurrently(spark, *[partial(write, *entry) for entry in LAYOUTS.items()])
+    folder.publish_text(BUCKETS_FILE, str(buckets))
     return dict(zip(LAYOUTS, written))
 
 
+def attach_clustered(spark: SparkSession, namespace: str, location: str) -> dict[str, DataFrame]:
+    """Enter written tables, with their layouts, in a catalog that doesn't know them yet."""
+    buckets = int(Folder(spark, location).read_text(BUCKETS_FILE))
+    folder = _prepare(spark, namespace, location, drop=list(LAYOUTS))
+    for name, layout in LAYOUTS.items():
+        spark.sql(
+            f"CREATE TABLE `{namespace}`.{name} ({STORED[name].ddl}) USING parquet"
+            f" CLUSTERED BY ({layout.bucket_by}) SORTED BY ({', '.join(layout.sort_by)})"
+            f" INTO {buckets} BUCKETS LOCATION {_quoted(folder / name)}"
+        )
+    return {name: spark.table(f"`{namespace}`.{name}") for name in LAYOUTS}
+
+
 def count_matches(table: DataFrame, requests: DataFrame, column: str) -> DataFrame:
     """`key_value` and `matching_rows` for each distinct value that the requests ask about."""
     values = requests.selectExpr(column).dropna().distinct()
