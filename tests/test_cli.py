@@ -1,10 +1,13 @@
 """The command line, from an empty folder to a report."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.datasets import HAND_CHECKED
 from tests.support import contents
 from tillbook.cli import main
+from tillbook.plans import all_queries
 from tillbook.sources.database import embedded_database
 from tillbook.sources.parquet import scan_dataset
 from tillbook.sources.warehouse import Warehouse
@@ -68,3 +71,8 @@ def test_help(arguments):
     with pytest.raises(SystemExit) as stop:
         main(arguments)
     assert stop.value.code == 0
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in listing] == []

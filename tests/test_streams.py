@@ -45,7 +45,9 @@ class Run:
             rows = pq.read_table(f"{self.folder}/{table}.parquet")
             for n in numbers:
                 share = rows.take(list(range(n, rows.num_rows, FILES)))
-                pq.write_table(share, self.inbox / f"{table}.parquet" / f"{n}.parquet")
+                # Moved into place, so that a running stream never sees half a file.
+                pq.write_table(share, self.inbox / "draft")
+                (self.inbox / "draft").rename(self.inbox / f"{table}.parquet" / f"{n}.parquet")
 
     def catch_up(self):
         return self.job.catch_up(self.warehouse)
@@ -81,6 +83,22 @@ def test_a_stream_survives_stops_before_and_after_its_commit(
     assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
 
 
+def test_a_running_stream_keeps_its_table_current(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.warehouse.MAX_PATCHES", 1)
+    run = Run(spark, "order-status", awkward, tmp_path)
+    query = run.job.start(run.warehouse, every="100 milliseconds")
+    try:
+        for number in range(FILES):
+            run.deliver(number)
+            # The first wait may be ended by a look at the inbox from just before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = run_sql(awkward, sql_statements()["stream_order_status"])
+    assert_same(run.warehouse.snapshot()[status.CURRENT_STATUS], expected)
+
+
 def test_late_orders_are_set_aside_once(spark, awkward, tmp_path):
     run = Run(spark, "hourly-orders", awkward, tmp_path)
     run.deliver(*range(FILES))

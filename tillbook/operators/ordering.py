@@ -81,10 +81,11 @@ def with_previous(
     sliced = sorted_slices(rows, [*group, *order])
     piece = [SLICE, *group]
     position = f"struct({', '.join(order)})"
+    # Each cut is made at a row, so no slice before the last is empty.
     carried = (
         sliced.groupBy(SLICE)
         .agg(F.expr(f"max(struct({', '.join([*group, position])} AS _carried)) AS last"))
-        .selectExpr(f"lead({SLICE}) OVER (ORDER BY {SLICE}) AS {SLICE}", "last.*")
+        .selectExpr(f"{SLICE} + 1 AS {SLICE}", "last.*")
     )
     in_slice = F.expr(f"lag({position})").over(Window.partitionBy(*piece).orderBy(*order))
     joined = by_slice(sliced).join(F.broadcast(carried), piece, "left")
