@@ -65,10 +65,13 @@ def ingredient_stock_runout(
     critical = days.where("critical").selectExpr("ingredient_id", "day", "stock", "served")
     that_day = lookup(times, critical.selectExpr("day").distinct(), "day", "left_semi")
     scarce = measured(recipes.join(critical, "ingredient_id"))
-    replayed = running_totals(
+    amounts = (
         lookup(lookup(order_items, that_day, "order_id"), scarce, ["item_id", "day"])
         .groupBy(*critical.columns, "order_timestamp", "order_id")
-        .agg(F.expr("sum(quantity * quantity_required) AS amount")),
+        .agg(F.expr("sum(quantity * quantity_required) AS amount"))
+    )
+    replayed = running_totals(
+        measured(amounts),
         group=["ingredient_id", "day"],
         order=["order_timestamp", "order_id"],
         totals={"used": "amount", "place": "1"},
