@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import contents, frame, tuples
 from tillbook.operators.updates import WITHDRAWN
+from tillbook.session import concurrently
 from tillbook.sources.files import Folder
 from tillbook.sources.scratch import materialize, materialized
 from tillbook.sources.warehouse import MAX_PATCHES, Warehouse
@@ -100,8 +101,15 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert shared.removeprefix("file:") in path
 
 
-def test_a_scoped_scratch_table_is_removed(spark):
-    with materialized(spark, spark.range(3)) as rows:
-        path = Path(rows.inputFiles()[0].removeprefix("file:"))
-        assert path.exists()
-    assert not path.parent.exists()
+def test_scratch_tables_go_with_their_scope_unless_they_are_retained(spark, realistic):
+    def exists(table) -> bool:
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    given = spark.read.parquet(f"{realistic}/stores.parquet")
+    with scratch_scope():
+        with scratch_scope():
+            (passing,) = concurrently(spark, lambda: materialize(spark.range(3)))
+            kept = retain(materialize(passing))
+        assert not exists(passing) and kept.count() == 3
+    release(given, kept)
+    assert not exists(kept) and exists(given)

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import fits_broadcast, lookup
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, retain, scratch_scope
 
 
+@scratch_scope()
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for each end of the edges (`a`, `b`).
 
@@ -37,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = reduce(_follow, merges[large:])
     for merge in reversed(merges[:large]):
         components = _follow(merge, materialize(components))
-    return components
+    return retain(materialize(components))
 
 
 def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:

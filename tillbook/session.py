@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -38,5 +39,6 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
     Returns their results in order. If one fails, the others finish before its error is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherit = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [future.result() for future in running]

@@ -1,15 +1,21 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
+from functools import cache, partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.session import is_local
 from tillbook.sources.files import Folder
 
+# How to remove each table that `materialize` has returned, and the tables of each open scope.
+_REMOVERS: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+_SCOPES: ContextVar[tuple[set[DataFrame], ...]] = ContextVar("scratch scopes", default=())
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused location under `spark.checkpoint.dir` that lasts until the application ends."""
@@ -17,29 +23,54 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return folder / folder.reserve(purpose)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once and cut their lineage. `spark` reads them back, if not their own session.
 
     A Parquet table is used rather than `checkpoint()` because later steps can prune its
-    columns, and because the planner then knows its true size.
+    columns, and because the planner then knows its true size. It lasts until it is released,
+    its `scratch_scope` closes or the application ends.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "table"), rows.sparkSession)
+    spark = spark or rows.sparkSession
+    folder = _run_folder(spark, _shared_root(spark))
+    name = folder.reserve("table")
+    try:
+        rows.write.parquet(folder / name)
+    except Exception:
+        folder.discard(name)
+        raise
+    table = spark.read.schema(rows.schema).parquet(folder / name)
+    _REMOVERS[table] = partial(folder.discard, name)
+    for scope in _SCOPES.get()[-1:]:
+        scope.add(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if remove := _REMOVERS.pop(table, None):
+            remove()
 
 
 @contextmanager
-def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for applications that never end: the table is removed after the block."""
-    folder = _run_folder(spark, _shared_root(spark))
-    name = folder.reserve("table")
+def scratch_scope() -> Iterator[None]:
+    """Release the tables that the block materializes at its end, unless they are retained."""
+    tables: set[DataFrame] = set()
+    token = _SCOPES.set((*_SCOPES.get(), tables))
     try:
-        yield _written(rows, folder / name, spark)
+        yield
     finally:
-        folder.discard(name)
+        _SCOPES.reset(token)
+        release(*tables)
 
 
-def _written(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
-    return reader.read.schema(rows.schema).parquet(path)
+def retain(table: DataFrame) -> DataFrame:
+    """Let a table outlive the innermost scope. It passes to the scope around that, if any."""
+    *outer, innermost = _SCOPES.get()
+    innermost.discard(table)
+    for scope in outer[-1:]:
+        scope.add(table)
+    return table
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ from tillbook.functions.masks import mask_email, mask_phone
 from tillbook.jobs.orders import quarantine_orders
 from tillbook.operators.joins import narrowed
 from tillbook.operators.messages import judge_orders, orders_of, winning_messages
-from tillbook.sources.scratch import materialized
+from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Transaction
 from tillbook.streaming.runner import StreamJob, first_deliveries
 
@@ -38,10 +38,10 @@ def load_orders(messages: DataFrame) -> StreamJob:
     """
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
-        with materialized(changes.spark, judge_orders(batch, changes)) as judged:
-            changes.together(
-                lambda: _store_orders(changes, judged), lambda: quarantine_orders(changes, judged)
-            )
+        judged = materialize(judge_orders(batch, changes))
+        changes.together(
+            lambda: _store_orders(changes, judged), lambda: quarantine_orders(changes, judged)
+        )
 
     return StreamJob("load_orders", messages, apply)
 

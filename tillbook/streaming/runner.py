@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.schema import INCOMING
 from tillbook.session import is_local
 from tillbook.sources.inline import inline_values
-from tillbook.sources.scratch import materialized
+from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.warehouse import Snapshot, Transaction, Warehouse
 
 # A backlog is worked off in steps of this size, so that a stop loses little work.
@@ -88,8 +88,9 @@ class StreamJob:
         return changes
 
     def _commit(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
-        # Writing the batch out runs its stateful steps once, which a replayed batch needs too.
-        with materialized(warehouse.spark, batch) as rows, warehouse.transaction() as changes:
+        with scratch_scope(), warehouse.transaction() as changes:
+            # Writing the batch out runs its stateful steps once, which a replayed batch needs too.
+            rows = materialize(batch, warehouse.spark)
             if number > changes.progress.get(self.name, -1):
                 self.apply(changes, rows)
                 changes.progress[self.name] = number
