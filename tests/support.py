@@ -100,6 +100,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_passed(computed: DataFrame, operator: str) -> int:
+    """How many rows came out of the operators with that name when the DataFrame was fetched."""
+
+    def count(node) -> int:
+        kind, children = node.nodeName(), node.children()
+        if kind == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if kind.endswith("QueryStage"):
+            return count(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if kind.startswith(operator) else 0
+        return own + sum(count(children.apply(n)) for n in range(children.size()))
+
+    return count(computed._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}

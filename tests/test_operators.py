@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.plain import plain_components
-from tests.support import frame, tuples
+from tests.support import frame, rows_passed, settings, tuples
 from tillbook.operators import baskets, ordering
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import fits_broadcast, lookup, narrowed, salts_needed
 from tillbook.operators.updates import WITHDRAWN, add_to_totals, apply_patch, update_from
+from tillbook.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -23,20 +24,27 @@ def skewed(spark):
 
 
 def largest_share(rows) -> float:
-    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+    sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_join(spark, as_if_large, skewed, how):
+def test_shuffled_lookup_equals_a_join(spark, as_if_large, skewed, how):
     table = spark.range(0, 1000, 2).selectExpr("int(id) AS key", "id * 10 AS value")
     assert tuples(lookup(skewed, table, "key", how)) == tuples(skewed.join(table, "key", how))
 
 
 def test_lookup_spreads_hot_and_null_keys(spark, as_if_large, skewed):
-    table = spark.range(1000).toDF("key")
-    assert largest_share(skewed.join(table, "key", "left")) > 1 / 3
-    assert largest_share(lookup(skewed, table, "key", "left")) < 1 / 5
+    aggregate = spark.range(1000).groupBy(F.col("id").alias("key")).count()
+    tiny_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(spark, tiny_partitions):
+        assert largest_share(skewed.join(aggregate, "key", "left")) > 1 / 3
+        assert largest_share(lookup(skewed, aggregate, "key", "left")) < 1 / 5
 
 
 def test_even_keys_are_not_salted(as_if_large, skewed):
@@ -45,10 +53,25 @@ def test_even_keys_are_not_salted(as_if_large, skewed):
 
 
 def test_only_small_tables_are_broadcast_or_used_to_narrow(spark):
-    small, large = spark.range(10), spark.range(10**12)
+    small, stored, large = spark.range(10), spark.range(10**7), spark.range(10**12)
     assert fits_broadcast(small) and not fits_broadcast(large)
-    assert narrowed(spark.range(100), small, ["id"]).count() == 10
-    assert narrowed(small, large, ["id"]) is small
+    assert narrowed(stored, small, ["id"]).count() == 10
+    assert narrowed(stored, large, ["id"]) is stored
+
+
+def test_a_flood_of_copies_is_broadcast_as_one_key(spark):
+    flood = materialize(spark.range(5_000_000).selectExpr("IF(id % 2 = 0, 7L, NULL) AS id"))
+    assert fits_broadcast(flood)
+    found = narrowed(spark.range(10**7), flood, ["id"])
+    assert tuples(found) == [(7,)]
+    assert rows_passed(found, "BroadcastExchange") == 1
+
+
+def test_keys_that_only_look_few_on_disk_are_not_broadcast(spark):
+    as_text = "concat(repeat('x', 1000), id) AS id"
+    stored, batch = spark.range(10**7).selectExpr(as_text), spark.range(20_000).selectExpr(as_text)
+    assert fits_broadcast(compressed := materialize(batch))
+    assert narrowed(stored, compressed, ["id"]) is stored
 
 
 def test_rows_are_numbered_without_gaps_in_order(spark, as_if_large):

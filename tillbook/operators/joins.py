@@ -30,8 +30,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return limit >= 0 and estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -46,9 +45,16 @@ def narrowed(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame
     """`table` without keys that `rows` lacks if that takes no shuffle, and otherwise whole.
 
     It spares a large stored table the shuffle when only a small batch is compared with it.
+    File sizes only say whether that is worth a try, because repeated keys compress to nothing.
+    What is broadcast are the distinct keys, once their real size has been added up.
     """
-    wanted = rows.selectExpr(*key)
-    if not fits_broadcast(wanted):
+    keys = rows.selectExpr(*key)
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    wanted = keys.dropna().distinct()
+    texts = [f"octet_length({name})" for name, kind in wanted.dtypes if kind == "string"]
+    size = " + ".join([f"{BYTES_PER_KEY * len(key)}L", *texts])
+    if wanted.selectExpr(f"coalesce(sum({size}), 0)").first()[0] > _broadcast_limit(rows):
         return table
     return table.join(F.broadcast(wanted), list(key), "left_semi")
 
@@ -56,28 +62,25 @@ def narrowed(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame
 def lookup(
     rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a `table` that holds one row, or a few, for each key.
+    """Join `rows` to a `table` that holds one row, or a few, for each key. It starts no job.
 
-    `how` is inner, left, left_semi or left_anti. The table is broadcast if its size allows, and
-    `narrowed` if the rows are few. Otherwise both sides are shuffled, with the rows of hot keys,
-    null among them, spread over many tasks and their table rows repeated for each. Adaptive
-    execution cannot be left to do that, as it splits no join whose input is an aggregate.
+    `how` is inner, left, left_semi or left_anti. The table is broadcast if its size allows.
+    Otherwise both sides are shuffled, and adaptive execution splits the partitions of hot keys,
+    null among them, by their real size. It splits no join that shares its shuffle with an
+    aggregate or another join, so a derived column gives this one a shuffle of its own.
     """
     key = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    if fits_broadcast(rows.selectExpr(*key)):
-        return rows.join(narrowed(table, rows, key), key, how)
-    salts = salts_needed(rows, key)
-    if not salts:
-        return rows.join(table, key, how)
-
-    # Unlike a random salt, this one is the same when a lost task is run again.
-    varying = [column for column in rows.columns if column not in key][:1]
-    salt = f"pmod(hash({', '.join([*varying, 'spark_partition_id()'])}), {salts})"
-    spread = rows.selectExpr("*", f"{salt} AS _salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return spread.join(copies, [*key, "_salt"], how).drop("_salt")
+    # The casts give equal keys one hash, even where the two sides' columns differ in width.
+    typed = [f"try_cast({name} AS {kind})" for name, kind in rows.selectExpr(*key).dtypes]
+    route = f"hash({', '.join(typed)}) & 1 AS _route"
+    routed = rows.selectExpr("*", route).join(table.selectExpr("*", route), [*key, "_route"], how)
+    return routed.drop("_route")
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def salts_needed(rows: DataFrame, key: Sequence[str]) -> str | None:
