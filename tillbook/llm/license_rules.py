@@ -88,7 +88,7 @@ _DECOYS = [
     (None, DECOY, "gpl compatible", "gpl compatible"),
     (None, DECOY, "not public domain", "not (?:in the )?public domain"),
     (None, DECOY, "public domain", "public domain name(?:s| system)?"),
-    (None, DECOY, "cc by", "cc by (?:e ?mail|default|mistake|accident)"),
+    (None, DECOY, "cc by", "cc by (?:(?:e ?)?mail|default|mistake|accident)"),
     (None, DECOY, "artistic", f"(?:take|takes|took|taking|some) artistic {_L}"),
 ]
 

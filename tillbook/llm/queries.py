@@ -1,11 +1,13 @@
 """The operators as ready-to-run queries: functions of a session and a folder of tables.
 
 The folder holds `documents`, `labels`, `benchmark` and `embeddings` as `<table>.parquet`. Large
-outputs, such as texts and token ids, are returned as digests.
+outputs, such as texts and token ids, are returned as digests. Where SQL can state a query, or its
+leading columns, `sql/<query>.sql` does so in DuckDB's dialect, and the tests compare the two.
 """
 
 import os
 from collections.abc import Sequence
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def sql_statement(query: str) -> str:
+    return (files(__package__) / "sql" / f"{query}.sql").read_text(encoding="utf-8")
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest products of every twentieth embedding, with components in 64ths."""
 
