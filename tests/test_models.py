@@ -39,6 +39,21 @@ def test_the_forecast_beats_last_week(spark, realistic):
     assert_same(days.drop("predicted_orders"), run_sql(realistic, truth))
 
 
+def test_orders_of_three_years_ago_reach_the_forecast(spark):
+    def saturday_forecast(old_saturdays: int) -> float:
+        days = spark.range(1, 3 * 365).selectExpr(
+            "1L AS store_id",
+            f"CAST(DATE '{FORECAST_CUTOFF}' - int(id) AS timestamp_ntz) AS order_timestamp",
+            f"IF(id > 2 * 365 AND weekday(order_timestamp) = 5, {old_saturdays}, 2) AS orders",
+        )
+        orders = days.selectExpr("store_id", "order_timestamp", "explode(sequence(1, orders))")
+        predicted = forecast.forecast_store_orders(orders, FORECAST_CUTOFF)
+        return predicted.where("weekday(order_date) = 5").first().predicted_orders
+
+    assert saturday_forecast(2) == pytest.approx(2)
+    assert saturday_forecast(20) > 3
+
+
 def test_later_orders_change_no_forecast(spark, realistic):
     (orders,) = read_tables(spark, realistic, "store_orders")
     past = orders.where(F.col("order_timestamp") < instant(FORECAST_CUTOFF))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillbook.sources.scratch import materialize
 
-HISTORY_DAYS = 364
 HALF_LIFE_DAYS = 28
 # A store's own weekly pattern counts as much as the chain's once it rests on this many orders.
 CHAIN_PATTERN_WEIGHT = 200
@@ -16,8 +15,8 @@ CHAIN_PATTERN_WEIGHT = 200
 def forecast_store_orders(orders: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
     """Forecast `days` days from the cutoff, next to what happened and a same-as-last-week baseline.
 
-    The forecast is a store's recent level times the factor of the weekday. Days without orders
-    count as zeros from the store's first order on.
+    The forecast is a store's level, in which old days fade, times the factor of the weekday, which
+    rests on its whole history. Days without orders count as zeros from its first order on.
     """
     daily = materialize(
         orders.where(f"order_timestamp < TIMESTAMP_NTZ '{cutoff}' + INTERVAL {days} DAYS")
@@ -27,7 +26,7 @@ def forecast_store_orders(orders: DataFrame, cutoff: date, days: int = 28) -> Da
     calendar = (
         daily.where("day < 0")
         .groupBy("store_id")
-        .agg(F.expr(f"greatest(min(day), -{HISTORY_DAYS}) AS first"))
+        .agg(F.expr("min(day) AS first"))
         .selectExpr("store_id", f"explode(sequence(first, {days - 1})) AS day")
         .join(daily, ["store_id", "day"], "left")
         .selectExpr("store_id", "day", "pmod(day, 7) AS weekday", "coalesce(orders, 0) AS orders")
