@@ -205,4 +205,12 @@ def awkward(seed: int) -> dict[str, list[tuple]]:
                 for ids in (orders, customers, stores, ingredients, items)
             ],
         ),
+        "signup_receipts": [
+            (n, moment(), known(customers), rng.choice(EMAILS), rng.choice(PHONES))
+            for n in range(80)
+        ],
+        "quarantined_orders": [
+            (n, moment(), "bounds", known(orders), known(customers), None, None, 1e300, None)
+            for n in range(80)
+        ],
     }

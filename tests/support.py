@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.schema import ID, INCOMING, MONEY, STORED, TEXT, TIME
+from tillbook.schema import ID, INCOMING, MONEY, SIDE, STORED, TEXT, TIME
 
-TABLES = STORED | INCOMING
+TABLES = STORED | INCOMING | SIDE
 
 _ARROW_TYPES = {
     ID: pa.int64(),
@@ -56,7 +56,7 @@ def frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFra
 
 
 def write_folder(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
-    """Write all twelve tables; those that aren't given are empty."""
+    """Write all tables; those that aren't given are empty."""
     folder.mkdir(exist_ok=True)
     for name in TABLES:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
@@ -69,10 +69,9 @@ def read_rows(folder: str, name: str) -> list[dict]:
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
@@ -96,6 +95,13 @@ def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
         assert ours == theirs or all(map(_close, ours, theirs)), f"{ours} != {theirs}"
 
 
+def rows_written(folder: Path, since: set[Path]) -> int:
+    """The rows in the folder's Parquet files that aren't among those seen before. Notes them."""
+    new = set(folder.rglob("*.parquet")) - since
+    since |= new
+    return sum(pq.read_metadata(path).num_rows for path in new)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

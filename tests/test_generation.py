@@ -4,17 +4,21 @@ import re
 from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from statistics import fmean
 
 import pytest
 
+from tests.datasets import HAND_CHECKED
 from tests.support import contents, frame, read_rows, settings, tuples
 from tillbook.generate import dimensions, words
 from tillbook.generate.dataset import DEFAULT_CLOCK, Sizes, generate_dataset
 from tillbook.generate.orders import generate_order_items, generate_orders
+from tillbook.jobs import datasets
 from tillbook.operators.constraints import is_consistent
 from tillbook.plans import generation, privacy
 from tillbook.schema import STORED
+from tillbook.sources.parquet import open_tables, working_copy
 
 N = 20_000
 CLOCK = DEFAULT_CLOCK
@@ -159,6 +163,71 @@ def test_populating_matches_the_sizes_of_a_folder(spark, scalable_plans_only, re
     assert (summary.bad_rows, summary.wrong_totals) == (0, 0)
 
 
+def test_a_data_sets_lines_are_those_that_its_orders_would_get_on_their_own(spark):
+    tables = generate_dataset(spark, Sizes(orders=2500), seed=3)
+    lines = generate_order_items(tables["store_orders"], tables["menu_items"], 3)
+    assert tuples(tables["order_items"]) == tuples(lines)
+
+
+def test_the_summary_counts_a_planted_bad_row_and_a_wrong_total(spark, make_folder):
+    lines = [*HAND_CHECKED["order_items"], (8, 5, 1, -1, "1.00")]
+    tables = open_tables(spark, make_folder(HAND_CHECKED, order_items=lines))
+    assert tuples(datasets.summarize(tables, tables)) == [(3, 4, 4, 4, 5, 7, 8, 1, 95.5, 1, 1)]
+
+
+def test_an_invented_bad_row_is_never_published(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(words, "BRAND", "x" * 100)
+    with pytest.raises(datasets.DatasetRefused) as refusal:
+        datasets.populate(warehouse, Sizes(stores=1, customers=5, orders=5), 1, CLOCK)
+    assert refusal.value.violations.collect() == [("stores", "1", ["too_long:city"])]
+    assert not warehouse.snapshot()
+
+
+def test_extending_continues_keys_and_leaves_stored_rows_alone(
+    spark, awkward, stopped_before_commit
+):
+    warehouse, sizes = working_copy(spark, awkward), Sizes(3, 300, 30, 10, 200)
+    before = contents(warehouse.snapshot())
+    with stopped_before_commit():
+        datasets.extend(warehouse, sizes, 1, CLOCK)
+    for _ in range(2):
+        assert datasets.extend(warehouse, sizes, 1, CLOCK).first()[:5] == (3, 300, 30, 10, 200)
+    assert is_consistent(warehouse.snapshot())
+
+    after = contents(warehouse.snapshot())
+    added = {name: rows[len(before[name]) :] for name, rows in after.items()}
+    assert all(after[name] == before[name] + added[name] for name in STORED)
+    for name in STORED.keys() - {"item_ingredients"}:
+        first = before[name][-1][0] + 1
+        assert [row[0] for row in added[name]] == list(range(first, first + len(added[name])))
+    assert len(added["store_orders"]) == 400
+    for name, table in STORED.items():
+        for link in table.foreign_keys:
+            parents = {row[table.columns.index(link.column)] for row in added[name]} - {None}
+            uses_stored = not parents <= {row[0] for row in added[link.parent]}
+            assert uses_stored == ((name, link.parent) == ("order_items", "menu_items"))
+
+
+def test_invented_rows_avoid_stored_values_that_they_would_have_drawn(spark):
+    for generate, column in (
+        (partial(dimensions.generate_stores, spark, seed=1, clock=CLOCK), "phone_number"),
+        (partial(dimensions.generate_ingredients, spark, seed=1), "name"),
+    ):
+        # Further rows would try the serial numbers from 101 on, which these hold.
+        stored = generate(200).offset(60).limit(100)
+        values = stored.union(generate(30, stored=stored)).select(column)
+        assert values.distinct().count() == 130
+
+
+@pytest.mark.parametrize("dataset", ["realistic", "empty"])
+def test_extending_a_folder_doubles_its_orders(spark, scalable_plans_only, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    orders = generation.extend_dataset(spark, folder).toArrow().to_pylist()
+    new = [order for order in orders if order["added"]]
+    assert 2 * len(new) == len(orders) == 2 * len(read_rows(folder, "store_orders"))
+    assert all(row["line_count"] and row["line_revenue"] == row["total_amount"] for row in new)
+
+
 def test_populating_nothing_gives_zeros(spark, empty):
     assert set(generation.populate_dataset(spark, empty).first()) == {0}
 

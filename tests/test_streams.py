@@ -83,8 +83,7 @@ def test_a_stream_survives_stops_before_and_after_its_commit(
     assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
 
 
-def test_a_running_stream_keeps_its_table_current(spark, awkward, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillbook.sources.warehouse.MAX_PATCHES", 1)
+def test_a_running_stream_keeps_its_table_current(spark, awkward, tmp_path):
     run = Run(spark, "order-status", awkward, tmp_path)
     query = run.job.start(run.warehouse, every="100 milliseconds")
     try:

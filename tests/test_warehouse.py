@@ -1,16 +1,16 @@
 """Tables change together or not at all, and nothing that the library didn't make is removed."""
 
+import re
 import shutil
 from pathlib import Path
 
 import pytest
 
-from tests.support import contents, frame, tuples
-from tillbook.operators.updates import WITHDRAWN
+from tests.support import contents, frame, plan_of, rows_written, settings, tuples
 from tillbook.session import concurrently
 from tillbook.sources.files import Folder
-from tillbook.sources.scratch import materialize, materialized
-from tillbook.sources.warehouse import MAX_PATCHES, Warehouse
+from tillbook.sources.scratch import materialize, release, retain, scratch_scope
+from tillbook.sources.warehouse import SecondWriter, Warehouse
 
 
 def test_changes_are_invisible_until_the_block_ends(spark, warehouse):
@@ -39,12 +39,12 @@ def test_a_snapshot_outlives_later_commits(spark, warehouse):
             changes.replace("a", spark.range(size))
         assert warehouse.version() == size
     assert before["a"].count() == 5
-    sizes = [spark.read.parquet(folder).count() for folder in warehouse.unused_folders()]
+    sizes = [spark.read.parquet(folder).count() for folder in warehouse.unused_parts()]
     assert sorted(sizes) == [1, 2, 3, 4, 5]
 
 
 def test_the_second_of_two_concurrent_writers_fails(spark, warehouse):
-    with pytest.raises(FileExistsError), warehouse.transaction() as slow:
+    with pytest.raises(SecondWriter, match="changed nothing"), warehouse.transaction() as slow:
         slow.replace("a", spark.range(1))
         with warehouse.transaction() as quick:
             quick.replace("a", spark.range(2))
@@ -60,24 +60,68 @@ def test_rows_are_appended_by_column_name(spark, warehouse):
     assert tuples(warehouse.snapshot()["a"]) == [(1, "x"), (2, "y")]
 
 
-def test_many_upserts_act_like_a_dictionary(spark, warehouse):
-    expected = {}
-    for step in range(MAX_PATCHES + 4):
-        rows = [(key, step, (key + step) % 4 == 0) for key in range(step % 3, 12, 2)]
-        patch = frame(spark, rows, f"id int, step int, {WITHDRAWN} boolean")
+@pytest.fixture
+def small_files(monkeypatch):
+    monkeypatch.setattr("tillbook.sources.warehouse.ROWS_PER_FILE", 100)
+    monkeypatch.setattr("tillbook.sources.warehouse.SMALL_PART_BYTES", 0)
+
+
+def test_many_upserts_act_like_a_dictionary(spark, tmp_path):
+    warehouse, expected = Warehouse(spark, str(tmp_path / "100% odd+name")), {}
+    for step in range(5):
+        rows = [(key, step if (key + step) % 4 else None) for key in range(step % 3, 12, 2)]
         with warehouse.transaction() as changes:
-            changes.upsert("a", patch, ["id"])
-        expected |= {key: None if gone else step for key, _, gone in rows}
+            changes.upsert("a", frame(spark, rows, "id int, step int"), ["id"], "step IS NOT NULL")
+        expected |= dict(rows)
         assert dict(changes["a"].collect()) == {k: v for k, v in expected.items() if v is not None}
-    assert len(warehouse.snapshot().files["a"].patches) <= MAX_PATCHES
 
 
-def test_a_withdrawn_key_can_be_appended_again(spark, warehouse):
+def test_the_rows_that_a_batch_writes_do_not_grow_with_the_history(
+    spark, warehouse, tmp_path, small_files
+):
+    seen, written = set(), []
+    for batch in range(30):
+        # A hundred new keys, and changes to the last twenty of the batch before.
+        rows = spark.range(100 * batch - 20, 100 * batch + 100).selectExpr("id", f"{batch} AS n")
+        with warehouse.transaction() as changes:
+            changes.upsert("a", rows, ["id"])
+        written.append(rows_written(tmp_path, seen))
+    assert max(written) <= 120 + 100
+
+    table = warehouse.snapshot()["a"]
+    assert tuples(table) == [(key, min((key + 20) // 100, 29)) for key in range(-20, 3000)]
+    assert not re.search("Join|Window|Exchange|Union", plan_of(table))
+
+
+def test_an_update_rewrites_only_the_file_that_holds_its_key(
+    spark, warehouse, tmp_path, small_files
+):
     with warehouse.transaction() as changes:
-        changes.replace("a", spark.range(3))
-        changes.upsert("a", spark.range(1).selectExpr("id", f"true AS {WITHDRAWN}"), ["id"])
-        changes.append("a", spark.range(1))
-    assert tuples(warehouse.snapshot()["a"]) == [(0,), (1,), (2,)]
+        changes.replace("a", spark.range(1000, numPartitions=1).selectExpr("id", "0 AS n"))
+    rows_written(tmp_path, seen := set())
+    with warehouse.transaction() as changes:
+        changes.update("a", frame(spark, [(555, 1), (5555, 1)], "id long, n int"), ["id"])
+    assert rows_written(tmp_path, seen) == 100
+    assert tuples(changes["a"]) == [(key, int(key == 555)) for key in range(1000)]
+    (superseded,) = warehouse.unused_parts()
+    assert tuples(spark.read.parquet(superseded)) == [(key, 0) for key in range(500, 600)]
+
+
+@pytest.mark.parametrize("threshold", ["-1", "1k", "10m"])
+def test_an_append_never_replaces_a_row(spark, warehouse, threshold):
+    limit = {"spark.sql.autoBroadcastJoinThreshold": threshold}
+    with settings(spark, limit), warehouse.transaction() as changes:
+        changes.replace("a", spark.range(5000).selectExpr("id", "0 AS n"))
+        changes.update("a", frame(spark, [(7, 1)], "id long, n int"), ["id"])
+        changes.append("a", frame(spark, [(7, 2)], "id long, n int"))
+    assert tuples(changes["a"].where("id = 7")) == [(7, 1), (7, 2)]
+
+
+def test_tiny_and_empty_appends_add_no_parts(spark, warehouse):
+    with warehouse.transaction() as changes:
+        for size in (1, 0, 2, 0, 3):
+            changes.append("a", spark.range(size))
+    assert len(changes.files["a"].parts) == 1 and changes["a"].count() == 6
 
 
 def test_a_warehouse_can_be_copied_elsewhere(spark, warehouse, tmp_path):

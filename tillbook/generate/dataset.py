@@ -1,20 +1,30 @@
 """All seven tables, invented together."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.generate import dimensions
-from tillbook.generate.orders import generate_order_items, generate_orders
-from tillbook.operators.pricing import with_fresh_totals
+from tillbook.generate.orders import (
+    generate_order_items,
+    generate_orders,
+    lines_of_invented_orders,
+    with_invented_totals,
+)
+from tillbook.operators.keys import next_key
+from tillbook.operators.pricing import require_menu, with_fresh_totals
 from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize
 
 DEFAULT_SEED = 1
 DEFAULT_CLOCK = datetime(2024, 12, 31, 12)
 
+# Stores a finished table under its name, and returns it as stored.
+Keep = Callable[[str, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Sizes:
@@ -30,35 +40,71 @@ def generate_dataset(
     sizes: Sizes = Sizes(),
     seed: int = DEFAULT_SEED,
     clock: datetime = DEFAULT_CLOCK,
-    keep: Callable[[str, DataFrame], DataFrame] = lambda name, rows: materialize(rows),
+    keep: Keep = lambda name, rows: materialize(rows),
 ) -> dict[str, DataFrame]:
     """A consistent data set by table name, with every order's total matching its lines.
 
-    `keep` stores a finished table and returns it as stored. Children are drawn from their
-    stored parents, so each table is computed once.
+    Parents are kept before their children. Neither orders nor lines are ever shuffled.
     """
-    tables = {}
+    tables = _dimensions(spark, {}, sizes, seed, clock, keep)
+    orders = generate_orders(tables["customers"], tables["stores"], sizes.orders, seed, clock)
+    require_menu(orders, tables["menu_items"])
+    tables["item_ingredients"], tables["store_orders"], lines = concurrently(
+        spark,
+        lambda: keep("item_ingredients", _recipes(tables, seed)),
+        lambda: keep("store_orders", with_invented_totals(orders, sizes.menu_items, seed)),
+        lambda: lines_of_invented_orders(spark, sizes.orders, sizes.menu_items, seed),
+    )
+    return tables | {"order_items": keep("order_items", lines)}
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        tables[name] = keep(name, rows)
-        return tables[name]
 
-    stores, customers, ingredients, menu = concurrently(
-        spark,
-        lambda: store("stores", dimensions.generate_stores(spark, sizes.stores, seed, clock)),
-        lambda: store(
-            "customers", dimensions.generate_customers(spark, sizes.customers, seed, clock)
-        ),
-        lambda: store(
-            "ingredients", dimensions.generate_ingredients(spark, sizes.ingredients, seed)
-        ),
-        lambda: store("menu_items", dimensions.generate_menu_items(spark, sizes.menu_items, seed)),
+def generate_extension(
+    stored: Mapping[str, DataFrame], sizes: Sizes, seed: int, clock: datetime, keep: Keep
+) -> dict[str, DataFrame]:
+    """Further rows for a stored data set, by table name. Parents are kept before their children.
+
+    New rows refer only to each other, except that lines draw on the whole menu. An order whose
+    lines add up to more than a total can hold, which takes absurd stored prices, keeps 0.
+    """
+    new = _dimensions(stored["stores"].sparkSession, stored, sizes, seed, clock, keep)
+    first_order = next_key(stored["store_orders"], "order_id")
+    first_line = next_key(stored["order_items"], "order_item_id")
+    orders = generate_orders(
+        new["customers"], new["stores"], sizes.orders, seed, clock, first=first_order
     )
-    orders = generate_orders(customers, stores, sizes.orders, seed, clock)
-    _, lines = concurrently(
-        spark,
-        lambda: store("item_ingredients", dimensions.generate_recipes(menu, ingredients, seed)),
-        lambda: store("order_items", generate_order_items(orders, menu, seed)),
+    menu = stored["menu_items"].unionByName(new["menu_items"])
+    new["item_ingredients"], lines = concurrently(
+        orders.sparkSession,
+        lambda: keep("item_ingredients", _recipes(new, seed)),
+        lambda: materialize(generate_order_items(orders, menu, seed, first=first_line)),
     )
-    store("store_orders", with_fresh_totals(orders, lines))
-    return tables
+    new["store_orders"] = keep("store_orders", with_fresh_totals(orders, lines))
+    return new | {"order_items": keep("order_items", lines)}
+
+
+def _dimensions(
+    spark: SparkSession,
+    stored: Mapping[str, DataFrame],
+    sizes: Sizes,
+    seed: int,
+    clock: datetime,
+    keep: Keep,
+) -> dict[str, DataFrame]:
+    """The four tables without parents."""
+    generators = {
+        "stores": partial(dimensions.generate_stores, clock=clock),
+        "customers": partial(dimensions.generate_customers, clock=clock),
+        "ingredients": dimensions.generate_ingredients,
+        "menu_items": dimensions.generate_menu_items,
+    }
+
+    def make(name: str) -> DataFrame:
+        count = getattr(sizes, name)
+        return keep(name, generators[name](spark, count, seed, stored=stored.get(name)))
+
+    made = concurrently(spark, *[partial(make, name) for name in generators])
+    return dict(zip(generators, made))
+
+
+def _recipes(tables: Mapping[str, DataFrame], seed: int) -> DataFrame:
+    return dimensions.generate_recipes(tables["menu_items"], tables["ingredients"], seed)

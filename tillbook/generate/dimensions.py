@@ -1,9 +1,11 @@
 """Invented stores, customers, ingredients, menu items and recipes.
 
 Every value is a function of the seed and the row's key, so rows are made where they are
-written and come out the same on any cluster.
+written and come out the same on any cluster. Given a `stored` table, a generator continues its
+keys and avoids its values in unique columns.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +17,18 @@ from tillbook.functions.masks import mask_email, mask_phone
 from tillbook.functions.text import capitalize, lower
 from tillbook.generate import words
 from tillbook.generate.parents import Parents, key_range
+from tillbook.operators.keys import next_key
 from tillbook.operators.unique_masks import unique_contacts
+from tillbook.sources.scratch import materialize
 
 SUBSCRIBER_NUMBERS = 10**10
 # Shares no factor with SUBSCRIBER_NUMBERS, so multiplying by it gives each key its own number.
 _PHONE_STRIDE = 387_420_489
 
 
-def generate_stores(spark: SparkSession, count: int, seed: int, clock: datetime) -> DataFrame:
+def generate_stores(
+    spark: SparkSession, count: int, seed: int, clock: datetime, stored: DataFrame | None = None
+) -> DataFrame:
     """Stores with distinct phone numbers, opened in the clock's decade."""
     if count > SUBSCRIBER_NUMBERS:
         raise ValueError(f"There are only {SUBSCRIBER_NUMBERS} phone numbers for stores.")
@@ -35,20 +41,26 @@ def generate_stores(spark: SparkSession, count: int, seed: int, clock: datetime)
         draws.choice("street kind", words.STREET_KINDS),
         place,
     )
-    first_phone = Draws(seed).below("store phone", SUBSCRIBER_NUMBERS)
-    subscriber = (F.col("store_id") * _PHONE_STRIDE + first_phone) % SUBSCRIBER_NUMBERS
+
+    def phone(serial: Column) -> Column:
+        first = Draws(seed).below("store phone", SUBSCRIBER_NUMBERS)
+        return _phone((serial * _PHONE_STRIDE + first) % SUBSCRIBER_NUMBERS)
+
     decade = datetime(clock.year - clock.year % 10, 1, 1)
-    return key_range(spark, "store_id", count).withColumns(
+    stores = _new_rows(spark, "store_id", count, stored).withColumns(
         {
             "address": address,
             "city": F.concat(place, F.lit(f" {words.BRAND}")),
-            "phone_number": _phone(subscriber),
+            "phone_number": phone(F.col("serial")),
             "opened_at": draws.moment("opening", decade, clock),
         }
     )
+    return _unlike(stored, stores, count, "phone_number", phone).drop("serial")
 
 
-def generate_customers(spark: SparkSession, count: int, seed: int, clock: datetime) -> DataFrame:
+def generate_customers(
+    spark: SparkSession, count: int, seed: int, clock: datetime, stored: DataFrame | None = None
+) -> DataFrame:
     """Customers who signed up in the clock's year. Their contacts exist only masked, and unique."""
     draws = Draws(seed, "customer_id")
     names = {column: words.invented_name(draws, column) for column in ("first_name", "last_name")}
@@ -58,8 +70,8 @@ def generate_customers(spark: SparkSession, count: int, seed: int, clock: dateti
         "phone_number": mask_phone(_phone(draws.below("phone", SUBSCRIBER_NUMBERS))),
         "created_at": draws.moment("sign-up", datetime(clock.year, 1, 1), clock),
     }
-    customers = key_range(spark, "customer_id", count).withColumns(names).withColumns(details)
-    return unique_contacts(customers, "customer_id")
+    keys = key_range(spark, "customer_id", count, next_key(stored, "customer_id"))
+    return unique_contacts(keys.withColumns(names).withColumns(details), "customer_id", stored)
 
 
 def stand_in_contacts(customers: DataFrame, seed: int) -> DataFrame:
@@ -73,37 +85,51 @@ def stand_in_contacts(customers: DataFrame, seed: int) -> DataFrame:
     return named.withColumn("test_email", _email(named["local_name"], Draws(seed, "customer_id")))
 
 
-def generate_ingredients(spark: SparkSession, count: int, seed: int) -> DataFrame:
-    """Ingredients with distinct names: the first of a kind is bare, and others spell their key."""
+def generate_ingredients(
+    spark: SparkSession, count: int, seed: int, stored: DataFrame | None = None
+) -> DataFrame:
+    """Ingredients with distinct names: the first of a kind is bare, and others spell a number."""
+
+    def variety(serial: Column) -> Column:
+        return F.concat_ws(" ", "base", words.spell(serial))
+
     draws = Draws(seed, "ingredient_id")
-    drawn = key_range(spark, "ingredient_id", count).withColumn(
+    drawn = _new_rows(spark, "ingredient_id", count, stored).withColumn(
         "base", draws.choice("ingredient", words.BASE_INGREDIENTS)
     )
     # At most one row for each base name.
     firsts = F.broadcast(drawn.groupBy("base").agg(F.expr("min(ingredient_id) AS first")))
-    variety = F.when(F.expr("ingredient_id > first"), words.spell(F.col("ingredient_id")))
-    return drawn.join(firsts, "base").select(
+    later = F.when(F.expr("ingredient_id > first"), variety(F.col("serial")))
+    named = drawn.join(firsts, "base").withColumn("name", later.otherwise(F.col("base")))
+    return _unlike(stored, named, count, "name", variety).select(
         "ingredient_id",
-        F.concat_ws(" ", "base", variety).alias("name"),
+        "name",
         draws.between("stock", 10, 500).cast("decimal(10,2)").alias("stock_quantity"),
         draws.choice("unit", words.UNITS).alias("unit"),
     )
 
 
-def generate_menu_items(spark: SparkSession, count: int, seed: int) -> DataFrame:
+def generate_menu_items(
+    spark: SparkSession, count: int, seed: int, stored: DataFrame | None = None
+) -> DataFrame:
     """Menu items whose name, category, size and price are independent. Names may repeat."""
     draws = Draws(seed, "item_id")
     dish = draws.choice("dish", words.DISHES)
-    return key_range(spark, "item_id", count).withColumns(
+    return key_range(spark, "item_id", count, next_key(stored, "item_id")).withColumns(
         {
             "name": F.concat_ws(" ", words.invented_name(draws, "dish name"), dish),
             "category": draws.choice("category", words.CATEGORIES),
             "size": draws.choice("size", words.SIZES),
-            "price": draws.amount("price", 5, 25),
+            "price": invented_price(F.col("item_id"), seed),
         }
     )
 
 
+def invented_price(item_id: Column, seed: int) -> Column:
+    """The list price of an invented menu item, known without looking the item up."""
+    return Draws(seed, item_id).amount("price", 5, 25)
+
+
 def generate_recipes(
     menu_items: DataFrame, ingredients: DataFrame, seed: int, fewest: int = 2, most: int = 6
 ) -> DataFrame:
@@ -132,6 +158,32 @@ def generate_recipes(
     )
 
 
+def _new_rows(spark: SparkSession, key: str, count: int, stored: DataFrame | None) -> DataFrame:
+    """Keys that go on from the stored ones, and a `serial` that goes on from their number."""
+    first, earlier = next_key(stored, key), 0 if stored is None else stored.count()
+    keys = key_range(spark, key, count, first)
+    return keys.withColumn("serial", F.col(key) - first + earlier + 1)
+
+
+def _unlike(
+    stored: DataFrame | None,
+    rows: DataFrame,
+    count: int,
+    column: str,
+    value_of: Callable[[Column], Column],
+) -> DataFrame:
+    """While rows hold a stored value in `column`, give them that of a serial not yet used."""
+    while stored is not None:
+        taken = stored.selectExpr(column, "true AS taken")
+        marked = materialize(rows.join(taken, column, "left").select(*rows.columns, "taken"))
+        if marked.where("taken").isEmpty():
+            return marked.drop("taken")
+        serial = F.when(F.col("taken"), F.col("serial") + count).otherwise(F.col("serial"))
+        value = F.when(F.col("taken"), value_of(F.col("serial"))).otherwise(F.col(column))
+        rows = marked.withColumn("serial", serial).withColumn(column, value).drop("taken")
+    return rows
+
+
 def _email(name: Column, draws: Draws) -> Column:
     """An address that reaches no real mailbox: the name, a number and a test domain."""
     number = draws.between("mailbox", 1, 9999).cast("string")

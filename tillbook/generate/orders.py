@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.counts import clamp_count
@@ -10,11 +10,16 @@ from tillbook.functions.draws import Draws
 from tillbook.functions.money import adjust_price, clamp_money
 from tillbook.functions.times import instant, shift_back
 from tillbook.generate import words
+from tillbook.generate.dimensions import invented_price
 from tillbook.generate.parents import Parents, key_range
 from tillbook.operators.ordering import running_totals
 from tillbook.operators.pricing import require_menu, with_list_price
 from tillbook.schema import MONEY, ORDER_ITEMS, STORE_ORDERS
 
+TYPICAL_LINES = 5
+# Lines are numbered within runs of this many consecutive orders, so only the runs are sorted.
+ORDERS_PER_RUN = 1000
+
 
 def generate_orders(
     customers: DataFrame,
@@ -23,6 +28,7 @@ def generate_orders(
     seed: int,
     clock: datetime,
     guest_rate: float = 0.10,
+    first: int = 1,
 ) -> DataFrame:
     """Orders from the 366 days up to the clock, with a total of 0 until they have lines."""
     buyers, shops = Parents(customers, "customer_id"), Parents(stores, "store_id")
@@ -31,7 +37,7 @@ def generate_orders(
     draws = Draws(seed, "order_id")
     registered = draws.fraction("guest") >= (guest_rate if buyers.count else 1)
     days, seconds = draws.between("day", 0, 365), draws.between("second", 0, 86_399)
-    orders = key_range(stores.sparkSession, "order_id", count)
+    orders = key_range(stores.sparkSession, "order_id", count, first)
     orders = buyers.at(orders, F.when(registered, draws.below("buyer", max(buyers.count, 1))))
     orders = shops.at(orders, draws.below("shop", max(shops.count, 1)))
     return orders.withColumns(
@@ -44,26 +50,78 @@ def generate_orders(
 
 
 def generate_order_items(
-    orders: DataFrame, menu_items: DataFrame, seed: int, typical_lines: float = 5
+    orders: DataFrame,
+    menu_items: DataFrame,
+    seed: int,
+    typical_lines: float = TYPICAL_LINES,
+    first: int = 1,
 ) -> DataFrame:
-    """Lines for every order, numbered from 1, at 5% below to 10% above the menu price.
+    """Lines for every order, numbered from `first`, at 5% below to 10% above the menu price.
 
     An order's number of lines is a normal draw around `typical_lines` cut to a whole number,
     which makes the mean half a line lower. Items may repeat within an order.
     """
     require_menu(orders, menu_items)
     menu = Parents(menu_items, "item_id")
-    size = clamp_count(Draws(seed, "order_id").normal("lines", typical_lines, 1), low=1)
+    size = _line_count(F.col("order_id"), seed, typical_lines)
     sized = orders.select("order_id", size.alias("lines"))
+    keys = f"sequence(last - lines + {first}L, last - 1 + {first}L)"
     lines = running_totals(sized, [], ["order_id"], {"last": "lines"}).selectExpr(
-        "order_id", "explode(sequence(last - lines + 1, last)) AS order_item_id"
+        "order_id", f"posexplode({keys}) AS (line, order_item_id)"
     )
-    draws = Draws(seed, "order_item_id")
+    draws = Draws(seed, "order_id", "line")
     lines = with_list_price(menu.at(lines, draws.below("item", max(menu.count, 1))), menu_items)
+    return lines.withColumns(_sale(draws, F.col("price"))).selectExpr(*ORDER_ITEMS.columns)
+
+
+def lines_of_invented_orders(
+    spark: SparkSession, orders: int, menu_items: int, seed: int
+) -> DataFrame:
+    """`generate_order_items` for orders and a menu that were invented from key 1 with this seed.
+
+    Keys without gaps and prices that follow from them spare it the sort and the join.
+    """
+    ids = f"sequence(id * {ORDERS_PER_RUN} + 1, least((id + 1) * {ORDERS_PER_RUN}, {orders}L))"
+    runs = spark.range(-(-orders // ORDERS_PER_RUN))
+    size = F.aggregate(F.expr(ids), F.lit(0), lambda total, order: total + _line_count(order, seed))
+
+    def lines_of(order: Column) -> Column:
+        numbers = F.sequence(F.lit(0), _line_count(order, seed) - 1)
+        return F.transform(numbers, lambda n: F.struct(order.alias("order_id"), n.alias("line")))
+
+    lines = (
+        running_totals(runs.withColumn("lines", size), [], ["id"], {"last": "lines"})
+        .select("*", F.posexplode(F.flatten(F.transform(F.expr(ids), lines_of))))
+        .selectExpr("last - lines + pos + 1 AS order_item_id", "col.*")
+    )
+    sale = _invented_sale(F.col("line"), menu_items, seed)
+    return lines.withColumns(sale).selectExpr(*ORDER_ITEMS.columns)
+
+
+def with_invented_totals(orders: DataFrame, menu_items: int, seed: int) -> DataFrame:
+    """Give each order the sum of its `lines_of_invented_orders`, worked out within its own row."""
+
+    def add(total: Column, line: Column) -> Column:
+        sale = _invented_sale(line, menu_items, seed)
+        return (total + sale["quantity"] * sale["price_at_time_of_order"]).cast(MONEY)
+
+    lines = F.sequence(F.lit(0), _line_count(F.col("order_id"), seed) - 1)
+    return orders.withColumn("total_amount", F.aggregate(lines, F.lit(0).cast(MONEY), add))
+
+
+def _line_count(order_id: Column, seed: int, typical: float = TYPICAL_LINES) -> Column:
+    return clamp_count(Draws(seed, order_id).normal("lines", typical, 1), low=1).cast("int")
+
+
+def _invented_sale(line: Column, menu_items: int, seed: int) -> dict[str, Column]:
+    draws = Draws(seed, "order_id", line)
+    item = draws.below("item", max(menu_items, 1)) + 1
+    return {"item_id": item} | _sale(draws, invented_price(item, seed))
+
+
+def _sale(draws: Draws, list_price: Column) -> dict[str, Column]:
     rate = draws.between("price move", -50_000, 100_000).cast("int") * F.expr("0.000001")
-    return lines.withColumns(
-        {
-            "quantity": draws.between("quantity", 1, 3).cast("int"),
-            "price_at_time_of_order": clamp_money(adjust_price(F.col("price"), rate)),
-        }
-    ).selectExpr(*ORDER_ITEMS.columns)
+    return {
+        "quantity": draws.between("quantity", 1, 3).cast("int"),
+        "price_at_time_of_order": clamp_money(adjust_price(list_price, rate)),
+    }

@@ -11,13 +11,13 @@ ROWS_PER_TASK = 2_000_000
 MIN_ROWS_PER_TASK = 10_000
 
 
-def key_range(spark: SparkSession, key: str, count: int) -> DataFrame:
-    """The keys from 1 to `count`, in enough partitions that none is large."""
+def key_range(spark: SparkSession, key: str, count: int, first: int = 1) -> DataFrame:
+    """`count` keys from `first` on, in enough partitions that none is large."""
     if count < 0:
         raise ValueError(f"Cannot make {count} rows.")
     cores_used = min(spark.sparkContext.defaultParallelism, count // MIN_ROWS_PER_TASK)
     tasks = max(1, cores_used, math.ceil(count / ROWS_PER_TASK))
-    return spark.range(1, count + 1, numPartitions=tasks).toDF(key)
+    return spark.range(first, first + count, numPartitions=tasks).toDF(key)
 
 
 class Parents:

@@ -65,7 +65,7 @@ def build_daily_summary(warehouse: Warehouse) -> None:
 
 
 def refresh_daily_summary(warehouse: Warehouse, order_updates: DataFrame) -> None:
-    """Apply a batch of updates to DAILY_SUMMARY, writing only the store days that change.
+    """Apply a batch of updates to DAILY_SUMMARY, changing only the store days that it touches.
 
     SUMMARY_CHANGES keeps the latest changes counted so far for each order. A batch moves the
     summary by the difference that it makes to those, so old and repeated updates move nothing.

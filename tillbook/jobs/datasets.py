@@ -1,21 +1,30 @@
-"""Jobs on the data set as a whole: loading, inventing, sampling and compacting it."""
+"""Jobs on the data set as a whole: loading, inventing, extending and sampling it.
 
+Jobs that fill a warehouse refuse one that holds tables already, unless told to `overwrite` them.
+A run that was stopped has published nothing, so it can simply be repeated.
+"""
+
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.functions.draws import Draws
 from tillbook.functions.money import money_sum
-from tillbook.generate.dataset import Sizes, generate_dataset
+from tillbook.generate.dataset import Sizes, generate_dataset, generate_extension
 from tillbook.operators import constraints
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.pricing import order_totals
 from tillbook.schema import STORED, TIERS
-from tillbook.sources.scratch import materialize
+from tillbook.session import concurrently
+from tillbook.sources.inline import inline_values
+from tillbook.sources.scratch import materialize, retain
 from tillbook.sources.warehouse import Transaction, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class DatasetRefused(Exception):
     """Rows break declared rules, so nothing was loaded.
@@ -47,30 +56,66 @@ def bad_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(found)
 
 
-def load_dataset(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
+def count_bad_rows(tables: Mapping[str, DataFrame]) -> int:
+    """The number of `bad_rows`. The much cheaper check for there being any comes first."""
+    return 0 if constraints.is_consistent(tables) else bad_rows(tables).count()
+
+
+def require_consistent(changes: Transaction) -> None:
+    """Raise `DatasetRefused` unless the tables, as written, obey every rule."""
+    if not constraints.is_consistent(changes):
+        raise _refusal(changes)
+
+
+def load_dataset(
+    warehouse: Warehouse, tables: Mapping[str, DataFrame], overwrite: bool = False
+) -> dict[str, int]:
     """Make the seven tables the warehouse's whole content, or raise `DatasetRefused`.
 
     The written files are checked rather than the source, so a slow source such as CSV or a
-    database is read only once, and what is published is exactly what was checked.
+    database is read only once, and what is published is exactly what was checked. Returns how
+    many rows were read from each table.
     """
+    read = {name: Observation() for name in STORED}
+    counted = {
+        name: tables[name].selectExpr(*table.columns).observe(read[name], F.expr("count(*) AS n"))
+        for name, table in STORED.items()
+    }
     with warehouse.transaction() as changes:
-        changes.clear()
+        changes.start_afresh(overwrite)
         for tier in TIERS:
-            changes.replace_all({t.name: tables[t.name].selectExpr(*t.columns) for t in tier})
-        _require_consistent(changes)
+            changes.replace_all({table.name: counted[table.name] for table in tier})
+        require_consistent(changes)
+    return {name: observed.get["n"] for name, observed in read.items()}
 
 
-def populate(warehouse: Warehouse, sizes: Sizes, seed: int, clock: datetime) -> DataFrame:
+def populate(
+    warehouse: Warehouse, sizes: Sizes, seed: int, clock: datetime, overwrite: bool = False
+) -> DataFrame:
     """Make an invented data set the warehouse's whole content, and sum it up in one row."""
     with warehouse.transaction() as changes:
-        changes.clear()
-        generate_dataset(warehouse.spark, sizes, seed, clock, keep=changes.replace)
-        _require_consistent(changes)
-    return _summary(changes)
+        changes.start_afresh(overwrite)
+        written = generate_dataset(warehouse.spark, sizes, seed, clock, keep=changes.replace)
+        return _checked_summary(changes, written)
+
+
+def extend(warehouse: Warehouse, sizes: Sizes, seed: int, clock: datetime) -> DataFrame:
+    """Add invented rows to all seven stored tables, and sum up the new rows in one row.
+
+    Keys go on from the largest stored ones, unique columns stay unique, and no stored row changes.
+    """
+    with warehouse.transaction() as changes:
+        stored = {name: changes[name] for name in STORED}
+        added = generate_extension(stored, sizes, seed, clock, keep=changes.append)
+        return _checked_summary(changes, added)
 
 
 def sample_dataset(
-    warehouse: Warehouse, tables: Mapping[str, DataFrame], rate: float = 0.10, seed: int = 0
+    warehouse: Warehouse,
+    tables: Mapping[str, DataFrame],
+    rate: float = 0.10,
+    seed: int = 0,
+    overwrite: bool = False,
 ) -> None:
     """Fill the warehouse with a share of the customers and guest orders, and all that is theirs.
 
@@ -86,37 +131,46 @@ def sample_dataset(
         F.when(F.expr("customer_id IS NULL"), guest).otherwise(customer)
     )
     with warehouse.transaction() as changes:
-        changes.clear()
+        changes.start_afresh(overwrite)
         changes.replace_all(sample)
         lines, kept = tables["order_items"], changes["store_orders"].selectExpr("order_id")
         kept_lines = lookup(lines, kept, "order_id", "left_semi")
         changes.replace("order_items", kept_lines.selectExpr(*lines.columns))
 
 
-def compact(warehouse: Warehouse) -> None:
-    """Gather each table that appends and upserts have scattered into a single folder."""
-    with warehouse.transaction() as changes:
-        scattered = [name for name, files in changes.files.items() if len(files.folders) > 1]
-        changes.replace_all({name: changes[name].hint("rebalance") for name in scattered})
+def summarize(tables: Mapping[str, DataFrame], within: Mapping[str, DataFrame]) -> DataFrame:
+    """One row: the tables' sizes, revenue and wrong totals, and their data set's bad rows."""
+    spark = tables["stores"].sparkSession
+    measures = _measures(tables)
+    found, bad = concurrently(spark, measures.first, lambda: count_bad_rows(within))
+    summary = inline_values(spark, [found], measures.schema.toDDL())
+    return summary.selectExpr("* EXCEPT (wrong_totals)", f"{bad}L AS bad_rows", "wrong_totals")
 
 
-def _require_consistent(changes: Transaction) -> None:
-    if not constraints.is_consistent(changes):
-        # Written out, because the files that it is computed from go with the transaction.
-        raise DatasetRefused(materialize(bad_rows(changes)))
+def _checked_summary(changes: Transaction, written: Mapping[str, DataFrame]) -> DataFrame:
+    summary = summarize(written, within=changes)
+    figures = summary.first()
+    if figures.bad_rows:
+        raise _refusal(changes)
+    log.info("Invented %s.", ", ".join(f"{name}: {n}" for name, n in figures.asDict().items()))
+    return summary
+
+
+def _refusal(changes: Transaction) -> DatasetRefused:
+    # Written out, because the files that it is computed from go with the transaction.
+    return DatasetRefused(retain(materialize(bad_rows(changes))))
 
 
-def _summary(checked: Mapping[str, DataFrame]) -> DataFrame:
-    """Sizes and revenue. The written tables have just passed every rule, so no row is bad."""
-    orders = checked["store_orders"].join(order_totals(checked["order_items"]), "order_id", "left")
+def _measures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    orders = tables["store_orders"].join(order_totals(tables["order_items"]), "order_id", "left")
     counted = {
-        "stores": checked["stores"],
-        "customers": checked["customers"],
-        "ingredients": checked["ingredients"],
-        "menu_items": checked["menu_items"],
+        "stores": tables["stores"],
+        "customers": tables["customers"],
+        "ingredients": tables["ingredients"],
+        "menu_items": tables["menu_items"],
         "orders": orders,
-        "recipe_lines": checked["item_ingredients"],
-        "order_items": checked["order_items"],
+        "recipe_lines": tables["item_ingredients"],
+        "order_items": tables["order_items"],
     }
     measures = ("customer_id IS NULL AS guest", "total_amount", "charged")
     rows = union_all(
@@ -127,6 +181,5 @@ def _summary(checked: Mapping[str, DataFrame]) -> DataFrame:
         *[F.expr(f"count_if(kind = '{name}') AS {name}") for name in counted],
         F.expr("count_if(guest) AS guest_orders"),
         money_sum("total_amount").alias("revenue"),
-        F.expr("0L AS bad_rows"),
         F.expr("count_if(total_amount IS DISTINCT FROM charged) AS wrong_totals"),
     )

@@ -4,39 +4,52 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillbook.operators.deletes import blockers, delete_rows
-from tillbook.operators.joins import lookup, measured, narrowed
+from tillbook.operators.deletes import blockers, delete_rows, reached_by
+from tillbook.operators.joins import lookup, narrowed
 from tillbook.operators.messages import CHANGES, advance_changes, unseen
 from tillbook.operators.pricing import with_fresh_totals
-from tillbook.operators.updates import update_from
-from tillbook.sources.warehouse import Warehouse
+from tillbook.schema import STORED, Table
+from tillbook.sources.scratch import materialize
+from tillbook.sources.warehouse import Transaction, Warehouse
 
 APPLIED_CHANGES = "applied_order_changes"
 DELETE_RECEIPTS = "delete_receipts"
 REFUSED_DELETES = "refused_deletes"
 
 
-def refresh_order_totals(warehouse: Warehouse) -> None:
-    """Set each order's stored total to the sum of its lines."""
+def refresh_order_totals(warehouse: Warehouse) -> DataFrame:
+    """Set each order's stored total to the sum of its lines.
+
+    Returns the orders as written, with whether their total `changed`.
+    """
     with warehouse.transaction() as changes:
-        refreshed = with_fresh_totals(changes["store_orders"], changes["order_items"])
-        changes.replace("store_orders", refreshed)
+        orders = changes["store_orders"].selectExpr("*", "total_amount AS earlier")
+        refreshed = with_fresh_totals(orders, changes["order_items"]).selectExpr(
+            "* EXCEPT (earlier)", "total_amount <> earlier AS changed"
+        )
+        return changes.replace("store_orders", refreshed, remarks=["changed"])
 
 
 def update_orders(warehouse: Warehouse, order_updates: DataFrame) -> None:
     """Give stored orders the latest status and the latest total that has been sent for them.
 
-    APPLIED_CHANGES remembers those, so that an older update in a later batch undoes nothing.
+    APPLIED_CHANGES remembers those. A column is written only by a change that is newer than the
+    remembered one, so an old or repeated update undoes neither a newer one nor another job's work.
     """
     with warehouse.transaction() as changes:
-        orders = changes["store_orders"]
-        stored = narrowed(orders, order_updates, ["order_id"]).selectExpr("order_id")
+        stored = narrowed(changes["store_orders"], order_updates, ["order_id"]).select("order_id")
         news = advance_changes(order_updates, changes.get(APPLIED_CHANGES)).join(stored, "order_id")
-        latest = changes.upsert(APPLIED_CHANGES, news.selectExpr(*CHANGES), ["order_id"])
-        values = latest.selectExpr(
-            "order_id", "status_change.value AS status", "amount_change.value AS total_amount"
+        moved = "NOT (status_change <=> old_status AND amount_change <=> old_amount)"
+        news = materialize(news.where(moved))
+        values = news.selectExpr(
+            "order_id",
+            "IF(status_change <=> old_status, NULL, status_change.value) AS status",
+            "IF(amount_change <=> old_amount, NULL, amount_change.value) AS total_amount",
+        )
+        changes.together(
+            lambda: changes.upsert(APPLIED_CHANGES, news.selectExpr(*CHANGES), ["order_id"]),
+            lambda: changes.update("store_orders", values, ["order_id"]),
         )
-        changes.modify("store_orders", partial(update_from, null_keeps=True), values, ["order_id"])
 
 
 def apply_delete_requests(warehouse: Warehouse, requests: DataFrame) -> None:
@@ -51,9 +64,15 @@ def apply_delete_requests(warehouse: Warehouse, requests: DataFrame) -> None:
         blocked = blockers(changes, requests)
         if blocked is not None:
             refused = changes.append(REFUSED_DELETES, blocked).selectExpr("message_id")
-            requests = measured(lookup(requests, refused, "message_id", "left_anti"))
-        remaining = delete_rows(changes, requests)
+            requests = lookup(requests, refused, "message_id", "left_anti")
+        requests = materialize(requests.distinct())
         changes.together(
-            lambda: changes.replace_all(remaining),
-            lambda: changes.append(DELETE_RECEIPTS, requests.selectExpr("message_id").distinct()),
+            lambda: changes.append(DELETE_RECEIPTS, requests.selectExpr("message_id")),
+            *[partial(_delete, changes, table, requests) for table in STORED.values()],
         )
+
+
+def _delete(changes: Transaction, table: Table, requests: DataFrame) -> None:
+    if named := [requests.select(column) for column in reached_by(table, requests)]:
+        carry_out = partial(delete_rows, table=table, requests=requests)
+        changes.rewrite(table.name, named, carry_out, table.key)

@@ -1,8 +1,9 @@
 """Loading new orders and their lines.
 
 Every message leaves a row, committed together with the data: a receipt if it was loaded, and a
-quarantined copy with a reason if not. Messages that have one are skipped, so a rerun or a
-later delivery of the same message adds nothing.
+quarantined copy with a reason if not. Messages with a receipt are skipped, so a rerun or a later
+delivery adds nothing twice. A quarantined message is judged anew whenever it is offered, since
+its order or customer may have arrived by then, and leaves the quarantine if it passes.
 """
 
 import logging
@@ -24,9 +25,8 @@ from tillbook.operators.messages import (
     with_order_defaults,
 )
 from tillbook.operators.pricing import order_totals, require_menu
-from tillbook.operators.updates import apply_patch, update_from
 from tillbook.schema import ORDER_ITEMS, STORE_ORDERS
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, retain
 from tillbook.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,14 +56,14 @@ def load_order_items(warehouse: Warehouse, orders: DataFrame, lines: DataFrame)
         stored = changes["store_orders"]
         require_menu(stored, changes["menu_items"])
 
-        fresh = unseen(lines, changes, [LINE_RECEIPTS, LINE_QUARANTINE])
-        judged = materialize(judge_lines(fresh, changes))
-        rows = _line_rows(changes, judged.where("reason IS NULL"))
-        written = changes.append_all(rows | {LINE_QUARANTINE: judged.where("reason IS NOT NULL")})
-
-        touched = materialize(_new_totals(written["order_items"], changes["order_items"], stored))
-        totals = touched.selectExpr("order_id", "total_amount")
-        changes.modify("store_orders", update_from, totals, ["order_id"])
+        judged = materialize(judge_lines(unseen(lines, changes, [LINE_RECEIPTS]), changes))
+        written, _ = changes.together(
+            lambda: changes.append_all(_line_rows(changes, judged.where("reason IS NULL"))),
+            lambda: _quarantine(changes, LINE_QUARANTINE, judged),
+        )
+        touched = _new_totals(written["order_items"], changes["order_items"], stored)
+        touched = retain(materialize(touched))
+        changes.update("store_orders", touched.selectExpr("order_id", "total_amount"), ["order_id"])
 
     summary = touched.agg(F.count("*"), F.expr("coalesce(sum(lines_added), 0)"), money_sum("added"))
     log.info("%d orders gained %d lines worth %s.", *summary.first())
@@ -112,18 +112,20 @@ def upsert_orders(warehouse: Warehouse, messages: DataFrame) -> None:
             lambda: changes.upsert(MERGED_ORDERS, newest, ["order_id"]),
             lambda: quarantine_orders(changes, judged),
         )
-        changes.modify("store_orders", apply_patch, orders_of(judged, winners), ["order_id"])
+        changes.upsert("store_orders", orders_of(judged, winners), ["order_id"])
 
 
 def quarantine_orders(changes: Transaction, judged: DataFrame) -> None:
-    """Set the invalid messages aside, unless they have been already."""
-    rejected = unseen(judged.where("reason IS NOT NULL"), changes, [ORDER_QUARANTINE])
-    changes.append(ORDER_QUARANTINE, rejected)
+    """Set the invalid messages aside, each once, and take the valid ones out of the quarantine."""
+    _quarantine(changes, ORDER_QUARANTINE, judged)
+
+
+def _quarantine(changes: Transaction, name: str, judged: DataFrame) -> None:
+    changes.upsert(name, judged, ["message_id"], keep="reason IS NOT NULL")
 
 
 def _load_orders(changes: Transaction, messages: DataFrame) -> None:
-    fresh = unseen(messages, changes, [ORDER_RECEIPTS, ORDER_QUARANTINE])
-    judged = materialize(judge_orders(fresh, changes))
+    judged = materialize(judge_orders(unseen(messages, changes, [ORDER_RECEIPTS]), changes))
     stored = narrowed(changes["store_orders"], judged, ["order_id"])
     first = winning_messages(judged, None, newest=False).join(stored, "order_id", "left_anti")
     decided = materialize(
@@ -131,8 +133,10 @@ def _load_orders(changes: Transaction, messages: DataFrame) -> None:
         .withColumn("reason", F.expr("coalesce(reason, IF(free, NULL, 'duplicate'))"))
         .drop("free")
     )
-    rows = _order_rows(decided.where("reason IS NULL"))
-    changes.append_all(rows | {ORDER_QUARANTINE: decided.where("reason IS NOT NULL")})
+    changes.together(
+        lambda: changes.append_all(_order_rows(decided.where("reason IS NULL"))),
+        lambda: quarantine_orders(changes, decided),
+    )
 
 
 def _order_rows(accepted: DataFrame) -> dict[str, DataFrame]:

@@ -4,7 +4,7 @@ Requests have a `message_id` and name rows by key columns, such as `order_id` or
 Only the key columns that the requests have are acted on.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ def blockers(tables: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame
     the requests have no column that could be blocked.
     """
     found = []
-    for child, link in _links(requests, OnDelete.RESTRICT):
+    for child, link in _restricting(requests):
         named = requests.selectExpr("message_id", link.column).dropna().distinct()
         children = tables[child.name].groupBy(link.column).agg(F.expr("count(*) AS child_rows"))
         found.append(
@@ -35,34 +35,43 @@ def blockers(tables: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame
     return union_all(found) if found else None
 
 
-def delete_rows(tables: Mapping[str, DataFrame], requests: DataFrame) -> dict[str, DataFrame]:
-    """The tables that change when unblocked requests are carried out, as they are afterwards."""
-    changed = {}
+def reached_by(table: Table, requests: DataFrame) -> dict[str, OnDelete]:
+    """The columns by which requests reach a table's rows, and what that does to the rows.
 
-    def named(column: str) -> DataFrame:
-        return requests.selectExpr(column).dropna().distinct()
+    Tables that a cascade reaches have no children of their own, so one step is enough.
+    """
+    actions = {link.column: link.on_delete for link in table.foreign_keys}
+    if len(table.key) == 1:
+        actions[table.key[0]] = OnDelete.CASCADE
+    return {
+        column: action
+        for column, action in actions.items()
+        if column in requests.columns and action is not OnDelete.RESTRICT
+    }
+
+
+def delete_rows(rows: DataFrame, table: Table, requests: DataFrame) -> DataFrame:
+    """Rows of a table as they are after unblocked requests have been carried out."""
+    for column, action in reached_by(table, requests).items():
+        named = requests.selectExpr(column).dropna().distinct()
+        if action is OnDelete.SET_NULL:
+            rows = set_null(rows, named, [column])
+        else:
+            rows = lookup(rows, named, column, "left_anti")
+    return rows.selectExpr(*table.columns)
 
-    def current(table: Table) -> DataFrame:
-        return changed[table.name] if table.name in changed else tables[table.name]
 
-    for child, link in _links(requests, OnDelete.SET_NULL):
-        gone = named(link.column).selectExpr(link.column, "true AS _gone")
-        marked = lookup(current(child), gone, link.column, "left")
-        unlinked = F.expr(f"IF(_gone, NULL, {link.column})")
-        changed[child.name] = marked.withColumn(link.column, unlinked).drop("_gone")
-    # Tables that a cascade reaches have no children of their own, so one step is enough.
-    for child, link in _links(requests, OnDelete.CASCADE):
-        changed[child.name] = lookup(current(child), named(link.column), link.column, "left_anti")
-    for table in STORED.values():
-        if len(table.key) == 1 and table.key[0] in requests.columns:
-            changed[table.name] = current(table).join(named(*table.key), table.key[0], "left_anti")
-    return {name: rows.selectExpr(*STORED[name].columns) for name, rows in changed.items()}
+def set_null(rows: DataFrame, named: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Clear the `columns` of the rows that match one of the distinct `named` rows."""
+    marked = lookup(rows, named.selectExpr("*", "true AS _gone"), named.columns, "left")
+    cleared = {column: F.expr(f"IF(_gone, NULL, {column})") for column in columns}
+    return marked.withColumns(cleared).select(rows.columns)
 
 
-def _links(requests: DataFrame, action: OnDelete) -> list[tuple[Table, ForeignKey]]:
+def _restricting(requests: DataFrame) -> list[tuple[Table, ForeignKey]]:
     return [
         (child, link)
         for child in STORED.values()
         for link in child.foreign_keys
-        if link.on_delete is action and link.column in requests.columns
+        if link.on_delete is OnDelete.RESTRICT and link.column in requests.columns
     ]

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import materialize
 
+# What a key column takes in a broadcast hash table, besides any text.
+BYTES_PER_KEY = 32
 # Hot keys are looked for in this share of the rows, where they must occur at least this often.
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_MIN_HITS = 20

@@ -7,10 +7,14 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import Order, number_rows
 
 
+def next_key(stored: DataFrame | None, key: str) -> int:
+    """The key after the largest stored one, or 1."""
+    return 1 if stored is None else stored.selectExpr(f"coalesce(max({key}), 0)").first()[0] + 1
+
+
 def assign_keys(rows: DataFrame, stored: DataFrame, key: str, order: Order) -> DataFrame:
     """Number `rows` in column `key`, going on from the largest stored key, or from 1."""
-    (largest,) = stored.selectExpr(f"coalesce(max({key}), 0)").first()
-    return number_rows(rows, order, key, start=largest + 1)
+    return number_rows(rows, order, key, start=next_key(stored, key))
 
 
 def hand_down_keys(children: DataFrame, parents: DataFrame, sent_key: str, key: str) -> DataFrame:

@@ -27,7 +27,7 @@ def unseen(messages: DataFrame, tables: Mapping[str, DataFrame], logs: Sequence[
     """The messages that none of the named tables, where they exist, has a row for."""
     for name in logs:
         if name in tables:
-            handled = tables[name].selectExpr("message_id")
+            handled = narrowed(tables[name].selectExpr("message_id"), messages, ["message_id"])
             messages = lookup(messages, handled, "message_id", "left_anti")
     return messages
 

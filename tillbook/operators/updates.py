@@ -2,14 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import union_all
-
-# A boolean column by which a row of a patch removes its key instead of setting it.
-WITHDRAWN = "_withdrawn"
-
 
 def update_from(
     target: DataFrame, source: DataFrame, key: Sequence[str], null_keeps: bool = False
@@ -26,22 +21,12 @@ def update_from(
     return target.join(changes, list(key), "left").withColumns(values).selectExpr(*target.columns)
 
 
-def merge_patches(patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """One patch with the effect of all. Each holds a key at most once, and later ones win."""
-    if len(patches) == 1:
-        return patches[0]
-    stacked = union_all(patch.selectExpr("*", f"{n} AS _age") for n, patch in enumerate(patches))
-    newest_first = Window.partitionBy(*key).orderBy(F.desc("_age"))
-    ranked = stacked.withColumn("_age", F.row_number().over(newest_first))
-    return ranked.where("_age = 1").drop("_age")
-
-
-def apply_patch(rows: DataFrame, patch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace or insert the patch's rows by key, and remove the keys that it withdraws."""
-    kept = rows.join(patch.selectExpr(*key), list(key), "left_anti").selectExpr(*rows.columns)
-    if WITHDRAWN in patch.columns:
-        patch = patch.where(f"{WITHDRAWN} IS NOT TRUE")
-    return kept.unionByName(patch.selectExpr(*rows.columns))
+def merge(
+    target: DataFrame, source: DataFrame, key: Sequence[str], keep: Column | str = "true"
+) -> DataFrame:
+    """Replace or insert the source's rows by key. One that fails `keep` deletes its key instead."""
+    others = target.join(source.selectExpr(*key), list(key), "left_anti").select(target.columns)
+    return others.unionByName(source.where(keep).select(target.columns))
 
 
 def add_to_totals(totals: DataFrame | None, increments: DataFrame, key: Sequence[str]) -> DataFrame:

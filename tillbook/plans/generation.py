@@ -1,12 +1,16 @@
 """Invented tables as large as those in the folder, or made for the parents in it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.functions.money import CHARGED, money_sum
 from tillbook.generate import dimensions, orders
 from tillbook.generate.dataset import DEFAULT_CLOCK, DEFAULT_SEED, Sizes
 from tillbook.jobs import datasets
+from tillbook.operators.joins import lookup
+from tillbook.operators.keys import next_key
 from tillbook.operators.profiles import count_by_table
-from tillbook.sources.parquet import open_tables, read_tables, scratch_warehouse
+from tillbook.sources.parquet import open_tables, read_tables, scratch_warehouse, working_copy
 
 
 def generate_stores(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -50,11 +54,46 @@ def generate_order_items(spark: SparkSession, folder: str, seed: int = DEFAULT_S
 
 def populate_dataset(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Invent, check and publish a whole data set, and sum up what was published in one row."""
+    return datasets.populate(scratch_warehouse(spark), _sizes(spark, folder), seed, DEFAULT_CLOCK)
+
+
+def extend_dataset(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Double a data set with invented rows, and list all its orders with contacts and lines."""
+    warehouse = working_copy(spark, folder)
+    first_new = next_key(warehouse.snapshot()["store_orders"], "order_id")
+    datasets.extend(warehouse, _sizes(spark, folder), seed, DEFAULT_CLOCK)
+    after = warehouse.snapshot()
+    lines = (
+        after["order_items"]
+        .groupBy("order_id")
+        .agg(
+            F.expr("count(*) AS line_count"),
+            F.expr("min(order_item_id) AS first_line_id"),
+            money_sum(CHARGED).alias("line_revenue"),
+        )
+    )
+    contacts = after["customers"].select("customer_id", "email", "phone_number")
+    return (
+        lookup(after["store_orders"], contacts, "customer_id", "left")
+        .join(lines, "order_id", "left")
+        .fillna(0, ["line_count", "line_revenue"])
+        .selectExpr(
+            "order_id",
+            f"order_id >= {first_new}L AS added",
+            "customer_id",
+            "store_id",
+            "total_amount",
+            *contacts.columns[1:],
+            *lines.columns[1:],
+        )
+    )
+
+
+def _sizes(spark: SparkSession, folder: str) -> Sizes:
     source = open_tables(spark, folder)
     sized = ("stores", "customers", "ingredients", "menu_items", "store_orders")
     counts = dict(count_by_table(rows={name: source[name] for name in sized}).collect())
-    warehouse = scratch_warehouse(spark)
-    return datasets.populate(warehouse, Sizes(*(counts[n] for n in sized)), seed, DEFAULT_CLOCK)
+    return Sizes(*(counts[name] for name in sized))
 
 
 def _size(spark: SparkSession, folder: str, table: str) -> int:

@@ -15,11 +15,7 @@ from tillbook.sources.warehouse import Snapshot
 
 def refresh_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Set every order's total from its lines, and list the orders with whether theirs changed."""
-    warehouse = working_copy(spark, folder)
-    before = warehouse.snapshot()["store_orders"].selectExpr("order_id", "total_amount AS earlier")
-    maintenance.refresh_order_totals(warehouse)
-    compared = warehouse.snapshot()["store_orders"].join(before, "order_id")
-    return compared.selectExpr("* EXCEPT (earlier)", "total_amount <> earlier AS changed")
+    return maintenance.refresh_order_totals(working_copy(spark, folder))
 
 
 def update_orders(spark: SparkSession, folder: str) -> DataFrame:

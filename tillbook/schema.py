@@ -194,6 +194,19 @@ DELETE_REQUESTS = _messages(
     "delete_requests", order_id=ID, customer_id=ID, store_id=ID, ingredient_id=ID, item_id=ID
 )
 
+# What earlier loads have left behind about customers: one row for each message.
+SIGNUP_RECEIPTS = _messages("signup_receipts", customer_id=ID, email_mask=TEXT, phone_mask=TEXT)
+QUARANTINED_ORDERS = _messages(
+    "quarantined_orders",
+    reason=TEXT,
+    order_id=ID,
+    customer_id=ID,
+    store_id=ID,
+    order_timestamp=TIME,
+    total_amount="double",
+    status=TEXT,
+)
+
 # Every table's parents lie in an earlier tier, so the tables of one tier can load side by side.
 TIERS = (
     (STORES, CUSTOMERS, INGREDIENTS, MENU_ITEMS),
@@ -206,6 +219,7 @@ INCOMING = {
     table.name: table
     for table in (NEW_CUSTOMERS, NEW_ORDERS, NEW_ORDER_ITEMS, ORDER_UPDATES, DELETE_REQUESTS)
 }
+SIDE = {table.name: table for table in (SIGNUP_RECEIPTS, QUARANTINED_ORDERS)}
 
 # The stored table that each kind of new row is meant for.
 BOUND_FOR = {"new_customers": CUSTOMERS, "new_orders": STORE_ORDERS, "new_order_items": ORDER_ITEMS}

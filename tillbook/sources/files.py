@@ -34,7 +34,11 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. It must not exist yet."""
+        """Create a file that readers see whole or not at all. It must not exist yet.
+
+        Local disks and object stores let a rename replace a file, so there two writers that
+        arrive at the same moment can both succeed.
+        """
         draft = self.reserve(f"{name}.draft")
         stream = self._files.create(self._path(draft), False)
         try:

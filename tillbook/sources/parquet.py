@@ -2,14 +2,26 @@
 
 from collections.abc import Iterable
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tillbook.schema import INCOMING, STORED, Table
+from tillbook.operators.joins import union_all
+from tillbook.schema import ID, INCOMING, MONEY, SIDE, STORED, TEXT, TIME, Table
 from tillbook.session import concurrently
 from tillbook.sources.scratch import scratch_path
 from tillbook.sources.warehouse import Snapshot, TableFiles, Warehouse
 
+# By type, a value far from any likely data, which stands in for a column that a file lacks.
+_STAND_INS = {
+    ID: "9223372036854775807L",
+    "int": "2147483647",
+    MONEY: "99999999.98BD",
+    TEXT: "'\U0010ffff'",
+    TIME: "TIMESTAMP_NTZ '9999-12-31 23:59:58'",
+}
+
 
 def open_tables(spark: SparkSession, folder: str) -> Snapshot:
     """The tables of a warehouse, or of a plain folder that holds `<table>.parquet`.
@@ -19,7 +31,7 @@ def open_tables(spark: SparkSession, folder: str) -> Snapshot:
     warehouse = Warehouse(spark, folder)
     plain = {
         name: TableFiles(table.ddl, [f"{name}.parquet"])
-        for name, table in (STORED | INCOMING).items()
+        for name, table in (STORED | INCOMING | SIDE).items()
     }
     return Snapshot(spark, warehouse.folder, plain | warehouse.snapshot().files)
 
@@ -30,11 +42,11 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def scan_table(tables: Snapshot, table: Table) -> DataFrame:
-    """A table from an untrusted source. A missing column is an error, not a column of nulls."""
-    found = tables.spark.read.parquet(*tables.locate(tables.files[table.name].parts)).columns
-    missing = [column for column in table.columns if column not in found]
-    if missing:
-        raise ValueError(f"Table {table.name} lacks the columns {', '.join(missing)}.")
+    """A table from an untrusted source. A column that any file lacks is an error, not nulls."""
+    spark, paths = tables.spark, tables.locate(tables.files[table.name].parts)
+    _require_columns(spark, table, paths[0])
+    for (uri,) in _suspect_files(spark, table, paths).collect():
+        _require_columns(spark, table, unquote(uri))
     return tables[table.name]
 
 
@@ -60,3 +72,30 @@ def working_copy(spark: SparkSession, folder: str, names: Iterable[str] = STORED
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"))
+
+
+def _require_columns(spark: SparkSession, table: Table, path: str) -> None:
+    found = spark.read.parquet(path).columns
+    if missing := [column for column in table.columns if column not in found]:
+        raise ValueError(f"Table {table.name} lacks the columns {', '.join(missing)} in {path}.")
+
+
+def _suspect_files(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
+    """The files that may lack a column, found on the executors.
+
+    Spark fills a column that a file lacks with its default, so those files show a stand-in. A
+    file that has the column is ruled out by its statistics, without being read. Only times have
+    to be read, as Spark doesn't use their statistics, and so are looked for in a scan of their own.
+    """
+    schema = StructType.fromDDL(table.ddl)
+    by_statistics, by_reading = [], []
+    for field in table.fields:
+        schema[field.name].metadata = {"EXISTS_DEFAULT": _STAND_INS[field.type]}
+        tests = by_reading if field.type == TIME else by_statistics
+        tests.append(f"{field.name} = {_STAND_INS[field.type]}")
+    rows = spark.read.schema(schema).parquet(*paths)
+    return union_all(
+        rows.where(" OR ".join(tests)).select("_metadata.file_path")
+        for tests in (by_statistics, by_reading)
+        if tests
+    ).distinct()

@@ -45,6 +45,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return table
 
 
+def materialize_once(rows: DataFrame) -> DataFrame:
+    """`materialize`, unless the rows are such a table already."""
+    return rows if rows in _REMOVERS else materialize(rows)
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned. Any other DataFrame is left alone."""
     for table in tables:

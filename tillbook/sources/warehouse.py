@@ -1,51 +1,62 @@
-"""A folder of Parquet tables that change together or not at all.
+"""A folder of plain Parquet tables that change together or not at all.
 
-Parquet has no transactions, so a job never touches existing files. It writes new folders and
-then publishes one small, numbered commit file that lists the folders of every table::
+Parquet has no transactions, so a job never touches existing files. It writes new ones and then
+publishes one small, numbered commit file that lists the current parts of every table::
 
     <root>/store_orders/rows-<id>/*.parquet
     <root>/_commits/0000000007.json
 
-Readers follow the latest commit, so a job that stops early has changed nothing that they see.
-A warehouse takes one writer at a time. One that finds its commit number taken fails.
+Readers follow the latest commit, so a job that stops early has changed nothing that they see, and
+reading a table is a plain scan. Updates, merges and deletes all take one path: the files that hold
+the batch's keys are written anew, each as a range of the table's key, and all others stay.
+
+A warehouse takes one writer at a time. A second one is noticed when it finds its commit number
+taken, but that is no lock: only HDFS makes the look and the write one step.
 """
 
 import json
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.operators.joins import fits_broadcast, narrowed
-from tillbook.operators.updates import WITHDRAWN, apply_patch, merge_patches
+from tillbook.operators.joins import estimated_bytes, lookup, union_all
+from tillbook.operators.updates import merge, update_from
 from tillbook.session import concurrently
 from tillbook.sources.files import Folder
+from tillbook.sources.scratch import materialize_once, scratch_scope
 
-# Every patch adds a scan to a read, so more than this many are merged into one.
-MAX_PATCHES = 8
+# What a change to one key has to rewrite at most.
+ROWS_PER_FILE = 2_000_000
+# A table's last part takes in further batches while both are smaller than this.
+SMALL_PART_BYTES = 64 * 1024
 
 
 class MissingTable(KeyError):
     """A job needs a table that hasn't been loaded or built yet."""
 
 
+class FilledTarget(FileExistsError):
+    """A job that starts a warehouse afresh would replace tables that are there."""
+
+
+class SecondWriter(FileExistsError):
+    """Another job or stream has committed to the warehouse while this one was working."""
+
+
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table's rows lie. Rows in `patches` replace earlier rows with the same `key`."""
+    """Where a table's rows lie. A part is a file, or a folder all of whose files are current."""
 
     schema: str
     parts: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
 
-    @property
-    def folders(self) -> list[str]:
-        return self.parts + self.patches
-
 
 class Snapshot(Mapping[str, DataFrame]):
     """Tables by name, as they stood at one moment."""
@@ -60,10 +71,8 @@ class Snapshot(Mapping[str, DataFrame]):
             raise MissingTable(f"There is no table {name} in {self.folder.location}.")
         files = self.files[name]
         rows = self._scan(files.parts, files.schema)
-        if files.partition_by:
-            # Spark moves partition columns to the end.
-            rows = rows.to(StructType.fromDDL(files.schema))
-        return apply_patch(rows, self._patch(files), files.key) if files.patches else rows
+        # Spark moves partition columns to the end.
+        return rows.to(StructType.fromDDL(files.schema)) if files.partition_by else rows
 
     def __contains__(self, name: object) -> bool:
         return name in self.files
@@ -86,9 +95,10 @@ class Snapshot(Mapping[str, DataFrame]):
     def _scan(self, parts: Sequence[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*self.locate(parts))
 
-    def _patch(self, files: TableFiles) -> DataFrame:
-        schema = f"{files.schema}, {WITHDRAWN} boolean"
-        return merge_patches([self._scan([part], schema) for part in files.patches], files.key)
+    def _part(self, uri: str) -> str:
+        """The name under which a commit lists a file that Spark reports."""
+        path = re.sub(r"^(\w+):///", r"\1:/", unquote(uri))
+        return path.removeprefix(f"{self.folder.location}/")
 
 
 class Transaction(Snapshot):
@@ -104,57 +114,82 @@ class Transaction(Snapshot):
         self.progress = dict(progress)
         self.written: list[str] = []
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        remarks: Sequence[str] = (),
+    ) -> DataFrame:
+        """Make the rows the whole table. The `remarks` columns are returned but not part of it."""
         part = self._write(name, rows, partition_by)
-        self.files[name] = TableFiles(_ddl(rows), [part], partition_by=list(partition_by))
-        return self[name]
+        self.files[name] = TableFiles(_ddl(rows.drop(*remarks)), [part], list(partition_by))
+        return self._scan([part], _ddl(rows)) if remarks else self[name]
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows by column name. The table is created if it doesn't exist."""
+        """Add rows by column name; no stored row changes. A missing table is created."""
         if name not in self:
             return self.replace(name, rows)
-        files, schema = self.files[name], self[name].schema
+        files = self.files[name]
         if files.partition_by:
-            raise ValueError(f"Table {name} is partitioned, and can only be replaced.")
-        rows = rows.selectExpr(*schema.names).to(schema)
-        if files.patches:
-            # As a plain part, the rows would be hidden by an earlier withdrawal of their keys.
-            return self.upsert(name, rows, files.key)
-        part = self._write(name, rows)
-        self.files[name] = replace(files, parts=[*files.parts, part])
-        return self._scan([part], files.schema)
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Insert or replace rows by key, writing only those rows.
-
-        `rows` holds each key once. A row whose optional WITHDRAWN column is true removes its key.
-        """
-        if name not in self:
-            live = rows.where(f"{WITHDRAWN} IS NOT TRUE") if WITHDRAWN in rows.columns else rows
-            return self.replace(name, live.drop(WITHDRAWN))
-        part = self._write(name, rows)
-        files = replace(self.files[name], patches=[*self.files[name].patches, part], key=list(key))
-        if len(files.patches) > MAX_PATCHES:
-            files = replace(files, patches=[self._write(name, self._patch(files))])
-        self.files[name] = files
-        return self._scan([part], _ddl(rows))
-
-    def modify(
-        self, name: str, change: Callable[..., DataFrame], source: DataFrame, key: Sequence[str]
+            raise ValueError(f"Table {name} is partitioned, and can't be appended to.")
+        schema = StructType.fromDDL(files.schema)
+        return self._continue(name, files.parts, rows.selectExpr(*schema.names).to(schema))
+
+    def rewrite(
+        self,
+        name: str,
+        holding: Sequence[DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+        key: Sequence[str],
     ) -> None:
-        """Set a table to `change(table, source, key)`, which may touch only the source's keys.
+        """Put `change(rows)` in place of the rows of the files that a batch touches.
 
-        A large table is patched rather than rewritten for as long as readers can broadcast the
-        patched keys, so a small batch costs little to write and next to nothing to read.
+        Those are the files with a row that matches one of `holding` in all of that frame's
+        columns. The new files are ranges of `key`, so that neighbouring keys stay together.
         """
         table, files = self[name], self.files[name]
-        keys = source.selectExpr(*key)
-        if files.patches:
-            keys = keys.union(self._scan(files.patches, files.schema).selectExpr(*key))
-        if fits_broadcast(keys) and not fits_broadcast(table):
-            self.upsert(name, change(narrowed(table, source, key), source, key), key)
+        found = union_all(
+            lookup(
+                table.select(*wanted.columns, "_metadata.file_path"),
+                wanted.dropna().distinct(),
+                wanted.columns,
+                "left_semi",
+            ).select("file_path")
+            for wanted in holding
+        )
+        touched = {self._part(uri) for (uri,) in found.distinct().collect()}
+        if files.partition_by:
+            if touched:
+                self.replace(name, change(table).select(table.columns), files.partition_by)
+            return
+        kept = files.parts
+        if touched:
+            # A folder is listed file by file from now on. The last part stays last.
+            every = sorted(map(self._part, table.inputFiles()))
+            every.sort(key=lambda path: path.startswith(files.parts[-1]))
+            kept = [path for path in every if path not in touched]
+        rows = change(self._scan(sorted(touched), files.schema)).select(table.columns)
+        self._continue(name, kept, rows.repartitionByRange(*key).sortWithinPartitions(*key))
+
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], keep: Column | str = "true"
+    ) -> DataFrame:
+        """Insert or replace rows by key. A row that fails the condition `keep` deletes its key.
+
+        `rows` holds each key once. A missing table is created.
+        """
+        rows = materialize_once(rows)
+        if name in self:
+            self.rewrite(name, [rows.select(*key)], lambda old: merge(old, rows, key, keep), key)
         else:
-            self.replace(name, change(table, source, key))
+            self.replace(name, rows.where(keep).repartitionByRange(*key).sortWithinPartitions(*key))
+        return rows
+
+    def update(self, name: str, values: DataFrame, key: Sequence[str]) -> None:
+        """Overwrite columns of the stored rows that `values` names. A null changes nothing."""
+        change = partial(update_from, source=values, key=key, null_keeps=True)
+        self.rewrite(name, [values.select(*key)], change, key)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         return self._for_all(self.replace, tables)
@@ -170,8 +205,10 @@ class Transaction(Snapshot):
         """Forget a table, if it exists. Its files stay for readers of earlier commits."""
         self.files.pop(name, None)
 
-    def clear(self) -> None:
-        """Forget all tables, for a load that starts the warehouse afresh."""
+    def start_afresh(self, overwrite: bool) -> None:
+        """Make sure that the warehouse is empty, or with `overwrite` forget all its tables."""
+        if self.files and not overwrite:
+            raise FilledTarget(f"{self.folder.location} holds tables; ask to overwrite them.")
         if self.progress:
             raise ValueError("Streams keep state in this warehouse; load into a new one instead.")
         self.files.clear()
@@ -183,8 +220,20 @@ class Transaction(Snapshot):
     def borrow(self, source: Snapshot, name: str) -> None:
         """Start a table as a copy of another's, sharing its files instead of copying them."""
         files = source.files[name]
-        parts, patches = source.locate(files.parts), source.locate(files.patches)
-        self.files[name] = replace(files, parts=parts, patches=patches)
+        self.files[name] = replace(files, parts=source.locate(files.parts))
+
+    def _continue(self, name: str, kept: list[str], rows: DataFrame) -> DataFrame:
+        """Make the table the `kept` parts and the rows, so that parts grow with rows, not calls."""
+        schema = self.files[name].schema
+        parts = [*kept, self._write(name, rows)]
+        written = self._scan(parts[-1:], schema)
+        if kept and estimated_bytes(written) < SMALL_PART_BYTES:
+            if written.isEmpty():
+                parts = kept
+            elif estimated_bytes(self._scan(kept[-1:], schema)) < SMALL_PART_BYTES:
+                parts[-2:] = [self._write(name, self._scan(parts[-2:], schema).coalesce(1))]
+        self.files[name] = TableFiles(schema, parts)
+        return written
 
     def _for_all(self, change: Callable, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         written = self.together(*[partial(change, name, rows) for name, rows in tables.items()])
@@ -193,7 +242,8 @@ class Transaction(Snapshot):
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         part = self.folder.reserve(f"{name}/rows")
         self.written.append(part)
-        rows.write.parquet(self.folder / part, partitionBy=list(partition_by) or None)
+        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.parquet(self.folder / part, partitionBy=list(partition_by) or None)
         return part
 
 
@@ -218,23 +268,34 @@ class Warehouse:
     def snapshot(self) -> Snapshot:
         return self._read(self.version())[0]
 
-    def unused_folders(self) -> list[str]:
-        """Data folders of earlier commits and stopped jobs, for whoever clears the warehouse out.
+    def unused_parts(self) -> list[str]:
+        """Folders and files of earlier commits and stopped jobs. Deleted rows are still in them.
 
         They are safe to remove once no job is writing and no reader holds an older snapshot.
         """
         now = self.snapshot()
-        used = now.locate([name for files in now.files.values() for name in files.folders])
-        return sorted(set(self.folder.matching("*/rows-*")) - set(used))
+        used = set(now.locate([part for files in now.files.values() for part in files.parts]))
+        partly_used = {path.rpartition("/")[0] for path in used}
+        unused = []
+        for folder in set(self.folder.matching("*/rows-*")) - used:
+            if folder in partly_used:
+                unused += set(Folder(self.spark, folder).matching("*.parquet")) - used
+            else:
+                unused.append(folder)
+        return sorted(unused)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit the block's changes at its end. If it raises, its files are removed again."""
+        """Commit the block's changes at its end. If it raises, its files are removed again.
+
+        The block is a `scratch_scope`, so a job leaves no intermediate tables behind.
+        """
         version = self.version()
         before, progress = self._read(version)
         changes = Transaction(before, progress)
         try:
-            yield changes
+            with scratch_scope():
+                yield changes
         except Exception:
             for part in changes.written:
                 self.folder.discard(part)
@@ -244,7 +305,13 @@ class Warehouse:
         if changes.files != before.files or changes.progress != progress:
             tables = {name: asdict(files) for name, files in changes.files.items()}
             commit = json.dumps({"tables": tables, "progress": changes.progress}, indent=1)
-            self.folder.publish_text(_commit_file(version + 1), commit)
+            try:
+                self.folder.publish_text(_commit_file(version + 1), commit)
+            except FileExistsError as taken:
+                raise SecondWriter(
+                    f"Another job has changed {self.folder.location} meanwhile, so this one"
+                    " changed nothing. Run it again, and give each running stream a warehouse."
+                ) from taken
 
     def _read(self, version: int) -> tuple[Snapshot, dict[str, int]]:
         if not version:

@@ -1,4 +1,4 @@
-"""Live sales figures. A batch adds to the totals that it touches and rewrites no others."""
+"""Live sales figures. A batch adds to the totals that it touches and recomputes no others."""
 
 from datetime import timedelta
 
@@ -10,7 +10,7 @@ from tillbook.functions.times import hour_start, interval
 from tillbook.operators.conform import conform_types
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.ranking import top_items
-from tillbook.operators.updates import WITHDRAWN, add_to_totals
+from tillbook.operators.updates import add_to_totals
 from tillbook.reports.ingredients import quantities_used
 from tillbook.schema import ORDER_ITEMS
 from tillbook.sources.warehouse import Transaction
@@ -91,8 +91,7 @@ def revenue_by_store(orders: DataFrame, lines: DataFrame) -> StreamJob:
         after = changes.upsert(ORDER_REVENUE, merged, ["order_id"])
         difference = _store_share(after, 1).union(_store_share(before, -1))
         stores = add_to_totals(changes.get(STORE_REVENUE), difference, ["store_id"])
-        stores = stores.withColumn(WITHDRAWN, F.expr("total_lines = 0"))
-        changes.upsert(STORE_REVENUE, stores, ["store_id"])
+        changes.upsert(STORE_REVENUE, stores, ["store_id"], keep="total_lines > 0")
 
     return StreamJob("revenue_by_store", first_deliveries(union_all([headers, priced])), apply)
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import interval
-from tillbook.operators.joins import narrowed, union_all
+from tillbook.operators.joins import union_all
 from tillbook.operators.messages import usable_updates
-from tillbook.operators.updates import WITHDRAWN, apply_patch
+from tillbook.operators.updates import merge
 from tillbook.sources.warehouse import Transaction
 from tillbook.streaming.runner import StreamJob
 
@@ -72,15 +72,10 @@ def overdue_orders(
         overdue = F.coalesce("closed_at", now) - interval(allowed) > F.col("placed_at")
 
         changed = batch.drop("now").dropna(subset=["order_id", "placed_at"])
-        watched = apply_patch(changes.get(WAITING_ORDERS, changed.limit(0)), changed, ["order_id"])
-        alerts = [watched.where(overdue)]
-        if OVERDUE_ORDERS in changes:
-            listed = narrowed(changes[OVERDUE_ORDERS], changed, ["order_id"])
-            cleared = changed.where(~overdue).join(listed, "order_id", "left_semi")
-            alerts.append(cleared.withColumn(WITHDRAWN, F.lit(True)))
+        watched = merge(changes.get(WAITING_ORDERS, changed.limit(0)), changed, ["order_id"])
         waiting = watched.where("closed_at IS NULL").where(~overdue)
         changes.together(
-            lambda: changes.upsert(OVERDUE_ORDERS, union_all(alerts), ["order_id"]),
+            lambda: changes.upsert(OVERDUE_ORDERS, watched, ["order_id"], keep=overdue),
             lambda: changes.replace(WAITING_ORDERS, waiting),
         )
 
