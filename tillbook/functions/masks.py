@@ -1,5 +1,8 @@
 """Masks that hide contact data but leave it recognisable to its owner."""
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,5 +30,14 @@ def mask_phone(phone: Column) -> Column:
     )
 
 
+def one_time_digest() -> Callable[[Column], Column]:
+    """A SHA-256 under a new random key, for contacts that are only compared with each other.
+
+    The key is stored in no table, so digests on shared storage can't be matched against guesses.
+    """
+    key = F.lit(secrets.token_hex(16))
+    return lambda text: F.unhex(F.sha2(F.concat(key, text), 256))
+
+
 def _stars(count: Column) -> Column:
     return F.repeat(F.lit("*"), count)

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.masks import one_time_digest
 from tillbook.operators.joins import lookup, measured, narrowed, union_all
 from tillbook.schema import MONEY, STORED, TEXT, Table
 
@@ -58,14 +59,14 @@ def mark_orphans(
     rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
 ) -> tuple[DataFrame, list[Rule]]:
     """Prepare the table's foreign keys. Each of `parents` holds its key once."""
-    rules = []
+    marked, rules = rows, []
     for link in table.foreign_keys:
         flag = f"_has_{link.parent}"
         known = parents[link.parent].selectExpr(link.column, f"true AS {flag}")
-        rows = lookup(rows, known, link.column, "left")
+        marked = lookup(marked, narrowed(known, rows, [link.column]), link.column, "left")
         broken = f"{link.column} IS NOT NULL AND {flag} IS NULL"
         rules.append(Rule("foreign_key", link.column, broken))
-    return rows, rules
+    return marked, rules
 
 
 def mark_repeats(
@@ -130,10 +131,17 @@ def row_key(table: Table) -> str:
     return f"concat_ws(':', {', '.join(table.key)})"
 
 
-def orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """The rows whose non-null `column` isn't in `parent`, which holds each value once."""
-    linked = rows.where(f"{column} IS NOT NULL")
-    return lookup(linked, parent.selectExpr(column), column, "left_anti")
+def orphans(
+    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], *keep: str
+) -> DataFrame:
+    """For each reference without a parent the `keep` expressions, `column_name` and `missing_id`.
+
+    All foreign keys of the table are checked in one pass over its rows.
+    """
+    marked, rules = mark_orphans(rows, table, parents)
+    missing = ", ".join(f"'{r.column}', IF({r.broken}, {r.column}, NULL)" for r in rules)
+    stacked = f"stack({len(rules)}, {missing}) AS (column_name, missing_id)"
+    return marked.where(any_broken(rules)).selectExpr(*keep, stacked).dropna(subset="missing_id")
 
 
 def key_clashes(messages: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
@@ -158,13 +166,15 @@ def value_clashes(messages: DataFrame, stored: DataFrame, table: Table) -> DataF
     """The messages whose value in a unique column is in another message or in a stored row.
 
     Returns `column_name`, `message_id`, `incoming_holders` and the lowest clashing key as
-    `stored_<key>`. The value is left out, since it may be personal data.
+    `stored_<key>`. The values may be personal data, so only keyed digests of them are compared.
     """
     (key,) = table.key
     unique = [field.name for field in table.fields if field.unique]
     claim = ["column_name", "value"]
-    offered = messages.unpivot("message_id", unique, *claim).where("value IS NOT NULL").distinct()
-    held = narrowed(stored.unpivot(key, unique, *claim), offered, claim)
+    digest = one_time_digest()(F.col("value"))
+    offered = messages.unpivot("message_id", unique, *claim).where("value IS NOT NULL")
+    offered = offered.withColumn("value", digest).distinct()
+    held = narrowed(stored.unpivot(key, unique, *claim).withColumn("value", digest), offered, claim)
     clashes = (
         union_all([offered, held])
         .groupBy(*claim)

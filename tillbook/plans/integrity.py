@@ -50,19 +50,16 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     tables = open_tables(spark, folder)
     found = []
     for name, table in (STORED | INCOMING).items():
-        for link in BOUND_FOR.get(name, table).foreign_keys:
-            rows, parent = tables[name], tables[link.parent].selectExpr(link.column)
-            if name in INCOMING and link.parent == STORE_ORDERS.name:
-                offered = tables["new_orders"].selectExpr(link.column)
-                parent = narrowed(parent, rows, [link.column]).union(offered).distinct()
-            found.append(
-                constraints.orphans(rows, link.column, parent).selectExpr(
-                    f"'{name}' AS table_name",
-                    f"'{link.column}' AS column_name",
-                    f"{constraints.row_key(table)} AS row_key",
-                    f"{link.column} AS missing_id",
-                )
-            )
+        target = BOUND_FOR.get(name, table)
+        parents = {link.parent: tables[link.parent] for link in target.foreign_keys}
+        if name in INCOMING and STORE_ORDERS.name in parents:
+            stored = narrowed(tables["store_orders"].select("order_id"), tables[name], ["order_id"])
+            offered = tables["new_orders"].select("order_id")
+            parents[STORE_ORDERS.name] = stored.union(offered).distinct()
+        if parents:
+            labels = f"'{name}' AS table_name", f"{constraints.row_key(table)} AS row_key"
+            missing = constraints.orphans(tables[name], target, parents, *labels)
+            found.append(missing.select("table_name", "column_name", "row_key", "missing_id"))
     return union_all(found).distinct()
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.masks import mask_email, mask_phone
+from tillbook.functions.masks import mask_email, mask_phone, one_time_digest
 from tillbook.functions.text import lower
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup, measured, union_all
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, release
 
 # Fewer digits than this are an extension or a typo, and identify nobody.
 MIN_PHONE_DIGITS = 7
@@ -64,6 +64,7 @@ def link_duplicate_signups(signups: DataFrame) -> DataFrame:
             "message_id", "coalesce(component, a) AS component"
         )
     )
+    release(contacts, ends, components)
     groups = members.groupBy("component").agg(
         F.expr("min(message_id) AS first"), F.expr("count(*) AS size")
     )
@@ -73,14 +74,11 @@ def link_duplicate_signups(signups: DataFrame) -> DataFrame:
 
 
 def _linkable_contacts(signups: DataFrame) -> DataFrame:
-    """Each sign-up once, with its contacts in comparable form, or null if they identify nobody."""
-    plain = signups.select(
+    """Each sign-up once, with digests of its contacts, or null for those that identify nobody."""
+    address, digits = lower(F.trim("email")), F.regexp_replace("phone_number", "[^0-9*]+", "")
+    digest = one_time_digest()
+    return signups.select(
         "message_id",
-        lower(F.trim("email")).alias("address"),
-        F.expr("regexp_replace(phone_number, '[^0-9*]+', '') AS digits"),
-    )
-    return plain.distinct().selectExpr(
-        "message_id",
-        "IF(instr(address, '@') > 1, address, NULL) AS email",
-        f"IF(digits RLIKE '^[0-9]{{{MIN_PHONE_DIGITS},}}$', digits, NULL) AS phone",
-    )
+        F.when(F.instr(address, "@") > 1, digest(address)).alias("email"),
+        F.when(digits.rlike(f"^[0-9]{{{MIN_PHONE_DIGITS},}}$"), digest(digits)).alias("phone"),
+    ).distinct()
