@@ -12,7 +12,7 @@ from tests.support import frame, rows_passed, settings, tuples
 from tillbook.operators import baskets, ordering
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import fits_broadcast, lookup, narrowed, salts_needed
-from tillbook.operators.updates import WITHDRAWN, add_to_totals, apply_patch, update_from
+from tillbook.operators.updates import add_to_totals, merge, update_from
 from tillbook.sources.scratch import materialize
 
 
@@ -35,7 +35,7 @@ def test_shuffled_lookup_equals_a_join(spark, as_if_large, skewed, how):
 
 
 def test_lookup_spreads_hot_and_null_keys(spark, as_if_large, skewed):
-    aggregate = spark.range(1000).groupBy(F.col("id").alias("key")).count()
+    aggregate = spark.range(2000).groupBy(F.expr("id % 1000 AS key")).count()
     tiny_partitions = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
@@ -91,6 +91,13 @@ def test_running_totals_equal_a_window(as_if_large, skewed, group):
     assert tuples(found) == tuples(rows.selectExpr("*", f"sum(amount) {over}", f"count(*) {over}"))
 
 
+def test_numbers_in_groups_equal_a_window(as_if_large, skewed):
+    rows = skewed.dropna()
+    found = ordering.number_in_groups(rows, ["key"], [F.desc("id")], "n")
+    window = "row_number() OVER (PARTITION BY key ORDER BY id DESC) - 1"
+    assert tuples(found) == tuples(rows.selectExpr("*", window))
+
+
 def test_previous_rows_equal_a_window(as_if_large, skewed):
     rows = skewed.dropna()
     found = ordering.with_previous(rows, ["key"], ["amount", "id"]).select("id", "previous.id")
@@ -111,11 +118,11 @@ def test_update_overwrites_matches_and_inserts_nothing(spark):
     assert tuples(update_from(target, source, ["id"], null_keeps=True))[1] == (2, "b", 2)
 
 
-def test_a_patch_replaces_inserts_and_withdraws(spark):
+def test_a_merge_replaces_inserts_and_deletes(spark):
     rows = frame(spark, [(1, "a"), (2, "b"), (3, "c")], "id int, text string")
-    changes = [(1, "x", None), (2, "y", True), (4, "z", False)]
-    patch = frame(spark, changes, f"id int, text string, {WITHDRAWN} boolean")
-    assert tuples(apply_patch(rows, patch, ["id"])) == [(1, "x"), (3, "c"), (4, "z")]
+    changes = frame(spark, [(1, "x"), (2, None), (4, "z")], "id int, text string")
+    merged = merge(rows, changes, ["id"], keep="text IS NOT NULL")
+    assert tuples(merged) == [(1, "x"), (3, "c"), (4, "z")]
 
 
 def test_only_touched_totals_are_returned(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup, union_all
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, materialize_once, release
 
 # The work on a basket with more items than this is shared out between tasks.
 WIDE_BASKET = 256
@@ -41,20 +41,41 @@ def pair_counts(baskets: DataFrame) -> DataFrame:
 def frequent_sets(baskets: DataFrame, min_orders: int) -> DataFrame:
     """Every set of `items` that at least `min_orders` baskets hold, with its `orders`.
 
-    One pass for each size of set. Within a basket, only sets already known to be frequent are
-    grown by a further item.
+    One pass for each size of set. After the first, rare items leave the baskets for good. A pass
+    reads only baskets that are large enough, and grows only sets already known to be frequent.
     """
-    levels = []
-    candidates = _single_items(baskets)
-    while True:
-        size = len(levels) + 1
-        frequent = materialize(_count(candidates, size).where(f"orders >= {min_orders}"))
-        levels.append(frequent.selectExpr(f"array({', '.join(_items(size))}) AS items", "orders"))
-        # A frequent set of the next size would have size + 1 frequent subsets of this one.
-        if frequent.count() <= size:
-            return union_all(levels)
-        known = lookup(candidates, frequent.drop("orders"), _items(size), "left_semi")
-        candidates = _grow(known, size + 1)
+    levels = [materialize(item_counts(baskets).where(f"orders >= {min_orders}"))]
+    baskets = _restricted(baskets, levels[0].drop("orders"))
+    # A frequent set has as many frequent subsets, one item smaller, as it has items.
+    while levels[-1].count() >= (size := len(levels) + 1):
+        sets = _single_items(baskets.where(f"width >= {size}"))
+        for known, level in enumerate(levels, 1):
+            sets = sets.where(f"size(items) - place > {size - known}")
+            if known > 1:
+                sets = lookup(sets, level.drop("orders"), _items(known), "left_semi")
+            sets = _grow(sets, known + 1)
+        levels.append(materialize(_count(sets, size).where(f"orders >= {min_orders}")))
+    release(baskets)
+    return union_all(
+        level.selectExpr(f"array({', '.join(_items(size))}) AS items", "orders")
+        for size, level in enumerate(levels, 1)
+    )
+
+
+def _restricted(baskets: DataFrame, items: DataFrame) -> DataFrame:
+    """The baskets that hold several of the items (`item_1`), with just those, and their `width`."""
+    held = materialize_once(baskets).selectExpr(
+        "struct(_metadata.file_name, _metadata.row_index) AS basket",
+        "orders",
+        "explode(items) AS item_1",
+    )
+    return materialize(
+        lookup(held, items, "item_1", "left_semi")
+        .groupBy("basket", "orders")
+        .agg(F.expr("sort_array(collect_list(item_1)) AS items"), F.expr("count(*) AS width"))
+        .where("width > 1")
+        .drop("basket")
+    )
 
 
 def _single_items(baskets: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import fits_broadcast
+from tillbook.operators.joins import fits_broadcast, lookup, measured
 from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import materialize
 
@@ -41,9 +41,7 @@ def by_slice(sliced: DataFrame) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Add a column that counts from `start`, without gaps, in the given order."""
-    ranges = _ranges(rows, order).sortWithinPartitions(*order)
-    # The id holds the partition in its upper bits and the place within it in the lower 33.
-    placed = materialize(ranges.selectExpr("*", "monotonically_increasing_id() AS _id"))
+    placed = _placed(rows, order)
     slice_number, place = "int(shiftright(_id, 33))", f"(_id & {2**33 - 1})"
     sizes = dict(placed.groupBy(F.expr(slice_number)).count().collect())
     firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
@@ -51,6 +49,24 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     return placed.withColumn(name, F.expr(f"{first} + {place}")).drop("_id")
 
 
+def number_in_groups(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Add a column that counts each group's rows from 0, in the given order.
+
+    Rows are counted within their slice as it is written, and then moved by an offset for each
+    slice and group. So they are shuffled just once, as long as the offsets fit a broadcast.
+    """
+    placed = _placed(rows, [*group, *order]).selectExpr("*", f"shiftright(_id, 33) AS {SLICE}")
+    piece = [SLICE, *group]
+    through = F.sum("_rows").over(Window.partitionBy(*group).orderBy(SLICE))
+    offsets = (
+        placed.groupBy(*piece)
+        .agg(F.expr("count(*) AS _rows"), F.expr("max(_id) AS _last"))
+        .select(*piece, (through - 1 - F.col("_last")).alias("_offset"))
+    )
+    moved = lookup(placed, measured(offsets), piece)
+    return moved.selectExpr(*rows.columns, f"_id + _offset AS {name}")
+
+
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Order, totals: Mapping[str, str]
 ) -> DataFrame:
@@ -92,6 +108,12 @@ def with_previous(
     return joined.withColumn(name, F.coalesce(in_slice, "_carried")).selectExpr(*rows.columns, name)
 
 
+def _placed(rows: DataFrame, order: Order) -> DataFrame:
+    """Add `_id`, with the row's slice in its upper bits and its place there in the lower 33."""
+    ranges = _ranges(rows, order).sortWithinPartitions(*order)
+    return materialize(ranges.selectExpr("*", "monotonically_increasing_id() AS _id"))
+
+
 def _ranges(rows: DataFrame, order: Order) -> DataFrame:
     slices = SMALL_SLICES if fits_broadcast(rows) else shuffle_partitions(rows.sparkSession)
     return rows.repartitionByRange(slices, *order)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import narrowed, union_all
-from tillbook.operators.ordering import running_totals
+from tillbook.operators.ordering import number_in_groups, running_totals
 
 FIRST_NUMBER = 1000
 
@@ -111,8 +111,7 @@ def _taken_slots(stored: DataFrame, column: str) -> DataFrame:
 
 def _first_slots(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     """Count each group's rows from 0, in column `slot`."""
-    counted = running_totals(rows, group, [order], {"slot": "1"})
-    return counted.withColumn("slot", F.expr("slot - 1"))
+    return number_in_groups(rows, group, [order], "slot")
 
 
 def _free_slots(holders: DataFrame, taken: DataFrame, group: Sequence[str], key: str) -> DataFrame:

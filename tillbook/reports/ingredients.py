@@ -57,16 +57,15 @@ def ingredient_stock_runout(
     and only those days are replayed order by order.
     """
     times = orders.selectExpr("order_id", "order_timestamp", "date(order_timestamp) AS day")
-    daily = _daily_amounts(order_items, times, recipes).join(
-        _daily_orders(order_items, times, recipes), ["ingredient_id", "day"]
-    )
-    days = materialize(_daily_stock(daily, ingredients))
+    lines = order_items.select("order_id", "item_id", "quantity")
+    lines = materialize(lookup(lines, times, "order_id"))
+    amounts, counts = _daily_amounts(lines, recipes), _daily_orders(lines, recipes)
+    days = materialize(_daily_stock(amounts.join(counts, ["ingredient_id", "day"]), ingredients))
 
     critical = days.where("critical").selectExpr("ingredient_id", "day", "stock", "served")
-    that_day = lookup(times, critical.selectExpr("day").distinct(), "day", "left_semi")
     scarce = measured(recipes.join(critical, "ingredient_id"))
     amounts = (
-        lookup(lookup(order_items, that_day, "order_id"), scarce, ["item_id", "day"])
+        lookup(lines, scarce, ["item_id", "day"])
         .groupBy(*critical.columns, "order_timestamp", "order_id")
         .agg(F.expr("sum(quantity * quantity_required) AS amount"))
     )
@@ -95,11 +94,10 @@ def ingredient_stock_runout(
     )
 
 
-def _daily_amounts(order_items: DataFrame, times: DataFrame, recipes: DataFrame) -> DataFrame:
+def _daily_amounts(lines: DataFrame, recipes: DataFrame) -> DataFrame:
     """Each ingredient's `net` use on each day, and what is `drawn` by positive amounts alone."""
     return (
-        lookup(order_items, times.drop("order_timestamp"), "order_id")
-        .groupBy("day", "item_id")
+        lines.groupBy("day", "item_id")
         .agg(F.expr("sum(quantity) AS units"))
         .join(recipes, "item_id")
         .groupBy("ingredient_id", "day")
@@ -110,7 +108,7 @@ def _daily_amounts(order_items: DataFrame, times: DataFrame, recipes: DataFrame)
     )
 
 
-def _daily_orders(order_items: DataFrame, times: DataFrame, recipes: DataFrame) -> DataFrame:
+def _daily_orders(lines: DataFrame, recipes: DataFrame) -> DataFrame:
     """The number of `orders` that use each ingredient on each day.
 
     An order's ingredients cross the shuffle as bits, 64 to a row, instead of as a row each.
@@ -119,10 +117,9 @@ def _daily_orders(order_items: DataFrame, times: DataFrame, recipes: DataFrame)
         F.expr("bit_or(shiftleft(1L, int(ingredient_id & 63))) AS bits")
     )
     return (
-        lookup(order_items, recipe_bits, "item_id")
-        .groupBy("order_id", "block")
+        lookup(lines, recipe_bits, "item_id")
+        .groupBy("order_id", "day", "block")
         .agg(F.expr("bit_or(bits) AS bits"))
-        .join(times, "order_id")
         .selectExpr("day", "block", "bits", "explode(sequence(0, 63)) AS place")
         .where("bit_get(bits, place) = 1")
         .groupBy(F.expr("block + place AS ingredient_id"), "day")
