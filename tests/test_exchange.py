@@ -1,12 +1,14 @@
 """Round trips through CSV, a SQL database and the catalog keep every value."""
 
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, contents, plan_of
+from tests.support import assert_same, contents, data_folder, frame, plan_of, rows_passed, tuples
+from tillbook.plans import exchange
 from tillbook.schema import INGREDIENTS, STORE_ORDERS, STORED
 from tillbook.sources import catalog, csv, database
 from tillbook.sources.parquet import open_tables
@@ -123,6 +125,35 @@ def test_clustered_tables_keep_their_rows_and_join_without_a_shuffle(
         assert joined.count() == tables["order_items"].count()
 
 
+@pytest.fixture(scope="module")
+def clustered(spark, tmp_path_factory):
+    tables, location = open_tables(spark, data_folder("sf0.1")), tmp_path_factory.mktemp("layout")
+    with catalog.passing_namespace(spark) as namespace:
+        return catalog.write_clustered(tables, namespace, str(location))
+
+
+@pytest.mark.parametrize("name, column", catalog.LOOKUP_KEYS)
+def test_a_lookup_of_a_few_keys_reads_a_part_of_the_table(
+    spark, clustered, monkeypatch, name, column
+):
+    held = Counter(pq.read_table(f"{data_folder('sf0.1')}/{name}.parquet")[column].to_pylist())
+    keys = [*sorted(held.keys() - {None})[20:22], 10**12]
+    requests = frame(spark, [(key,) for key in [*keys, *keys, None]], f"{column} long")
+    found = catalog.count_matches(clustered[name], requests, column)
+    assert tuples(found) == [(key, held[key]) for key in keys]
+    assert 0 < rows_passed(found, "Scan parquet") < held.total()
+
+    monkeypatch.setattr(catalog, "LISTED_KEYS", 1)
+    assert tuples(catalog.count_matches(clustered[name], requests, column)) == tuples(found)
+
+
+@pytest.mark.parametrize("query", [exchange.reset_tables, exchange.write_clustered])
+def test_a_dry_run_leaves_no_namespace_behind(spark, awkward, query):
+    before = spark.catalog.listDatabases()
+    assert not query(spark, awkward).isEmpty()
+    assert spark.catalog.listDatabases() == before
+
+
 def test_resetting_gives_empty_tables_with_defaults_and_removes_no_file(spark, tmp_path):
     catalog.reset_tables(spark, "fresh", str(tmp_path))
     spark.sql("INSERT INTO fresh.store_orders (order_id, store_id, total_amount) VALUES (1, 1, 5)")

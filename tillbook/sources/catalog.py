@@ -3,17 +3,20 @@
 All tables are external, so dropping or replacing one never removes a file.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import estimated_bytes, narrowed, salts_needed
+from tillbook.operators.joins import estimated_bytes, salts_needed
 from tillbook.schema import NOW, STORED, TEXT, Field
 from tillbook.session import concurrently
 from tillbook.sources.files import Folder
+from tillbook.sources.scratch import scratch_path
 
 BYTES_PER_BUCKET = 512 * 2**20
 FEWEST_BUCKETS = 8
@@ -21,6 +24,10 @@ FEWEST_BUCKETS = 8
 MOST_BUCKETS = 100_000
 # Holds the number of buckets. It is written last, so it also shows that the tables are complete.
 BUCKETS_FILE = "_buckets"
+# A lookup reads whole pages, so they are kept much shorter than Parquet's 20,000 rows.
+ROWS_PER_PAGE = 1000
+# A scan is given up to this many keys one by one, and more of them as this many ranges.
+LISTED_KEYS, KEY_RANGES = 2000, 32
 
 
 class Layout(NamedTuple):
@@ -109,7 +116,7 @@ def write_clustered(
         salt = f"pmod(hash({', '.join(STORED[name].key)}), {salts})"
         task = F.expr(f"pmod(hash({layout.bucket_by}), {buckets}) + {salt}")
         rows = tables[name].selectExpr(*STORED[name].columns).repartitionById(buckets, task)
-        options = {"path": folder / name}
+        options = {"path": folder / name, "parquet.page.row.count.limit": ROWS_PER_PAGE}
         if layout.bloom_filter:
             options[f"parquet.bloom.filter.enabled#{layout.bloom_filter}"] = "true"
             options["parquet.bloom.filter.adaptive.enabled"] = "true"
@@ -136,14 +143,38 @@ def attach_clustered(spark: SparkSession, namespace: str, location: str) -> dict
 
 
 def count_matches(table: DataFrame, requests: DataFrame, column: str) -> DataFrame:
-    """`key_value` and `matching_rows` for each distinct value that the requests ask about."""
+    """`key_value` and `matching_rows` for each distinct value that the requests ask about.
+
+    The values reach the scan as a filter, so it skips the buckets, files and pages without any.
+    """
     values = requests.selectExpr(column).dropna().distinct()
-    counts = narrowed(table, requests, [column]).groupBy(column).count()
+    counts = table.where(_covering(values, column)).groupBy(column).count()
     return values.join(counts, column, "left").selectExpr(
         f"{column} AS key_value", "coalesce(count, 0) AS matching_rows"
     )
 
 
+@contextmanager
+def passing_namespace(spark: SparkSession) -> Iterator[str]:
+    """A new namespace that is dropped after the block. Its external tables stay readable."""
+    name = f"tillbook_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION {_quoted(scratch_path(spark, 'namespace'))}")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+def _covering(values: DataFrame, column: str) -> str:
+    """A SQL condition of bounded size that all the integer values meet, and few others."""
+    listed = [f"{value}L" for (value,) in values.take(LISTED_KEYS + 1)]
+    if len(listed) <= LISTED_KEYS:
+        return f"{column} IN ({', '.join(listed)})" if listed else "false"
+    ranges = values.repartitionByRange(KEY_RANGES, column).groupBy(F.spark_partition_id())
+    bounds = ranges.agg(F.min(column), F.max(column)).collect()
+    return " OR ".join(f"{column} BETWEEN {low}L AND {high}L" for _, low, high in bounds)
+
+
 def _prepare(spark: SparkSession, namespace: str, location: str, drop: list[str]) -> Folder:
     if not namespace.isidentifier():
         raise ValueError(f"{namespace!r} is not a valid name for a namespace.")
