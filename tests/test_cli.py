@@ -55,10 +55,19 @@ def test_jobs_and_streams_change_a_warehouse(spark, awkward, warehouse):
     assert main(["load-batch", awkward, target]) == 1
     assert warehouse.snapshot()["store_orders"].count() == stored
     assert main(["stream", "load-orders", awkward, target]) == 0
-    assert main(["compact", target]) == 0
+    assert main(["load", awkward, target]) == 2
     assert warehouse.snapshot()["store_orders"].count() > stored
 
 
+def test_a_pseudonymous_copy_differs_only_in_its_customers(spark, hand_checked, tmp_path):
+    secret, copy, output = (str(tmp_path / name) for name in ("secret", "copy", "output"))
+    Path(secret).write_text("made up for the test\n")
+    assert main(["pseudonymize", hand_checked, copy, secret]) == 0
+    assert main(["diff", hand_checked, copy, "--output", output]) == 0
+    changed = {row.changed_columns for row in spark.read.parquet(output).collect()}
+    assert all(columns == "customer_id" or "email" in columns for columns in changed)
+
+
 def test_a_refused_load_shows_why(spark, make_folder, warehouse, capsys):
     folder = make_folder(HAND_CHECKED, stores=HAND_CHECKED["stores"][1:])
     assert main(["load", folder, warehouse.folder.location]) == 1

@@ -9,14 +9,17 @@ import pytest
 
 from tests.datasets import HAND_CHECKED
 from tests.plain import plain_email_mask, plain_phone_mask
-from tests.support import assert_same, contents, frame, read_rows, run_sql, settings, tuples
+from tests.support import assert_same, contents, frame, read_rows, run_sql, tuples
 from tillbook.jobs import customers, dashboards, datasets, maintenance, orders
+from tillbook.jobs.privacy import erase_customers
 from tillbook.operators.constraints import is_consistent
-from tillbook.plans import loading, privacy, sql_statements
+from tillbook.plans import exchange, integrity, loading, privacy, sql_statements
+from tillbook.plans.customers import link_duplicate_signups
 from tillbook.plans.maintenance import refresh_daily_summary
-from tillbook.schema import STORED
+from tillbook.schema import STORE_ORDERS, STORED
 from tillbook.sources.parquet import open_tables, read_tables, scan_dataset, working_copy
 from tillbook.sources.scratch import scratch_path
+from tillbook.sources.warehouse import FilledTarget
 
 NOON = datetime(2025, 1, 1, 12)
 
@@ -28,6 +31,7 @@ JOBS = [
     (maintenance.update_orders, ["order_updates"]),
     (maintenance.refresh_order_totals, []),
     (maintenance.apply_delete_requests, ["delete_requests"]),
+    (erase_customers, ["delete_requests"]),
 ]
 
 
@@ -54,34 +58,32 @@ def test_a_job_is_atomic_keeps_the_rules_and_can_be_repeated(
     assert contents(warehouse.snapshot()) == after
 
 
-def test_small_changes_to_a_large_table_are_patches_with_the_same_effect(spark, realistic):
-    first, second = [row["order_id"] for row in read_rows(realistic, "store_orders")[:2]]
-    store, item = (tuple(read_rows(realistic, t)[0].values())[0] for t in ("stores", "menu_items"))
-    merges = [order_message(1, first, store_id=store), order_message(2, -1, store_id=store)]
-    inserts = [order_message(3, -2, store_id=store)]
-    lines = [(n, NOON, order, item, 2, 1.5) for n, order in enumerate((first, -2))]
-    updates = [(n, NOON, order, NOON, "Ready", None) for n, order in enumerate((second, -1))]
+def scratch_files(spark) -> set[Path]:
+    return set(Path(scratch_path(spark, "probe").removeprefix("file:")).parent.rglob("*.parquet"))
 
-    def run_jobs():
-        warehouse = working_copy(spark, realistic)
-        orders.upsert_orders(warehouse, frame(spark, merges, "new_orders"))
-        batch = frame(spark, inserts, "new_orders"), frame(spark, lines, "new_order_items")
-        orders.load_order_items(warehouse, *batch)
-        maintenance.update_orders(warehouse, frame(spark, updates, "order_updates"))
-        return warehouse.snapshot()
 
-    rewritten = run_jobs()
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
-        patched = run_jobs()
-    assert tuples(patched["store_orders"]) == tuples(rewritten["store_orders"])
-    assert not rewritten.files["store_orders"].patches
-    assert spark.read.parquet(*patched.locate(patched.files["store_orders"].patches)).count() == 7
+def test_a_job_leaves_no_scratch_table_behind(spark, warehouse, awkward):
+    older = scratch_files(spark)
+    datasets.load_dataset(warehouse, open_tables(spark, awkward))
+    customers.load_customers(warehouse, *read_tables(spark, awkward, "new_customers"))
+    assert scratch_files(spark) == older
 
 
-def test_a_data_set_loads_unchanged_and_only_once(spark, warehouse, awkward):
+def test_a_filled_warehouse_is_not_sampled_into(spark, hand_checked):
+    warehouse = working_copy(spark, hand_checked)
+    with pytest.raises(FilledTarget):
+        datasets.sample_dataset(warehouse, warehouse.snapshot())
+    assert warehouse.snapshot()["store_orders"].count() == 5
+
+
+def test_a_data_set_loads_unchanged_and_only_once(spark, warehouse, awkward, stopped_before_commit):
     source = scan_dataset(spark, awkward)
+    with stopped_before_commit():
+        datasets.load_dataset(warehouse, source)
     datasets.load_dataset(warehouse, source)
-    datasets.load_dataset(warehouse, source)
+    with pytest.raises(FilledTarget):
+        datasets.load_dataset(warehouse, source)
+    datasets.load_dataset(warehouse, source, overwrite=True)
     for name, rows in warehouse.snapshot().items():
         assert_same(rows, pq.read_table(f"{awkward}/{name}.parquet"))
     assert set(warehouse.snapshot()) == set(STORED)
@@ -110,6 +112,20 @@ def test_a_missing_column_or_table_is_an_error(spark, make_folder, tmp_path):
         scan_dataset(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("column", STORE_ORDERS.columns)
+def test_a_column_missing_from_any_one_file_is_an_error(spark, hand_checked, tmp_path, column):
+    for name in STORED:
+        rows = pq.read_table(f"{hand_checked}/{name}.parquet")
+        (tmp_path / f"{name}.parquet").mkdir()
+        pq.write_table(rows[:2], tmp_path / f"{name}.parquet" / "first.parquet")
+        rest = rows[2:].drop_columns(column) if name == "store_orders" else rows[2:]
+        pq.write_table(rest, tmp_path / f"{name}.parquet" / "second.parquet")
+    with pytest.raises(ValueError, match=f"{column} in .*second.parquet"):
+        exchange.scan_table(spark, str(tmp_path), "store_orders")
+    with pytest.raises(ValueError, match=f"{column} in .*second.parquet"):
+        loading.load_dataset(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("dataset", ["awkward", "realistic", "empty"])
 def test_sign_ups_become_masked_unique_customers(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
@@ -136,19 +152,22 @@ def test_sign_ups_become_masked_unique_customers(spark, request, dataset):
             used.add(value)
 
 
-def test_no_clear_contact_is_written_anywhere(spark, make_folder):
+def test_no_clear_contact_is_written_anywhere(spark, make_folder, as_if_large, monkeypatch):
     # Made-up sign-ups; the second is rejected.
     signups = [
         (1, NOON, "Ida", "Moss", "hushhush@x.test", "7777777771234", "2025-01-01T01:00:00+01:00"),
         (2, NOON, None, "Moss", "hushhush@x.test", "7777777771234", None),
     ]
     folder = make_folder(HAND_CHECKED, new_customers=signups)
-    scratch = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
-    older = set(scratch.rglob("*.parquet"))
+    # Scratch tables are kept, so that what was in them can be looked at.
+    monkeypatch.setattr("tillbook.sources.files.Folder.discard", lambda *_: None)
+    older = scratch_files(spark)
     warehouse = working_copy(spark, folder)
     customers.load_customers(warehouse, *read_tables(spark, folder, "new_customers"))
+    assert tuples(link_duplicate_signups(spark, folder)) == [(1, 1, 2), (2, 1, 2)]
+    assert integrity.check_unique(spark, folder).count() == 4
 
-    written = str([pq.read_table(f).to_pylist() for f in set(scratch.rglob("*.parquet")) - older])
+    written = str([pq.read_table(path).to_pylist() for path in scratch_files(spark) - older])
     assert "Moss" in written and "hushhush" not in written and "777777777" not in written
     after = contents(warehouse.snapshot())
     added = (5, "Ida", "Moss", "h*******@x.test", "*********1234", datetime(2025, 1, 1))
@@ -222,6 +241,51 @@ def test_an_older_update_in_a_later_batch_does_not_undo_a_newer_one(spark, hand_
     assert tuples(warehouse.snapshot()["store_orders"])[0][4:] == (7, "newer")
 
 
+def test_a_status_update_does_not_bring_back_a_corrected_total(spark, hand_checked):
+    warehouse = working_copy(spark, hand_checked)
+    total, status = (1, NOON, 1, NOON, None, "7.00"), (2, NOON, 1, NOON, "Ready", None)
+    maintenance.update_orders(warehouse, frame(spark, [total], "order_updates"))
+    maintenance.refresh_order_totals(warehouse)
+    maintenance.update_orders(warehouse, frame(spark, [status, total], "order_updates"))
+    assert tuples(warehouse.snapshot()["store_orders"])[0][4:] == (21, "Ready")
+
+
+def test_a_line_that_came_before_its_order_is_loaded_once_the_order_is(spark, hand_checked):
+    warehouse = working_copy(spark, hand_checked)
+    line = frame(spark, [(1, NOON, 10, 1, 2, 1.5)], "new_order_items")
+    orders.load_order_items(warehouse, frame(spark, [], "new_orders"), line)
+    assert warehouse.snapshot()[orders.LINE_QUARANTINE].count() == 1
+    for _ in range(2):
+        orders.load_order_items(warehouse, frame(spark, [order_message(1, 10)], "new_orders"), line)
+    after = contents(warehouse.snapshot())
+    assert after["order_items"][7:] == [(8, 10, 1, 2, 1.5)]
+    assert after["store_orders"][5][4] == 3 and not after[orders.LINE_QUARANTINE]
+
+
+def test_an_order_that_came_before_its_customer_is_loaded_once_the_customer_is(spark, hand_checked):
+    warehouse = working_copy(spark, hand_checked)
+    order = frame(spark, [(1, NOON, 10, 5, 1, NOON, 5.0, "Pending", [])], "new_orders")
+    orders.load_orders(warehouse, order)
+    assert warehouse.snapshot()[orders.ORDER_QUARANTINE].first().reason == "reference"
+    with warehouse.transaction() as changes:
+        changes.append("customers", frame(spark, [(5, "Ida", "Moss", "i", "5", None)], "customers"))
+    orders.load_orders(warehouse, order)
+    after = contents(warehouse.snapshot())
+    assert after["store_orders"][5][:2] == (10, 5) and not after[orders.ORDER_QUARANTINE]
+
+
+def test_deletes_rewrite_only_the_tables_that_lose_rows(spark, hand_checked):
+    warehouse = working_copy(spark, hand_checked)
+    before = warehouse.snapshot().files
+    unused_ingredient = [(1, NOON, None, None, None, 4, None)]
+    maintenance.apply_delete_requests(warehouse, frame(spark, unused_ingredient, "delete_requests"))
+    after, version = warehouse.snapshot().files, warehouse.version()
+    assert [name for name in STORED if after[name] != before[name]] == ["ingredients"]
+    for requests in ([], unused_ingredient):
+        maintenance.apply_delete_requests(warehouse, frame(spark, requests, "delete_requests"))
+    assert warehouse.version() == version
+
+
 def test_deletes_cascade_set_null_and_restrict(spark, hand_checked):
     requests = [
         (1, NOON, 3, None, None, None, 4),
@@ -250,9 +314,12 @@ def test_the_daily_summary_does_not_depend_on_the_batches(spark, awkward):
     assert_same(refresh_daily_summary(spark, awkward, batches=4), expected)
 
 
-def test_a_summary_batch_writes_only_its_days_and_counts_once(spark, hand_checked):
+def test_a_summary_batch_writes_only_its_days_and_counts_once(spark, hand_checked, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.warehouse.ROWS_PER_FILE", 1)
+    monkeypatch.setattr("tillbook.sources.warehouse.SMALL_PART_BYTES", 0)
     warehouse = working_copy(spark, hand_checked)
     dashboards.build_daily_summary(warehouse)
+    built = warehouse.snapshot()[dashboards.DAILY_SUMMARY].inputFiles()
     batch = frame(spark, [(1, NOON, 1, NOON, "Cancelled", "1.00")], "order_updates")
     # The stored orders may get the batch first.
     maintenance.update_orders(warehouse, batch)
@@ -260,8 +327,8 @@ def test_a_summary_batch_writes_only_its_days_and_counts_once(spark, hand_checke
         dashboards.refresh_daily_summary(warehouse, batch)
     after = warehouse.snapshot()
     changed_day = (1, date(2024, 3, 1), 2, 2, Decimal("40.25"))
-    patches = after.locate(after.files[dashboards.DAILY_SUMMARY].patches)
-    assert [row[:5] for row in tuples(spark.read.parquet(*patches))] == [changed_day]
+    written = set(after[dashboards.DAILY_SUMMARY].inputFiles()) - set(built)
+    assert tuples(spark.read.parquet(*written)) == [changed_day]
     assert tuples(after[dashboards.DAILY_SUMMARY])[0] == changed_day
 
 
@@ -293,12 +360,3 @@ def test_a_sample_keeps_whole_histories_and_all_parents(spark, warehouse, realis
     listed = tuples(privacy.sample_consistent_dataset(spark, realistic, seed=5))
     assert {row[0] for row in listed} == kept
     assert sum(row[-1] for row in listed) == len(sample["order_items"])
-
-
-def test_compacting_changes_the_files_but_no_row(spark, hand_checked):
-    warehouse = working_copy(spark, hand_checked)
-    orders.load_orders(warehouse, frame(spark, [order_message(1, 10)], "new_orders"))
-    before = contents(warehouse.snapshot())
-    datasets.compact(warehouse)
-    assert contents(warehouse.snapshot()) == before
-    assert len(warehouse.snapshot().files["store_orders"].parts) == 1

@@ -13,12 +13,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.generate.dataset import DEFAULT_SEED, Sizes
-from tillbook.jobs import customers, dashboards, datasets, maintenance, orders
+from tillbook.jobs import customers, dashboards, datasets, maintenance, orders, privacy
 from tillbook.plans import all_queries
+from tillbook.reports import diffs
 from tillbook.session import build_session
 from tillbook.sources import catalog, csv, database
 from tillbook.sources.parquet import open_tables, read_tables, scan_dataset
-from tillbook.sources.warehouse import MissingTable, Warehouse
+from tillbook.sources.warehouse import FilledTarget, MissingTable, SecondWriter, Warehouse
 from tillbook.streaming import ingest, sales, status
 from tillbook.streaming.runner import read_messages
 
@@ -33,10 +34,10 @@ JOBS = {
     "upsert-orders": (orders.upsert_orders, ["new_orders"]),
     "update-orders": (maintenance.update_orders, ["order_updates"]),
     "delete": (maintenance.apply_delete_requests, ["delete_requests"]),
+    "erase": (privacy.erase_customers, ["delete_requests"]),
     "refresh-totals": (maintenance.refresh_order_totals, []),
     "build-summary": (dashboards.build_daily_summary, []),
     "refresh-summary": (dashboards.refresh_daily_summary, ["order_updates"]),
-    "compact": (datasets.compact, []),
 }
 
 # Streaming jobs, with their message streams and the stored tables that they consult.
@@ -68,8 +69,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", refusal)
         refusal.violations.show(truncate=False)
         return 1
-    except MissingTable as missing:
-        log.error("%s", *missing.args)
+    except (MissingTable, FilledTarget, SecondWriter) as obstacle:
+        log.error("%s", *obstacle.args)
         return 2
     return 0
 
@@ -89,8 +90,26 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def populate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill a warehouse with an invented data set."""
-    sizes = Sizes(**{size.name: getattr(args, size.name) for size in dataclasses.fields(Sizes)})
-    datasets.populate(Warehouse(spark, args.warehouse), sizes, args.seed, args.clock).show()
+    warehouse = Warehouse(spark, args.warehouse)
+    datasets.populate(warehouse, _sizes(args), args.seed, args.clock, args.overwrite).show()
+
+
+def extend(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add invented rows to all seven tables of a warehouse."""
+    datasets.extend(Warehouse(spark, args.warehouse), _sizes(args), args.seed, args.clock).show()
+
+
+def pseudonymize(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fill a warehouse with a copy in which customers have new keys, names and contacts."""
+    secret = Path(args.secret_file).read_text(encoding="utf-8").strip()
+    privacy.pseudonymize(Warehouse(spark, args.warehouse), scan_dataset(spark, args.folder), secret)
+
+
+def diff(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count, and list, the rows in which two versions of the seven tables differ."""
+    versions = scan_dataset(spark, args.old), scan_dataset(spark, args.new)
+    diffs.count_changes(*versions).show()
+    _deliver(diffs.diff_datasets(*versions), args)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,7 +118,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
         tables = database.read_dataset(_database(spark, args.source))
     else:
         tables = (csv.restore_dataset if args.format == "csv" else scan_dataset)(spark, args.source)
-    datasets.load_dataset(Warehouse(spark, args.warehouse), tables)
+    datasets.load_dataset(Warehouse(spark, args.warehouse), tables, args.overwrite)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,8 +141,8 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def sample(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill a warehouse with a consistent sample of the stored tables."""
-    tables = open_tables(spark, args.folder)
-    datasets.sample_dataset(Warehouse(spark, args.warehouse), tables, args.rate, args.seed)
+    warehouse, tables = Warehouse(spark, args.warehouse), open_tables(spark, args.folder)
+    datasets.sample_dataset(warehouse, tables, args.rate, args.seed, args.overwrite)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,9 +155,13 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders that a warehouse no longer needs. Nothing is removed."""
-    for folder in Warehouse(spark, args.warehouse).unused_folders():
-        print(folder)
+    """List the folders and files that a warehouse no longer needs. Nothing is removed."""
+    for path in Warehouse(spark, args.warehouse).unused_parts():
+        print(path)
+
+
+def _sizes(args: argparse.Namespace) -> Sizes:
+    return Sizes(**{size.name: getattr(args, size.name) for size in dataclasses.fields(Sizes)})
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -184,17 +207,19 @@ def _parser() -> argparse.ArgumentParser:
     def command(run: Callable, *positional: str) -> argparse.ArgumentParser:
         return _subcommand(commands, run.__name__, run, positional, run=run)
 
+    def filling(run: Callable, *positional: str) -> argparse.ArgumentParser:
+        options = command(run, *positional, "warehouse")
+        options.add_argument("--overwrite", action="store_true", help="replace the tables there")
+        return options
+
     _add_queries(command(query))
     _add_output(command(sql, "folder", "statement"))
+    _add_output(command(diff, "old", "new"))
+    _add_invention(filling(populate))
+    _add_invention(command(extend, "warehouse"))
+    command(pseudonymize, "folder", "warehouse", "secret_file")
 
-    options = command(populate, "warehouse")
-    for size in dataclasses.fields(Sizes):
-        options.add_argument(f"--{size.name.replace('_', '-')}", type=int, default=size.default)
-    options.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    now = datetime.now(UTC).isoformat(timespec="seconds")
-    options.add_argument("--clock", type=_utc, default=now, help="the time that counts as now")
-
-    options = command(load, "source", "warehouse")
+    options = filling(load, "source")
     options.add_argument("--format", choices=["parquet", "csv", "database"], default="parquet")
 
     options = command(export, "folder", "target")
@@ -203,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--namespace", default="tillbook", help="for catalog and clustered tables")
     options.add_argument("--create-tables", action="store_true", help="in the database, first")
 
-    options = command(sample, "folder", "warehouse")
+    options = filling(sample, "folder")
     options.add_argument("--rate", type=float, default=0.10)
     options.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
@@ -236,6 +261,14 @@ def _add_queries(parser: argparse.ArgumentParser) -> None:
         _add_output(options)
 
 
+def _add_invention(parser: argparse.ArgumentParser) -> None:
+    for size in dataclasses.fields(Sizes):
+        parser.add_argument(f"--{size.name.replace('_', '-')}", type=int, default=size.default)
+    parser.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    now = datetime.now(UTC).isoformat(timespec="seconds")
+    parser.add_argument("--clock", type=_utc, default=now, help="the time that counts as now")
+
+
 def _add_output(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="write the whole result to this new Parquet folder")
     parser.add_argument("--show", type=int, default=30, help="otherwise, print this many rows")

@@ -6,10 +6,13 @@ from tillbook.functions.masks import mask_email, mask_phone
 from tillbook.functions.times import shift_back
 from tillbook.generate.dataset import DEFAULT_SEED
 from tillbook.generate.dimensions import stand_in_contacts
+from tillbook.jobs import privacy
 from tillbook.jobs.datasets import sample_dataset
+from tillbook.operators.joins import lookup, measured, union_all
 from tillbook.operators.unique_masks import EMAIL, PHONE, unique_masks
 from tillbook.reports import signups
-from tillbook.sources.parquet import open_tables, read_tables, scratch_warehouse
+from tillbook.schema import SIDE
+from tillbook.sources.parquet import open_tables, read_tables, scratch_warehouse, working_copy
 
 
 def mask_emails(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +79,32 @@ def sample_consistent_dataset(
             "coalesce(count, 0) AS line_count",
         )
     )
+
+
+def erase_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the requested customers everywhere, and list what each row still says about one."""
+    warehouse = working_copy(spark, folder, ["customers", "store_orders", *SIDE])
+    before = warehouse.snapshot()
+    (requests,) = read_tables(spark, folder, "delete_requests")
+    privacy.erase_customers(warehouse, requests)
+    named = requests.select("customer_id").dropna().distinct()
+    listed = []
+    for name, rows in warehouse.snapshot().items():
+        key = rows.columns[0]
+        theirs = lookup(before[name], named, "customer_id", "left_semi")
+        marked = rows.join(measured(theirs.selectExpr(key, "true AS erased")), key, "left")
+        marked = marked.withColumnsRenamed({"email_mask": "email", "phone_mask": "phone_number"})
+        listed.append(marked.selectExpr("*", f"'{name}' AS table_name", f"{key} AS row_id"))
+    return union_all(listed).selectExpr(
+        "table_name", "row_id", "customer_id", "email", "phone_number", "erased IS TRUE AS erased"
+    )
+
+
+def pseudonymize_dataset(spark: SparkSession, folder: str, secret: str = "dry run") -> DataFrame:
+    """Publish a copy with customers' keys, names and contacts replaced, and list its orders."""
+    warehouse = scratch_warehouse(spark)
+    privacy.pseudonymize(warehouse, open_tables(spark, folder), secret)
+    copy = warehouse.snapshot()
+    customers = copy["customers"].drop("created_at")
+    orders = lookup(copy["store_orders"], customers, "customer_id", "left")
+    return orders.select("order_id", "store_id", "total_amount", *customers.columns)
