@@ -1,7 +1,5 @@
 """Loading data sets and batches of messages."""
 
-from itertools import chain
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +13,13 @@ from tillbook.sources.parquet import read_tables, scan_dataset, scratch_warehous
 def load_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Check and publish the seven tables as a unit; count each one's rows in, bad and loaded."""
     source, target = scan_dataset(spark, folder), scratch_warehouse(spark)
+    bad = {}
     try:
-        read = datasets.load_dataset(target, source)
+        datasets.load_dataset(target, source)
     except datasets.DatasetRefused as refusal:
         bad = {name: refusal.violations.where(f"table_name = '{name}'") for name in STORED}
-        return count_by_table(input_rows=source, bad_rows=bad, loaded_rows=target.snapshot())
-    input_rows = F.create_map(*map(F.lit, chain(*read.items())))[F.col("table_name")]
-    return count_by_table(loaded_rows=target.snapshot(), bad_rows={}).select(
-        "table_name", input_rows.cast("bigint").alias("input_rows"), "bad_rows", "loaded_rows"
-    )
+    # Counting Parquet rows reads only the files' footers.
+    return count_by_table(input_rows=source, bad_rows=bad, loaded_rows=target.snapshot())
 
 
 def load_customers(spark: SparkSession, folder: str) -> DataFrame:
