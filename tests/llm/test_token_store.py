@@ -50,7 +50,8 @@ def test_one_token_takes_a_few_small_reads_and_small_ids_take_few_bits():
     assert len(dac.encode_page(np.array([7]), ids, np.array([0, len(ids)]))) < len(ids)
 
 
-def test_encoding_by_word_equals_encoding_whole_texts():
+def test_encoding_by_word_equals_encoding_whole_texts(monkeypatch):
+    monkeypatch.setattr("tillbook.llm.tokenizing.REMEMBERED_BYTES", 2000)
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     encoder = WordEncoder(tokenizer.to_str())
     tricky = [" ", "\n", "\x1c", "\x85", " ", "́", "e", "'s", "Σ", "1", "<|endoftext|>"]
@@ -66,8 +67,9 @@ def test_encoding_by_word_equals_encoding_whole_texts():
     agree()
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_a_store_is_the_stream_of_all_rows(spark, as_if_large, monkeypatch, tmp_path, name, by_word):
+@pytest.mark.parametrize("by_word", [True, False])
+def test_a_store_is_the_stream_of_all_rows(spark, as_if_large, monkeypatch, tmp_path, by_word):
+    name = "word_bpe_49k.json" if by_word else "byte_bpe_50k.json"
     monkeypatch.setattr(token_store, "PAGE_BYTES", 1000)
     rng = random.Random(1)
     rows = [(key, prose(rng, rng.randrange(40))) for key in rng.sample(range(-50, 900), 80)]

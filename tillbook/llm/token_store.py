@@ -12,7 +12,7 @@ reach the folder through `pyarrow.fs`, so it must lie on a shared mount, HDFS or
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
@@ -22,7 +22,7 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +62,9 @@ def write_tokens(
     if folder.exists(INDEX):
         raise FileExistsError(f"{folder.location} holds a token store already.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    make_encoder = partial(WordEncoder if by_word else TextEncoder, definition)
-    make_encoder()  # An unsuitable tokenizer fails here rather than in every task.
+    kind = WordEncoder if by_word else TextEncoder
+    kind(definition)  # An unsuitable tokenizer fails here rather than in every task.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     keys = [f"key_{number}" for number in range(len(order))]
     rows = docs.select(*order, F.col("doc_id").cast("long"), readable("text"))
@@ -74,7 +75,7 @@ def write_tokens(
         .sortWithinPartitions(*keys, "doc_id", F.xxhash64("text"))
         .select("doc_id", "text")
     )
-    write = partial(_write_pages, folder.location, make_encoder, end_id)
+    write = partial(_write_pages, folder.location, partial(_worker_encoder, kind, shared), end_id)
     with scratch_scope():
         schema = "part int, file string, offset long, n_tokens long"
         pages = settle(ordered.mapInArrow(write, schema))
@@ -116,13 +117,20 @@ def _file_system(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe="/:@"))
 
 
+def _worker_encoder(kind: type[TextEncoder], shared: Broadcast) -> TextEncoder:
+    """A worker keeps a broadcast's value between its tasks, and with it the words it has met."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = kind(shared.value["definition"])
+    return shared.value["encoder"]
+
+
 def _write_pages(
-    location: str, make_encoder: partial, end_id: int, batches: Iterable[pa.RecordBatch]
+    location: str, get_encoder: Callable, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     texts = chunks(batches, limit=PAGE_BYTES)
     if (first := next(texts, None)) is None:
         return
-    encoder, part = make_encoder(), TaskContext.get().partitionId()
+    encoder, part = get_encoder(), TaskContext.get().partitionId()
     files, root = _file_system(location)
     files.create_dir(f"{root}/pages")
     name = f"pages/part-{part:05d}-{uuid.uuid4().hex}.dac"

@@ -9,7 +9,7 @@ from tokenizers import AddedToken, Tokenizer
 
 from tillbook.llm.arrays import lists, offsets_of
 
-# A task stops remembering new words when their texts and ids fill this many bytes.
+# When remembered words and their ids fill this many bytes, the later, rarer half is forgotten.
 REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 # A made-up text that a tokenizer must encode as it does its words, to be used word by word.
@@ -68,6 +68,7 @@ class WordEncoder(TextEncoder):
         breaks = ids == self._line_break
         offsets = np.append(0, np.flatnonzero(breaks) - np.arange(len(new)))
         known = pa.concat_arrays([self._word_ids, lists(ids[~breaks], offsets)])
-        if self._words.nbytes + self._word_ids.nbytes < REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new]), known
+        met = pa.concat_arrays([self._words, new])
+        kept = len(met) if met.nbytes + known.nbytes < REMEMBERED_BYTES else len(met) // 2
+        self._words, self._word_ids = met[:kept], known[:kept]
         return known.take(places)
