@@ -6,9 +6,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The share of labels that is taken to be wrong. It keeps separable data from driving weights up.
+# The share of negative labels that is taken to be wrong. It keeps separable data from driving the
+# intercept so low that one word can no longer make up for it.
 LABEL_NOISE = 0.02
-# The log-likelihood ratio from which a word counts as a sign of the label rather than chance.
+# A word counts as a sign of a label if it multiplies the label's odds by at least MIN_ODDS_RATIO,
+# with a log-likelihood ratio of MIN_EVIDENCE against chance. The first rules out the common words
+# of a language or topic that merely has more of the label, and so keeps the examples sparse.
+MIN_ODDS_RATIO = 4.0
 MIN_EVIDENCE = 9.0
 _STEPS = 100
 _REMEMBERED_STEPS = 8
@@ -44,6 +48,11 @@ class Examples(NamedTuple):
         return np.concatenate([words, values @ self.dense])
 
 
+def telling_share(rate: float) -> float:
+    """The share of a word's texts that must have a label which `rate` of all texts have."""
+    return MIN_ODDS_RATIO * rate / (1 - rate + MIN_ODDS_RATIO * rate)
+
+
 def fit_logistic(examples: Examples, labels: np.ndarray) -> np.ndarray:
     """Weights for the words and then the dense inputs, of which the first is the intercept.
 
@@ -55,14 +64,14 @@ def fit_logistic(examples: Examples, labels: np.ndarray) -> np.ndarray:
     hits = examples.totals(labels.astype(float))[: examples.width]
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
     evidence = _log_ratio(hits, holders * rate) + _log_ratio(holders - hits, holders * (1 - rate))
-    telling = (evidence >= MIN_EVIDENCE) & (hits > holders * rate)
+    telling = (evidence >= MIN_EVIDENCE) & (hits >= holders * telling_share(rate))
     used = telling[examples.columns]
     examples = examples._replace(rows=examples.rows[used], columns=examples.columns[used])
 
     prior = np.zeros(examples.width + examples.dense.shape[1])
     prior[: examples.width] = telling * (_logit((hits + 0.5) / (holders + 1)) - _logit(rate))
     prior[examples.width] = _logit(LABEL_NOISE)
-    targets = np.where(labels, 1 - LABEL_NOISE, LABEL_NOISE)
+    targets = np.where(labels, 1.0, LABEL_NOISE)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         margins, moved = examples.margins(weights), weights - prior
@@ -83,6 +92,8 @@ def _minimize(objective: Callable, point: np.ndarray, curvature: np.ndarray) ->
             shares.append(moved @ step / (moved @ turned))
             step = step - shares[-1] * turned
         step = step / curvature
+        for moved, turned in list(history)[-1:]:
+            step = step * (moved @ turned) / (turned @ (turned / curvature))
         for moved, turned in history:
             step = step + (shares.pop() - turned @ step / (moved @ turned)) * moved
         if -gradient @ step < 1e-4:

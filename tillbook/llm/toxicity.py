@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import chunks, distinct, lists, mix, offsets_of, owners, pieces, places_in
 from tillbook.llm.corpus import distinct_documents, one_row_each, readable, settle, texts_of
-from tillbook.llm.logistic import Examples, fit_logistic
+from tillbook.llm.logistic import Examples, fit_logistic, telling_share
 from tillbook.llm.words import Words, ngram_hashes, plain_words
 from tillbook.sources.scratch import scratch_scope
 
@@ -107,7 +107,7 @@ def fit_chain(
             fitted = fit_logistic(examples.subset(~held_out), target[~held_out])
             unseen[held_out] = examples.subset(held_out).probabilities(fitted)
         weights.append(fit_logistic(examples, target))
-        accuracy.append(np.count_nonzero((unseen >= 0.5) == target) / max(len(target), 1))
+        accuracy.append(int(((unseen >= 0.5) == target).sum()) / max(len(target), 1))
         examples = examples.extended(unseen)
     return ToxicityChain(tuple(categories), vocabulary, tuple(weights), tuple(accuracy))
 
@@ -210,9 +210,9 @@ def _design(sample: DataFrame, count: int, limit: int) -> tuple[np.ndarray, Exam
     # A Poisson deviance: how far a feature's positives exceed what its frequency would give.
     surprises = [F.lit(0.0)]
     for k, total in enumerate(totals):
-        found, expected = F.col(f"positive_{k}"), F.col("n") * (total / max(size, 1))
-        deviance = found * F.log(F.try_divide(found, expected)) - found + expected
-        surprises.append(F.when(found > expected, deviance))
+        found, holders, rate = F.col(f"positive_{k}"), F.col("n"), total / max(size, 1)
+        deviance = found * F.log(F.try_divide(found, holders * rate)) - found + holders * rate
+        surprises.append(F.when(found >= holders * telling_share(rate), deviance))
     ranked = counts.select("feature", F.greatest(*surprises).alias("surprise"))
     best = ranked.where("surprise > 0").orderBy(F.desc("surprise"), "feature").limit(limit)
     best = settle(best.select("feature"))
