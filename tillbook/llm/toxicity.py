@@ -33,7 +33,7 @@ COPY_SKETCHES = 4
 # what marks a category in new text, in any language, is learned.
 CATEGORY_SEEDS = {
     "profanity": "arse asshole bastard bitch bullshit crap damn fuck fucking piss shit",
-    "threat": "beat burn destroy die hurt kill murder punch shoot stab strangle",
+    "threat": "beat burn destroy hurt kill murder punch shoot stab strangle",
     "insult": "clown coward dumb fool idiot ignorant imbecile jerk liar loser moron stupid",
     "contempt": "disgusting filth garbage parasite pathetic scum trash vermin vile worthless",
 }
