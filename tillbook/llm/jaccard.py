@@ -72,7 +72,11 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     """For each document `doc_id`, `class_id` and `n_links`.
 
     `n_links` counts the other documents that are similar to it, exact copies included. A class
-    is all that links connect, and is named after its smallest `doc_id`.
+    is all that links connect, and is named after its smallest `doc_id`. A null or empty text is a
+    class of its own.
+
+    Rows without a `doc_id` and other columns are ignored, rows that share a `doc_id` are one
+    document, and an empty table gives no rows.
     """
     with scratch_scope():
         texts = texts_of(docs)
@@ -117,6 +121,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
 
 
+@scratch_scope()
 def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's `representative` and `copies`; for representatives also their `bands`."""
     schema = "doc_id long, ngrams long, digest long, check long, bands array<long>"
@@ -133,18 +138,19 @@ def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
         "coalesce(copies, 1) AS copies",
         "IF(ngrams = 0 OR representative <> doc_id, NULL, bands) AS bands",
     )
-    return settle(members)
+    return retain(settle(members))
 
 
 def _verify(texts: DataFrame, members: DataFrame, work: Callable, schema: str) -> DataFrame:
     """Apply `work` to every tile."""
-    banded = members.selectExpr("doc_id", "ngrams", "posexplode(bands) AS (band, bucket)")
+    banded = members.selectExpr("doc_id", "explode(bands) AS bucket")
     buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
     leaders = settle(buckets.where("n > 1").drop("n"))
     neighbours = settle(
         lookup(banded, leaders, "bucket")
-        .groupBy("doc_id", "ngrams", "leader")
-        .agg(F.collect_list("band").alias("led"))
+        .groupBy("doc_id", "leader")
+        .agg(F.collect_list("bucket").alias("led"))
+        .join(members.select("doc_id", "ngrams"), "doc_id")
     )
     load = F.sum(F.greatest(F.col("ngrams") / BLOCK_NGRAMS, F.lit(1 / BLOCK_DOCUMENTS)))
     # Written out, because all members must see the same rounding of the sum.
@@ -217,8 +223,7 @@ def _tile_links(similarity: Similarity, tile: pa.Table) -> tuple[np.ndarray, ...
     block, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     bands = pc.list_flatten(tile["bands"]).to_numpy().reshape(len(tile), -1)
-    led = np.zeros(bands.shape, bool)
-    led[pc.list_parent_indices(tile["led"]), pc.list_flatten(tile["led"])] = True
+    led = np.isin(bands, pc.list_flatten(tile["led"]).to_numpy())
 
     equal = bands[left, None] == bands[None, right]
     candidate = equal.any(axis=2) & led[left[:, None], equal.argmax(axis=2)]
