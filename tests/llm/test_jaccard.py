@@ -39,6 +39,30 @@ def test_classes_and_links_across_tiles(spark, as_if_large, monkeypatch, texts):
     assert tuples(jaccard.similarity_classes(corpus(spark, texts))) == expected
 
 
+def test_classes_alone_skip_a_connected_crowd_but_miss_no_stray(spark, monkeypatch):
+    rng = random.Random(3)
+    shared = prose(rng, 100)
+    texts = {key: f"{shared} own{key}" for key in range(300)}
+    for key in range(300, 340, 2):
+        tail = prose(rng, 26)
+        texts |= {key: f"{shared} {tail}", key + 1: f"{shared} {tail} more"}
+    # With a single band, most pairs with tails meet nowhere but within the crowd.
+    one_band = Similarity(recall=0.75, max_hashes=1)
+    expected = tuples(jaccard.similarity_classes(corpus(spark, texts), one_band).drop("n_links"))
+    assert sum(key - 1 == name for key, name in expected[300:]) > 17
+    tiles, verify = spark.sparkContext.accumulator(0), jaccard._tile_summary
+
+    def counted(*arguments):
+        tiles.add(1)
+        return verify(*arguments)
+
+    monkeypatch.setattr(jaccard, "_tile_summary", counted)
+    monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 10)
+    found = jaccard.similarity_classes(corpus(spark, texts), one_band, count_links=False)
+    assert tuples(found) == expected
+    assert tiles.value < 34 * 35 / 2 / 2
+
+
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(threshold=0.5, n=2)])
 def test_pairs_of_representatives_lose_no_link(spark, texts, similarity):
     pairs, members = jaccard.similar_pairs(corpus(spark, texts), similarity)

@@ -11,7 +11,8 @@ its full sets. No candidate pair is ever a row, and no bucket is capped:
 - A pair counts only in the neighbourhood of the first band that it shares, so exactly once.
 
 Counting the links within a group of different, nearly equal texts is quadratic in its size. That
-work is spread over tiles, which return a row for each document rather than for each link.
+work is spread over tiles, which return a row for each document rather than for each link. Classes
+alone take much less, because texts that are already connected need not be compared.
 """
 
 import math
@@ -68,8 +69,11 @@ class Similarity:
         raise ValueError(f"{self} needs more hashes to reach its recall.")
 
 
-def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For each document `doc_id`, `class_id` and `n_links`.
+@scratch_scope()
+def similarity_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
+    """For each document `doc_id`, `class_id` and, with `count_links`, `n_links`.
 
     `n_links` counts the other documents that are similar to it, exact copies included. A class
     is all that links connect, and is named after its smallest `doc_id`. A null or empty text is a
@@ -78,26 +82,32 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     Rows without a `doc_id` and other columns are ignored, rows that share a `doc_id` are one
     document, and an empty table gives no rows.
     """
-    with scratch_scope():
-        texts = texts_of(docs)
-        members = _members(texts, similarity)
+    texts = texts_of(docs)
+    members = _members(texts, similarity)
+    neighbours = _in_blocks(_neighbours(members), ["leader"])
+
+    def link(placed: DataFrame) -> DataFrame:
         schema = "doc_id long, links long, anchor long"
-        linked = settle(_verify(texts, members, partial(_tile_summary, similarity), schema))
-
-        edges = linked.where("doc_id <> anchor").selectExpr("doc_id AS a", "anchor AS b")
-        components = connected_components(edges.distinct())
-        names = components.groupBy("component").agg(F.min("node").alias("class_id"))
-        classes = lookup(components, names, "component").selectExpr("node AS doc_id", "class_id")
-        found = linked.groupBy("doc_id").agg(F.sum("links").alias("links")).join(classes, "doc_id")
-        found = found.withColumnRenamed("doc_id", "representative")
-        result = lookup(members, found, "representative", "left").selectExpr(
-            "doc_id",
-            "coalesce(class_id, representative) AS class_id",
-            "copies - 1 + coalesce(links, 0) AS n_links",
-        )
-        return retain(settle(result))
+        return _verify(texts, members, placed, partial(_tile_summary, similarity), schema)
+
+    columns = ["doc_id", "coalesce(class_id, representative) AS class_id"]
+    if count_links:
+        linked = link(_facing(neighbours, "0", "blocks - 1"))
+        links = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
+        found = links.join(_classes(linked), "doc_id")
+        columns.append("copies - 1 + coalesce(links, 0) AS n_links")
+    else:
+        # Adjacent blocks connect most of a crowd. Only the rest is then compared with all of it.
+        linked = link(_facing(neighbours, "greatest(block - 1, 0)", "least(block + 1, blocks - 1)"))
+        found = _classes(linked)
+        crowds = neighbours.where("blocks > 2").drop("block", "blocks")
+        if not crowds.isEmpty() and not (rest := _facing_strays(crowds, found)).isEmpty():
+            found = _classes(linked.union(link(rest)))
+    found = found.withColumnRenamed("doc_id", "representative")
+    return retain(settle(lookup(members, found, "representative", "left").selectExpr(*columns)))
 
 
+@scratch_scope()
 def similar_pairs(
     docs: DataFrame, similarity: Similarity = Similarity()
 ) -> tuple[DataFrame, DataFrame]:
@@ -106,18 +116,19 @@ def similar_pairs(
     Returns (`doc_id`, `other_id`, `jaccard`) with the smaller id first, and (`doc_id`,
     `representative`). A representative is the smallest `doc_id` with its set of n-grams.
     """
-    with scratch_scope():
-        texts = texts_of(docs)
-        members = retain(_members(texts, similarity))
-        schema = "doc_id long, other_id long, jaccard double"
-        pairs = settle(_verify(texts, members, partial(_tile_pairs, similarity), schema))
-        return retain(pairs), members.select("doc_id", "representative")
+    texts = texts_of(docs)
+    members = retain(_members(texts, similarity))
+    placed = _facing(_in_blocks(_neighbours(members), ["leader"]), "0", "blocks - 1")
+    schema = "doc_id long, other_id long, jaccard double"
+    pairs = _verify(texts, members, placed, partial(_tile_pairs, similarity), schema)
+    return retain(pairs), members.select("doc_id", "representative")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest `doc_id` of each class, with all its columns."""
     docs = distinct_documents(docs)
-    others = settle(similarity_classes(docs, similarity).where("doc_id <> class_id"))
+    classes = similarity_classes(docs, similarity, count_links=False)
+    others = settle(classes.where("doc_id <> class_id").select("doc_id"))
     return docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
 
 
@@ -141,38 +152,82 @@ def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return retain(settle(members))
 
 
-def _verify(texts: DataFrame, members: DataFrame, work: Callable, schema: str) -> DataFrame:
-    """Apply `work` to every tile."""
+def _neighbours(members: DataFrame) -> DataFrame:
+    """`doc_id` and `ngrams` once for each of its `leader`s, with the buckets `led` by that one."""
     banded = members.selectExpr("doc_id", "explode(bands) AS bucket")
     buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
     leaders = settle(buckets.where("n > 1").drop("n"))
-    neighbours = settle(
+    return settle(
         lookup(banded, leaders, "bucket")
         .groupBy("doc_id", "leader")
         .agg(F.collect_list("bucket").alias("led"))
         .join(members.select("doc_id", "ngrams"), "doc_id")
     )
+
+
+def _in_blocks(neighbours: DataFrame, group: list[str]) -> DataFrame:
+    """Add the number of `blocks` that each group needs, and each row's own `block`."""
     load = F.sum(F.greatest(F.col("ngrams") / BLOCK_NGRAMS, F.lit(1 / BLOCK_DOCUMENTS)))
-    # Written out, because all members must see the same rounding of the sum.
-    sizes = settle(neighbours.groupBy("leader").agg(F.ceil(load).alias("blocks")))
+    # Written out, because all rows must see the same rounding of the sum.
+    sizes = settle(neighbours.groupBy(*group).agg(F.ceil(load).alias("blocks")))
+    return lookup(neighbours, sizes, group).selectExpr("*", "pmod(xxhash64(doc_id), blocks) block")
+
+
+def _facing(neighbours: DataFrame, first: str, last: str) -> DataFrame:
+    """Add the `first` and `last` of the blocks that each row is to be compared with."""
+    return neighbours.selectExpr("*", f"bigint({first}) AS first", f"bigint({last}) AS last")
+
+
+def _facing_strays(neighbours: DataFrame, classes: DataFrame) -> DataFrame:
+    """Blocks for all pairs but those within the largest class of a neighbourhood.
+
+    The *strays* outside that class take the first blocks, and the class faces only those.
+    """
+    known = lookup(neighbours, classes, "doc_id", "left")
+    known = settle(known.withColumn("class_id", F.coalesce("class_id", "doc_id")))
+    largest = (
+        known.groupBy("leader", "class_id")
+        .count()
+        .groupBy("leader")
+        .agg(F.expr("max(struct(count, class_id)).class_id AS largest"))
+    )
+    known = lookup(known, largest, "leader").selectExpr("*", "class_id <> largest AS stray")
+    known = settle(_in_blocks(known, ["leader", "stray"]))
+    widths = known.groupBy("leader").agg(
+        F.expr("max(blocks) FILTER (WHERE stray) AS strays"),
+        F.expr("max(blocks) FILTER (WHERE NOT stray) AS others"),
+    )
+    known = lookup(known, widths.dropna(), "leader")
+    known = known.withColumn("block", F.expr("block + IF(stray, 0, strays)"))
+    return settle(_facing(known, "0", "strays + IF(stray, others, 0) - 1"))
+
+
+def _verify(
+    texts: DataFrame, members: DataFrame, placed: DataFrame, work: Callable, schema: str
+) -> DataFrame:
+    """Bring the texts to the tiles in which they are `placed`, and apply `work` to each tile."""
     homes = (
-        lookup(neighbours, sizes, "leader")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("leader", "led", "blocks")).alias("homes"))
+        placed.groupBy("doc_id")
+        .agg(F.collect_list(F.struct("leader", "led", "block", "first", "last")).alias("homes"))
         .join(members.select("doc_id", "copies", "bands"), "doc_id")
     )
     tiles = (
         homes.join(texts, "doc_id")
         .selectExpr("doc_id", "text", "copies", "bands", "inline(homes)")
-        .selectExpr(
-            "*",
-            "pmod(xxhash64(doc_id), blocks) AS block",
-            "explode(sequence(0, blocks - 1)) AS facing",
-        )
+        .selectExpr("*", "explode(sequence(first, last)) AS facing")
         .selectExpr("*", "least(block, facing) AS low", "greatest(block, facing) AS high")
-        .drop("blocks", "facing")
+        .drop("first", "last", "facing")
+        .groupBy("leader", "low", "high")
     )
-    return tiles.groupBy("leader", "low", "high").applyInArrow(lambda tile: work(tile), schema)
+    return settle(tiles.applyInArrow(lambda tile: work(tile), schema))
+
+
+def _classes(linked: DataFrame) -> DataFrame:
+    """`doc_id` and `class_id` of the linked representatives."""
+    edges = linked.where("doc_id <> anchor").selectExpr("doc_id AS a", "anchor AS b")
+    components = connected_components(edges.distinct())
+    names = components.groupBy("component").agg(F.min("node").alias("class_id"))
+    return lookup(components, names, "component").selectExpr("node AS doc_id", "class_id")
 
 
 def _ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
