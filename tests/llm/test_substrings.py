@@ -27,7 +27,8 @@ def test_repeats_across_many_blocks_and_buckets(spark, monkeypatch, window):
     assert {key: plain.words_of(row["text"]) for key, row in found.items()} == kept
     assert {key: row["longest_repeat"] for key, row in found.items()} == longest
     for key, row in found.items():
-        assert row["n_words"] == len(plain.words_of(texts[key])) == len(kept[key]) + row["n_removed"]
+        assert row["n_words"] == len(plain.words_of(texts[key]))
+        assert row["n_removed"] == row["n_words"] - len(kept[key])
         assert row["n_removed"] == sum(span["stop"] - span["start"] for span in row["removed"])
 
 
@@ -39,7 +40,8 @@ def test_spacing_is_kept_and_words_are_compared_unchanged(spark):
         3: f"A b c d {long_word}y",
         4: f"{prose(random.Random(0), 200_000, 10**9)} a b c d",
     }
-    found = by_id(substrings.remove_repeated_passages(corpus(spark, texts).repartition(3), 4))
+    docs = corpus(spark, texts).repartition(3)
+    found = by_id(substrings.remove_repeated_passages(docs, 4, measure=False))
     assert found[2]["text"] == " keep\tthis:\n too "
     assert found[2]["removed"] == [{"start": 2, "stop": 6}]
     assert [found[key]["text"] for key in (1, 3, 4)] == [texts[1], texts[3], texts[4][:-7]]

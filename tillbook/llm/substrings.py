@@ -69,7 +69,7 @@ class _Level(NamedTuple):
     deciding: bool
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 20, measure: bool = True) -> DataFrame:
     """Remove every word in `window` consecutive words that also start earlier in the corpus.
 
     Earlier is a smaller `doc_id`, or an earlier start in the same document, so the first
@@ -81,12 +81,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     - `removed`, the ranges of words that went, from `start` up to but without `stop`;
     - `text`, without those words and the white space after them;
     - `longest_repeat`, the longest of `window` times 1, 2, 4 and so on at which some window of
-      the document occurs twice in the corpus, or 0.
+      the document occurs twice in the corpus, or 0. Without `measure`, doubling stops at
+      `window`, which removes the same words in three levels.
+
+    Rows without a `doc_id` and other columns are ignored, rows that share a `doc_id` are one
+    document, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError(f"A window needs at least one word, not {window}.")
     texts = repeatable(texts_of(docs))
-    marked = texts.join(_find_repeats(texts, window), "doc_id", "left").select(
+    marked = texts.join(_find_repeats(texts, window, measure), "doc_id", "left").select(
         "doc_id",
         "text",
         F.coalesce("removed", F.array()).alias("removed"),
@@ -97,11 +101,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
 
 @scratch_scope()
-def _find_repeats(texts: DataFrame, window: int) -> DataFrame:
+def _find_repeats(texts: DataFrame, window: int, measure: bool) -> DataFrame:
     """`doc_id`, `removed` and `longest_repeat` of the documents with a repeated window."""
     candidates, runs, findings = texts, None, []
     count = texts.agg(F.sum(F.octet_length("text")) / BYTES_PER_WORD).first()[0]
-    for level in _levels(window):
+    for level in _levels(window, measure):
         if runs is not None:
             candidates = runs.where(F.col("windows") > level.shift).drop("removed")
             count = candidates.agg(F.sum(F.col("windows") - level.shift)).first()[0]
@@ -124,13 +128,13 @@ def _find_repeats(texts: DataFrame, window: int) -> DataFrame:
     return retain(settle(summary))
 
 
-def _levels(window: int) -> Iterator[_Level]:
+def _levels(window: int, go_on: bool) -> Iterator[_Level]:
     """A quarter of the window, half of it, all of it, and on. Halves of an odd length overlap."""
     quarter, half = math.ceil(window / 4), math.ceil(window / 2)
     yield _Level(quarter, None, False)
     yield _Level(half, half - quarter, False)
     yield _Level(window, window - half, True)
-    while True:
+    while go_on:
         yield _Level(2 * window, window, False)
         window *= 2
 
@@ -138,7 +142,7 @@ def _levels(window: int) -> Iterator[_Level]:
 def _repeated_runs(candidates: DataFrame, level: _Level, count: float) -> DataFrame:
     buckets = max(math.ceil(count / WINDOWS_PER_BUCKET), 1)
     offers = candidates.mapInArrow(partial(_offer, level, buckets), _PACKETS)
-    replies = offers.repartitionById(buckets, "bucket").mapInArrow(partial(_reply, level), _PACKETS)
+    replies = offers.groupBy("bucket").applyInArrow(lambda rows: _reply(level, rows), _PACKETS)
     return replies.groupBy("block").applyInArrow(lambda rows: _assemble(level, rows), _RUNS)
 
 
@@ -212,21 +216,12 @@ def _offer(
         yield _packets(np.full(len(cuts), block_id), bucket[cuts], payloads)
 
 
-def _reply(level: _Level, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _reply(level: _Level, packets: pa.Table) -> pa.Table:
     """Name the repeated windows among one bucket's offers. Notes pass through."""
+    notes, packets = _notes_and_others(packets)
     layout = _DECIDING_OFFER if level.deciding else _OFFER
-    received, senders, sizes = bytearray(), [], []
-    for batch in batches:
-        yield batch.filter(batch["is_note"])
-        batch = batch.filter(pc.invert(batch["is_note"]))
-        payloads, bounds = bytes_of(batch["payload"])
-        received += payloads.data
-        senders.append(batch["block"].to_numpy())
-        sizes.append(np.diff(bounds) // layout.itemsize)
-    if not received:
-        return
-
-    offers = np.frombuffer(received, layout)
+    payloads, bounds = bytes_of(packets["payload"])
+    offers = payloads.view(layout)
     if level.deciding:
         order, groups = _equal_groups(offers["hash"].copy(), offers["left"])
     else:
@@ -246,17 +241,18 @@ def _reply(level: _Level, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
     replies["place"], replies["name"] = offers["place"][members] >> 1 << 1 | later, names
 
     arrival = np.argsort(members)
-    packet = np.searchsorted(np.cumsum(np.concatenate(sizes)), members[arrival], "right")
+    packet = np.searchsorted(bounds[1:] // layout.itemsize, members[arrival], "right")
     cuts = np.flatnonzero(changes(packet))
-    bucket = np.full(len(cuts), TaskContext.get().partitionId())
-    payloads = binaries(replies[arrival], np.append(cuts, len(replies)))
-    yield _packets(np.concatenate(senders)[packet[cuts]], bucket, payloads)
+    senders = packets.select(["block", "bucket"]).take(packet[cuts])
+    answers = binaries(replies[arrival], np.append(cuts, len(replies)))
+    answered = _packets(senders["block"].to_numpy(), senders["bucket"].to_numpy(), answers)
+    return pa.concat_tables([notes.cast(answered.schema), pa.table(answered)])
 
 
 def _assemble(level: _Level, packets: pa.Table) -> pa.Table:
     """A block's runs of repeated windows, from its note and the replies to it."""
-    note = dict(np.load(io.BytesIO(packets.filter(packets["is_note"])["payload"][0].as_py())))
-    packets = packets.filter(pc.invert(packets["is_note"]))
+    notes, packets = _notes_and_others(packets)
+    note = dict(np.load(io.BytesIO(notes["payload"][0].as_py())))
     payloads, bounds = bytes_of(packets["payload"])
     replies = payloads.view(_REPLY)
     bucket = packets["bucket"].to_numpy().astype(np.uint64)[owners(bounds // _REPLY.itemsize)]
@@ -340,6 +336,10 @@ def _span_columns(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owners(offsets_of(spans.value_lengths().to_numpy())), starts, stops
 
 
+def _notes_and_others(packets: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return packets.filter(packets["is_note"]), packets.filter(pc.invert(packets["is_note"]))
+
+
 def _packets(blocks, buckets, payloads, is_note: bool = False) -> pa.RecordBatch:
     return pa.record_batch(
         {
