@@ -7,15 +7,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from duckdb import connect
 from tokenizers import Tokenizer
 
 from tests.llm import plain
 from tests.llm.samples import texts_in, write_tables
 from tests.plain import plain_components
-from tests.support import assert_same, compute_all, plan_of, read_rows, tuples
+from tests.support import assert_same, compute_all, plan_of, read_rows, run_sql, tuples
 from tillbook.llm import queries
 
 QUERIES = {
@@ -35,13 +33,6 @@ QUERIES = {
 }
 
 
-def run_sql(folder: str, name: str) -> pa.Table:
-    with connect() as connection:
-        for table in ("documents", "embeddings"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        return pa.table(connection.sql(queries.sql_statement(name)))
-
-
 @pytest.fixture(scope="module")
 def results(spark, realistic):
     return {name: done.result() for name, done in compute_all(spark, QUERIES, realistic).items()}
@@ -49,7 +40,7 @@ def results(spark, realistic):
 
 @pytest.mark.parametrize("name", ["nearest_embeddings", "license_scan", "substring_dedup"])
 def test_a_query_matches_its_sql(results, realistic, name):
-    expected = run_sql(realistic, name)
+    expected = run_sql(realistic, queries.sql_statement(name))
     assert_same(results[name].select(expected.column_names), expected)
 
 
@@ -114,7 +105,8 @@ def test_embeddings_with_odd_components(spark, tmp_path):
     vectors = [[0.999, -0.001], [-0.5, 0.5], [-0.5, 0.5], [0, 0], *odd]
     rows = [(20 * key - 40, vector) for key, vector in enumerate(vectors)]
     folder = write_tables(spark, tmp_path, embeddings=rows)
-    assert_same(queries.nearest_embeddings(spark, folder), run_sql(folder, "nearest_embeddings"))
+    expected = run_sql(folder, queries.sql_statement("nearest_embeddings"))
+    assert_same(queries.nearest_embeddings(spark, folder), expected)
 
 
 @pytest.mark.parametrize("documents", [[], [(1, None, None, None)]])

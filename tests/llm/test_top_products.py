@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from tests.llm import plain
 from tests.llm.samples import with_clashing_columns
@@ -15,7 +14,7 @@ def table(spark, rows, kind: str = "long"):
     return with_clashing_columns(frame(spark, list(rows), f"vec_id long, vector array<{kind}>"))
 
 
-def test_many_lengths_clusters_and_ties_over_several_rounds(spark, monkeypatch):
+def test_many_lengths_clusters_and_ties_over_several_waves(spark, monkeypatch):
     for name, value in {"SEGMENT_VECTORS": 70, "BLOCK_QUERIES": 25, "SCATTER_COST": 1}.items():
         monkeypatch.setattr(search, name, value)
     rng = np.random.default_rng(1)

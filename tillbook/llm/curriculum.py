@@ -62,6 +62,9 @@ def plan_mix(
     Documents are taken whole, so a source misses its target by at most half a document. Words lie
     between ASCII white space, and a document without any, such as a null text, is never taken.
     Equal positions go by `doc_id`, and the same input always gives the same mix.
+
+    Rows without a `doc_id` and other columns are ignored, rows that share a `doc_id` are one
+    document, and an empty table gives no rows.
     """
     if budget < 0 or max_epochs < 1:
         raise ValueError("The budget can't be negative, and max_epochs must be at least 1.")
@@ -98,7 +101,7 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     docs = distinct_documents(docs)
     steps = plan_mix(docs, **options).placements.select("doc_id", "step")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(steps, "doc_id").orderBy("step").select("row.*")
+    return rows.join(steps.hint("merge"), "doc_id").orderBy("step").select("row.*")
 
 
 def _scheduled(sized: DataFrame, schedule: Column) -> DataFrame:

@@ -55,7 +55,9 @@ def write_tokens(
 
     Every row is written, so a document that a mix repeats is there several times; only rows
     without a `doc_id` are left out. Ties in the order go by `doc_id` and then by a hash of the
-    text. A null or empty text is just the end id, and an empty table gives an empty store.
+    text. A null or empty text is just the end id, and an empty table gives an empty store. Other
+    columns are ignored, unless the order uses them.
+
     `by_word` is much faster, and right for tokenizers that split at white space and drop it.
     """
     folder = Folder(docs.sparkSession, location)

@@ -10,7 +10,7 @@ floor over |q| and the bucket's longest |p| is the least cosine that a better ve
   largest coordinates. It is chosen where the cosine is high enough to make it the cheaper one.
 
 What is kept is verified by its product. Consecutive buckets form segments, and one task searches
-a segment for a block of queries. Segments are taken in rounds of growing size, between which the
+a segment for a block of queries. Segments are taken in waves of growing size, between which the
 floors rise and finished queries drop out. Nothing is broadcast.
 """
 
@@ -55,7 +55,7 @@ def top_products(
 
     Shorter vectors are padded with zeros. Rows that share an id count once. A row takes no part
     if its id or vector is null, or a component is null or not finite, or its product with itself
-    would overflow a score.
+    would overflow a score. Other columns are ignored, and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}.")

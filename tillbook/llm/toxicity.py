@@ -115,7 +115,11 @@ def fit_chain(
 def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
     """For each document `doc_id`, whether it is `toxic`, and `p_<category>` for each category.
 
-    A null or empty text scores like any other that holds no telling word.
+    A null or empty text scores like any other that holds no telling word, and length alone
+    changes no score. A probability right at the threshold is toxic.
+
+    Rows without a `doc_id` and other columns are ignored, rows that share a `doc_id` are one
+    document, and an empty table gives no rows.
     """
     scored = texts_of(docs).select("doc_id", _probabilities(chain, F.col("text")).alias("p"))
     return scored.select(
