@@ -30,13 +30,18 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
 
     Returns for each document `doc_id`, `n_lines`, `n_removed`, the remaining `text`, and `runs`:
     the `first` and `last` line of each, from 0, and the `source` document of its beginning.
+
+    Rows without a `doc_id` and other columns are ignored, rows that share a `doc_id` are one
+    document, and an empty table gives no rows.
     """
     if min_lines < 1:
         raise ValueError(f"A run needs at least one line, not {min_lines}.")
     texts = texts_of(docs)
     gone = "flatten(transform(runs, run -> sequence(run.first, run.last)))"
+    # The runs grow with the corpus, so they are joined in the same way at every size.
+    runs = _repeated_runs(texts, min_lines).hint("merge")
     return (
-        texts.join(_repeated_runs(texts, min_lines), "doc_id", "left")
+        texts.join(runs, "doc_id", "left")
         .selectExpr("doc_id", f"{_LINES} AS lines", "coalesce(runs, array()) AS runs")
         .selectExpr("*", f"array_except(sequence(0, size(lines) - 1), {gone}) AS kept")
         .selectExpr(
