@@ -76,20 +76,18 @@ def test_many_upserts_act_like_a_dictionary(spark, tmp_path):
         assert dict(changes["a"].collect()) == {k: v for k, v in expected.items() if v is not None}
 
 
-def test_the_rows_that_a_batch_writes_do_not_grow_with_the_history(
-    spark, warehouse, tmp_path, small_files
-):
+def test_the_rows_that_a_batch_writes_do_not_grow_with_the_history(spark, warehouse, tmp_path):
     seen, written = set(), []
     for batch in range(30):
-        # A hundred new keys, and changes to the last twenty of the batch before.
-        rows = spark.range(100 * batch - 20, 100 * batch + 100).selectExpr("id", f"{batch} AS n")
+        # 5000 new keys, and changes to the last 500 of the batch before.
+        keys = spark.range(5000 * batch - 500, 5000 * (batch + 1))
         with warehouse.transaction() as changes:
-            changes.upsert("a", rows, ["id"])
+            changes.upsert("a", keys.selectExpr("id", f"{batch} AS n"), ["id"])
         written.append(rows_written(tmp_path, seen))
-    assert max(written) <= 120 + 100
+    assert max(written) <= 2 * 5500
 
     table = warehouse.snapshot()["a"]
-    assert tuples(table) == [(key, min((key + 20) // 100, 29)) for key in range(-20, 3000)]
+    assert tuples(table) == [(key, min((key + 500) // 5000, 29)) for key in range(-500, 150_000)]
     assert not re.search("Join|Window|Exchange|Union", plan_of(table))
 
 

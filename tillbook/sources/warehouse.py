@@ -34,7 +34,7 @@ from tillbook.sources.scratch import materialize_once, scratch_scope
 # What a change to one key has to rewrite at most.
 ROWS_PER_FILE = 2_000_000
 # A table's last part takes in further batches while both are smaller than this.
-SMALL_PART_BYTES = 64 * 1024
+SMALL_PART_BYTES = 16 * 1024
 
 
 class MissingTable(KeyError):
@@ -146,19 +146,12 @@ class Transaction(Snapshot):
         """Put `change(rows)` in place of the rows of the files that a batch touches.
 
         Those are the files with a row that matches one of `holding` in all of that frame's
-        columns. The new files are ranges of `key`, so that neighbouring keys stay together.
+        columns. The new files are ranges of `key`, so that neighbouring keys stay together. None is
+        larger than both the batch and the files it replaces, or a range that every batch touches
+        would cost more each time.
         """
         table, files = self[name], self.files[name]
-        found = union_all(
-            lookup(
-                table.select(*wanted.columns, "_metadata.file_path"),
-                wanted.dropna().distinct(),
-                wanted.columns,
-                "left_semi",
-            ).select("file_path")
-            for wanted in holding
-        )
-        touched = {self._part(uri) for (uri,) in found.distinct().collect()}
+        touched = {self._part(uri) for (uri,) in _files_holding(table, holding).collect()}
         if files.partition_by:
             if touched:
                 self.replace(name, change(table).select(table.columns), files.partition_by)
@@ -169,8 +162,11 @@ class Transaction(Snapshot):
             every = sorted(map(self._part, table.inputFiles()))
             every.sort(key=lambda path: path.startswith(files.parts[-1]))
             kept = [path for path in every if path not in touched]
-        rows = change(self._scan(sorted(touched), files.schema)).select(table.columns)
-        self._continue(name, kept, rows.repartitionByRange(*key).sortWithinPartitions(*key))
+            if len(kept) + len(touched) != len(every):
+                raise RuntimeError(f"Spark reports the files of {name} under differing names.")
+        old = self._scan(sorted(touched), files.schema)
+        limit = _most_rows(old, holding) if touched else None
+        self._continue(name, kept, _in_ranges(change(old).select(table.columns), key), limit)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], keep: Column | str = "true"
@@ -183,7 +179,7 @@ class Transaction(Snapshot):
         if name in self:
             self.rewrite(name, [rows.select(*key)], lambda old: merge(old, rows, key, keep), key)
         else:
-            self.replace(name, rows.where(keep).repartitionByRange(*key).sortWithinPartitions(*key))
+            self.replace(name, _in_ranges(rows.where(keep), key))
         return rows
 
     def update(self, name: str, values: DataFrame, key: Sequence[str]) -> None:
@@ -222,10 +218,12 @@ class Transaction(Snapshot):
         files = source.files[name]
         self.files[name] = replace(files, parts=source.locate(files.parts))
 
-    def _continue(self, name: str, kept: list[str], rows: DataFrame) -> DataFrame:
+    def _continue(
+        self, name: str, kept: list[str], rows: DataFrame, file_rows: int | None = None
+    ) -> DataFrame:
         """Make the table the `kept` parts and the rows, so that parts grow with rows, not calls."""
         schema = self.files[name].schema
-        parts = [*kept, self._write(name, rows)]
+        parts = [*kept, self._write(name, rows, file_rows=file_rows)]
         written = self._scan(parts[-1:], schema)
         if kept and estimated_bytes(written) < SMALL_PART_BYTES:
             if written.isEmpty():
@@ -239,10 +237,17 @@ class Transaction(Snapshot):
         written = self.together(*[partial(change, name, rows) for name, rows in tables.items()])
         return dict(zip(tables, written))
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        file_rows: int | None = None,
+    ) -> str:
         part = self.folder.reserve(f"{name}/rows")
         self.written.append(part)
-        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        file_rows = min(file_rows or ROWS_PER_FILE, ROWS_PER_FILE)
+        writer = rows.write.option("maxRecordsPerFile", file_rows)
         writer.parquet(self.folder / part, partitionBy=list(partition_by) or None)
         return part
 
@@ -321,6 +326,25 @@ class Warehouse:
         return Snapshot(self.spark, self.folder, files), commit["progress"]
 
 
+def _files_holding(table: DataFrame, holding: Sequence[DataFrame]) -> DataFrame:
+    found = []
+    for wanted in holding:
+        keys = table.select(*wanted.columns, "_metadata.file_path")
+        found.append(lookup(keys, wanted.dropna().distinct(), wanted.columns, "left_semi"))
+    return union_all(found).select("file_path").distinct()
+
+
+def _most_rows(scan: DataFrame, batches: Sequence[DataFrame]) -> int:
+    """The rows of the scan's largest file or of the largest batch, whichever are more."""
+    labelled = [batch.selectExpr(f"'{n}' AS file_path") for n, batch in enumerate(batches)]
+    sizes = union_all([scan.select("_metadata.file_path"), *labelled]).groupBy("file_path").count()
+    return sizes.selectExpr("max(count)").first()[0]
+
+
+def _in_ranges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
