@@ -158,12 +158,10 @@ def _sample(texts: DataFrame, labels: DataFrame, targets: list[Column], limit: i
     labels = one_row_each(labels.drop("text"), "doc_id")
     targets = F.array(*[target.cast("boolean") for target in targets])
     known = labels.withColumn("text", F.lit("")).where(F.forall(targets, F.isnotnull))
-    chosen = (
-        known.drop("text")
-        .join(texts.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
-    )
+    known = settle(known.drop("text").join(texts.select("doc_id"), "doc_id", "left_semi"))
+    # Only hashes low enough to have a chance are sorted, however many labels there are.
+    draw, share = F.xxhash64("doc_id"), (2 * limit + 100) / max(known.count(), 1)
+    chosen = known.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "doc_id").limit(limit)
     examples = texts.join(F.broadcast(chosen), "doc_id")
     examples = examples.select("doc_id", "text", targets.alias("targets"))
     schema = "doc_id long, targets array<boolean>, features array<long>, sketches array<long>"
