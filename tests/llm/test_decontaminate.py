@@ -13,17 +13,19 @@ from tillbook.llm.wand import BlockMaxIndex
 ITEMS = "item_id long, question string, answer string"
 
 
+@pytest.mark.parametrize("step", [1, 3, 256])
 @pytest.mark.parametrize("threshold", [0.05, 0.4, 0.9])
-def test_block_max_wand_equals_scoring_every_entry(threshold):
+def test_block_max_wand_equals_scoring_every_entry(monkeypatch, threshold, step):
+    monkeypatch.setattr("tillbook.llm.wand.RANGES_PER_STEP", step)
     rng = np.random.default_rng(1)
     frequency = 0.8 / np.arange(1, 301) ** 0.8
     impacts = (rng.random((250, 300)) < frequency) * rng.random((250, 300)) / frequency**0.3
     impacts /= impacts.sum(axis=1, keepdims=True)
     asked = (rng.random((200, 300)) < 2 * frequency) | (impacts[:200] > 0.03)
     entries, terms = np.nonzero(impacts)
-    index = BlockMaxIndex(terms, entries, impacts[entries, terms])
+    index = BlockMaxIndex(terms, entries, impacts[entries, terms], threshold)
 
-    batches = index.search(*np.nonzero(asked[:, index.vocabulary]), threshold)
+    batches = index.search(*np.nonzero(asked[:, index.vocabulary]))
     found = sorted(hit for batch in batches for hit in zip(*batch))
     scores = asked @ impacts.T
     assert [hit[:2] for hit in found] == list(zip(*np.nonzero(scores >= threshold)))

@@ -10,9 +10,10 @@ so wherever a document quotes a segment, one passage holds all of it and scores
 never shuffled. The index goes to the tasks, in shards of bounded size that take a scan each.
 """
 
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,8 @@ SHARD_WORDS = 2_000_000
 # BM25's saturation of repeated terms, and its correction for length.
 K1, B = 1.2, 0.75
 
+# Scores are sums in no fixed order, so only this many digits count.
+_SCORE_DIGITS = 9
 _MEASURES = ["passage_start", "score", "question_overlap", "answer_overlap"]
 _LEAKS = (
     "doc_id long, item long, passage_start long, "
@@ -79,7 +82,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
 
     Returns `doc_id`, `item_id`, the first word (`passage_start`) and `score` of the best passage,
     `question_overlap` and `answer_overlap`. A null question or answer is empty and has an overlap
-    of 0, repeated items count once, and an item without an id is looked for like any other.
+    of 0, repeated items count once, and an item without an id is looked for like any other. A
+    null or empty text leaks nothing, and of equally good passages the first is given.
+
+    Rows without a `doc_id` and other columns are ignored, rows that share a `doc_id` are one
+    document, and an empty table gives no rows.
     """
     if not 0 < rule.min_score <= 1:
         raise ValueError(f"min_score must lie above 0 and at most at 1, not at {rule.min_score}.")
@@ -89,7 +96,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     postings = _postings(items) if shards else None
     for number in shards:
         chosen = F.col("shard") == number
-        shard = _load_shard(items.where(chosen), postings.where(chosen))
+        shard = _load_shard(items.where(chosen), postings.where(chosen), rule.min_score)
         found.append(settle(texts.mapInArrow(partial(_scan, shard, rule), _LEAKS)))
     leaks = lookup(union_all(found), items.select("item", "item_id"), "item")
     return retain(settle(leaks.select("doc_id", "item_id", *_MEASURES)))
@@ -170,13 +177,14 @@ class _Shard(NamedTuple):
     asked: np.ndarray
 
 
-def _load_shard(items: DataFrame, postings: DataFrame) -> _Shard:
+def _load_shard(items: DataFrame, postings: DataFrame, min_score: float) -> _Shard:
     items = items.select("item", "words", "asked").toArrow().sort_by("item")
     postings = postings.drop("shard").toArrow()
     pieces = np.column_stack([postings[name] for name in ("theme", "item", "piece")])
     pieces, entries = np.unique(pieces, axis=0, return_inverse=True)
+    terms, impacts = postings["term"].to_numpy(), postings["impact"].to_numpy()
     return _Shard(
-        BlockMaxIndex(postings["term"].to_numpy(), entries, postings["impact"].to_numpy()),
+        BlockMaxIndex(terms, entries, impacts, min_score * (1 - 10**-_SCORE_DIGITS)),
         np.searchsorted(items["item"].to_numpy(), pieces[:, 1]),
         items["item"].to_numpy(),
         pc.list_flatten(items["words"]).to_numpy().view(np.uint64),
@@ -191,20 +199,15 @@ def _scan(
     for chunk in chunks(batches):
         words = plain_words(chunk["text"])
         hashes, doc_ids, leaks = words.hashes(), chunk["doc_id"].to_numpy(), []
-        for (doc, row), (score, start) in _retrieve(shard, hashes, words.offsets, rule).items():
+        for doc, hits in _retrieve(shard, hashes, words.offsets).items():
             text = hashes[words.offsets[doc] : words.offsets[doc + 1]]
-            item = shard.words[shard.offsets[row] : shard.offsets[row + 1]]
-            parts = np.split(item, [shard.asked[row]])
-            overlaps = [_overlap(part, text, rule.run_words) for part in parts]
-            leaked = [part for part, share in zip(parts, overlaps) if share >= rule.min_overlap]
-            if leaked and sum(map(len, leaked)) >= rule.min_words:
-                leaks.append((doc_ids[doc], shard.items[row], start, score, *overlaps))
+            leaks += [(doc_ids[doc], *leak) for leak in _verify(shard, rule, text, hits)]
         if leaks:
             columns = [np.array(column) for column in zip(*leaks)]
             yield pa.record_batch(columns, ["doc_id", "item", *_MEASURES])
 
 
-def _retrieve(shard: _Shard, hashes: np.ndarray, offsets: np.ndarray, rule: LeakRule) -> dict:
+def _retrieve(shard: _Shard, hashes: np.ndarray, offsets: np.ndarray) -> dict[int, dict]:
     """By text and item row, the score and first word of the best passage; the first of equals."""
     terms = places_in(hashes.view(np.int64), shard.index.vocabulary)
     known = np.flatnonzero(terms >= 0)
@@ -215,21 +218,35 @@ def _retrieve(shard: _Shard, hashes: np.ndarray, offsets: np.ndarray, rule: Leak
     passages = firsts[doc] + np.clip([stretch - 1, stretch], 0, counts[doc] - 1)
     held = distinct((passages << 32 | terms).ravel())
 
-    best, text_of = {}, owners(firsts)
-    for batch in shard.index.search(held >> 32, held & 0xFFFFFFFF, rule.min_score - 1e-9):
+    best, text_of = defaultdict(dict), owners(firsts)
+    for batch in shard.index.search(held >> 32, held & 0xFFFFFFFF):
         for passage, entry, score in zip(*(column.tolist() for column in batch)):
-            text = text_of[passage]
-            key, start = (text, shard.rows[entry]), (passage - firsts[text]) * SEGMENT_WORDS
-            hits = [best.get(key, (0.0, 0)), (round(score, 9), start)]
-            best[key] = max(hits, key=lambda hit: (hit[0], -hit[1]))
+            text, row = text_of[passage], shard.rows[entry]
+            found = round(score, _SCORE_DIGITS), (passage - firsts[text]) * SEGMENT_WORDS
+            hits = [best[text].get(row, found), found]
+            best[text][row] = max(hits, key=lambda hit: (hit[0], -hit[1]))
     return best
 
 
-def _overlap(part: np.ndarray, text: np.ndarray, run_words: int) -> float:
-    """The share of the part's words that lie in a run which the text holds too."""
+def _verify(shard: _Shard, rule: LeakRule, text: np.ndarray, hits: dict) -> Iterator[tuple]:
+    """The `item` and measures of those hits that the text does leak."""
+    sorted_runs = cache(lambda n: np.sort(_runs(text, n)))
+    for row, (score, start) in hits.items():
+        item = shard.words[shard.offsets[row] : shard.offsets[row + 1]]
+        parts = np.split(item, [shard.asked[row]])
+        overlaps = [_overlap(part, sorted_runs, min(rule.run_words, len(part))) for part in parts]
+        leaked = [part for part, share in zip(parts, overlaps) if share >= rule.min_overlap]
+        if leaked and sum(map(len, leaked)) >= rule.min_words:
+            yield shard.items[row], start, score, *overlaps
+
+
+def _overlap(part: np.ndarray, sorted_runs: Callable[[int], np.ndarray], n: int) -> float:
+    """The share of the part's words that lie in a run of `n` which the text holds too."""
     if not len(part):
         return 0.0
-    n = min(run_words, len(part))
-    runs, held = (ngram_hashes(words, np.array([0, len(words)]), n)[0] for words in (part, text))
-    covered = np.convolve(places_in(runs, held) >= 0, np.ones(n, bool))
-    return np.count_nonzero(covered) / len(part)
+    first, last = (sorted_runs(n).searchsorted(_runs(part, n), side) for side in ("left", "right"))
+    return np.count_nonzero(np.convolve(first < last, np.ones(n, bool))) / len(part)
+
+
+def _runs(words: np.ndarray, n: int) -> np.ndarray:
+    return ngram_hashes(words, np.array([0, len(words)]), n)[0]

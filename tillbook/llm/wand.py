@@ -4,21 +4,26 @@ Entries are numbered, and a term's postings are cut into blocks by ranges of tho
 index knows the largest impact of each term and of each of its blocks. A query has a cursor on the
 blocks of each of its terms, and repeats three steps:
 
-1. With the cursors in order, the *pivot* is the block at which the terms' largest impacts first
+1. With the cursors in order, the *pivot* is the range at which the terms' largest impacts first
    add up to the threshold. No entry before it can qualify, so the cursors skip there.
-2. If the largest impacts of the blocks at the pivot fall short, none of its entries can qualify.
-3. Otherwise its postings are summed.
-
-Many queries take these steps side by side, as rows of the same arrays.
+2. The cursors pass over the next ranges, looking only at their blocks' largest impacts. In a range
+   where those fall short, no entry can qualify.
+3. The postings of the other ranges are summed.
+
+Many queries take these steps side by side, as rows of the same arrays. A term such as "the" would
+have a block in every range and stop every skip. So each entry's commonest terms, up to half of the
+threshold in all, are *set aside*: bounds assume that a query has them, and they are looked up only
+for the entries that qualify on that assumption.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 
-from tillbook.llm.arrays import changes, ranges
+from tillbook.llm.arrays import changes, offsets_of, owners, ranges
 
-BLOCK_ENTRIES = 16
+RANGE_ENTRIES = 16
+RANGES_PER_STEP = 256
 # Bounds are sums in another order than the scores, so they get room for rounding.
 _SLACK = 1e-6
 
@@ -29,72 +34,103 @@ class BlockMaxIndex:
     `vocabulary` lists the distinct terms. Queries name a term by its place in it.
     """
 
-    def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray):
-        self.vocabulary, terms = np.unique(terms, return_inverse=True)
-        order = np.lexsort((entries, terms))
-        terms, self._entries, self._impacts = terms[order], entries[order], impacts[order]
-        self._range_count = int(entries.max()) // BLOCK_ENTRIES + 1
-
-        keys = terms * self._range_count + self._entries // BLOCK_ENTRIES
-        firsts = np.flatnonzero(changes(keys))
-        self._postings = np.append(firsts, len(keys))
-        self._block_key = keys[firsts]
-        self._block_max = np.maximum.reduceat(self._impacts, firsts)
-        # One more block, of no term, stops cursors that run off the end.
-        self._block_term = np.append(terms[firsts], -1)
-        self._block_range = np.append(self._block_key % self._range_count, -1)
-        self._first_block = np.flatnonzero(changes(terms[firsts]))
-        self._term_max = np.maximum.reduceat(self._block_max, self._first_block)
+    def __init__(
+        self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, threshold: float
+    ):
+        self.vocabulary, terms, holders = np.unique(terms, return_inverse=True, return_counts=True)
+        self._threshold, self._range_count = threshold, int(entries.max()) // RANGE_ENTRIES + 1
+        order = np.lexsort((terms, -holders[terms], entries))
+        terms, entries, impacts = terms[order], entries[order], impacts[order]
+        running = np.cumsum(impacts)
+        aside = running - (running - impacts)[np.searchsorted(entries, entries)] <= threshold / 2
+        self._set_aside(terms[aside], entries[aside], impacts[aside])
+        self._invert(terms[~aside], entries[~aside], impacts[~aside])
 
     def search(
-        self, queries: np.ndarray, terms: np.ndarray, threshold: float
+        self, queries: np.ndarray, terms: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Query, entry and score of all that reach the threshold, a batch at a time.
 
-        Query `queries[i]` holds the term `terms[i]`; no such pair may be given twice.
+        Query `queries[i]` holds the term `terms[i]`. Those pairs must be distinct and sorted.
         """
-        cursors = self._first_block[terms]
-        while len(cursors):
-            order = np.argsort(queries * self._range_count + self._block_range[cursors])
-            queries, cursors = queries[order], cursors[order]
-            terms = self._block_term[cursors]
-            pivots = self._pivots(queries, cursors, terms, threshold - _SLACK)
-
-            behind = np.flatnonzero(self._block_range[cursors] < pivots)
-            wanted = terms[behind] * self._range_count + pivots[behind]
-            cursors[behind] = np.searchsorted(self._block_key, wanted)
-            arrived = (self._block_range[cursors] == pivots) & (self._block_term[cursors] == terms)
-            asking, blocks = queries[arrived], cursors[arrived]
-            hopeful = np.bincount(asking, self._block_max[blocks])[asking] >= threshold - _SLACK
-            if hopeful.any():
-                yield self._evaluate(asking[hopeful], blocks[hopeful], threshold)
-
-            cursors += arrived
-            live = (pivots >= 0) & (self._block_term[cursors] == terms)
-            queries, cursors = queries[live], cursors[live]
-
-    def _pivots(
-        self, queries: np.ndarray, cursors: np.ndarray, terms: np.ndarray, threshold: float
-    ) -> np.ndarray:
-        """For each of the sorted cursors the range of its query's pivot, or -1 if it has none."""
+        asked = queries * len(self.vocabulary) + terms
+        cursors = self._term_blocks[terms]
+        while (live := cursors < self._term_blocks[terms + 1]).any():
+            queries, terms, cursors = queries[live], terms[live], cursors[live]
+            pivots = self._pivots(queries, terms, cursors)
+            starts = self._seek(terms, pivots, cursors)
+            cursors = self._seek(terms, pivots + RANGES_PER_STEP, starts)
+            hopeful = self._hopeful_blocks(queries, pivots, starts, cursors - starts)
+            yield self._complete(asked, *self._sum_postings(*hopeful))
+
+    def _set_aside(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray) -> None:
+        """Keep postings by entry, and note what each entry and range needs from the others."""
+        size = self._range_count * RANGE_ENTRIES
+        self._aside_terms, self._aside_impacts = terms, impacts
+        self._entry_asides = offsets_of(np.bincount(entries, minlength=size))
+        self._entry_needs = self._threshold * (1 - _SLACK) - np.bincount(entries, impacts, size)
+        self._range_needs = self._entry_needs.reshape(-1, RANGE_ENTRIES).min(axis=1)
+
+    def _invert(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray) -> None:
+        order = np.lexsort((entries, terms))
+        terms, self._entries, self._impacts = terms[order], entries[order], impacts[order]
+        firsts = np.flatnonzero(changes(terms, self._entries // RANGE_ENTRIES))
+        self._block_postings = np.append(firsts, len(terms))
+        self._block_range = self._entries[firsts] // RANGE_ENTRIES
+        self._block_key = terms[firsts] * self._range_count + self._block_range
+        self._block_max = np.maximum.reduceat(self._impacts, firsts)
+        self._term_blocks = offsets_of(np.bincount(terms[firsts], minlength=len(self.vocabulary)))
+        self._term_max = np.zeros(len(self.vocabulary))
+        np.maximum.at(self._term_max, terms[firsts], self._block_max)
+
+    def _pivots(self, queries: np.ndarray, terms: np.ndarray, cursors: np.ndarray) -> np.ndarray:
+        """For each cursor its query's pivot, or the number of ranges if it has none."""
+        order = np.argsort(queries * self._range_count + self._block_range[cursors])
         firsts = np.flatnonzero(changes(queries))
         stops = np.append(firsts[1:], len(queries))
-        bounds = np.append(0, np.cumsum(self._term_max[terms]))
-        enough = np.maximum(np.searchsorted(bounds, bounds[firsts] + threshold) - 1, firsts)
-        at = self._block_range[cursors[np.minimum(enough, stops - 1)]]
-        return np.repeat(np.where(enough < stops, at, -1), stops - firsts)
-
-    def _evaluate(
-        self, queries: np.ndarray, blocks: np.ndarray, threshold: float
+        bounds = np.append(0, np.cumsum(self._term_max[terms[order]]))
+        enough = np.searchsorted(bounds, bounds[firsts] + self._range_needs.min()) - 1
+        at = self._block_range[cursors[order[np.clip(enough, firsts, stops - 1)]]]
+        return np.repeat(np.where(enough < stops, at, self._range_count), stops - firsts)
+
+    def _seek(self, terms: np.ndarray, targets: np.ndarray, cursors: np.ndarray) -> np.ndarray:
+        """The cursors, moved on to their first block that isn't before the target range."""
+        ends = self._term_blocks[terms + 1]
+        moved = np.where(targets < self._range_count, cursors, ends)
+        behind = (moved < ends) & (self._block_range.take(moved, mode="clip") < targets)
+        wanted = terms[behind] * self._range_count + targets[behind]
+        moved[behind] = np.searchsorted(self._block_key, wanted)
+        return moved
+
+    def _hopeful_blocks(
+        self, queries: np.ndarray, pivots: np.ndarray, starts: np.ndarray, counts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Query and block, of the blocks passed, where a range's largest impacts are enough."""
+        blocks = ranges(starts, counts)
+        passed = self._block_range[blocks]
+        cells = np.repeat(queries * RANGES_PER_STEP - pivots, counts) + passed
+        hopeful = np.bincount(cells, self._block_max[blocks])[cells] >= self._range_needs[passed]
+        return cells[hopeful] // RANGES_PER_STEP, blocks[hopeful]
+
+    def _sum_postings(self, queries: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Query, entry and sum so far, where the terms set aside could make up the rest."""
+        sizes = self._block_postings[blocks + 1] - self._block_postings[blocks]
+        postings = ranges(self._block_postings[blocks], sizes)
+        cells = np.repeat(queries, sizes) * len(self._entry_needs) + self._entries[postings]
+        cells, cell = np.unique(cells, return_inverse=True)
+        queries, entries = divmod(cells, len(self._entry_needs))
+        sums = np.bincount(cell, self._impacts[postings])
+        near = sums >= self._entry_needs[entries]
+        return queries[near], entries[near], sums[near]
+
+    def _complete(
+        self, asked: np.ndarray, queries: np.ndarray, entries: np.ndarray, sums: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sum the postings of the blocks. All blocks of a query cover the same range."""
-        first = changes(queries)
-        sizes = self._postings[blocks + 1] - self._postings[blocks]
-        postings = ranges(self._postings[blocks], sizes)
-        cells = np.repeat((np.cumsum(first) - 1) * BLOCK_ENTRIES, sizes)
-        cells += self._entries[postings] % BLOCK_ENTRIES
-        scores = np.bincount(cells, self._impacts[postings])
-        found = np.flatnonzero(scores >= threshold)
-        row, place = divmod(found, BLOCK_ENTRIES)
-        entries = self._block_range[blocks[first][row]] * BLOCK_ENTRIES + place
-        return queries[first][row], entries, scores[found]
+        """Add the terms set aside that the queries do hold, and keep what reaches the threshold."""
+        sizes = self._entry_asides[entries + 1] - self._entry_asides[entries]
+        postings, pair = ranges(self._entry_asides[entries], sizes), owners(offsets_of(sizes))
+        wanted = queries[pair] * len(self.vocabulary) + self._aside_terms[postings]
+        held = asked.take(np.searchsorted(asked, wanted), mode="clip") == wanted
+        scores = sums + np.bincount(pair, self._aside_impacts[postings] * held, len(sums))
+        good = scores >= self._threshold
+        return queries[good], entries[good], scores[good]
