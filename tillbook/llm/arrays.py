@@ -32,6 +32,8 @@ def chunks(
     for batch in batches:
         for piece in pieces(batch[column], limit):
             yield batch[piece]
+        # Workers outlive their tasks, and Arrow would hold on to the most they have ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def bytes_of(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from tillbook.sources.scratch import materialize
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# By default Spark keeps shuffle files until its next garbage collection, so that steps add up on
+# disk, and hands Python 64 MB at a time, of which it holds several copies outside the heap.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 
 def readable(text: Column | str) -> Column:
@@ -45,15 +50,13 @@ def repeatable(rows: DataFrame) -> DataFrame:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """`materialize`, and free the shuffle files behind the rows at once.
-
-    Spark would keep them until its next garbage collection, so that steps add up on disk.
-    """
+    """`materialize` under the STEP_SETTINGS, as far as the session has none of its own."""
     settings = rows.sparkSession.conf
-    if settings.get(_FREE_SHUFFLES, None) is not None:
-        return materialize(rows)
-    settings.set(_FREE_SHUFFLES, "true")
+    unset = [name for name in STEP_SETTINGS if settings.get(name, None) is None]
+    for name in unset:
+        settings.set(name, STEP_SETTINGS[name])
     try:
         return materialize(rows)
     finally:
-        settings.unset(_FREE_SHUFFLES)
+        for name in unset:
+            settings.unset(name)

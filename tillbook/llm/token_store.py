@@ -65,7 +65,6 @@ def write_tokens(
         raise FileExistsError(f"{folder.location} holds a token store already.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     kind = WordEncoder if by_word else TextEncoder
-    kind(definition)  # An unsuitable tokenizer fails here rather than in every task.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     keys = [f"key_{number}" for number in range(len(order))]
