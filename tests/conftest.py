@@ -22,6 +22,9 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.buffer.pageSize": "2m",
+            # Each local file costs a process of its own, so write no checksums and no markers.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
