@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.plain import plain_components
 from tests.support import frame, rows_passed, settings, tuples
-from tillbook.operators import baskets, ordering
+from tillbook.operators import baskets, joins, ordering
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import fits_broadcast, lookup, narrowed, salts_needed
+from tillbook.operators.joins import fits_broadcast, lookup, narrowed, near_keys, salts_needed
 from tillbook.operators.updates import add_to_totals, merge, update_from
 from tillbook.sources.scratch import materialize
 
@@ -74,6 +74,24 @@ def test_keys_that_only_look_few_on_disk_are_not_broadcast(spark):
     assert narrowed(stored, compressed, ["id"]) is stored
 
 
+def test_a_batch_of_recent_and_late_keys_skips_the_files_between(spark, as_if_large):
+    stored = materialize(spark.range(0, 10**7, 1000, numPartitions=10))
+    batch = frame(spark, [(key,) for key in (1000, 9_998_000, 9_999_000, 2**62, None)], "id long")
+    found = near_keys(stored, batch, "id")
+    assert tuples(found) == [(1000,), (9_998_000,), (9_999_000,)]
+    assert rows_passed(found, "Scan parquet") == 2000
+    assert near_keys(stored, batch.where("id IS NULL"), "id").isEmpty()
+
+
+@pytest.mark.parametrize("stretches", [0, 5, 1000])
+def test_skipping_gaps_loses_no_key(spark, as_if_large, monkeypatch, stretches):
+    monkeypatch.setattr(joins, "MOST_STRETCHES", stretches)
+    rng = random.Random(2)
+    keys = [-(2**63), 2**63 - 1, -1, 0, *rng.sample(range(-(10**7), 10**7), 400)]
+    stored, batch = (frame(spark, list(zip(part)), "id long") for part in (keys, keys[:100]))
+    assert set(tuples(near_keys(stored, batch, "id"))) >= set(tuples(batch))
+
+
 def test_rows_are_numbered_without_gaps_in_order(spark, as_if_large):
     rng = random.Random(1)
     keys = [-(2**63), 2**63 - 1, *rng.sample(range(-(10**15), 10**15), 3000)]

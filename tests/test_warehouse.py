@@ -91,13 +91,15 @@ def test_the_rows_that_a_batch_writes_do_not_grow_with_the_history(spark, wareho
     assert not re.search("Join|Window|Exchange|Union", plan_of(table))
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
 def test_an_update_rewrites_only_the_file_that_holds_its_key(
-    spark, warehouse, tmp_path, small_files
+    spark, warehouse, tmp_path, small_files, threshold
 ):
     with warehouse.transaction() as changes:
         changes.replace("a", spark.range(1000, numPartitions=1).selectExpr("id", "0 AS n"))
     rows_written(tmp_path, seen := set())
-    with warehouse.transaction() as changes:
+    limit = {"spark.sql.autoBroadcastJoinThreshold": threshold}
+    with settings(spark, limit), warehouse.transaction() as changes:
         changes.update("a", frame(spark, [(555, 1), (5555, 1)], "id long, n int"), ["id"])
     assert rows_written(tmp_path, seen) == 100
     assert tuples(changes["a"]) == [(key, int(key == 555)) for key in range(1000)]

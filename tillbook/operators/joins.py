@@ -4,15 +4,23 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import materialize
 
 # What a key column takes in a broadcast hash table, besides any text.
 BYTES_PER_KEY = 32
+# Gaps in a batch's keys are looked for between stretches of this many bits. The lowest
+# MOST_STRETCHES of them are examined, and a scan is told of the MOST_GAPS widest gaps.
+STRETCH_BITS = 16
+MOST_STRETCHES = 10_000
+MOST_GAPS = 32
 # Hot keys are looked for in this share of the rows, where they must occur at least this often.
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_MIN_HITS = 20
@@ -43,6 +51,33 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def near_keys(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """`table` without what lies below, above or in wide gaps between the integer keys of `rows`.
+
+    The bounds reach the scan, which skips the Parquet row groups outside them, as no join can. So
+    a batch of recent keys and a few late ones reads little of a long history. A small table, or
+    one whose key is of another type, is returned whole.
+    """
+    kinds = [side.schema[column].dataType for side in (table, rows)]
+    if fits_broadcast(table) or not all(isinstance(kind, IntegralType) for kind in kinds):
+        return table
+    key = F.col(column)
+    spans = (
+        rows.select(key, F.shiftright(key, STRETCH_BITS).alias("_stretch"))
+        .dropna()
+        .rollup("_stretch")
+        .agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        .orderBy(F.asc_nulls_first("_stretch"))
+        .take(MOST_STRETCHES + 1)
+    )
+    if not spans:
+        return table.limit(0)
+    whole, *stretches = spans
+    gaps = nlargest(MOST_GAPS, pairwise(stretches), key=lambda gap: gap[1].low - gap[0].high)
+    outside = [(key <= below.high) | (key >= above.low) for below, above in gaps]
+    return reduce(DataFrame.where, outside, table.where(key.between(whole.low, whole.high)))
+
+
 def narrowed(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """`table` without keys that `rows` lacks if that takes no shuffle, and otherwise whole.
 
@@ -58,7 +93,7 @@ def narrowed(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame
     size = " + ".join([f"{BYTES_PER_KEY * len(key)}L", *texts])
     if wanted.selectExpr(f"coalesce(sum({size}), 0)").first()[0] > _broadcast_limit(rows):
         return table
-    return table.join(F.broadcast(wanted), list(key), "left_semi")
+    return near_keys(table, keys, key[0]).join(F.broadcast(wanted), list(key), "left_semi")
 
 
 def lookup(

@@ -25,7 +25,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.operators.joins import estimated_bytes, lookup, union_all
+from tillbook.operators.joins import estimated_bytes, lookup, near_keys, union_all
 from tillbook.operators.updates import merge, update_from
 from tillbook.session import concurrently
 from tillbook.sources.files import Folder
@@ -330,6 +330,7 @@ def _files_holding(table: DataFrame, holding: Sequence[DataFrame]) -> DataFrame:
     found = []
     for wanted in holding:
         keys = table.select(*wanted.columns, "_metadata.file_path")
+        keys = near_keys(keys, wanted, wanted.columns[0])
         found.append(lookup(keys, wanted.dropna().distinct(), wanted.columns, "left_semi"))
     return union_all(found).select("file_path").distinct()
 
