@@ -30,13 +30,36 @@ def texts() -> dict:
     return dict(zip(rng.sample(range(-100, 1000), len(rows)), rows))
 
 
-def test_classes_and_links_across_tiles(spark, as_if_large, monkeypatch, texts):
-    monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 12)
+def classes_and_links(texts: dict) -> list[tuple]:
     pairs = plain.similar(texts)
     links = Counter(key for pair in pairs for key in pair)
     classes = {key: min(group) for group in plain_components(list(pairs)) for key in group}
-    expected = sorted((key, classes.get(key, key), links[key]) for key in texts)
-    assert tuples(jaccard.similarity_classes(corpus(spark, texts))) == expected
+    return sorted((key, classes.get(key, key), links[key]) for key in texts)
+
+
+def test_classes_and_links_across_tiles(spark, as_if_large, monkeypatch, texts):
+    monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 12)
+    assert tuples(jaccard.similarity_classes(corpus(spark, texts))) == classes_and_links(texts)
+
+
+def test_links_within_a_clique_are_counted_without_comparing_its_pairs(spark, monkeypatch):
+    rng = random.Random(4)
+    shared = prose(rng, 100, 10**9)
+    texts = {key: f"{shared} own{key % 280}" for key in range(300)}
+    # Two tails of 12 words are right at the threshold, and longer ones lie outside the clique.
+    tails = [12, 12, 13, 13, 23, 24]
+    texts |= {300 + n: f"{shared} {prose(rng, size, 10**9)}" for n, size in enumerate(tails)}
+    sent, verify = spark.sparkContext.accumulator(0), jaccard._tile_summary
+
+    def counted(similarity, tile):
+        sent.add(len(tile))
+        return verify(similarity, tile)
+
+    monkeypatch.setattr(jaccard, "_tile_summary", counted)
+    monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 10)
+    assert tuples(jaccard.similarity_classes(corpus(spark, texts))) == classes_and_links(texts)
+    # Comparing all pairs would send each text to 29 tiles.
+    assert sent.value < 3 * len(texts)
 
 
 def test_classes_alone_skip_a_connected_crowd_but_miss_no_stray(spark, monkeypatch):

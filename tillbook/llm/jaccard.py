@@ -10,9 +10,11 @@ its full sets. No candidate pair is ever a row, and no bucket is capped:
   task, which finds the pairs that share a band and intersects their sets as a matrix product.
 - A pair counts only in the neighbourhood of the first band that it shares, so exactly once.
 
-Counting the links within a group of different, nearly equal texts is quadratic in its size. That
-work is spread over tiles, which return a row for each document rather than for each link. Classes
-alone take much less, because texts that are already connected need not be compared.
+A neighbourhood of several blocks is a *crowd*, whose tiles would grow with the square of its size.
+To count links, its texts are first compared with its *core*, the n-grams that most of them hold.
+Those close enough to the core are provably similar to each other, and form a *clique* whose links
+follow from its size. Only pairs with a text outside the clique go to tiles. Classes alone take
+less still, because texts that are already connected need not be compared.
 """
 
 import math
@@ -92,7 +94,11 @@ def similarity_classes(
 
     columns = ["doc_id", "coalesce(class_id, representative) AS class_id"]
     if count_links:
-        linked = link(_facing(neighbours, "0", "blocks - 1"))
+        if neighbours.where("blocks > 1").isEmpty():
+            linked = link(_facing(neighbours, "0", "0"))
+        else:
+            cliques = _cliques(texts, members, neighbours, similarity)
+            linked = cliques.union(link(_facing_beyond(neighbours, cliques)))
         links = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
         found = links.join(_classes(linked), "doc_id")
         columns.append("copies - 1 + coalesce(links, 0) AS n_links")
@@ -153,16 +159,20 @@ def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _neighbours(members: DataFrame) -> DataFrame:
-    """`doc_id` and `ngrams` once for each of its `leader`s, with the buckets `led` by that one."""
+    """`doc_id` and `ngrams` once for each of its `leader`s, with the buckets `led` by that one.
+
+    Texts with one `class_id` are not compared. So far, each has its own.
+    """
     banded = members.selectExpr("doc_id", "explode(bands) AS bucket")
     buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
     leaders = settle(buckets.where("n > 1").drop("n"))
-    return settle(
+    neighbours = settle(
         lookup(banded, leaders, "bucket")
         .groupBy("doc_id", "leader")
         .agg(F.collect_list("bucket").alias("led"))
         .join(members.select("doc_id", "ngrams"), "doc_id")
     )
+    return neighbours.withColumn("class_id", F.col("doc_id"))
 
 
 def _in_blocks(neighbours: DataFrame, group: list[str]) -> DataFrame:
@@ -178,12 +188,44 @@ def _facing(neighbours: DataFrame, first: str, last: str) -> DataFrame:
     return neighbours.selectExpr("*", f"bigint({first}) AS first", f"bigint({last}) AS last")
 
 
+@scratch_scope()
+def _cliques(
+    texts: DataFrame, members: DataFrame, neighbours: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """`doc_id`, its `links` within its clique, and as `anchor` the clique's smallest `doc_id`.
+
+    A text is tried in its largest crowd only, so cliques don't overlap. The core is taken from the
+    crowd's first block. A poor core leaves more pairs to the tiles, but never makes a false link.
+    """
+    largest = F.expr("max(struct(blocks, leader, block)) AS home")
+    homes = settle(neighbours.where("blocks > 1").groupBy("doc_id").agg(largest))
+    crowded = settle(texts.join(homes, "doc_id").select("doc_id", "text", "home.*"))
+    samples = crowded.where("block = 0").groupBy("leader")
+    schema = "leader long, core binary"
+    cores = settle(samples.applyInArrow(lambda sample: _core(similarity, sample), schema))
+    tried = lookup(crowded, cores, "leader")
+    close = tried.mapInArrow(partial(_close_to_core, similarity), "doc_id long, leader long")
+    close = settle(close.join(members.select("doc_id", "copies"), "doc_id"))
+    totals = close.groupBy("leader").agg(F.min("doc_id").alias("anchor"), F.expr("sum(copies) n"))
+    cliques = lookup(close, totals, "leader").selectExpr("doc_id", "n - copies AS links", "anchor")
+    return retain(settle(cliques))
+
+
+def _facing_beyond(neighbours: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Blocks for all pairs but those within a neighbourhood's largest clique, if it has one."""
+    cliques = cliques.selectExpr("doc_id", "anchor AS class_id")
+    reached = settle(lookup(neighbours, cliques, "doc_id", "left_semi").select("leader").distinct())
+    plain = _facing(lookup(neighbours, reached, "leader", "left_anti"), "0", "blocks - 1")
+    cliqued = lookup(neighbours, reached, "leader", "left_semi").drop("block", "blocks")
+    return plain.union(_facing_strays(cliqued, cliques).select(plain.columns))
+
+
 def _facing_strays(neighbours: DataFrame, classes: DataFrame) -> DataFrame:
     """Blocks for all pairs but those within the largest class of a neighbourhood.
 
     The *strays* outside that class take the first blocks, and the class faces only those.
     """
-    known = lookup(neighbours, classes, "doc_id", "left")
+    known = lookup(neighbours.drop("class_id"), classes, "doc_id", "left")
     known = settle(known.withColumn("class_id", F.coalesce("class_id", "doc_id")))
     largest = (
         known.groupBy("leader", "class_id")
@@ -207,13 +249,13 @@ def _verify(
 ) -> DataFrame:
     """Bring the texts to the tiles in which they are `placed`, and apply `work` to each tile."""
     homes = (
-        placed.groupBy("doc_id")
+        placed.groupBy("doc_id", "class_id")
         .agg(F.collect_list(F.struct("leader", "led", "block", "first", "last")).alias("homes"))
         .join(members.select("doc_id", "copies", "bands"), "doc_id")
     )
     tiles = (
         homes.join(texts, "doc_id")
-        .selectExpr("doc_id", "text", "copies", "bands", "inline(homes)")
+        .selectExpr("doc_id", "class_id", "text", "copies", "bands", "inline(homes)")
         .selectExpr("*", "explode(sequence(first, last)) AS facing")
         .selectExpr("*", "least(block, facing) AS low", "greatest(block, facing) AS high")
         .drop("first", "last", "facing")
@@ -273,6 +315,35 @@ def _sign(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator
         )
 
 
+def _core(similarity: Similarity, sample: pa.Table) -> pa.Table:
+    """The hashes of the n-grams that more than half of the sample's texts hold, packed."""
+    texts = sample["text"].combine_chunks()
+    sets = [_ngram_sets(texts[piece], similarity.n)[0] for piece in pieces(texts)]
+    ngrams, holders = np.unique(np.concatenate(sets), return_counts=True)
+    core = ngrams[2 * holders > len(texts)]
+    return pa.table({"leader": sample["leader"][:1], "core": [core.tobytes()]})
+
+
+def _close_to_core(
+    similarity: Similarity, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The texts that would reach the threshold with the core if they strayed twice as far from it.
+
+    Two texts share at least the core without what either lacks, and together hold at most the
+    core with what either adds. That ratio lies between the two tested here, so any two that pass
+    are similar.
+    """
+    for chunk in chunks(batches):
+        ngrams, offsets = _ngram_sets(chunk["text"], similarity.n)
+        close = []
+        for own, packed in zip(np.split(ngrams, offsets[1:-1]), chunk["core"].to_pylist()):
+            core = np.frombuffer(packed, np.uint64)
+            shared = len(np.intersect1d(own, core, assume_unique=True))
+            lacks, adds = len(core) - shared, len(own) - shared
+            close.append((len(core) - 2 * lacks) / (len(core) + 2 * adds) >= similarity.threshold)
+        yield chunk.select(["doc_id", "leader"]).filter(pa.array(close))
+
+
 def _tile_links(similarity: Similarity, tile: pa.Table) -> tuple[np.ndarray, ...]:
     """The row numbers of both ends of each link that this tile answers for, and its similarity."""
     block, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
@@ -282,6 +353,8 @@ def _tile_links(similarity: Similarity, tile: pa.Table) -> tuple[np.ndarray, ...
 
     equal = bands[left, None] == bands[None, right]
     candidate = equal.any(axis=2) & led[left[:, None], equal.argmax(axis=2)]
+    classes = tile["class_id"].to_numpy()
+    candidate &= classes[left, None] != classes[None, right]
     a, b = np.nonzero(np.triu(candidate, 1) if low == high else candidate)
     a, b = left[a], right[b]
     if not len(a):
