@@ -1,16 +1,17 @@
 """Answers worked out by hand, and the reports whose results SQL can't state."""
 
+import random
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from tests.datasets import HAND_CHECKED
 from tests.plain import plain_components
-from tests.support import read_rows, run_sql, tuples
-from tillbook.plans import customers, sales, stores
+from tests.support import assert_same, read_rows, run_sql, tuples
+from tillbook.plans import customers, sales, sql_statements, stores
 
 
 @pytest.mark.parametrize(
@@ -89,6 +90,17 @@ def test_percentiles_are_close_in_rank(spark, request, dataset):
     assert not groups
 
 
+def test_peak_load_is_exact_when_orders_crowd_into_single_seconds(spark, make_folder):
+    rng, start, orders = random.Random(1), datetime(2024, 3, 9, 23, 59, 58), []
+    for key in range(3000):
+        # Quarters of a second around full hours, over midnight and a change to summer time.
+        placed = start + timedelta(hours=rng.randrange(5), seconds=rng.randrange(16) / 4)
+        orders.append((key, None, key % 30, placed, "1.00", "Completed"))
+    folder = make_folder(store_orders=orders)
+    expected = run_sql(folder, sql_statements()["store_peak_load"])
+    assert_same(stores.store_peak_load(spark, folder), expected)
+
+
 @pytest.mark.parametrize("dataset", ["realistic", "awkward", "empty"])
 def test_linked_sign_ups_equal_a_graph_search(spark, scalable_plans_only, request, dataset):
     folder = request.getfixturevalue(dataset)

@@ -103,8 +103,9 @@ def store_peak_load(orders: DataFrame) -> DataFrame:
     """The most orders that each store took in sixty minutes, by the weekday on which they began.
 
     The sixty minutes from an order are the rest of its clock hour and the start of the next.
-    Each instant is therefore also entered, an hour early, in the hour before its own, and one
-    running sum over a single store's hour gives the load of every instant in it.
+    Each instant is therefore also entered, an hour early, in the hour before its own, and a
+    running sum over a store's hour gives the load of every instant in it. It is taken within each
+    second and then over the seconds, so no window sees more than two million rows.
     """
     instants = (
         orders.groupBy("store_id", "order_timestamp")
@@ -115,13 +116,26 @@ def store_peak_load(orders: DataFrame) -> DataFrame:
             " AS (moment, own, next)",
         )
         .withColumn("hour", hour_start("moment"))
+        .withColumn("second", F.expr("60 * minute(moment) + second(moment)"))
     )
-    hour = Window.partitionBy("store_id", "hour").orderBy("moment", "next")
+    second = Window.partitionBy("store_id", "hour", "second").orderBy("moment", "next")
+    fall = F.expr("sum(own - next)").over(second.rowsBetween(Window.unboundedPreceding, 0))
+    seconds = (
+        instants.withColumn("fall", fall - F.col("own"))
+        .groupBy("store_id", "hour", "second")
+        .agg(
+            F.expr("sum(own) AS own"),
+            F.expr("sum(next - own) AS change"),
+            F.expr("min(struct(fall, moment)) FILTER (WHERE own > 0) AS busiest"),
+        )
+        .select("*", "busiest.*")
+    )
+    hour = Window.partitionBy("store_id", "hour").orderBy("second")
     whole_hour = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = hour.rowsBetween(Window.unboundedPreceding, 0)
-    load = F.sum("own").over(whole_hour) + F.expr("sum(next - own)").over(so_far) + F.col("own")
+    opening = F.sum("own").over(whole_hour) + F.sum("change").over(so_far) - F.col("change")
     return (
-        instants.withColumn("load", load)
+        seconds.withColumn("load", opening - F.col("fall"))
         .where("own > 0")
         .groupBy("store_id", F.expr("weekday(date(moment)) + 1 AS weekday"), "load")
         .agg(F.expr("sum(own) AS orders"), F.expr("min(moment) AS first_reached"))
