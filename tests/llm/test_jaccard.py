@@ -42,21 +42,38 @@ def test_classes_and_links_across_tiles(spark, as_if_large, monkeypatch, texts):
     assert tuples(jaccard.similarity_classes(corpus(spark, texts))) == classes_and_links(texts)
 
 
-def test_links_within_a_clique_are_counted_without_comparing_its_pairs(spark, monkeypatch):
-    rng = random.Random(4)
-    shared = prose(rng, 100, 10**9)
-    texts = {key: f"{shared} own{key % 280}" for key in range(300)}
-    # Two tails of 12 words are right at the threshold, and longer ones lie outside the clique.
-    tails = [12, 12, 13, 13, 23, 24]
-    texts |= {300 + n: f"{shared} {prose(rng, size, 10**9)}" for n, size in enumerate(tails)}
-    sent, verify = spark.sparkContext.accumulator(0), jaccard._tile_summary
+@pytest.fixture
+def sent(spark, monkeypatch):
+    """Counts the rows that are sent to tiles, with blocks of ten documents."""
+    rows, verify = spark.sparkContext.accumulator(0), jaccard._tile_summary
 
     def counted(similarity, tile):
-        sent.add(len(tile))
+        rows.add(len(tile))
         return verify(similarity, tile)
 
     monkeypatch.setattr(jaccard, "_tile_summary", counted)
     monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 10)
+    return rows
+
+
+def test_texts_that_only_share_boilerplate_are_not_compared(spark, sent):
+    rng = random.Random(5)
+    boilerplate = prose(rng, 100, 10**9)
+    texts = {key: f"{boilerplate} {prose(rng, 25, 10**9)}" for key in range(300)}
+    # A pair that is right at the threshold, and near copies of two of the others.
+    texts |= {300: boilerplate, 301: f"{boilerplate} {prose(rng, 24, 10**9)}"}
+    texts |= {302: f"{texts[7]} more", 303: f"{texts[8]} more"}
+    assert tuples(jaccard.similarity_classes(corpus(spark, texts))) == classes_and_links(texts)
+    assert sent.value < len(texts) / 2
+
+
+def test_links_within_a_clique_are_counted_without_comparing_its_pairs(spark, sent):
+    rng = random.Random(4)
+    shared = prose(rng, 100, 10**9)
+    texts = {key: f"{shared} own{key % 280}" for key in range(300)}
+    # Two tails of 12 words are right at the threshold, and longer ones lie outside the clique.
+    tails = [12, 12, 13, 13, 23, 24]
+    texts |= {300 + n: f"{shared} {prose(rng, size, 10**9)}" for n, size in enumerate(tails)}
     assert tuples(jaccard.similarity_classes(corpus(spark, texts))) == classes_and_links(texts)
     # Comparing all pairs would send each text to 29 tiles.
     assert sent.value < 3 * len(texts)

@@ -11,10 +11,14 @@ its full sets. No candidate pair is ever a row, and no bucket is capped:
 - A pair counts only in the neighbourhood of the first band that it shares, so exactly once.
 
 A neighbourhood of several blocks is a *crowd*, whose tiles would grow with the square of its size.
-To count links, its texts are first compared with its *core*, the n-grams that most of them hold.
-Those close enough to the core are provably similar to each other, and form a *clique* whose links
-follow from its size. Only pairs with a text outside the clique go to tiles. Classes alone take
-less still, because texts that are already connected need not be compared.
+Three exact rules spare most of them:
+
+- A *loner* has too many n-grams that no other crowded text holds to be similar to any, and leaves
+  its crowds. Those are texts that only share boilerplate.
+- To count links, a crowd's texts are compared with its *core*, the n-grams that most of them hold.
+  Those close enough to it are similar to each other, and form a *clique* whose links follow from
+  its size. Only pairs with a text outside the clique go to tiles.
+- For classes alone, texts that are already connected are not compared.
 """
 
 import math
@@ -86,7 +90,7 @@ def similarity_classes(
     """
     texts = texts_of(docs)
     members = _members(texts, similarity)
-    neighbours = _in_blocks(_neighbours(members), ["leader"])
+    texts, neighbours = _candidates(texts, members, similarity)
 
     def link(placed: DataFrame) -> DataFrame:
         schema = "doc_id long, links long, anchor long"
@@ -124,7 +128,8 @@ def similar_pairs(
     """
     texts = texts_of(docs)
     members = retain(_members(texts, similarity))
-    placed = _facing(_in_blocks(_neighbours(members), ["leader"]), "0", "blocks - 1")
+    texts, neighbours = _candidates(texts, members, similarity)
+    placed = _facing(neighbours, "0", "blocks - 1")
     schema = "doc_id long, other_id long, jaccard double"
     pairs = _verify(texts, members, placed, partial(_tile_pairs, similarity), schema)
     return retain(pairs), members.select("doc_id", "representative")
@@ -158,6 +163,38 @@ def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return retain(settle(members))
 
 
+def _candidates(
+    texts: DataFrame, members: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """The texts that share a bucket, and their neighbourhoods in blocks, without crowded loners."""
+    neighbours = _neighbours(members)
+    # The candidates grow with the corpus. This is its one shuffle; later joins see only them.
+    texts = settle(texts.join(neighbours.select("doc_id").hint("merge"), "doc_id", "left_semi"))
+    neighbours = _in_blocks(neighbours, ["leader"])
+    crowds = neighbours.where("blocks > 1")
+    if crowds.isEmpty():
+        return texts, neighbours
+    crowds = lookup(crowds, _loners(texts, crowds, similarity), "doc_id", "left_anti")
+    kept = neighbours.where("blocks = 1").unionByName(crowds).drop("block", "blocks")
+    return texts, _in_blocks(settle(kept), ["leader"])
+
+
+def _loners(texts: DataFrame, crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `doc_id`s that share too little with all other crowded texts together to match one."""
+    sizes = settle(crowds.select("doc_id", "ngrams").distinct())
+    crowded = lookup(texts, sizes, "doc_id", "left_semi")
+    own = (
+        crowded.mapInArrow(partial(_list_ngrams, similarity.n), "doc_id long, ngram long")
+        .groupBy("ngram")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("doc_id")
+        .count()
+    )
+    hopeless = F.expr("(ngrams - count) / ngrams") < similarity.threshold
+    return settle(own.join(sizes, "doc_id").where(hopeless).select("doc_id"))
+
+
 def _neighbours(members: DataFrame) -> DataFrame:
     """`doc_id` and `ngrams` once for each of its `leader`s, with the buckets `led` by that one.
 
@@ -285,6 +322,13 @@ def _ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return ngrams[first], np.searchsorted(first, offsets)
 
 
+def _list_ngrams(n: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        ngrams, offsets = _ngram_sets(chunk["text"], n)
+        doc_ids = chunk["doc_id"].take(owners(offsets))
+        yield pa.record_batch({"doc_id": doc_ids, "ngram": ngrams.view(np.int64)})
+
+
 def _sign(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The size and a 128-bit digest of each text's set, and a hash of each band of MinHashes."""
     bands, rows = similarity.banding()
