@@ -46,16 +46,19 @@ def longest_repeats(texts: dict, window: int) -> dict[int, int]:
         window *= 2
 
 
-def kept_lines(texts: dict, min_lines: int) -> dict[int, str]:
+def kept_lines(texts: dict, min_lines: int, min_words: int = 50) -> dict[int, str]:
     seen, kept = set(), {}
     for key, text in sorted(texts.items()):
         lines, gone = (text or "").split("\n"), set()
         filled = [(n, line.strip(" \t\r")) for n, line in enumerate(lines) if line.strip(" \t\r")]
-        for start in range(len(filled) - min_lines + 1):
-            numbers, content = zip(*filled[start : start + min_lines])
-            if content in seen:
-                gone.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(content)
+        window = min(min_lines, len(filled))
+        for size in range(1, window + 1):
+            for start in range(len(filled) - size + 1):
+                numbers, content = zip(*filled[start : start + size])
+                if size == window or len(words_of(" ".join(content))) >= min_words:
+                    if content in seen:
+                        gone.update(range(numbers[0], numbers[-1] + 1))
+                    seen.add(content)
         kept[key] = "\n".join(line for n, line in enumerate(lines) if n not in gone)
     return kept
 

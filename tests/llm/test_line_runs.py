@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.llm import plain
-from tests.llm.samples import by_id, corpus
+from tests.llm.samples import by_id, corpus, prose
 from tillbook.llm.line_runs import remove_repeated_runs
 
 
@@ -35,3 +35,38 @@ def test_a_run_is_extended_to_both_ends_and_names_its_source(spark):
         "runs": [{"first": 1, "last": 11, "source": 1}],
     }
     assert (found[3]["text"], found[3]["n_removed"]) == ("", 49_995)
+
+
+def test_copies_of_a_document_shorter_than_the_window_go(spark):
+    texts = {1: "one", 2: " one\r", 3: "one\ntwo", 4: "one\n\ntwo", 5: "two\none", 6: "one\ntwo\n3"}
+    found = by_id(remove_repeated_runs(corpus(spark, texts)))
+    assert {key: row["text"] for key, row in found.items()} == texts | {2: "", 4: ""}
+    assert found[2]["runs"] == [{"first": 0, "last": 0, "source": 1}]
+    assert found[4]["runs"] == [{"first": 0, "last": 2, "source": 3}]
+
+
+def test_one_or_two_shared_lines_go_once_they_hold_enough_words(spark):
+    rng = random.Random(0)
+    paragraph, almost, half, rest = (prose(rng, words) for words in (50, 49, 25, 25))
+    texts = {
+        1: f"a\n{paragraph}\nb\n{almost}\nc\n{half}\n{rest}",
+        2: f"d\n{paragraph}\ne\n{almost}\nf\n{half}\n{rest}\ng\n{half}",
+        3: paragraph,
+        4: f"h\n{paragraph}\nb\ni",
+        5: f"a\n{paragraph}\nb\n{almost}\nj",
+    }
+    found = by_id(remove_repeated_runs(corpus(spark, texts)))
+    kept = {1: texts[1], 2: f"d\ne\n{almost}\nf\ng\n{half}", 3: "", 4: "h\ni", 5: "j"}
+    assert {key: row["text"] for key, row in found.items()} == kept
+    assert found[5]["runs"] == [{"first": 0, "last": 3, "source": 1}]
+
+
+@pytest.mark.parametrize("min_lines", [2, 3, 5])
+def test_runs_of_long_and_short_lines(spark, min_lines):
+    rng = random.Random(min_lines)
+    lines = [prose(rng, words) for words in (0, 1, 1, 2, 12, 13, 13, 24, 25, 26, 49, 50, 80)]
+    texts = {key: "\n".join(rng.choices(lines, k=rng.randrange(10))) for key in range(150)}
+    found = by_id(remove_repeated_runs(corpus(spark, texts), min_lines))
+    assert {key: row["text"] for key, row in found.items()} == plain.kept_lines(texts, min_lines)
+    for row in found.values():
+        assert sum(run["last"] - run["first"] + 1 for run in row["runs"]) == row["n_removed"]

@@ -2,7 +2,9 @@
 
 1. Each line is hashed, and of every window of `min_lines` consecutive hashes the smallest is a
    *fingerprint*. Two places that share such a window select the same line of it, so every
-   repeated run of that length is certain to have a fingerprint in common.
+   repeated run of that length is certain to have a fingerprint in common. A document with fewer
+   lines is one window. Long lines are fingerprints too, so that a shorter run of `min_words` words
+   is certain to have one in its longest line.
 2. The positions of each fingerprint are joined, and those that stand alone drop out.
 3. The matches are extended both ways. Positions are not paired off for that, as one fingerprint
    may occur in most documents. All are grown by the same numbers of lines before and after, and
@@ -14,14 +16,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import settle, texts_of
+from tillbook.llm.words import NON_SPACE_WORD
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import retain, scratch_scope
 
 _LINES = r"split(text, '\n')"
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete every run of `min_lines` or more lines that also starts earlier in the corpus.
+def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+    """Delete every long run of lines that also starts earlier in the corpus.
+
+    A run is long from `min_lines` lines or from `min_words` words, which white space separates.
+    A document too short for either loses its lines if they are all those of an earlier document.
 
     Earlier is a smaller `doc_id`, or an earlier line of the same document, so the first occurrence
     stays. Runs are judged on the input. Lines end at a line feed and are compared by hash, without
@@ -36,10 +42,12 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     """
     if min_lines < 1:
         raise ValueError(f"A run needs at least one line, not {min_lines}.")
+    if min_words < 1:
+        raise ValueError(f"A run needs at least one word, not {min_words}.")
     texts = texts_of(docs)
     gone = "flatten(transform(runs, run -> sequence(run.first, run.last)))"
     # The runs grow with the corpus, so they are joined in the same way at every size.
-    runs = _repeated_runs(texts, min_lines).hint("merge")
+    runs = _repeated_runs(texts, min_lines, min_words).hint("merge")
     return (
         texts.join(runs, "doc_id", "left")
         .selectExpr("doc_id", f"{_LINES} AS lines", "coalesce(runs, array()) AS runs")
@@ -55,11 +63,12 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
 
 
 @scratch_scope()
-def _repeated_runs(texts: DataFrame, window: int) -> DataFrame:
+def _repeated_runs(texts: DataFrame, window: int, min_words: int) -> DataFrame:
     """`doc_id` and `runs` of the documents that have any."""
-    positions = settle(_fingerprints(texts, window))
+    positions = settle(_fingerprints(texts, window, min_words))
     shared = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
-    extended = settle(_extend(lookup(positions, shared, "fingerprint", "left_semi"), window))
+    matched = lookup(positions, shared, "fingerprint", "left_semi")
+    extended = settle(_extend(matched, window, min_words))
     earliest = (
         extended.groupBy("content")
         .agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count("*").alias("n"))
@@ -67,46 +76,62 @@ def _repeated_runs(texts: DataFrame, window: int) -> DataFrame:
     )
     later = lookup(extended, earliest, "content").where("struct(doc_id, first) > earliest")
 
-    in_order = Window.partitionBy("doc_id").orderBy("first")
-    opens = F.col("first") > F.lag("last", default=-1).over(in_order)
+    in_order = Window.partitionBy("doc_id").orderBy("first", "last")
+    # A short match can lie inside a longer one, so the one before need not reach furthest.
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.col("first") > F.coalesce(reached, F.lit(-1))
+    source = "min_by(source, struct(first, -last))"
     runs = (
         later.select("doc_id", "first", "last", F.col("earliest.doc_id").alias("source"))
         .withColumn("opens", opens.cast("int"))
         .withColumn("run", F.sum("opens").over(in_order))
         .groupBy("doc_id", "run")
-        .agg(F.expr("struct(min(first) first, max(last) last, min_by(source, first) source) span"))
+        .agg(F.expr(f"struct(min(first) first, max(last) last, {source} source) span"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("span")).alias("runs"))
     )
     return retain(settle(runs))
 
 
-def _fingerprints(texts: DataFrame, window: int) -> DataFrame:
+def _fingerprints(texts: DataFrame, window: int, min_words: int) -> DataFrame:
     """A row for each selected line: its hash, and the lines `around` it, `before` of them first."""
-    line = r"struct(number, xxhash64(trim(BOTH ' \t\r' FROM line)) AS hash)"
+    words = f"regexp_count(line, r'{NON_SPACE_WORD}')"
+    line = rf"struct(number, xxhash64(trim(BOTH ' \t\r' FROM line)) AS hash, {words} AS words)"
     filled = f"filter(transform({_LINES}, (line, number) -> {line}), l -> l.hash <> xxhash64(''))"
+    width = f"least(size(lines), {window})"
     # Of equal minima the rightmost is taken, so that the choice depends on the window alone.
     hashes = f"slice(lines, start, {window}).hash"
-    chosen = f"int(start + {window} - array_position(reverse({hashes}), array_min({hashes})))"
-    starts = f"sequence(1, size(lines) - {window - 1})"
-    selected = f"array_distinct(transform({starts}, start -> {chosen}))"
+    chosen = f"int(start + {width} - array_position(reverse({hashes}), array_min({hashes})))"
+    starts = f"sequence(1, size(lines) - {width} + 1)"
+    is_long = f"lines[place - 1].words * {window - 1}L >= {min_words}"
+    long = f"filter(sequence(1, size(lines)), place -> {is_long})"
+    selected = f"array_union(transform({starts}, start -> {chosen}), {long})"
     before = f"least(place, {window}) - 1"
     around = f"slice(lines, place - ({before}), {before} + {window})"
     found = f"struct(lines[place - 1].hash AS fingerprint, {before} AS before, {around} AS around)"
     return (
         # A generator keeps the planner from splitting the text again for every use of its lines.
         texts.selectExpr("doc_id", f"explode_outer(array({filled})) AS lines")
-        .where(f"size(lines) >= {window}")
+        .where("size(lines) > 0")
         .selectExpr("doc_id", f"inline_outer(transform({selected}, place -> {found}))")
     )
 
 
-def _extend(positions: DataFrame, window: int) -> DataFrame:
-    """Each position, grown in every way to a full window of which it is the minimum."""
+def _extend(positions: DataFrame, window: int, min_words: int) -> DataFrame:
+    """Each position, grown in every way to a run that it stands for.
+
+    That is a full window of which it is the minimum, or fewer lines with `min_words` words of
+    which it is the longest.
+    """
+    lengths = f"sequence(back + 1, least(size(around) - before + back, {window}))"
+    full = f"length = least(size(around), {window}) AND array_min(lines.hash) = fingerprint"
+    longest = f"length < {window} AND around[before].words = array_max(lines.words)"
+    words = "aggregate(lines.words, 0L, (total, n) -> total + n)"
     return (
         positions.selectExpr("*", "explode(sequence(0, before)) AS back")
-        .selectExpr("doc_id", "fingerprint", f"slice(around, before - back + 1, {window}) AS lines")
-        .where(f"size(lines) = {window} AND array_min(lines.hash) = fingerprint")
+        .selectExpr("*", f"explode({lengths}) AS length")
+        .selectExpr("*", "slice(around, before - back + 1, length) AS lines")
+        .where(f"({full}) OR ({longest} AND {words} >= {min_words})")
         .selectExpr(
             "doc_id",
             "lines.hash AS content",
