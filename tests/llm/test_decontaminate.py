@@ -66,6 +66,24 @@ def test_leaks_are_found_wherever_they_stand(spark, monkeypatch, shard_words):
     assert leaks[0][2:4] == (99_968, 1)
 
 
+def test_a_question_or_an_answer_quoted_alone_is_a_leak(spark):
+    rng = random.Random(3)
+    sizes = [(30, 15), (10, 40), (200, 8), (8, 7), (5, 4)]
+    items = [(key, prose(rng, asked), prose(rng, told)) for key, (asked, told) in enumerate(sizes)]
+    quotes = [items[0][2], items[1][1], items[2][2], items[3][1], " ".join(items[4][1:])]
+    too_short = [items[3][2], items[4][1]]
+    texts = [f"{prose(rng, 60)} {quote} {prose(rng, 90)}" for quote in quotes + too_short]
+    docs, benchmark = corpus(spark, dict(enumerate(texts))), frame(spark, items, ITEMS)
+    assert tuples(decontaminate.find_leaks(docs, benchmark).drop("passage_start")) == [
+        (0, 0, 1, 0, 1),
+        (1, 1, 1, 1, 0),
+        (2, 2, 1, 0, 1),
+        (3, 3, 1, 1, 0),
+        (4, 4, 1, 1, 1),
+    ]
+    assert tuples(decontaminate.drop_contaminated(docs, benchmark).select("doc_id")) == [(5,), (6,)]
+
+
 def test_scores_are_bm25_as_a_share_of_the_items_own(spark):
     items = frame(spark, [(1, "a a b c", None), (2, "c d", None)], ITEMS)
     anything = decontaminate.LeakRule(min_score=0.01, min_overlap=0, min_words=0)

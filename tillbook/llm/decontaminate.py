@@ -1,11 +1,12 @@
 """Finding the items of a test set in a training corpus, by BM25 retrieval and verification.
 
-Every passage of every document is a query against an inverted index of the test items. Scores
-are BM25, as a share of what an item scores for its own words, so one threshold suits all items.
+Every passage of every document is a query against an inverted index of the test items, in which
+question and answer are separate entries, as either can leak without the other. Scores are BM25,
+as a share of what an entry scores for its own words, so one threshold suits all entries.
 Block-max WAND (see `wand`) retrieves all that reach it, and each is then verified on word order:
 how much of its question, and of its answer, the document holds as runs of words.
 
-Long items are indexed in segments. Passages are twice as long as a segment and overlap by half,
+Long parts are indexed in segments. Passages are twice as long as a segment and overlap by half,
 so wherever a document quotes a segment, one passage holds all of it and scores 1. The corpus is
 never shuffled. The index goes to the tasks, in shards of bounded size that take a scan each.
 """
@@ -50,10 +51,10 @@ _LEAKS = (
 class LeakRule:
     """When a document leaks an item. Words are compared in lower case, without punctuation.
 
-    A passage must reach `min_score`. The overlap of the question, or of the answer, is the share
-    of its words that lie in a run of `run_words` words (or all, if fewer) which the document holds
-    too. The parts that reach `min_overlap` must together have `min_words` words, since fewer can
-    match by chance.
+    A passage must reach `min_score` for the question or for the answer. The overlap of either is
+    the share of its words that lie in a run of `run_words` words (or all, if fewer) which the
+    document holds too. The parts that reach `min_overlap` must together have `min_words` words,
+    since fewer can match by chance. A part with fewer is therefore scored together with the other.
     """
 
     min_score: float = 0.5
@@ -93,7 +94,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     texts, items = texts_of(docs), _numbered_items(items)
     found = [inline_values(docs.sparkSession, [], _LEAKS)]
     shards = sorted(shard for (shard,) in items.select("shard").distinct().collect())
-    postings = _postings(items) if shards else None
+    postings = _postings(items, rule.min_words) if shards else None
     for number in shards:
         chosen = F.col("shard") == number
         shard = _load_shard(items.where(chosen), postings.where(chosen), rule.min_score)
@@ -134,17 +135,22 @@ def _hash_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns)
 
 
-def _postings(items: DataFrame) -> DataFrame:
+def _postings(items: DataFrame, min_words: int) -> DataFrame:
     """The `impact` of each `term` on each `piece` of an `item`, from statistics of all shards.
 
+    A piece is a segment of the question or of the answer. The whole item stands in for a part too
+    short to leak alone, or an answer such as "yes" would be retrieved by every passage that has it.
+
     `theme` is the piece's commonest term. Pieces that share it, typically those of one language,
     get neighbouring numbers, so that a query can skip the blocks of all others.
     """
-    cut = "transform(sequence(1, size(words), step), first -> slice(words, first, step))"
-    even_step = f"int(ceil(size(words) / ceil(size(words) / {SEGMENT_WORDS})))"
-    segments = items.selectExpr("*", f"{even_step} AS step").selectExpr(
-        "shard", "item", f"posexplode({cut}) AS (piece, words)"
-    )
+    both = "array(slice(words, 1, asked), slice(words, asked + 1, size(words)))"
+    filled = f"filter({both}, part -> size(part) > 0)"
+    parts = f"transform({filled}, part -> IF(size(part) < {min_words}, words, part))"
+    step = f"int(ceil(size(part) / ceil(size(part) / {SEGMENT_WORDS})))"
+    cut = f"transform(sequence(1, size(part), {step}), first -> slice(part, first, {step}))"
+    pieces = f"flatten(transform(array_distinct({parts}), part -> {cut}))"
+    segments = items.selectExpr("shard", "item", f"posexplode({pieces}) AS (piece, words)")
     count, mean_length = segments.agg(F.count("*"), F.avg(F.size("words"))).first()
     held = settle(
         segments.selectExpr("shard", "item", "piece", "size(words) length", "explode(words) term")
