@@ -14,6 +14,7 @@ from tillbook.models import cancellation, forecast, recommend, retention
 from tillbook.plans import models
 from tillbook.plans.models import CUTOFF, FORECAST_CUTOFF
 from tillbook.sources.parquet import read_tables
+from tillbook.sources.scratch import materialize
 
 BOUGHT = """SELECT customer_id, item_id, category, quantity, order_timestamp < '2024-11-01' AS past
             FROM order_items JOIN store_orders USING (order_id) JOIN menu_items USING (item_id)
@@ -135,6 +136,32 @@ def test_suggestions_hit_more_often_than_best_sellers(spark, realistic):
     assert len(suggested & later) > 1.1 * len(baseline & later)
 
 
+def test_many_customers_get_the_same_suggestions_from_small_tasks(spark, monkeypatch):
+    customers = 200 * spark.sparkContext.defaultParallelism
+    menu = spark.range(12).selectExpr("id AS item_id", "string(id % 3) AS category")
+    orders = spark.range(12 * customers).selectExpr(
+        "id AS order_id", "id DIV 12 AS customer_id", "TIMESTAMP_NTZ '2024-01-01' order_timestamp"
+    )
+    favourites = "explode(array(customer_id % 5, 5 + customer_id % 7)) AS item_id"
+    lines = orders.selectExpr("order_id", favourites)
+    expected = tuples(recommend.recommend_items(orders, lines, menu, CUTOFF))
+
+    def largest_task(rows) -> int:
+        tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+        return max(Counter(tasks.to_pylist()).values())
+
+    def write_in_small_tasks(rows):
+        assert 12 * largest_task(rows) < 2 * recommend.ROWS_PER_TASK
+        return materialize(rows)
+
+    # Each customer orders two items twelve times, and has ten items left to rank.
+    monkeypatch.setattr(recommend, "ROWS_PER_TASK", 1200)
+    monkeypatch.setattr(recommend, "materialize", write_in_small_tasks)
+    suggested = recommend.recommend_items(orders, lines, menu, CUTOFF)
+    assert 10 * largest_task(suggested.where("item_rank = 1")) < recommend.ROWS_PER_TASK
+    assert tuples(suggested) == expected and len(expected) == 5 * customers
+
+
 def test_segments_are_tight(spark, realistic):
     units = defaultdict(Counter)
     for customer, _, category, quantity, _ in tuples(run_sql(realistic, BOUGHT)):

@@ -1,5 +1,6 @@
 """Menu items that a customer hasn't tried and will probably like."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -11,6 +12,8 @@ from tillbook.sources.scratch import materialize
 
 # A customer's own taste counts as much as the chain's once they have ordered this many lines.
 CHAIN_TASTE_WEIGHT = 8
+# A task counts up to about this many order lines, or ranks as many candidates.
+ROWS_PER_TASK = 3_000_000
 
 
 def recommend_items(
@@ -27,8 +30,10 @@ def recommend_items(
     """
     past = orders.where(F.col("order_timestamp") < instant(cutoff))
     buyers = past.where("customer_id IS NOT NULL")
+    bought = lookup(order_items, buyers.selectExpr("order_id", "customer_id"), "order_id")
+    # A task of the join sees few repeats, so counting there would hold most of its lines in memory.
     ordered = (
-        lookup(order_items, buyers.selectExpr("order_id", "customer_id"), "order_id")
+        _spread(bought, order_items.count(), "customer_id", "item_id")
         .groupBy("customer_id", "item_id")
         .agg(F.expr("count(*) AS lines"))
     )
@@ -36,9 +41,11 @@ def recommend_items(
     tried = materialize(lookup(ordered, categories, "item_id", "left"))
     charts = materialize(_charts(tried, categories))
 
+    # A tried item adds a place to two charts, and at worst opens both with `k` more places.
+    most_candidates = tried.count() * 2 * (1 + k)
     # A customer's row holds at most one entry for each menu item.
     tastes = (
-        tried.repartition("customer_id")
+        _spread(tried, most_candidates, "customer_id")
         .groupBy("customer_id", F.expr("array_compact(array(category)) AS chart"))
         .agg(F.expr("sum(lines) AS lines"), F.expr("collect_list(item_id) AS items"))
         .groupBy("customer_id")
@@ -69,6 +76,16 @@ def recommend_items(
     )
 
 
+def _spread(rows: DataFrame, load: int, *key: str) -> DataFrame:
+    """Shuffle by `key` into enough tasks for a step that holds up to `load` rows in all.
+
+    Adaptive execution would size the tasks by their compressed input, which is a small fraction
+    of the hash tables and sorts that they build from it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(load / ROWS_PER_TASK), cores), *key)
+
+
 def _charts(tried: DataFrame, categories: DataFrame) -> DataFrame:
     """Each menu item's `place` in two charts: its category's, and the overall one, named [].
 
