@@ -39,6 +39,7 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
     Returns their results in order. If one fails, the others finish before its error is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        inherit = inheritable_thread_target(spark)
-        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        # Spark keeps a running query's id in the local properties, so each action needs a copy.
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in running]
