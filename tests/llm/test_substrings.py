@@ -47,6 +47,55 @@ def test_spacing_is_kept_and_words_are_compared_unchanged(spark):
     assert [found[key]["text"] for key in (1, 3, 4)] == [texts[1], texts[3], texts[4][:-7]]
 
 
+def test_copies_of_a_passage_go_on_only_once(spark, monkeypatch):
+    rng = random.Random(6)
+    passage = prose(rng, 200, 10**9)
+    texts = {key: f"{prose(rng, key, 10**9)} {passage} own{key}" for key in range(30)}
+    offered, compare = {}, substrings._repeated_runs
+
+    def counted(candidates, level, count):
+        offered[level.length] = count
+        return compare(candidates, level, count)
+
+    monkeypatch.setattr(substrings, "_repeated_runs", counted)
+    found = by_id(substrings.remove_repeated_passages(corpus(spark, texts)))
+    assert [found[key]["n_removed"] for key in texts] == [0] + [200] * 29
+    assert {row["longest_repeat"] for row in found.values()} == {160}
+    assert list(offered) == [5, 10]
+    assert offered[10] == 191
+
+
+@pytest.mark.parametrize("measure", [True, False])
+def test_equal_runs_among_partial_copies_and_odd_rows(spark, as_if_large, measure):
+    rng = random.Random(8)
+    long, twice, alone = (prose(rng, size, 10**9).split() for size in (170, 40, 30))
+    parts = {
+        # A piece comes before the first whole copy, and another after the last.
+        -3: long[30:75],
+        1: long,
+        2: ["before", *long, "after"],
+        3: long[:159],
+        4: [*twice, "between", *twice],
+        5: [*twice[:39], "own", *long[:19], "more"],
+        6: alone,
+    }
+    for size in (19, 20, 79, 80):
+        parts[10 * size] = parts[10 * size + 1] = prose(rng, size, 10**9).split()
+    texts = {key: " ".join(words) for key, words in parts.items()} | {7: None, 8: "", 9: ""}
+    # Neither a row without an id nor a second row with the same id is a copy.
+    odd = [(None, texts[6]), (6, texts[6]), (1, "shorter")]
+    docs = spark.createDataFrame([*texts.items(), *odd], "doc_id long, text string")
+
+    found = by_id(substrings.remove_repeated_passages(docs, measure=measure))
+    kept, longest = plain.kept_words(texts, 20), plain.longest_repeats(texts, 20)
+    assert {key: plain.words_of(row["text"]) for key, row in found.items()} == kept
+    assert {key: row["longest_repeat"] for key, row in found.items()} == {
+        key: length if measure else min(length, 20) for key, length in longest.items()
+    }
+    assert found[1]["removed"] == [{"start": 30, "stop": 75}]
+    assert found[4]["removed"] == [{"start": 41, "stop": 81}]
+
+
 def test_windows_whose_hashes_collide_are_told_apart():
     order, groups = substrings._equal_groups(np.array([5, 5, 5, 1]), np.array([7, 8, 7, 7]))
     assert [sorted(group) for group in np.split(order, groups[1:-1])] == [[3], [0, 2], [1]]
