@@ -4,11 +4,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.llm.samples import corpus, prose
 from tests.plain import plain_components
-from tests.support import tuples
+from tests.support import plan_of, tuples
 from tillbook.llm import jaccard
 from tillbook.llm.jaccard import Similarity
 
@@ -42,6 +43,35 @@ def test_classes_and_links_across_tiles(spark, as_if_large, monkeypatch, texts):
     assert tuples(jaccard.similarity_classes(corpus(spark, texts))) == classes_and_links(texts)
 
 
+def test_band_hashes_are_shuffled_once_and_odd_rows_link_nothing(spark, as_if_large, monkeypatch):
+    plans, settle = [], jaccard.settle
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return settle(rows)
+
+    monkeypatch.setattr(jaccard, "settle", noted)
+    rng = random.Random(6)
+    copied, alone = prose(rng, 100, 10**9), prose(rng, 100, 10**9)
+    texts = {1: f"{copied} more", 2: copied, 3: copied, 4: alone, 5: None, 6: None, 7: "", 8: " "}
+    odd = [(None, alone), (4, alone), (1, "shorter")]
+    docs = spark.createDataFrame([*texts.items(), *odd], "doc_id long, text string")
+    assert tuples(jaccard.similarity_classes(docs)) == classes_and_links(texts)
+    assert sum(plan.count("Generate explode(bands") for plan in plans) == 1
+
+
+def test_a_hot_bucket_has_one_leader_but_is_not_left_to_one_task(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.joins.HOT_KEY_SAMPLE", 1.0)
+    bucket = "CASE WHEN id % 2 = 1 THEN -1 WHEN id < 100 THEN id DIV 4 ELSE id END AS bucket"
+    banded = spark.range(1000, numPartitions=4).selectExpr("id AS doc_id", bucket)
+    shared = jaccard._in_shared_buckets(banded)
+    assert tuples(shared.select("doc_id", "leader")) == [
+        (key, 1 if key % 2 else key // 4 * 4) for key in range(1000) if key % 2 or key < 100
+    ]
+    tasks = shared.select("bucket", F.spark_partition_id().alias("task")).collect()
+    assert len({task for name, task in tasks if name == -1}) == 4
+
+
 @pytest.fixture
 def sent(spark, monkeypatch):
     """Counts the rows that are sent to tiles, with blocks of ten documents."""

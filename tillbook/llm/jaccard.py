@@ -30,14 +30,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import changes, chunks, lists, mix, offsets_of, owners, pieces
 from tillbook.llm.corpus import distinct_documents, settle, texts_of
 from tillbook.llm.words import ngram_hashes, split_words
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, salts_needed
 from tillbook.sources.scratch import retain, scratch_scope
 
 # A block of a neighbourhood is planned for this many documents or n-grams, whichever fills first.
@@ -201,10 +201,8 @@ def _neighbours(members: DataFrame) -> DataFrame:
     Texts with one `class_id` are not compared. So far, each has its own.
     """
     banded = members.selectExpr("doc_id", "explode(bands) AS bucket")
-    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    leaders = settle(buckets.where("n > 1").drop("n"))
     neighbours = settle(
-        lookup(banded, leaders, "bucket")
+        _in_shared_buckets(banded)
         .groupBy("doc_id", "leader")
         .agg(F.collect_list("bucket").alias("led"))
         .join(members.select("doc_id", "ngrams"), "doc_id")
@@ -212,6 +210,22 @@ def _neighbours(members: DataFrame) -> DataFrame:
     return neighbours.withColumn("class_id", F.col("doc_id"))
 
 
+def _in_shared_buckets(banded: DataFrame) -> DataFrame:
+    """The rows whose `bucket` holds another row too, with its smallest `doc_id` as `leader`.
+
+    A window finds them in one shuffle, but gives all of a bucket to one task. So the few hot
+    buckets are summed up and joined back instead.
+    """
+    leader, size, bucket = F.min("doc_id"), F.count("*"), Window.partitionBy("bucket")
+    salts = salts_needed(banded, ["bucket"])
+    hot = F.expr(f"{salts or 1} > 1")
+    led = banded.where(~hot).withColumns({"leader": leader.over(bucket), "n": size.over(bucket)})
+    if salts:
+        leaders = banded.where(hot).groupBy("bucket").agg(leader.alias("leader"), size.alias("n"))
+        led = led.unionByName(lookup(banded.where(hot), settle(leaders), "bucket"))
+    return led.where("n > 1").drop("n")
+
+
 def _in_blocks(neighbours: DataFrame, group: list[str]) -> DataFrame:
     """Add the number of `blocks` that each group needs, and each row's own `block`."""
     load = F.sum(F.greatest(F.col("ngrams") / BLOCK_NGRAMS, F.lit(1 / BLOCK_DOCUMENTS)))
